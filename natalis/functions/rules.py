@@ -17,6 +17,11 @@ IS_COMPLETE = all_present(FACT_COLUMNS)
 IS_WELL_FORMED = f"({IS_COMPLETE} AND {KNOWN_GENDER})"
 
 FACT_KEY_TEXT = f"concat_ws(', ', {', '.join(FACT_KEY)})"
+GENDER_MESSAGE = "format_string('The gender %s is neither M nor F', gender)"
+
+
+def missing_message(column_name: str) -> str:
+    return f"concat('The row has no ', {column_name})"
 
 
 def findings(*cases: tuple[str, str]) -> str:

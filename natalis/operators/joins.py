@@ -34,15 +34,12 @@ def with_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return rows.join(orphans, key, "left_anti")
 
 
-def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose keys are not in ``history``.
+def narrowed(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``history`` that share their keys with ``rows``.
 
     A small increment is broadcast to a long history, which is then scanned but never shuffled.
     """
-    keys = list(keys)
-    history = history.select(*keys)
-    if not is_small(history):
-        rows = materialize(rows)
-        if is_small(rows):
-            history = materialize(history.join(rows, keys, "left_semi"))
-    return rows.join(history, keys, "left_anti")
+    increment = rows.select(*keys)
+    if is_small(history) or not is_small(increment):
+        return history
+    return history.join(increment, list(keys), "left_semi")

@@ -1,0 +1,36 @@
+"""Several senders loading into one warehouse at once, while reports are being read from it.
+
+Each sender runs an ordinary load. ``Warehouse.insert`` makes their commits take effect in some
+order, with every constraint intact, and a reader's snapshot holds whole commits only. Nothing is
+shared in memory, so the senders may just as well be separate applications.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from natalis.operators.grouping import union_all
+from natalis.plans.loading.batches import load_batches
+from natalis.session import in_parallel
+from natalis.sources.store import Snapshot
+from natalis.sources.warehouse import Warehouse
+
+
+def load_concurrently(
+    warehouse: Warehouse,
+    deliveries: Sequence[DataFrame],
+    after_load: Callable[[int, Snapshot], None] | None = None,
+) -> DataFrame:
+    """Load each sender's batches in a thread of its own; return the log rows with their ``sender``.
+
+    Where two senders' batches contradict each other, the one that commits first wins. As soon as a
+    sender is done, ``after_load`` gets its number and a snapshot, while the others go on loading.
+    """
+
+    def send(sender: int) -> DataFrame:
+        log = load_batches(warehouse, deliveries[sender])
+        if after_load:
+            after_load(sender, warehouse.snapshot())
+        return log.selectExpr(f"{sender} AS sender", "*")
+
+    return union_all(in_parallel(warehouse.spark, send, range(len(deliveries))))

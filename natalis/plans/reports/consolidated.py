@@ -16,6 +16,11 @@ INVALID_YEAR_COUNT = "Invalid number of years"
 SECTION_KEYS = {"state": STATE.key, "gender": "gender", "education": EDUCATION.key}
 
 
+def check_year_count(n: int) -> None:
+    if n < 0:
+        raise ValueError(INVALID_YEAR_COUNT)
+
+
 def year_bounds(years: DataFrame) -> DataFrame:
     """One row with the first and the last year; both are null if there are no years."""
     return years.selectExpr("min(year) AS first_year", "max(year) AS last_year")
@@ -26,8 +31,7 @@ def first_years(star: Star, n: int) -> Star:
 
     The bounds become literals, so that the folders of other years are never opened.
     """
-    if n < 0:
-        raise ValueError(INVALID_YEAR_COUNT)
+    check_year_count(n)
     first, last = year_bounds(star.years).first()
     if first is None:
         return star.in_years("false")

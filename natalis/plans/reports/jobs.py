@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from natalis.functions.layout import CATEGORIES, caption, metric_line
 from natalis.functions.metrics import METRICS
 from natalis.operators.grouping import aggregate, union_all
-from natalis.plans.reports import consolidated, sections, sql_functions, text
+from natalis.plans.loading.direct import with_reason
+from natalis.plans.reports import consolidated, figures, sections, sql_functions, text
 from natalis.schema import EDUCATION, STATE
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import new_folder
+from natalis.sources.store import Store
 
 
 def births_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +112,18 @@ def report_hidden_births(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.hidden_births(Dataset(spark, data_dir).star)
 
 
+def report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save the states' yearly figures, add the directly sent facts that are new, and return the
+    figures that changed, with whether the report listed the state before and does now."""
+    data = Dataset(spark, data_dir)
+    store = Store(spark, out or new_folder(spark, "figures"))
+    figures.save_figures(store, data.facts)
+    valid = with_reason(data.messages, data.star).where("reason IS NULL")
+    figures.refresh(store, data.facts, valid)
+    changed = figures.current_figures(store).where("added_facts > 0")
+    return changed.withColumnsRenamed({"added_facts": "late_facts", "stored_births": "old_births"})
+
+
 def birth_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven metrics per state and education level, over all years."""
     star = Dataset(spark, data_dir).star

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 FACT_KEY = ("state_abbreviation", "year", "education_level_code", "gender")
 MEASURES = ("births", "mother_average_age", "average_birth_weight")
 FACT_COLUMNS = FACT_KEY + MEASURES
+STATE_YEAR = ("year", "state_abbreviation")
 
 # A delivered row, in the order in which its CSV fields bind.
 FLAT_FIELDS = (

@@ -25,14 +25,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/natalis/{purpose}-{uuid4().hex}"
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a location that must not exist yet, and open it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which lasts until the application ends.
 
     The table outlives any executor and cuts the lineage. Unlike a checkpoint it also has a true
     size, so a later join broadcasts it only if it really is small, and it is read by column.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    Location(spark, path).delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    path = new_folder(rows.sparkSession, "scratch")
+    table = write_table(rows, path)
+    Location(rows.sparkSession, path).delete_on_exit()
+    return table

@@ -7,8 +7,31 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalis.operators.joins import with_parent
-from natalis.schema import FLAT_FIELDS, STAR_TABLES, Dimension, Table
+from natalis.operators.joins import is_small, narrowed, with_parent
+from natalis.schema import FACT_KEY, FLAT_FIELDS, STAR_TABLES, Dimension, Table
+from natalis.sources.scratch import materialize
+
+FOREIGN_KEYS = ("state_abbreviation", "year", "education_level_code")
+
+# Beyond this many years, a list of them no longer pays as a filter.
+MAX_LISTED_YEARS = 500
+
+
+def facts_near(facts: DataFrame, rows: DataFrame) -> DataFrame:
+    """At least the facts that share a key with ``rows``, from the folders of their years only."""
+    if is_small(facts):
+        return facts
+    years = rows.select("year").dropna().distinct().take(MAX_LISTED_YEARS + 1)
+    if len(years) <= MAX_LISTED_YEARS:
+        facts = facts.where(F.col("year").isin([row.year for row in years]))
+    return narrowed(facts, rows, FACT_KEY)
+
+
+def unstored(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Keep the rows whose fact key is not in ``facts``."""
+    if not is_small(facts):
+        rows = materialize(rows)
+    return rows.join(facts_near(facts, rows), list(FACT_KEY), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -24,6 +47,11 @@ class Star:
     def tables(self) -> dict[Table, DataFrame]:
         return dict(zip(STAR_TABLES, (self.states, self.years, self.levels, self.facts)))
 
+    @property
+    def parents(self) -> dict[str, DataFrame]:
+        """The dimension that each foreign key of the facts refers to."""
+        return dict(zip(FOREIGN_KEYS, (self.states, self.years, self.levels)))
+
     def members(self, dimension: Dimension) -> DataFrame:
         """The stored keys and labels of one dimension."""
         return self.tables[dimension.table]
@@ -46,16 +74,10 @@ class Star:
         A caller that inner-joins a dimension after aggregating names it in ``joined_later``,
         which saves checking it on every fact.
         """
-        parents = {
-            "state_abbreviation": self.states,
-            "year": self.years,
-            "education_level_code": self.levels,
-        }
-        for dimension in joined_later:
-            del parents[dimension.key]
         facts = self.facts
-        for key, parent in parents.items():
-            facts = with_parent(facts, parent, key)
+        for key, parent in self.parents.items():
+            if all(key != dimension.key for dimension in joined_later):
+                facts = with_parent(facts, parent, key)
         return facts
 
     def view(self) -> DataFrame:

@@ -24,7 +24,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Put the stored tables into a new warehouse, reopen it and account for what it holds."""
     root = _copy(Dataset(spark, data_dir), out).root
-    return inventory(Warehouse(spark, root).star())
+    return inventory(Warehouse.open(spark, root).star())
 
 
 def normalize_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

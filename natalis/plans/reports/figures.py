@@ -37,24 +37,24 @@ def uncounted(snapshot: Snapshot, facts: DataFrame, rows: DataFrame, order: str)
     return materialize(unstored(first_per_key(rows, FACT_KEY, order, MEASURES), counted))
 
 
-def with_facts(snapshot: Snapshot, added: DataFrame) -> dict[Table, DataFrame]:
-    """The whole new table of figures after counting ``added``, and the keys to remember."""
+def with_facts(snapshot: Snapshot, added: DataFrame) -> DataFrame:
+    """The whole table of figures after counting ``added``."""
     increments = added.selectExpr(*STATE_YEAR, "1L AS added_facts", *FACT_SUMS)
-    figures = aggregate(
+    return aggregate(
         union_all([snapshot.read(STATE_FIGURES), increments]),
         STATE_YEAR,
         "max(stored_births) AS stored_births",
         "sum(added_facts) AS added_facts",
         *merged_sums(),
     )
-    return {STATE_FIGURES: figures, ADDED_KEYS: added}
 
 
 def refresh(store: Store, facts: DataFrame, late: DataFrame, order: str = "message_id") -> None:
     """Count the valid ``late`` facts that are new. Repeating a refresh changes nothing."""
     snapshot = store.snapshot()
     added = uncounted(snapshot, facts, late, order)
-    snapshot.without(STATE_FIGURES).append(with_facts(snapshot, added))
+    updated = {STATE_FIGURES: with_facts(snapshot, added), ADDED_KEYS: added}
+    snapshot.without(STATE_FIGURES).append(updated)
 
 
 def current_figures(store: Store, threshold: int = STATE_THRESHOLD) -> DataFrame:

@@ -41,7 +41,7 @@ def star_of(snapshot: Snapshot) -> Star:
 
 
 class Warehouse(Store):
-    """A store with the three dimensions and the facts; ``Warehouse(spark, root)`` reopens one."""
+    """A store with the three dimensions and the facts."""
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, contents: Star | None = None) -> Warehouse:
@@ -55,6 +55,14 @@ class Warehouse(Store):
             empty.append(contents.tables)
         return warehouse
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+        """Reopen a warehouse from its location."""
+        warehouse = cls(spark, root)
+        if not warehouse.snapshot().version:
+            raise FileNotFoundError(f"There is no warehouse at {root}")
+        return warehouse
+
     def star(self) -> Star:
         """The four tables as of the latest commit; later commits don't show in them."""
         return star_of(self.snapshot())

@@ -7,12 +7,12 @@ import duckdb
 import pyarrow as pa
 
 from natalis.plans.plain_sql import plain_sql
-from natalis.schema import CSV_LINES, FEED, MESSAGES, STAR_TABLES
+from tests.support.tables import ALL_TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in (*STAR_TABLES, FEED, CSV_LINES, MESSAGES):
+    for table in ALL_TABLES:
         connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
     return connection
 

@@ -63,7 +63,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="natalis", description="Load and report birth statistics.")
+    parser = argparse.ArgumentParser("natalis", description="Load and report birth statistics.")
     commands = parser.add_subparsers(required=True)
 
     def command(action, *arguments: str) -> argparse.ArgumentParser:

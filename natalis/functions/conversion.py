@@ -25,7 +25,7 @@ def converted(field: str, text: str) -> str:
         return f"IF(length(rtrim({text})) <= {limit}, substr({text}, 1, {limit}), NULL)"
     if not _is_decimal(field):
         return f"IF({_is_number(field, text)}, CAST(try_cast({text} AS INT) AS {sql_type}), NULL)"
-    # The double only screens out extreme exponents, which an exact cast would expand digit by digit.
+    # The double only screens out extreme exponents, which an exact cast would expand in full.
     return f"""CASE
         WHEN NOT {_is_number(field, text)} THEN NULL
         WHEN abs(try_cast({text} AS DOUBLE)) < 0.01 THEN CAST(0 AS {sql_type})

@@ -18,16 +18,20 @@ def quote_count(text: str) -> str:
 
 
 def split_line(line: str) -> str:
-    """A line's fields, still quoted; null if the line is null or leaves a quote open."""
-    return f"""CASE
+    """The values of a line's fields; null if the line is null or leaves a quote open.
+
+    One ``transform`` unquotes them all. Nine copies of that step would make the generated method
+    too long for the JVM to compile, and four times as slow.
+    """
+    fields = f"""CASE
         WHEN NOT contains({line}, {_QUOTE}) THEN split({line}, ',')
         WHEN {quote_count(line)} % 2 = 0
             THEN regexp_extract_all(concat({line}, ','), r'{_FIELD_AND_COMMA}', 1)
     END"""
+    return f"transform({fields}, field -> {_unquoted('field')})"
 
 
-def unquoted(field: str) -> str:
-    """The value that a field stands for."""
+def _unquoted(field: str) -> str:
     return f"""CASE
         WHEN contains({field}, {_QUOTE})
             THEN replace(regexp_replace({field}, r'{_QUOTED_PART}', '$1'), {_TWO_QUOTES}, {_QUOTE})

@@ -5,7 +5,15 @@ from natalis.functions.metrics import METRICS
 # Widths, headings and rules of the printed report.
 CATEGORY_WIDTH = 80
 METRIC_WIDTH = 10
-METRIC_HEADINGS = ("Total", "Avg Age", "Min Age", "Max Age", "Avg Weight", "Min Weight", "Max Weight")
+METRIC_HEADINGS = (
+    "Total",
+    "Avg Age",
+    "Min Age",
+    "Max Age",
+    "Avg Weight",
+    "Min Weight",
+    "Max Weight",
+)
 TITLE = "-" * 69 + "CONSOLIDATED BIRTH REPORT" + "-" * 70
 RULE = "-" * 164 + " "
 NO_TAG = "----"

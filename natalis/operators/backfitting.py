@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalis.operators.grouping import aggregate, union_all
+from natalis.operators.joins import lookup
 from natalis.sources.scratch import materialize
 
 MAX_NARROW_MEMBERS = 1_000
@@ -157,12 +158,12 @@ def _sweep_over_rows(rows: DataFrame, factors: Sequence[str], sweeps: int) -> Da
     """The literal method, for factors of any size."""
     overall = rows.selectExpr("sum(weight * value) / sum(weight)").first()[0]
     rows = rows.withColumn("overall", F.lit(overall).cast("double"))
-    effects = {}
+    effects, cell = {}, ", ".join(factors)
     for factor in list(factors) * (1 if overall is None else sweeps):
         left_over = rows.selectExpr("*", "value - overall AS rest")
         for other, table in effects.items():
             if other != factor:
-                joined = left_over.join(table.select(other, "effect"), other)
+                joined = lookup(left_over, table.select(other, "effect"), [other], spread_by=cell)
                 left_over = joined.withColumn("rest", F.expr("rest - effect")).drop("effect")
         effect = "sum(weight * rest) / sum(weight) AS effect"
         effects[factor] = materialize(aggregate(left_over, [factor, "overall"], *_SUMS, effect))

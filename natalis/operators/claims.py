@@ -7,18 +7,19 @@ A batch that fails holds nothing, which can let a later batch succeed, and so on
 
 Going through the batches one by one would take as many Spark jobs as there are batches. Instead,
 each pass drops the resources that nobody disputes, keeps one resource per pattern of claims, and
-decides every batch that waits for no undecided one. Once the disputes that remain are few, by an
-actual count, they are finished in order, so a long chain of them costs no further passes.
+decides at once every batch that waits for no undecided one. A chain of disputes has no such
+shortcut, so each pass also settles the earliest disputes in order, up to a fixed number of claims.
 """
 
 from collections.abc import Iterable
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from natalis.operators.grouping import aggregate, first_per_key, union_all
+from natalis.operators.joins import lookup
 from natalis.operators.overlap import patterns
 from natalis.sources.scratch import materialize
 
@@ -30,22 +31,59 @@ def failing_batches(claims: DataFrame, max_in_memory: int = MAX_CLAIMS_IN_MEMORY
 
     The claims must be distinct, and a batch must not claim two non-null values for one resource.
     """
-    failed = []
+    spark, failed = claims.sparkSession, []
     while True:
         claims = _disputes(claims)
         few = claims.take(max_in_memory + 1)
         if len(few) <= max_in_memory:
-            last = pa.table({"batch_id": pa.array(_fail_in_order(few), pa.int64())})
-            return union_all([*failed, claims.sparkSession.createDataFrame(last)])
-        newly_failed, claims = _decide_unblocked(claims)
-        failed.append(newly_failed)
+            return union_all([*failed, _fail_in_order(spark, few)])
+        frontier = _first_batch_beyond(claims, max_in_memory)
+        early = _fail_in_order(spark, claims.where(f"batch_id < {frontier}").take(max_in_memory))
+        later, claims = _decide_unblocked(outside_batches(claims, early), frontier)
+        failed += [early, later]
+
+
+def in_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of the given distinct batches, with any further columns that those have."""
+    return lookup(rows, batches, ["batch_id"], spread_by=", ".join(rows.columns))
+
+
+def outside_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of all other batches."""
+    return lookup(rows, batches, ["batch_id"], "left_anti", spread_by=", ".join(rows.columns))
+
+
+def _per_resource(claims: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+    return lookup(claims, table, ["resource"], how, spread_by="batch_id")
 
 
 def _disputes(claims: DataFrame) -> DataFrame:
     """The claims that can make a batch fail, on one resource for each pattern of claims."""
     disputed = "count(value) < count(*) OR min(value) <> max(value)"
     samples = patterns(claims, ["resource"], ["batch_id", "value"], having=disputed)
-    return materialize(claims.join(samples, "resource", "left_semi"))
+    return materialize(_per_resource(claims, samples, "left_semi"))
+
+
+def _first_batch_beyond(claims: DataFrame, count: int) -> int:
+    """The earliest batch that, together with those before it, has more than ``count`` claims."""
+    sizes = aggregate(claims, ["batch_id"], "count(*) AS size").orderBy("batch_id").take(count + 1)
+    totals = accumulate(batch.size for batch in sizes)
+    return next(batch.batch_id for batch, total in zip(sizes, totals) if total > count)
+
+
+def _fail_in_order(spark: SparkSession, claims: Iterable[Row]) -> DataFrame:
+    held, failed = {}, []
+    batch_of = attrgetter("batch_id")
+    for batch_id, rows in groupby(sorted(claims, key=batch_of), batch_of):
+        wanted = [(row.resource, row.value) for row in rows]
+        if all(
+            resource in held if value is None else held.get(resource, value) == value
+            for resource, value in wanted
+        ):
+            held.update((resource, value) for resource, value in wanted if value is not None)
+        else:
+            failed.append(batch_id)
+    return spark.createDataFrame(pa.table({"batch_id": pa.array(failed, pa.int64())}))
 
 
 def _first_offers(claims: DataFrame) -> DataFrame:
@@ -54,43 +92,27 @@ def _first_offers(claims: DataFrame) -> DataFrame:
     return materialize(first.toDF("resource", "first_batch", "first_value"))
 
 
-def _decide_unblocked(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _decide_unblocked(claims: DataFrame, frontier: int) -> tuple[DataFrame, DataFrame]:
     """The batches that now surely fail, and the claims that stay open.
 
-    The earliest batch is always decided, so every pass makes progress.
+    The batches before ``frontier`` are known to succeed. The earliest of all is always decided, so
+    every pass makes progress.
     """
-    ranked = claims.join(_first_offers(claims), "resource", "left")
+    ranked = _per_resource(claims, _first_offers(claims))
     rivals = aggregate(
         ranked.where("value <> first_value"), ["resource"], "min(batch_id) AS rival_batch"
     )
-    waiting = ranked.join(materialize(rivals), "resource", "left").where(
-        "value IS NULL OR batch_id >= rival_batch"
+    blocked = _per_resource(ranked, materialize(rivals)).where(
+        f"batch_id >= {frontier} AND (value IS NULL OR batch_id >= rival_batch)"
     )
     unprovided = "value IS NULL AND (first_batch IS NULL OR first_batch >= batch_id)"
-    waiting = materialize(aggregate(waiting, ["batch_id"], f"bool_or({unprovided}) AS hopeless"))
+    waiting = materialize(aggregate(blocked, ["batch_id"], f"bool_or({unprovided}) AS hopeless"))
 
-    held = _first_offers(claims.join(waiting, "batch_id", "left_anti"))
-    pending = (
-        claims.join(waiting, "batch_id")
-        .join(held, "resource", "left")
-        .selectExpr("*", "(first_batch < batch_id) IS TRUE AS settled")
+    held = _first_offers(outside_batches(claims, waiting))
+    pending = _per_resource(in_batches(claims, waiting), held).selectExpr(
+        "*", "(first_batch < batch_id) IS TRUE AS settled"
     )
     lost = pending.where("hopeless OR (settled AND value <> first_value)")
     failed = materialize(lost.select("batch_id").distinct())
-    still_open = pending.where("NOT settled").join(failed, "batch_id", "left_anti")
-    return failed, materialize(still_open.select("resource", "batch_id", "value"))
-
-
-def _fail_in_order(claims: Iterable[Row]) -> list[int]:
-    held, failed = {}, []
-    batch_of = attrgetter("batch_id")
-    for batch_id, rows in groupby(sorted(claims, key=batch_of), batch_of):
-        wanted = [(row.resource, row.value) for row in rows]
-        if all(
-            resource in held if value is None else held.get(resource, value) == value
-            for resource, value in wanted
-        ):
-            held.update((resource, value) for resource, value in wanted if value is not None)
-        else:
-            failed.append(batch_id)
-    return failed
+    still_open = pending.where("NOT settled").select("resource", "batch_id", "value")
+    return failed, materialize(outside_batches(still_open, failed))

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from natalis.operators.grouping import aggregate
+from natalis.operators.joins import lookup
 from natalis.sources.scratch import materialize
 
 
@@ -62,13 +63,13 @@ def _lower_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    moved = edges.join(nodes.withColumnRenamed("node", "low"), "low", "left")
+    moved = lookup(edges, nodes.withColumnRenamed("node", "low"), ["low"], "left", spread_by="high")
     return materialize(moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct())
 
 
 def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    moved = edges.join(nodes.withColumnRenamed("node", "high"), "high")
+    moved = lookup(edges, nodes.withColumnRenamed("node", "high"), ["high"], spread_by="low")
     return materialize(
         moved.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
     )

@@ -4,9 +4,9 @@ A known text is cut into equal segments. Two edits touch at most two of them, so
 the other segments unchanged. Each choice of two segments gives a *frame*, the text around them, and
 a *gap*, the two segments themselves; only texts with a common frame are compared.
 
-Names that follow a template crowd into the same frames. There the gaps are matched as well, by what
-is left of them after deleting up to two characters. So no frame is capped, and the work in a
-crowded one grows with its texts and not with their pairs.
+Names that follow a template crowd into the same frames. There the gaps are matched too, by their
+*remnants*: what is left after deleting up to two characters. So no frame is capped, and the work in
+a crowded one grows with its texts and not with their pairs.
 """
 
 from itertools import combinations, product
@@ -14,10 +14,14 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 
 from natalis.operators.grouping import aggregate
+from natalis.operators.joins import lookup
 from natalis.sources.scratch import materialize
 
 SEGMENTS = 6
 
+# A frame is crowded if it has more pairs of texts than this, or than its gaps have remnants.
+MAX_PAIRS_PER_FRAME = 20_000
+
 # How much longer or shorter two edits can make the two segments of a gap.
 _STRETCHES = [pair for pair in product(range(-2, 3), repeat=2) if sum(map(abs, pair)) <= 2]
 
@@ -37,10 +41,10 @@ def within_two_edits(texts: DataFrame, known: DataFrame) -> DataFrame:
         "count_if(NOT is_known) AS other_count",
         "sum(length(gap) * (length(gap) + 1D) / 2 + 1) AS remnant_count",
     ).where("known_count > 0 AND other_count > 0")
-    # A frame is crowded when it has more pairs of texts than its gaps have remnants.
-    frames = frames.selectExpr("frame", "1D * known_count * other_count > remnant_count AS crowded")
+    crowded = f"1D * known_count * other_count > least(remnant_count, {MAX_PAIRS_PER_FRAME})"
+    frames = materialize(frames.selectExpr("frame", f"{crowded} AS crowded"))
     keyed = _remnants(
-        cuts.join(materialize(frames), "frame").selectExpr(
+        lookup(cuts, frames, ["frame"], spread_by="text").selectExpr(
             "is_known", "text", "frame", "IF(crowded, gap, '') AS gap"
         )
     )
@@ -89,7 +93,7 @@ def _cuts(texts: DataFrame, stretches: list[tuple[int, int]], is_known: bool) ->
 
 
 def _remnants(cuts: DataFrame) -> DataFrame:
-    """Key each cut by its frame and its gap less two places; a place past the end deletes nothing."""
+    """Key each cut by its frame and its gap less two places; places past the end delete nothing."""
     rest = "concat(substr(gap, 1, i - 1), substr(gap, i + 1, j - i - 1), substr(gap, j + 1))"
     return (
         cuts.selectExpr("*", "explode(sequence(1, length(gap) + 1)) AS i")

@@ -1,17 +1,24 @@
-"""Joins that avoid shuffling their large side when a size check allows it.
+"""Joins that broadcast only behind a check of size, and have another way beyond it.
 
-Nothing here forces a broadcast. The helpers bring the small side into a form whose size Spark
-knows, and Spark broadcasts it if it is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-that both sides are freshly shuffled, which is the shape in which adaptive execution splits a hot
-key over many tasks; it cannot do so for a join straight onto an aggregate of the same keys.
+Spark broadcasts a side within ``spark.sql.autoBroadcastJoinThreshold``. It knows true sizes only of
+tables, so a small side that was derived from a large one should be materialised first.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from natalis.operators.grouping import aggregate
 from natalis.sources.scratch import materialize
 
+# Hot keys are found in a sample, which decides where rows go but never which rows match. Any key
+# beyond the hottest thousand has less than a thousandth of the rows.
+SAMPLE_SHARE = 0.01
+MAX_HOT_KEYS = 1_000
+ROWS_PER_SLICE = 10_000
+MAX_SLICES = 10_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size for ``rows`` is within the session's broadcast threshold."""
@@ -20,6 +27,39 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join ``rows``, in which a key may be very hot, to a ``table`` with one row per key.
+
+    If the table is too large to broadcast, the rows of each hot key are cut into slices by the
+    ``spread_by`` columns, and the table's row goes to every slice. Adaptive execution alone is not
+    enough: it leaves a hot key whole when an aggregation reuses the join's partitioning.
+    """
+    hot = None if is_small(table) or is_small(rows) else _hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(table, list(keys), how)
+
+    def with_slice(side: DataFrame, slice_no: str) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"{key} <=> hot_key.{key}" for key in keys))
+        marked = side.join(F.broadcast(hot), same_key, "left")
+        return marked.selectExpr(*side.columns, f"{slice_no} AS slice_no")
+
+    sliced = with_slice(rows, f"pmod(xxhash64({spread_by}), coalesce(slices, 1))")
+    copied = with_slice(table, "explode(sequence(0, coalesce(slices, 1) - 1))")
+    return sliced.join(copied, [*keys, "slice_no"], how).drop("slice_no")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Each ``hot_key``, null ones included, with its number of ``slices``; ``None`` without any."""
+    sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
+    slices = f"least(ceil(count(*) / {SAMPLE_SHARE * ROWS_PER_SLICE}D), {MAX_SLICES})"
+    hot = aggregate(sample, keys, f"{slices} AS slices", "count(*) AS size").where("slices > 1")
+    hottest = hot.orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+    hottest = hottest.selectExpr(f"struct({', '.join(keys)}) AS hot_key", "slices").toArrow()
+    return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
+
+
 def with_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose ``key`` is in ``parent``, which nearly all are expected to be.
 
@@ -31,7 +71,7 @@ def with_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
         return rows.join(keys, key, "left_semi")
     rows = rows.where(f"{key} IS NOT NULL")
     orphans = materialize(rows.select(key).distinct().join(keys, key, "left_anti"))
-    return rows.join(orphans, key, "left_anti")
+    return rows if orphans.isEmpty() else rows.join(orphans, key, "left_anti")
 
 
 def narrowed(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from natalis.functions.digest import set_digest
 from natalis.operators.grouping import aggregate
+from natalis.operators.joins import is_small, lookup
 from natalis.sources.scratch import materialize
 
 # A pattern with more groups than this is compared in several tasks.
@@ -19,7 +20,7 @@ GROUPS_PER_TILE = 256
 def patterns(
     rows: DataFrame, item: Sequence[str], membership: Sequence[str], having: str
 ) -> DataFrame:
-    """One sample ``item`` for each distinct set of ``membership`` values among the distinct ``rows``.
+    """One sample ``item`` per set of ``membership`` values that occurs in the distinct ``rows``.
 
     Only items that meet the aggregate condition ``having`` count. ``items`` is the number of items
     with the pattern, and ``size`` the number of rows that each of them has.
@@ -43,7 +44,8 @@ def shared_items(rows: DataFrame, item: Sequence[str], group: str) -> DataFrame:
     """
     rows = rows.select(*item, group)
     shared = patterns(rows.distinct(), item, [group], having="count(*) > 1")
-    members = materialize(rows.join(shared, list(item)).distinct()).selectExpr(
+    members = lookup(rows if is_small(shared) else rows.distinct(), shared, item, spread_by=group)
+    members = materialize(members.distinct()).selectExpr(
         *item, group, "items", f"CAST(ceil(size / {GROUPS_PER_TILE}) AS INT) AS tiles"
     )
     later = members.selectExpr(*item, f"pmod(hash({group}), tiles) AS tile", group, "items")

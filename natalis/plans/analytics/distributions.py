@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from natalis.functions.metrics import births_weighted_mean, tenths
 from natalis.operators.grouping import aggregate
+from natalis.operators.joins import lookup
 from natalis.operators.quantiles import quartiles
 from natalis.schema import COLUMN_TYPES, FACT_KEY, STATE_YEAR
 from natalis.sources.scratch import materialize
@@ -40,12 +41,12 @@ def weighted_quartiles(facts: DataFrame) -> DataFrame:
 
 
 def weight_outliers(facts: DataFrame, spreads: int = 3) -> DataFrame:
-    """The facts whose weight lies over ``spreads`` interquartile ranges outside their peers' quartiles."""
+    """The facts whose weight is over ``spreads`` interquartile ranges outside the quartiles."""
     bounds = materialize(quartiles(facts, PEERS, "average_birth_weight").select(*PEERS, "q1", "q3"))
     side = f"""CASE WHEN average_birth_weight < q1 - {spreads:d} * (q3 - q1) THEN 'low'
                     WHEN average_birth_weight > q3 + {spreads:d} * (q3 - q1) THEN 'high' END"""
     return (
-        facts.join(bounds, list(PEERS))
+        lookup(facts, bounds, PEERS, spread_by="state_abbreviation, education_level_code")
         .selectExpr(*FACT_KEY, "births", "average_birth_weight", "q1", "q3", f"{side} AS side")
         .where("side IS NOT NULL")
     )

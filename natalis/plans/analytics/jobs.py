@@ -21,7 +21,7 @@ def top_education_levels(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 
 def gender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sex ratio and the weight gap of each state and year, and the levels that lack a gender."""
+    """Each state and year's sex ratio and weight gap, and its levels that lack a gender."""
     return breakdowns.gender_comparison(Dataset(spark, data_dir).facts)
 
 

@@ -1,7 +1,8 @@
 """The facts over the years.
 
 Each window here runs over rows that are already unique per year, or per state, so its size is
-bounded by the calendar or by the number of states and not by the number of facts.
+bounded by the calendar or by the number of states and not by the number of facts. Windows are
+partitioned by the education code first, because it has the most values and so sorts fastest.
 """
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,11 @@ def state_year_change(facts: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def rolling_metrics(facts: DataFrame, span: int) -> DataFrame:
-    """The seven metrics per state, level and year, over the facts of the last ``span`` calendar years."""
+    """The seven metrics per state, level and year, over the last ``span`` calendar years' facts."""
     group = ("state_abbreviation", "education_level_code")
     # Summing two genders hardly shrinks the facts, so one shuffle serves the sums and the window.
     yearly = sums_by(facts.repartition(*group), *group, "year")
-    recent = over(group, "year", f"RANGE {span - 1:d} PRECEDING")
+    recent = over(sorted(group), "year", f"RANGE {span - 1:d} PRECEDING")
     pooled = yearly.selectExpr(
         *group, "year", f"count(*) {recent} AS years_present", *merged_sums(recent)
     )
@@ -51,7 +52,7 @@ def coverage_gaps(facts: DataFrame, feed: DataFrame) -> DataFrame:
     """
     stored = facts.selectExpr(*FACT_KEY, "true AS stored")
     fed = feed.where(HAS_FACT_KEY).selectExpr(*FACT_KEY, "false AS stored")
-    by_year = over(SERIES, "year")
+    by_year = over(sorted(SERIES), "year")
     return (
         aggregate(stored.union(fed), FACT_KEY, "bool_or(stored) AS stored")
         .selectExpr("*", f"row_number() {by_year} AS place")

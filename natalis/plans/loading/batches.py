@@ -1,4 +1,4 @@
-"""The normalising load: flat batches become dimension rows and facts, each batch wholly or not at all.
+"""The normalising load: each flat batch becomes dimension rows and facts, wholly or not at all.
 
 The result is that of loading the batches one after another, by ``batch_id`` and row by row by
 ``ordinal``, where one failing row rejects its batch. It is worked out for all batches at once:
@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from natalis.functions.calendar import is_leap_year
-from natalis.operators.claims import failing_batches
+from natalis.operators.claims import failing_batches, in_batches, outside_batches
 from natalis.operators.grouping import aggregate, first_per_key, union_all
+from natalis.operators.joins import lookup
 from natalis.plans.loading import faults
 from natalis.plans.loading.faults import MEMBER_STEPS, Step
 from natalis.schema import COLUMN_TYPES, EDUCATION, STATE, YEARS, Dimension, Table, typed
 from natalis.session import in_parallel
 from natalis.sources.scratch import materialize
-from natalis.sources.store import Rows, Snapshot
-from natalis.sources.warehouse import TRACED_FACTS, Warehouse, star_of
+from natalis.sources.store import Rows
+from natalis.sources.warehouse import TRACED_FACTS, Warehouse
 from natalis.star import Star
 
 ADDED_COUNTS = ("facts_added", "states_added", "years_added", "levels_added")
@@ -85,14 +86,6 @@ def dry_run(rows: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def loaded_facts(snapshot: Snapshot) -> DataFrame:
-    """The facts that batches have added, with their origin, their labels and the leap flag."""
-    facts = snapshot.read(TRACED_FACTS).where("batch_id IS NOT NULL")
-    for key, parent in star_of(snapshot).parents.items():
-        facts = facts.join(parent, key)
-    return facts
-
-
 @dataclass(frozen=True)
 class Verdicts:
     """Which batches of ``rows`` load on top of ``star``, and what follows from that.
@@ -120,15 +113,15 @@ class Verdicts:
             rows.sparkSession, lambda summary: materialize(summary()), summaries
         )
         rejected = _rejected_batches(row_faults, claims)
-        granted = claims.where("value IS NOT NULL").join(rejected, "batch_id", "left_anti")
-        holdings = first_per_key(granted, ["step", "resource"], "batch_id", ["value"])
-        holdings = materialize(holdings.toDF("step", "resource", "holder", "held_value"))
+        granted = outside_batches(claims.where("value IS NOT NULL"), rejected)
+        holdings = first_per_key(granted, ["resource", "step"], "batch_id", ["value"])
+        holdings = materialize(holdings.toDF("resource", "step", "holder", "held_value"))
         return cls(rows, star, batch_years, row_faults, claims, rejected, holdings)
 
     def first_errors(self) -> DataFrame:
         """The first error of each rejected batch."""
-        claims = self.claims.join(self.rejected, "batch_id", "left_semi")
-        claims = claims.join(self.holdings, ["step", "resource"], "left")
+        claims = in_batches(self.claims, self.rejected)
+        claims = lookup(claims, self.holdings, ["resource", "step"], "left", spread_by="batch_id")
         failed = faults.claim_faults(claims, "IF(holder < batch_id, held_value, NULL)")
         return faults.first_errors(self.row_faults.unionByName(failed))
 
@@ -146,7 +139,7 @@ class Verdicts:
             STATE.table: added["states_added"],
             YEARS: added["years_added"],
             EDUCATION.table: added["levels_added"],
-            TRACED_FACTS: self.rows.join(self.rejected, "batch_id", "left_anti"),
+            TRACED_FACTS: outside_batches(self.rows.select(*TRACED_FACTS.columns), self.rejected),
             LOAD_LOG: self._log(added, sources),
         }
 
@@ -159,7 +152,7 @@ class Verdicts:
         )
 
     def _new_years(self) -> DataFrame:
-        loaded = self.batch_years.join(self.rejected, "batch_id", "left_anti")
+        loaded = outside_batches(self.batch_years, self.rejected)
         unseen = loaded.join(self.star.years, "year", "left_anti")
         return aggregate(
             unseen, ["year"], "min(batch_id) AS batch_id", f"{is_leap_year('year')} AS leap"
@@ -187,13 +180,9 @@ def _rejected_batches(row_faults: DataFrame, claims: DataFrame) -> DataFrame:
     unsound = row_faults.select("batch_id").union(contradictions.select("batch_id"))
     unsound = materialize(unsound.distinct())
     # A sound batch has each fact key once, so between batches the batch itself is the claimant.
-    contending = (
-        claims.where("value IS NOT NULL OR own_value IS NULL")
-        .join(unsound, "batch_id", "left_anti")
-        .selectExpr(
-            "concat(step, ' ', resource) AS resource",
-            "batch_id",
-            f"IF(step = {Step.FACT_KEY}, CAST(batch_id AS STRING), value) AS value",
-        )
+    contending = claims.where("value IS NOT NULL OR own_value IS NULL").selectExpr(
+        "concat(resource, ' ', step) AS resource",
+        "batch_id",
+        f"IF(step = {Step.FACT_KEY}, CAST(batch_id AS STRING), value) AS value",
     )
-    return unsound.union(failing_batches(contending))
+    return unsound.union(failing_batches(outside_batches(contending, unsound)))

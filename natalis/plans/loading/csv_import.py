@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from natalis.functions.csv_format import quoted
 from natalis.functions.digest import multiset_digest
+from natalis.operators.grouping import union_all
+from natalis.operators.joins import lookup
 from natalis.plans.loading.batches import ADDED_COUNTS, LOAD_LOG, Verdicts
 from natalis.plans.reports import text
 from natalis.plans.reports.consolidated import check_year_count, consolidated_report
-from natalis.schema import COLUMN_TYPES, CSV_LINES, FLAT_FIELDS, Table
+from natalis.schema import COLUMN_TYPES, CSV_LINES, DIMENSIONS, FLAT_FIELDS, Table
 from natalis.sources import csv_files
 from natalis.sources.scratch import materialize, write_table
 from natalis.sources.store import Rows
@@ -40,14 +42,15 @@ def next_file_id(warehouse: Warehouse) -> int:
 def import_lines(
     warehouse: Warehouse, lines: DataFrame, progress: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """Import whole files given as ``file_id``, ``line_no``, ``line`` and optionally ``file_name``."""
+    """Import whole files given as ``file_id``, ``line_no``, ``line`` and perhaps ``file_name``."""
     rows = materialize(csv_files.typed_rows(csv_files.split_records(lines)))
     name = "file_name" if "file_name" in lines.columns else "CAST(NULL AS STRING)"
     files = lines.selectExpr("file_id AS batch_id", f"{name} AS source").distinct()
 
     def plan(star: Star) -> Rows:
         verdicts = Verdicts.of(rows, star)
-        set_aside = lines.join(verdicts.rejected.toDF("file_id"), "file_id", "left_semi")
+        rejected = verdicts.rejected.toDF("file_id")
+        set_aside = lookup(lines, rejected, ["file_id"], "left_semi", spread_by="line_no")
         return verdicts.tables(files) | {REJECTED_LINES: set_aside}
 
     return file_outcomes(warehouse.insert(plan, progress).read(LOAD_LOG))
@@ -81,7 +84,8 @@ def lines_to_report(lines: DataFrame, root: str, n: int) -> DataFrame:
     """``csv_to_report`` for files that are given as numbered lines."""
     warehouse = Warehouse.create(lines.sparkSession, root)
     outcomes = import_lines(warehouse, lines)
-    outcomes.where("NOT loaded").drop("loaded", *ADDED_COUNTS).write.parquet(f"{root}/rejected_files")
+    rejected = outcomes.where("NOT loaded").drop("loaded", *ADDED_COUNTS)
+    rejected.write.parquet(f"{root}/rejected_files")
     report = write_table(consolidated_report(warehouse.star(), n), f"{root}/report")
     text.write_text(text.page(report), f"{root}/report_text")
     return report
@@ -97,16 +101,23 @@ def csv_line() -> str:
 
 
 def export_csv(star: Star, path: str) -> None:
-    """Write the view as CSV files, and raise ``ExportMismatch`` unless the import reads it back.
+    """Write the view as CSV files, and raise ``ExportMismatch`` unless they read back the same.
 
-    The two sides are compared by digest, so the comparison shuffles no rows.
+    The files go through the import's own reader. Both sides are compared by digest, not by a join.
     """
     view = star.view()
     csv_files.write_csv(view, path)
-    labels = star.states.union(star.levels.selectExpr("''", "mother_education_level"))
-    multi_line = not labels.where(r"concat(state_abbreviation, state) RLIKE r'[\r\n]'").isEmpty()
-    read_back = csv_files.typed_rows(csv_files.read_csv(view.sparkSession, path, multi_line))
+    written = view.selectExpr(*(f"CAST({field} AS STRING) AS {field}" for field in FLAT_FIELDS))
+    read_back = csv_files.read_csv(view.sparkSession, path, multi_line=_has_line_breaks(star))
     digest = multiset_digest(FLAT_FIELDS)
-    exported, imported = view.selectExpr(digest).union(read_back.selectExpr(digest)).collect()
-    if exported != imported:
+    before, after = written.selectExpr(digest).union(read_back.selectExpr(digest)).collect()
+    if before != after:
         raise ExportMismatch(f"The files in {path} do not read back as the stored rows")
+
+
+def _has_line_breaks(star: Star) -> bool:
+    texts = union_all(
+        star.members(each).selectExpr(f"concat({each.key}, {each.label}) AS text")
+        for each in DIMENSIONS
+    )
+    return not texts.where(r"text RLIKE r'[\r\n]'").isEmpty()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from natalis.functions.rules import IS_COMPLETE, IS_WELL_FORMED, KNOWN_GENDER
 from natalis.operators.grouping import aggregate, first_per_key, union_all
+from natalis.operators.joins import lookup
 from natalis.plans.quality.keys import HAS_PARENTS, with_parent_flags
-from natalis.schema import FACT_KEY, FACTS, MEASURES, MESSAGES, Table, typed
+from natalis.schema import FACT_JOIN_KEY, FACT_KEY, FACTS, MEASURES, MESSAGES, Table, typed
 from natalis.sources.scratch import materialize
 from natalis.sources.store import CommitConflict, Rows, Snapshot
 from natalis.sources.warehouse import TRACED_FACTS, Warehouse, star_of
@@ -40,9 +41,9 @@ def insert_facts(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 
 def _plan_inserts(messages: DataFrame, star: Star) -> Rows:
-    first = first_per_key(messages.where(IS_WELL_FORMED), FACT_KEY, "message_id", MEASURES)
+    first = first_per_key(messages.where(IS_WELL_FORMED), FACT_JOIN_KEY, "message_id", MEASURES)
     stored = facts_near(star.facts, messages).selectExpr(*FACT_KEY, "true AS stored")
-    keys = with_parent_flags(first.join(stored, list(FACT_KEY), "left"), star).selectExpr(
+    keys = with_parent_flags(first.join(stored, FACT_JOIN_KEY, "left"), star).selectExpr(
         *first.columns,
         f"CASE WHEN stored THEN 'duplicate_key' WHEN NOT {HAS_PARENTS} THEN 'no_parent' END AS bar",
     )
@@ -50,10 +51,11 @@ def _plan_inserts(messages: DataFrame, star: Star) -> Rows:
     outcome = f"""CASE {_OWN_FAULT}
         WHEN bar IS NOT NULL THEN bar
         WHEN message_id = first_id THEN 'inserted' ELSE 'duplicate_key' END"""
-    log = messages.join(keys.drop(*MEASURES), list(FACT_KEY), "left")
+    verdicts = keys.drop(*MEASURES)
+    log = lookup(messages.distinct(), verdicts, FACT_JOIN_KEY, "left", spread_by="message_id")
     return {
         FACTS: keys.where("bar IS NULL"),
-        INSERT_LOG: log.selectExpr("message_id", f"{outcome} AS outcome").distinct(),
+        INSERT_LOG: log.selectExpr("message_id", f"{outcome} AS outcome"),
     }
 
 
@@ -72,29 +74,27 @@ def upsert_facts(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 def _upsert(snapshot: Snapshot, messages: DataFrame) -> DataFrame:
     star = star_of(snapshot)
-    messages = with_reason(messages, star)
-    winners = materialize(_winners(messages.where("reason IS NULL"), facts_near(star.facts, messages)))
+    stored, messages = facts_near(star.facts, messages), with_reason(messages, star)
+    winners = materialize(_winners(messages.where("reason IS NULL"), stored))
     changes = winners.where("action <> 'confirmed'")
     # These are the names of year folders, and no more than the year dimension has rows.
     years = [row.year for row in changes.select("year").distinct().collect()]
     unchanged = snapshot.read(TRACED_FACTS).where(F.col("year").isin(years))
-    unchanged = unchanged.join(changes, list(FACT_KEY), "left_anti")
+    unchanged = unchanged.join(changes, FACT_JOIN_KEY, "left_anti")
     invalid = messages.where("reason IS NOT NULL").distinct()
-    snapshot.without(FACTS, years).append(
-        {
-            TRACED_FACTS: union_all([unchanged, changes]),
-            INVALID_MESSAGES: invalid.join(snapshot.read(INVALID_MESSAGES), "message_id", "left_anti"),
-        }
-    )
+    invalid = invalid.join(snapshot.read(INVALID_MESSAGES), "message_id", "left_anti")
+    rewritten = {TRACED_FACTS: union_all([unchanged, changes]), INVALID_MESSAGES: invalid}
+    snapshot.without(FACTS, years).append(rewritten)
     return winners
 
 
 def _winners(valid: DataFrame, facts: DataFrame) -> DataFrame:
-    latest = aggregate(valid, FACT_KEY, f"{LATEST_VERSION} AS latest").select(*FACT_KEY, "latest.*")
+    latest = aggregate(valid, FACT_JOIN_KEY, f"{LATEST_VERSION} AS latest")
+    latest = latest.select(*FACT_KEY, "latest.*")
     measures = f"struct({', '.join(MEASURES)})"
     action = f"""CASE WHEN stored IS NULL THEN 'inserted'
         WHEN stored = {measures} THEN 'confirmed' ELSE 'updated' END"""
     stored = facts.selectExpr(*FACT_KEY, f"{measures} AS stored")
-    return latest.join(stored, list(FACT_KEY), "left").selectExpr(
+    return latest.join(stored, FACT_JOIN_KEY, "left").selectExpr(
         *FACT_KEY, *MEASURES, f"{action} AS action", "message_id"
     )

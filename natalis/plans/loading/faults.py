@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from natalis.functions.rules import FACT_KEY_TEXT, GENDER_MESSAGE, KNOWN_GENDER, missing_message
 from natalis.operators.grouping import aggregate, union_all
+from natalis.operators.joins import lookup
 from natalis.operators.ordering import over
-from natalis.plans.quality.keys import duplicate_message, rows_sharing_keys
+from natalis.plans.quality.keys import ROW_ID, duplicate_message, rows_sharing_keys
 from natalis.plans.quality.labels import conflict_message, taken_message, unnamed_message
 from natalis.schema import DIMENSIONS, MEASURES, Dimension
 from natalis.star import Star
@@ -98,7 +99,7 @@ def claims_of(rows: DataFrame, star: Star) -> DataFrame:
     claims = union_all([fact_claims, *(_member_claims(rows, star, each) for each in DIMENSIONS)])
     # Among three different values, at most one of them null, one has failed. So later ones can't be
     # a batch's first fault, and Spark drops them before the shuffle, however hot the resource is.
-    so_far = over(["step", "resource", "batch_id"], "ordinal", "ROWS UNBOUNDED PRECEDING")
+    so_far = over(["batch_id", "resource", "step"], "ordinal", "ROWS UNBOUNDED PRECEDING")
     ranked = claims.selectExpr(
         "*", f"first(value, true) {so_far} AS own_value", f"row_number() {so_far} AS rank"
     )
@@ -108,18 +109,20 @@ def claims_of(rows: DataFrame, star: Star) -> DataFrame:
 def _member_claims(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
     key, label, stored = dimension.key, dimension.label, star.members(dimension)
     key_step, label_step = MEMBER_STEPS[dimension.name]
-    novel = (
-        rows.where(f"{key} IS NOT NULL")
-        .join(stored.withColumnRenamed(label, "stored_label"), key, "left")
-        .where(f"stored_label IS NULL OR {label} <> stored_label")
+    by_key = stored.withColumnRenamed(label, "stored_label")
+    by_label = stored.withColumnRenamed(key, "stored_key")
+    keyed = lookup(rows.where(f"{key} IS NOT NULL"), by_key, [key], "left", spread_by=ROW_ID)
+    novel = aggregate(
+        keyed.where(f"stored_label IS NULL OR {label} <> stored_label"),
+        ["batch_id", key, label, "stored_label"],
+        "min(ordinal) AS ordinal",
     )
     both_ways = f"""stack(2,
         {key_step}, CAST({key} AS STRING), {label}, stored_label,
         {label_step}, {label}, CAST({key} AS STRING), CAST(stored_key AS STRING)
     ) AS (step, resource, value, stored_value)"""
     return (
-        aggregate(novel, ["batch_id", key, label, "stored_label"], "min(ordinal) AS ordinal")
-        .join(stored.withColumnRenamed(key, "stored_key"), label, "left")
+        lookup(novel, by_label, [label], "left", spread_by=ROW_ID)
         .selectExpr("batch_id", "ordinal", both_ways)
         .where("resource IS NOT NULL")
     )

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from natalis.plans.loading import batches, concurrent, csv_import, dimensions, direct, quarantine
 from natalis.plans.reports.sections import report_year_totals
-from natalis.schema import EDUCATION, FACT_KEY, FLAT_FIELDS, MEASURES, STATE, YEARS
+from natalis.schema import EDUCATION, FACT_JOIN_KEY, FACT_KEY, FLAT_FIELDS, MEASURES, STATE, YEARS
 from natalis.sources import csv_files
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import new_folder, write_table
 from natalis.sources.store import Snapshot
-from natalis.sources.warehouse import Warehouse, inventory, star_of
+from natalis.sources.warehouse import TRACED_FACTS, Warehouse, inventory, star_of
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,10 @@ def normalize_load(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Load the feed's batches in order, each wholly or not at all, and return the added facts."""
     data = Dataset(spark, data_dir)
     warehouse = _copy(data, out)
+    before = warehouse.snapshot()
     batches.load_batches(warehouse, data.feed)
-    added = batches.loaded_facts(warehouse.snapshot())
+    after = warehouse.snapshot()
+    added = star_of(after).with_dimensions(after.since(before).read(TRACED_FACTS))
     return added.select("ordinal", "batch_id", *FLAT_FIELDS, "leap")
 
 
@@ -99,7 +101,8 @@ def fact_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     data = Dataset(spark, data_dir)
     warehouse = _copy(data, out)
     actions = direct.upsert_facts(warehouse, data.messages).drop(*MEASURES)
-    return warehouse.star().facts.join(actions, list(FACT_KEY), "left").fillna({"action": "kept"})
+    facts = warehouse.star().facts.join(actions, FACT_JOIN_KEY, "left")
+    return facts.select(*FACT_KEY, *MEASURES, "action", "message_id").fillna({"action": "kept"})
 
 
 def load_state_dim(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

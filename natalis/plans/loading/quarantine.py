@@ -1,25 +1,25 @@
 """A forgiving load for feeds too large to reject whole: bad rows are set aside with a reason.
 
 Rows pass the stages ``null_value``, ``gender``, ``state``, ``education`` and ``duplicate_key`` in
-turn. Each stage sees only what the earlier ones left, so a faulty row never claims a label or a key.
+turn. Each stage sees only what the earlier ones left, so a faulty row claims no label and no key.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalis.functions.rules import IS_COMPLETE, KNOWN_GENDER
-from natalis.operators.grouping import first_per_key
+from natalis.operators.joins import lookup
 from natalis.plans.loading.dimensions import new_years
 from natalis.plans.quality.labels import Members
-from natalis.schema import DIMENSIONS, FACT_KEY, FEED, MEASURES, YEARS, Dimension, Table
+from natalis.schema import DIMENSIONS, FEED, MEASURES, YEARS, Dimension, Table
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Rows
 from natalis.sources.warehouse import TRACED_FACTS, Warehouse
-from natalis.star import Star, unstored
+from natalis.star import Star, facts_near, first_unstored
 
 QUARANTINE = Table("quarantine", FEED.columns | {"reason": "string"})
 
-_ROW_REASON = f"CASE WHEN NOT {IS_COMPLETE} THEN 'null_value' WHEN NOT {KNOWN_GENDER} THEN 'gender' END"
+_ROW_REASON = f"IF({IS_COMPLETE}, IF({KNOWN_GENDER}, NULL, 'gender'), 'null_value')"
 
 
 def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -37,10 +37,8 @@ def _plan(feed: DataFrame, star: Star) -> Rows:
         admitted[dimension] = materialize(members.admitted().drop("ordinal"))
         rows = _check_labels(rows, members.stored.unionByName(admitted[dimension]), dimension)
 
-    first_rows = first_per_key(
-        rows.where("reason IS NULL"), FACT_KEY, "ordinal", ["batch_id", *MEASURES]
-    )
-    facts = materialize(unstored(first_rows, star.facts))
+    sound, stored = rows.where("reason IS NULL"), facts_near(star.facts, feed)
+    facts = materialize(first_unstored(sound, stored, "ordinal", ["batch_id", *MEASURES]))
     # The losers are found by ordinal, which is unique, so a much repeated key makes no hot task.
     set_aside = rows.join(facts, "ordinal", "left_anti").fillna({"reason": "duplicate_key"})
     used_members = {
@@ -55,10 +53,11 @@ def _plan(feed: DataFrame, star: Star) -> Rows:
 
 
 def _check_labels(rows: DataFrame, known: DataFrame, dimension: Dimension) -> DataFrame:
-    """Give the dimension's name as the reason where a key has no known label, or a different one."""
+    """Give the dimension as the reason where a key has no known label, or a different one."""
     fails = f"known_label IS NULL OR {dimension.label} <> known_label"
+    known = known.withColumnRenamed(dimension.label, "known_label")
     return (
-        rows.join(known.withColumnRenamed(dimension.label, "known_label"), dimension.key, "left")
+        lookup(rows, known, [dimension.key], "left", spread_by="ordinal")
         .withColumn("reason", F.expr(f"coalesce(reason, IF({fails}, '{dimension.name}', NULL))"))
         .drop("known_label")
     )

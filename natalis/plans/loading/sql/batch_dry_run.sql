@@ -5,7 +5,8 @@ WITH fed AS (
 members AS (
     SELECT ordinal, fed.dimension, fed.member_key, fed.label,
            coalesce(by_key.label, first(fed.label) OVER (
-               PARTITION BY batch_id, fed.dimension, fed.member_key ORDER BY ordinal)) AS held_label,
+               PARTITION BY batch_id, fed.dimension, fed.member_key ORDER BY ordinal
+           )) AS held_label,
            coalesce(by_label.member_key, first(fed.member_key) OVER (
                PARTITION BY batch_id, fed.dimension, fed.label ORDER BY ordinal)) AS held_key
     FROM fed
@@ -15,11 +16,13 @@ members AS (
         ON by_label.dimension = fed.dimension AND by_label.label = fed.label),
 sound AS (
     SELECT ordinal, dimension FROM members
-    WHERE held_label IS NOT NULL AND (label IS NULL OR (label = held_label AND member_key = held_key))),
+    WHERE held_label IS NOT NULL
+      AND (label IS NULL OR (label = held_label AND member_key = held_key))),
 judged AS (
     SELECT batch_id, ordinal,
            CASE WHEN gender NOT IN ('M', 'F') THEN 'gender'
-                WHEN ordinal NOT IN (SELECT ordinal FROM sound WHERE dimension = 'state') THEN 'state'
+                WHEN ordinal NOT IN (SELECT ordinal FROM sound WHERE dimension = 'state')
+                    THEN 'state'
                 WHEN year IS NULL THEN 'year'
                 WHEN ordinal NOT IN (SELECT ordinal FROM sound WHERE dimension = 'education')
                     THEN 'education'

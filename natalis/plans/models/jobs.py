@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from natalis.functions.rules import HAS_FACT_KEY, KNOWN_GENDER
 from natalis.plans.models import level_clusters, regression, weight_effects
+from natalis.schema import FACT_KEY
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import new_folder, write_table
 
@@ -19,11 +20,9 @@ def impute_missing_weights(spark: SparkSession, data_dir: str, out: str | None =
     data = Dataset(spark, data_dir)
     model = write_table(weight_effects.fit_predictor(data.facts), out or new_folder(spark, "model"))
     messages = data.messages.where(f"{HAS_FACT_KEY} AND {KNOWN_GENDER}")
-    return (
-        weight_effects.predict_weights(model, messages)
-        .selectExpr("message_id", "average_birth_weight AS reported_weight", "predicted_weight")
-        .distinct()
-    )
+    reported = "average_birth_weight AS reported_weight"
+    messages = messages.selectExpr("message_id", *FACT_KEY, reported)
+    return weight_effects.predict_weights(model, messages.distinct()).drop(*FACT_KEY)
 
 
 def birth_weight_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from natalis.operators.backfitting import additive_effects
+from natalis.operators.joins import lookup
 from natalis.operators.quantiles import quartiles
 from natalis.schema import COLUMN_TYPES
 
@@ -63,6 +64,6 @@ def predict_weights(model: DataFrame, rows: DataFrame) -> DataFrame:
         effects = model.where(f"factor = '{factor}'").selectExpr(
             f"try_cast(member AS {COLUMN_TYPES[column]}) AS {column}", f"effect AS {factor}_effect"
         )
-        scored = scored.join(effects, column, "left")
+        scored = lookup(scored, effects, [column], "left", spread_by=", ".join(rows.columns))
     effects = " + ".join(f"coalesce({factor}_effect, 0)" for factor in FACTORS)
     return scored.selectExpr(*rows.columns, f"overall + {effects} AS predicted_weight")

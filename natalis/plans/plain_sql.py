@@ -1,7 +1,7 @@
 """The jobs' results, stated once more in plain DuckDB SQL.
 
 ``sql/<job>.sql`` beside a job says what the job returns with its default arguments, without any
-concern for scale. ``{{name}}`` stands for the shared fragment ``name.sql`` in this package's folder.
+concern for scale. ``{{name}}`` stands for the shared fragment ``sql/name.sql`` in this package.
 """
 
 import re

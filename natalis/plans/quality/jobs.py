@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from natalis.operators.grouping import union_all
-from natalis.plans.quality import keys, profile, repair, resends, violations
+from natalis.plans.quality import audit, keys, profile, repair, resends, violations
 from natalis.plans.quality.labels import Members
 from natalis.schema import DIMENSIONS, EDUCATION, STATE, Dimension
 from natalis.session import in_parallel
@@ -55,7 +55,7 @@ def check_unique_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states, years and codes of directly sent facts that no dimension has."""
     data = Dataset(spark, data_dir)
-    return keys.missing_parents(data.messages, data.star, "message_id")
+    return keys.missing_parents(data.messages, data.star)
 
 
 def check_state_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +114,11 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the stored tables break each of their constraints."""
+    return audit.audit(Dataset(spark, data_dir).star)
+
+
 def _per_dimension(
     data: Dataset, analysis: Callable[[DataFrame, DataFrame, Dimension], DataFrame]
 ) -> DataFrame:

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 
 from natalis.functions.rules import HAS_FACT_KEY, findings
 from natalis.operators.grouping import aggregate, union_all
-from natalis.schema import FACT_KEY
+from natalis.operators.joins import is_small, lookup
+from natalis.schema import FACT_JOIN_KEY, FACT_KEY
 from natalis.sources.scratch import materialize
 from natalis.star import FOREIGN_KEYS, Star, facts_near
 
+# What tells delivered rows apart; the ordinals of CSV lines start again in each file.
+ROW_ID = "batch_id, ordinal"
+
 # True for a row of ``with_parent_flags`` that all three dimensions know.
 HAS_PARENTS = "(" + " AND ".join(f"has_{key}" for key in FOREIGN_KEYS) + ")"
 
@@ -25,13 +29,13 @@ def rows_sharing_keys(rows: DataFrame, facts: DataFrame) -> DataFrame:
     arrivals = rows.where(HAS_FACT_KEY).select(*FACT_KEY, "ordinal")
     keys = aggregate(
         union_all([arrivals, facts_near(facts, rows).select(*FACT_KEY)]),
-        FACT_KEY,
+        FACT_JOIN_KEY,
         "min(ordinal) AS first_ordinal",
         "count(*) > count(ordinal) AS stored",
         "count(*) AS holders",
     )
     shared = keys.where("holders > 1 AND first_ordinal IS NOT NULL").drop("holders")
-    return rows.join(materialize(shared), list(FACT_KEY))
+    return lookup(rows, materialize(shared), FACT_JOIN_KEY, spread_by=ROW_ID)
 
 
 def duplicate_keys(feed: DataFrame, facts: DataFrame) -> DataFrame:
@@ -49,15 +53,21 @@ def duplicate_keys(feed: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def with_parent_flags(rows: DataFrame, star: Star) -> DataFrame:
-    """Add ``has_<key>`` for each foreign key: whether its dimension has the row's value."""
+def with_parent_flags(messages: DataFrame, star: Star) -> DataFrame:
+    """Add ``has_<key>`` for each foreign key: whether its dimension has the message's value.
+
+    Second deliveries may be dropped on the way, since no shuffle could spread copies of one row.
+    """
+    if not all(map(is_small, star.parents.values())):
+        messages = messages.distinct()
     for key, parent in star.parents.items():
-        rows = rows.join(parent.selectExpr(key, f"true AS has_{key}"), key, "left")
-    return rows.fillna(False, [f"has_{key}" for key in FOREIGN_KEYS])
+        present = parent.selectExpr(key, f"true AS has_{key}")
+        messages = lookup(messages, present, [key], "left", spread_by="message_id")
+    return messages.fillna(False, [f"has_{key}" for key in FOREIGN_KEYS])
 
 
-def missing_parents(rows: DataFrame, star: Star, *row_id: str) -> DataFrame:
-    """One row per ``row_id`` and foreign key whose value isn't in its dimension; nulls pass."""
+def missing_parents(messages: DataFrame, star: Star) -> DataFrame:
+    """One row per message and foreign key whose value isn't in its dimension; nulls pass."""
     cases = (
         (
             f"{key} IS NOT NULL AND NOT has_{key}",
@@ -65,5 +75,5 @@ def missing_parents(rows: DataFrame, star: Star, *row_id: str) -> DataFrame:
         )
         for key in FOREIGN_KEYS
     )
-    orphans = with_parent_flags(rows, star).where(f"NOT {HAS_PARENTS}")
-    return orphans.selectExpr(*row_id, findings(*cases)).distinct()
+    flagged = with_parent_flags(messages.select("message_id", *FOREIGN_KEYS), star)
+    return flagged.where(f"NOT {HAS_PARENTS}").selectExpr("message_id", findings(*cases)).distinct()

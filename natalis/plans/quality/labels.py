@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from natalis.operators.grouping import aggregate, first_per_key
+from natalis.operators.joins import lookup
 from natalis.schema import DIMENSIONS, Dimension
 from natalis.session import in_parallel
 from natalis.sources.scratch import materialize
@@ -94,15 +95,15 @@ class Members:
         """The proposals whose label belongs to another key, the ``owner_key``."""
         key, label = self._pair
         owners = self.merged().selectExpr(label, f"{key} AS owner_key")
-        return self.proposals().join(owners, label).where(f"{key} <> owner_key")
+        return lookup(self.proposals(), owners, [label], spread_by=key).where(f"{key} <> owner_key")
 
     def conflicts(self, feed: DataFrame) -> DataFrame:
-        """The rows whose label differs from their key's ``known_label``, with the load's message."""
+        """The rows whose label isn't their key's ``known_label``, with the load's message."""
         key, label = self._pair
         known = self.stored.unionByName(self.proposals().select(key, label))
         message = conflict_message(self.dimension, key, label, "known_label")
         return (
-            feed.join(known.withColumnRenamed(label, "known_label"), key)
+            lookup(feed, known.withColumnRenamed(label, "known_label"), [key], spread_by="ordinal")
             .where(f"{label} <> known_label")
             .selectExpr("ordinal", "batch_id", key, label, "known_label", f"{message} AS message")
         )

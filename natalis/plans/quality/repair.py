@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from natalis.operators.components import lowest_connected
 from natalis.operators.edit_distance import within_two_edits
-from natalis.operators.grouping import aggregate, union_all
+from natalis.operators.grouping import aggregate
+from natalis.operators.joins import lookup
 from natalis.schema import Dimension
 from natalis.sources.scratch import materialize
 
@@ -27,11 +28,11 @@ def suggest_labels(feed: DataFrame, stored: DataFrame, dimension: Dimension) ->
 
     near = within_two_edits(unknown.select("text").distinct(), known.select("text"))
     nearest = aggregate(
-        near.join(known.withColumnRenamed("text", "known_text"), "known_text"),
+        lookup(near, known.toDF("known_text", "suggestion"), ["known_text"], spread_by="text"),
         ["text"],
         "min(struct(distance, suggestion)) AS best",
     )
-    return unknown.join(nearest, "text", "left").select(
+    return lookup(unknown, nearest, ["text"], "left", spread_by="label").select(
         "label", "row_count", "best.suggestion", "best.distance"
     )
 
@@ -48,10 +49,10 @@ def conflict_groups(feed: DataFrame, stored: DataFrame, dimension: Dimension) ->
 
     # A key ties each of its labels to its lowest one, which leaves a graph of labels alone.
     anchors = materialize(aggregate(pairs, ["key"], "min(label) AS anchor"))
-    pairs = pairs.join(anchors, "key")
+    pairs = lookup(pairs, anchors, ["key"], spread_by="label")
     roots = lowest_connected(pairs.where("label <> anchor").select("label", "anchor"))
     pairs = materialize(
-        pairs.join(roots.toDF("label", "root"), "label", "left").selectExpr(
+        lookup(pairs, roots.toDF("label", "root"), ["label"], "left", spread_by="key").selectExpr(
             "CAST(key AS STRING) AS member_key",
             "label",
             "stored",
@@ -66,6 +67,6 @@ def conflict_groups(feed: DataFrame, stored: DataFrame, dimension: Dimension) ->
         "count(DISTINCT label) AS group_labels",
     )
     tangles = materialize(groups.where("group_keys > 1 OR group_labels > 1"))
-    return pairs.join(tangles, "group_label").select(
+    return lookup(pairs, tangles, ["group_label"], spread_by="member_key, label").select(
         "member_key", "label", "stored", "group_label", "group_keys", "group_labels"
     )

@@ -6,7 +6,8 @@ compared AS (
     SELECT year, state_abbreviation, fed.births::BIGINT - stored.births AS difference,
            CASE WHEN fed.ordinal IS NULL THEN 'stored_only'
                 WHEN stored.births IS NULL THEN 'feed_only'
-                WHEN fed.births = stored.births AND fed.mother_average_age = stored.mother_average_age
+                WHEN fed.births = stored.births
+                     AND fed.mother_average_age = stored.mother_average_age
                      AND fed.average_birth_weight = stored.average_birth_weight THEN 'same'
                 ELSE 'changed' END AS status
     FROM latest AS fed FULL JOIN birth_facts AS stored USING ({{fact_key}}))

@@ -1,4 +1,4 @@
-"""All checks of a feed together. The feed counts as one load, in which faulty rows stay in place."""
+"""All checks of a feed together. It counts as one load, in which faulty rows stay in place."""
 
 from collections.abc import Iterable
 

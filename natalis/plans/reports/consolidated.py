@@ -77,7 +77,7 @@ def _section_sums(star: Star) -> DataFrame:
     """
     facts = star.linked_facts().selectExpr(*FACT_KEY, *FACT_SUMS)
     groupings = [["year", key] for key in SECTION_KEYS.values()] + [["year"]]
-    cases = " ".join(f"WHEN grouping({key}) = 0 THEN '{name}'" for name, key in SECTION_KEYS.items())
+    cases = " ".join(f"WHEN grouping({k}) = 0 THEN '{name}'" for name, k in SECTION_KEYS.items())
     return (
         union_all([facts, star.years.select("year")])
         .groupingSets(groupings, *FACT_KEY)

@@ -7,12 +7,12 @@ The keys of the facts that were added are committed with it, so nothing is ever
 from pyspark.sql import DataFrame
 
 from natalis.functions.metrics import FACT_SUMS, METRICS_FROM_SUMS, SUM_TYPES, merged_sums
-from natalis.operators.grouping import aggregate, first_per_key, union_all
+from natalis.operators.grouping import aggregate, union_all
 from natalis.plans.reports.sections import sums_by
 from natalis.schema import FACT_KEY, MEASURES, STATE_THRESHOLD, STATE_YEAR, Table, typed
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Snapshot, Store
-from natalis.star import unstored
+from natalis.star import facts_near, first_unstored
 
 # ``stored_births`` is the sum before any fact was added, and null if there were no stored facts.
 STATE_FIGURES = Table(
@@ -33,8 +33,8 @@ def save_figures(store: Store, facts: DataFrame) -> None:
 
 def uncounted(snapshot: Snapshot, facts: DataFrame, rows: DataFrame, order: str) -> DataFrame:
     """The first of ``rows`` for each fact key that is neither stored nor counted in the figures."""
-    counted = facts.select(*FACT_KEY).union(snapshot.read(ADDED_KEYS))
-    return materialize(unstored(first_per_key(rows, FACT_KEY, order, MEASURES), counted))
+    counted = facts_near(facts.select(*FACT_KEY).union(snapshot.read(ADDED_KEYS)), rows)
+    return materialize(first_unstored(rows, counted, order, MEASURES))
 
 
 def with_facts(snapshot: Snapshot, added: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def refresh(store: Store, facts: DataFrame, late: DataFrame, order: str = "messa
 
 
 def current_figures(store: Store, threshold: int = STATE_THRESHOLD) -> DataFrame:
-    """The metrics of each state and year, and whether the report listed it at first and does now."""
+    """Each state and year's metrics, and whether the report listed it at first and does now."""
     figures = store.snapshot().read(STATE_FIGURES)
     return figures.selectExpr(
         *STATE_YEAR,

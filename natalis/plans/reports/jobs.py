@@ -6,7 +6,7 @@ from natalis.functions.layout import CATEGORIES, caption, metric_line
 from natalis.functions.metrics import METRICS
 from natalis.operators.grouping import aggregate, union_all
 from natalis.plans.loading.direct import with_reason
-from natalis.plans.reports import consolidated, figures, sections, sql_functions, text
+from natalis.plans.reports import consolidated, figures, outline, sections, sql_functions, text
 from natalis.schema import EDUCATION, STATE
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import new_folder
@@ -57,25 +57,37 @@ def metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.metric_lines(consolidated.report_lines(Dataset(spark, data_dir).star))
 
 
+def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's table of contents: where each section of each year starts and ends."""
+    return outline.section_spans(consolidated.report_lines(Dataset(spark, data_dir).star))
+
+
+def year_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line that names each year in print; a year without a large state has none."""
+    return outline.tagged_lines(Dataset(spark, data_dir).star)
+
+
 def category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's table of contents: the categories that each year lists, in their order."""
-    lines = consolidated.report_lines(Dataset(spark, data_dir).star)
-    return lines.where("section <> 'total'").select("year", "position", "section", "category")
+    """The categories that a reader can drill into in each year, small states included."""
+    return outline.category_labels(Dataset(spark, data_dir).star)
 
 
 def first_n_years(spark: SparkSession, data_dir: str, n: int = 41) -> DataFrame:
-    """Help to choose ``n``: each stored year's facts, the least ``n`` that reaches the year, and
-    whether the given one does."""
-    star = Dataset(spark, data_dir).star
-    first_year = consolidated.year_bounds(star.years).select("first_year").scalar()
-    counts = aggregate(star.linked_facts(), ["year"], "count(*) AS fact_count")
-    years = star.years.join(counts, "year", "left").withColumn("first_year", first_year)
-    return years.selectExpr(
-        "year",
-        "coalesce(fact_count, 0) AS fact_count",
-        "year - first_year + 1 AS least_n",
-        f"year - first_year < {n:d} AS reported",
-    )
+    """The years that a report of ``n`` years covers, with their numbers of facts."""
+    return outline.facts_per_year(consolidated.first_years(Dataset(spark, data_dir).star, n))
+
+
+def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and the last stored year beside each state's own, to show late starts and ends."""
+    return outline.state_year_bounds(Dataset(spark, data_dir).star)
+
+
+def lookup_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directly sent facts counted by education level; an unknown code has no label."""
+    data = Dataset(spark, data_dir)
+    coded = data.messages.where(f"{EDUCATION.key} IS NOT NULL")
+    counts = aggregate(coded, [EDUCATION.key], "count(DISTINCT message_id) AS messages")
+    return data.star.with_label(counts, EDUCATION, "left")
 
 
 def report_states(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:

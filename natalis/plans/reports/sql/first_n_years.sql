@@ -1,5 +1,4 @@
-SELECT year, count(births) AS fact_count,
-       year - (SELECT min(year) FROM year_data) + 1 AS least_n,
-       year < (SELECT min(year) FROM year_data) + 41 AS reported
+SELECT year, year_data.leap, count(births) AS fact_count
 FROM year_data LEFT JOIN {{linked_facts}} USING (year)
-GROUP BY year
+WHERE year < (SELECT min(year) FROM year_data) + 41
+GROUP BY year, year_data.leap

@@ -7,7 +7,9 @@ SELECT year,
        coalesce(sum(births) FILTER (listed), 0)::BIGINT AS listed_state_births,
        count(DISTINCT state_abbreviation) FILTER (NOT listed) AS hidden_states,
        coalesce(sum(births) FILTER (NOT listed), 0)::BIGINT AS hidden_state_births,
-       coalesce(sum(births) FILTER (education_level_code <> -9), 0)::BIGINT AS listed_education_births,
-       coalesce(sum(births) FILTER (education_level_code = -9), 0)::BIGINT AS hidden_education_births
+       coalesce(sum(births) FILTER (education_level_code <> -9), 0)::BIGINT
+           AS listed_education_births,
+       coalesce(sum(births) FILTER (education_level_code = -9), 0)::BIGINT
+           AS hidden_education_births
 FROM year_data LEFT JOIN facts USING (year)
 GROUP BY year

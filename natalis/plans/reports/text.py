@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from natalis.functions.layout import NO_TAG, PAGE_HEADER, RULE, TOTAL_CAPTION, caption, metric_line
+from natalis.operators.joins import lookup
 from natalis.plans.reports.consolidated import consolidated_report
 from natalis.sources.scratch import materialize
 from natalis.star import Star
@@ -39,7 +40,8 @@ def page(report: DataFrame) -> DataFrame:
         "lead(year) OVER (ORDER BY year) IS NULL AS is_last",
     )
     years = materialize(years)
-    body = lines.join(years, "year").selectExpr("rule_no - size - 1 + position AS line_no", "line")
+    body = lookup(lines, years, ["year"], spread_by="position")
+    body = body.selectExpr("rule_no - size - 1 + position AS line_no", "line")
     rules = years.selectExpr(
         "explode(sequence(rule_no, rule_no + IF(is_last, 1, 0))) AS line_no", f"'{RULE}' AS line"
     )

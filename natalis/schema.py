@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 
 FACT_KEY = ("state_abbreviation", "year", "education_level_code", "gender")
+# The same columns for joining. A sort is much faster when its first column has many values.
+FACT_JOIN_KEY = ["education_level_code", "year", "state_abbreviation", "gender"]
 MEASURES = ("births", "mother_average_age", "average_birth_weight")
 FACT_COLUMNS = FACT_KEY + MEASURES
 STATE_YEAR = ("year", "state_abbreviation")
@@ -105,3 +107,12 @@ EDUCATION = Dimension(
     ),
 )
 DIMENSIONS = (STATE, EDUCATION)
+
+UNIQUE_KEYS = (
+    (STATES, (STATE.key,)),
+    (STATES, (STATE.label,)),
+    (YEARS, ("year",)),
+    (LEVELS, (EDUCATION.key,)),
+    (LEVELS, (EDUCATION.label,)),
+    (FACTS, FACT_KEY),
+)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from natalis.functions.conversion import broken_rule, converted
-from natalis.functions.csv_format import quote_count, split_line, unquoted
+from natalis.functions.csv_format import quote_count, split_line
 from natalis.functions.rules import findings
 from natalis.operators.grouping import aggregate
 from natalis.operators.joins import is_small
@@ -15,7 +15,7 @@ from natalis.sources.scratch import materialize
 # No valid record has this many line breaks. A longer one is the work of a stray quote, and is
 # reported as malformed without being assembled in memory.
 MAX_RECORD_LINES = 1_000
-_LINES_PER_BLOCK = 250_000
+LINES_PER_BLOCK = 250_000
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -62,9 +62,9 @@ def number_lines(text: DataFrame, multi_line: bool, first_file_id: int = 1) -> D
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Merge lines into records: a line starts one if its file has an even number of quotes so far."""
+    """Merge lines into records: a line starts one if an even number of quotes came before it."""
     lines = lines.selectExpr(
-        "*", f"{quote_count('line')} AS quotes", f"line_no DIV {_LINES_PER_BLOCK} AS block"
+        "*", f"{quote_count('line')} AS quotes", f"line_no DIV {LINES_PER_BLOCK} AS block"
     )
     lines = running_sum(lines, "quotes", "quotes_so_far", ["file_id"], "line_no")
     starts_record = "IF((quotes_so_far - quotes) % 2 = 0, 1, 0)"
@@ -95,10 +95,7 @@ def split_records(lines: DataFrame) -> DataFrame:
         # Text packs so well that a single small split can hold minutes of parsing.
         records = records.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
     sound = f"size(fields) <=> {len(FLAT_FIELDS)}"
-    fields = (
-        f"IF({sound}, {unquoted(f'get(fields, {place})')}, NULL) AS {name}"
-        for place, name in enumerate(FLAT_FIELDS)
-    )
+    fields = (f"IF({sound}, get(fields, {n}), NULL) AS {f}" for n, f in enumerate(FLAT_FIELDS))
     return records.selectExpr("*", f"{split_line('line')} AS fields").selectExpr(
         *lines.columns, f"NOT {sound} AS malformed", *fields
     )
@@ -128,7 +125,7 @@ def typed_rows(records: DataFrame) -> DataFrame:
     ``unreadable`` describes a record's first conversion error, and is null if there is none.
     """
     errors = " ".join(
-        f"WHEN {_is_refused(f)} THEN format_string('Invalid {f} (%s): %s', {broken_rule(f, f)}, {f})"
+        f"WHEN {_is_refused(f)} THEN concat('Invalid {f} (', {broken_rule(f, f)}, '): ', {f})"
         for f in FLAT_FIELDS
     )
     return _with_values(records).selectExpr(

@@ -113,7 +113,7 @@ class Snapshot:
     def since(self, earlier: Snapshot) -> Snapshot:
         """Only the segments that were written after ``earlier``."""
         added = {
-            name: {s: parts for s, parts in segments.items() if s not in earlier.segments.get(name, ())}
+            name: {key: segments[key] for key in segments.keys() - earlier.segments.get(name, {})}
             for name, segments in self.segments.items()
         }
         return replace(self, segments=added)
@@ -128,7 +128,7 @@ class Snapshot:
         """Publish this state plus the staged segments, or raise ``CommitConflict``."""
         grown = {name: self.segments.get(name, {}) | new for name, new in staged.segments.items()}
         following = Snapshot(
-            self.store, self.version + 1, self.segments | grown, self.progress | dict(progress or {})
+            self.store, self.version + 1, self.segments | grown, self.progress | (progress or {})
         )
         self.store.publish(following)
         return following

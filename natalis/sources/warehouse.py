@@ -7,34 +7,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from natalis.operators.grouping import aggregate, union_all
-from natalis.schema import (
-    EDUCATION,
-    FACT_COLUMNS,
-    FACT_KEY,
-    FACTS,
-    LEVELS,
-    STAR_TABLES,
-    STATE,
-    STATES,
-    YEARS,
-    Table,
-    typed,
-)
+from natalis.schema import FACT_COLUMNS, FACTS, STAR_TABLES, UNIQUE_KEYS, Table, typed
 from natalis.sources.store import CommitConflict, Rows, Snapshot, Store
 from natalis.star import Star
 
 # The fact table together with where each fact came from; null for facts that no batch brought.
 TRACED_FACTS = Table(FACTS.name, typed(*FACT_COLUMNS, "batch_id", "ordinal"), FACTS.partition)
 
-UNIQUE_KEYS = (
-    (STATES, (STATE.key,)),
-    (STATES, (STATE.label,)),
-    (YEARS, ("year",)),
-    (LEVELS, (EDUCATION.key,)),
-    (LEVELS, (EDUCATION.label,)),
-    (FACTS, FACT_KEY),
-)
-
 
 def star_of(snapshot: Snapshot) -> Star:
     return Star(*map(snapshot.read, STAR_TABLES))

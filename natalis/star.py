@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natalis.operators.grouping import first_per_key
 from natalis.operators.joins import is_small, narrowed, with_parent
-from natalis.schema import FACT_KEY, FLAT_FIELDS, STAR_TABLES, Dimension, Table
-from natalis.sources.scratch import materialize
+from natalis.schema import FACT_JOIN_KEY, FLAT_FIELDS, STAR_TABLES, Dimension, Table
 
 FOREIGN_KEYS = ("state_abbreviation", "year", "education_level_code")
 
@@ -24,14 +25,15 @@ def facts_near(facts: DataFrame, rows: DataFrame) -> DataFrame:
     years = rows.select("year").dropna().distinct().take(MAX_LISTED_YEARS + 1)
     if len(years) <= MAX_LISTED_YEARS:
         facts = facts.where(F.col("year").isin([row.year for row in years]))
-    return narrowed(facts, rows, FACT_KEY)
+    return narrowed(facts, rows, FACT_JOIN_KEY)
 
 
-def unstored(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Keep the rows whose fact key is not in ``facts``."""
-    if not is_small(facts):
-        rows = materialize(rows)
-    return rows.join(facts_near(facts, rows), list(FACT_KEY), "left_anti")
+def first_unstored(
+    rows: DataFrame, facts: DataFrame, order: str, columns: Sequence[str]
+) -> DataFrame:
+    """Per fact key that is not in ``facts``, the lowest ``order`` and that row's ``columns``."""
+    first_rows = first_per_key(rows, FACT_JOIN_KEY, order, columns)
+    return first_rows.join(facts, FACT_JOIN_KEY, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,16 @@ class Star:
         """Add a dimension's label to rows that have its key, best after aggregating them."""
         return rows.join(self.members(dimension), dimension.key, how)
 
+    def with_dimensions(self, facts: DataFrame) -> DataFrame:
+        """Add both labels and the leap flag to facts; those missing from a dimension drop out.
+
+        Only the education dimension can be too large to broadcast, and no code is hot here: it has
+        at most one fact per state, year and gender.
+        """
+        for key, parent in self.parents.items():
+            facts = facts.join(parent, key)
+        return facts
+
     def linked_facts(self, joined_later: tuple[Dimension, ...] = ()) -> DataFrame:
         """The facts that have a row in every dimension, without carrying the labels along.
 
@@ -82,12 +94,7 @@ class Star:
 
     def view(self) -> DataFrame:
         """Every fact with its two labels: the nine columns of a delivered row."""
-        return (
-            self.facts.join(self.states, "state_abbreviation")
-            .join(self.years, "year", "left_semi")
-            .join(self.levels, "education_level_code")
-            .select(*FLAT_FIELDS)
-        )
+        return self.with_dimensions(self.facts).select(*FLAT_FIELDS)
 
     def slice(
         self,

@@ -7,7 +7,7 @@ from natalis.functions.rules import IS_WELL_FORMED
 from natalis.operators.grouping import aggregate
 from natalis.operators.joins import narrowed
 from natalis.plans.loading.direct import LATEST_VERSION
-from natalis.schema import FACT_KEY, MEASURES, Table, typed
+from natalis.schema import FACT_JOIN_KEY, FACT_KEY, MEASURES, Table, typed
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Snapshot, Store
 from natalis.streaming.sink import Changes, KeyedTable, maintain
@@ -15,7 +15,7 @@ from natalis.streaming.sink import Changes, KeyedTable, maintain
 SEEN_MESSAGES = Table("seen_messages", typed("message_id"))
 CURRENT_VERSIONS = KeyedTable(
     "current_versions",
-    FACT_KEY,
+    FACT_JOIN_KEY,
     typed(*FACT_KEY, "message_id", *MEASURES, "sent_at", versions="bigint"),
 )
 
@@ -35,7 +35,7 @@ def watch_corrections(
         current = CURRENT_VERSIONS.look_up(snapshot, fresh.select(*FACT_KEY).distinct())
         latest = aggregate(
             fresh.selectExpr("*", "1L AS versions").unionByName(current),
-            FACT_KEY,
+            FACT_JOIN_KEY,
             f"{LATEST_VERSION} AS latest",
             "sum(versions) AS versions",
         )

@@ -1,7 +1,8 @@
 """Monitors of the arriving feed: daily volume, contradicting labels and repeated fact keys.
 
-The first two remember little, and do so in Spark's streaming aggregations. The third must remember
-every fact key for good, which would outgrow a state store, so it keeps them in a Parquet table.
+The first two are streaming aggregations, with a row of state per batch and day, or per spelling of
+a member. The third must remember every fact key for good, which is about as large as the feed and
+would outgrow a state store, so it keeps them in a Parquet table.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from natalis.functions.rules import HAS_FACT_KEY, IS_COMPLETE
 from natalis.operators.grouping import aggregate, first_per_key, union_all
-from natalis.schema import DIMENSIONS, FACT_COLUMNS, FACT_KEY, MEASURES, Table, typed
+from natalis.operators.joins import lookup
+from natalis.schema import DIMENSIONS, FACT_COLUMNS, FACT_JOIN_KEY, FACT_KEY, MEASURES, Table, typed
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Snapshot, Store
 from natalis.star import Star
@@ -34,15 +36,15 @@ _MEMBER = ["dimension", "member_key"]
 FIRST_LABELS = Table("first_labels", _texts(*_MEMBER, "known_label"))
 LABEL_CONFLICTS = KeyedTable(
     "label_conflicts",
-    (*_MEMBER, "label"),
+    [*_MEMBER, "label"],
     _texts(*_MEMBER, "label", "known_label")
     | _counts("row_count", "first_ordinal", "last_ordinal"),
 )
 
 _KEY_HISTORY = _counts("arrivals", "first_ordinal", "last_ordinal", "restated")
 # Every key with the measures of its first row, and the keys among them that came again.
-SEEN_KEYS = KeyedTable("seen_keys", FACT_KEY, typed(*FACT_COLUMNS) | _KEY_HISTORY)
-REPEATED_KEYS = KeyedTable("repeated_keys", FACT_KEY, typed(*FACT_KEY) | _KEY_HISTORY)
+SEEN_KEYS = KeyedTable("seen_keys", FACT_JOIN_KEY, typed(*FACT_COLUMNS) | _KEY_HISTORY)
+REPEATED_KEYS = KeyedTable("repeated_keys", FACT_JOIN_KEY, typed(*FACT_KEY) | _KEY_HISTORY)
 
 
 def watch_daily_arrivals(
@@ -92,7 +94,8 @@ def watch_label_conflicts(
         known = stored.union(snapshot.read(FIRST_LABELS))
         first = first_per_key(changed, _MEMBER, "first_ordinal", ["label"])
         new = first.selectExpr(*_MEMBER, "label AS known_label").join(known, _MEMBER, "left_anti")
-        conflicts = changed.join(known.union(new), _MEMBER).where("label <> known_label")
+        compared = lookup(changed, known.union(new), _MEMBER, spread_by="label")
+        conflicts = compared.where("label <> known_label")
         return Changes(append={FIRST_LABELS: new}, upsert={LABEL_CONFLICTS: conflicts})
 
     return maintain(spellings, store, "label_conflicts", step, interval, output_mode="update")

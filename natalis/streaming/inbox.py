@@ -1,12 +1,12 @@
 """An inbox is a folder in which Parquet deliveries appear, each as a finished subfolder."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from natalis.schema import Table
-from natalis.sources.files import Location
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -32,15 +32,14 @@ def backfill(
     The rows are delivered unchanged to a new ``inbox``, in about equal instalments by ``order``.
     After each one the watcher is started, resumes from its saved progress and stops again.
     """
-    spark, waiting = history.sparkSession, f"{inbox}-waiting"
-    shares = ", ".join(f"{n / instalments}D" for n in range(instalments))
-    starts = history.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0]
-    passed = "".join(f" + IF({order} > {cut}, 1, 0)" for cut in (starts or [])[1:])
-    numbered = history.selectExpr("*", f"0{passed} AS instalment")
-    numbered.write.partitionBy("instalment").parquet(waiting)
-    for number in range(instalments):
-        delivery = Location(spark, f"{waiting}/instalment={number}")
-        if delivery.exists():
-            if not delivery.rename_to(Location(spark, f"{inbox}/{number:05}")):
-                raise OSError(f"Cannot deliver to {inbox}")
-            watch().awaitTermination()
+    for number, condition in enumerate(_ranges(history, order, instalments)):
+        history.where(condition).write.parquet(f"{inbox}/backfill-{number:05}")
+        watch().awaitTermination()
+
+
+def _ranges(rows: DataFrame, column: str, count: int) -> list[str]:
+    """Conditions that cut the rows into ascending ranges of ``column`` and about equal size."""
+    shares = ", ".join(f"{n / count}D" for n in range(count))
+    quantiles = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0]
+    up_to = ["false", *(f"{column} <= {cut}" for cut in (quantiles or [])[1:]), "true"]
+    return [f"{through} AND NOT {before}" for before, through in pairwise(up_to)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from natalis.functions.metrics import METRICS
-from natalis.plans.reports.figures import current_figures, save_figures
+from natalis.plans.reports.figures import current_figures
 from natalis.schema import CSV_LINES, FACT_COLUMNS, FEED, MESSAGES, STATE_YEAR, YEARS, Table
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import new_folder
@@ -32,8 +32,9 @@ def incremental_load(
     """Load the arriving CSV files into a copy of the stored tables, and return the added facts."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.create(spark, out or new_folder(spark, "warehouse"), data.star)
-    loaded = _backfill(data, CSV_LINES, warehouse, csv_load.watch_csv_lines, instalments)
-    added = loaded.read(TRACED_FACTS).where("batch_id IS NOT NULL")
+    before = warehouse.snapshot()
+    after = _backfill(data, CSV_LINES, warehouse, csv_load.watch_csv_lines, instalments)
+    added = after.since(before).read(TRACED_FACTS)
     return added.selectExpr("batch_id AS file_id", "ordinal AS line_no", *FACT_COLUMNS)
 
 
@@ -42,7 +43,6 @@ def stream_running_report(
 ) -> DataFrame:
     """Provisional metrics per state and year, over the stored facts and the feed's new ones."""
     data, store = Dataset(spark, data_dir), _store(spark, out)
-    save_figures(store, data.facts)
     watch = partial(running_report.watch_state_figures, facts=data.facts)
     _backfill(data, FEED, store, watch, instalments)
     return current_figures(store).selectExpr(

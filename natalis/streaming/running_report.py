@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from natalis.functions.rules import IS_WELL_FORMED
 from natalis.operators.grouping import aggregate, first_per_key
+from natalis.operators.joins import lookup
 from natalis.operators.ordering import in_blocks, running_sum
 from natalis.plans.reports import figures
 from natalis.plans.reports.figures import ADDED_KEYS, STATE_FIGURES
@@ -60,7 +61,8 @@ def _crossings(added: DataFrame, snapshot: Snapshot, threshold: int) -> DataFram
         .where(f"stored_births <= {threshold:d} AND opening + gain > {threshold:d}")
         .join(snapshot.read(ALERTS), group, "left_anti")
     )
-    rows = added.select(*group, "ordinal", "births").join(materialize(in_reach), group)
+    rows = added.select(*group, "ordinal", "births")
+    rows = lookup(rows, materialize(in_reach), group, spread_by="ordinal")
     running = running_sum(in_blocks(rows, *group, "ordinal"), "births", "gained", group, "ordinal")
     running = running.selectExpr("*", "opening + gained AS running_births")
     above = running.where(f"running_births > {threshold:d}")

@@ -23,7 +23,7 @@ class KeyedTable:
     """A table that takes upserts. Only changed rows are written; readers get each key's newest."""
 
     name: str
-    key: tuple[str, ...]
+    key: list[str]
     columns: dict[str, str]
 
     @property
@@ -36,13 +36,13 @@ class KeyedTable:
     def look_up(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
         """The current rows of the given distinct keys."""
         versions = snapshot.read(self.versions)
-        return self._current(snapshot, versions.join(keys, list(self.key), "left_semi"))
+        return self._current(snapshot, versions.join(keys, self.key, "left_semi"))
 
     def upsert(self, snapshot: Snapshot, rows: DataFrame) -> tuple[Snapshot, DataFrame]:
         """The state to commit on top of, and the rows to write to ``versions``."""
         rows = rows.select(*self.columns)
         if snapshot.segment_count(self.versions) >= MAX_SEGMENTS:
-            rows = rows.unionByName(self.read(snapshot).join(rows, list(self.key), "left_anti"))
+            rows = rows.unionByName(self.read(snapshot).join(rows, self.key, "left_anti"))
             snapshot = snapshot.without(self.versions)
         return snapshot, rows.selectExpr("*", f"{snapshot.version + 1}L AS written_in")
 

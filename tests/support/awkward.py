@@ -103,7 +103,8 @@ def _csv_field(random: Random, value: object) -> str:
     text = str(value)
     if not isinstance(value, str):
         text = _rarely(random, 0.1, [f" {text}  "], text)
-        text = _rarely(random, 0.01, ["NaN", "1,0", "+007", "3.2E1", ".55", "99.95", "2147483648"], text)
+        odd_numbers = ["NaN", "1,0", "+007", "3.2E1", ".55", "99.95", "2147483648"]
+        text = _rarely(random, 0.01, odd_numbers, text)
     if not text or set(text) & set(',"') or random.random() < 0.1:
         return '"' + text.replace('"', '""') + '"'
     return text

@@ -50,7 +50,8 @@ def test_feed_load(spark, data_dir, tmp_path):
     added = jobs.normalize_load(spark, data_dir, out=str(tmp_path))
     assert_holds(Warehouse.open(spark, str(tmp_path)), expected)
     assert bag(added) == bag(
-        (ordinal, batch_id, expected.states[state], state, year, gender, expected.levels[code], code)
+        (ordinal, batch_id)
+        + (expected.states[state], state, year, gender, expected.levels[code], code)
         + (*expected.facts[state, year, code, gender], expected.years[year])
         for (state, year, code, gender), (batch_id, ordinal) in expected.origins.items()
     )
@@ -124,7 +125,7 @@ def test_errors_name_the_key_and_the_labels(spark):
 def test_single_batch_raises_its_first_error_and_changes_nothing(spark, warehouse):
     before = warehouse.snapshot()
     batch = ["Utah,UT,2020,F,,6,1,30,3000", "Uta,UT,2020,M,,6,1,30,3000", "Utah,UT,,,,,,,"]
-    with pytest.raises(BatchRejected, match="state name Uta. Previous state name was Utah") as raised:
+    with pytest.raises(BatchRejected, match="name Uta. Previous state name was Utah") as raised:
         load_batch(warehouse, feed_of(spark, batch))
     assert (raised.value.error.first_bad_ordinal, raised.value.error.failed_check) == (1, "state")
     assert warehouse.snapshot() == before

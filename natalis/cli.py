@@ -53,6 +53,11 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     export_csv(Warehouse.open(spark, options.warehouse).star(), options.path)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that many loads have left."""
+    Warehouse.open(spark, options.warehouse).compact()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
     result = all_jobs()[options.job](spark, options.data_dir)
@@ -82,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("years", type=int)
     report.add_argument("--out", help="write the text to this new folder")
     command(_export, "warehouse", "path")
+    command(_compact, "warehouse")
     run = command(_run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of: %(choices)s")
     run.add_argument("data_dir")

@@ -17,5 +17,5 @@ def multiset_digest(columns: Sequence[str]) -> str:
 
 
 def set_digest(columns: Sequence[str]) -> str:
-    """A cheaper ``multiset_digest`` for groups in which no row comes twice."""
+    """A cheaper ``multiset_digest`` in which rows that come twice cancel out."""
     return f"struct(count(*), {', '.join(f'bit_xor({value})' for value in _row_hashes(columns))})"

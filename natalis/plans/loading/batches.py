@@ -17,7 +17,7 @@ from natalis.operators.claims import failing_batches, in_batches, outside_batche
 from natalis.operators.grouping import aggregate, first_per_key, union_all
 from natalis.operators.joins import lookup
 from natalis.plans.loading import faults
-from natalis.plans.loading.faults import MEMBER_STEPS, Step
+from natalis.plans.loading.faults import MEMBER_STEPS
 from natalis.schema import COLUMN_TYPES, EDUCATION, STATE, YEARS, Dimension, Table, typed
 from natalis.session import in_parallel
 from natalis.sources.scratch import materialize
@@ -179,10 +179,7 @@ def _rejected_batches(row_faults: DataFrame, claims: DataFrame) -> DataFrame:
     contradictions = claims.where("value <> coalesce(stored_value, own_value)")
     unsound = row_faults.select("batch_id").union(contradictions.select("batch_id"))
     unsound = materialize(unsound.distinct())
-    # A sound batch has each fact key once, so between batches the batch itself is the claimant.
     contending = claims.where("value IS NOT NULL OR own_value IS NULL").selectExpr(
-        "concat(resource, ' ', step) AS resource",
-        "batch_id",
-        f"IF(step = {Step.FACT_KEY}, CAST(batch_id AS STRING), value) AS value",
+        "concat(resource, ' ', step) AS resource", "batch_id", "value"
     )
     return unsound.union(failing_batches(outside_batches(contending, unsound)))

@@ -13,7 +13,7 @@ from natalis.plans.reports import text
 from natalis.plans.reports.consolidated import check_year_count, consolidated_report
 from natalis.schema import COLUMN_TYPES, CSV_LINES, DIMENSIONS, FLAT_FIELDS, Table
 from natalis.sources import csv_files
-from natalis.sources.scratch import materialize, write_table
+from natalis.sources.scratch import materialize, scratch_scope, write_table
 from natalis.sources.store import Rows
 from natalis.sources.warehouse import Warehouse
 from natalis.star import Star
@@ -26,6 +26,7 @@ class ExportMismatch(RuntimeError):
     """Exported files don't read back as the rows that were exported."""
 
 
+@scratch_scope()
 def import_csv(warehouse: Warehouse, path: str, multi_line: bool = False) -> DataFrame:
     """Import a CSV file, or a folder's files in name order, and tell what became of each."""
     scanned = csv_files.scan_text(warehouse.spark.read, path, multi_line)
@@ -39,6 +40,7 @@ def next_file_id(warehouse: Warehouse) -> int:
     return log.selectExpr("coalesce(max(batch_id), 0) + 1").first()[0]
 
 
+@scratch_scope()
 def import_lines(
     warehouse: Warehouse, lines: DataFrame, progress: Mapping[str, int] | None = None
 ) -> DataFrame:
@@ -100,6 +102,7 @@ def csv_line() -> str:
     return f"concat_ws(',', {', '.join(fields)})"
 
 
+@scratch_scope()
 def export_csv(star: Star, path: str) -> None:
     """Write the view as CSV files, and raise ``ExportMismatch`` unless they read back the same.
 

@@ -15,13 +15,14 @@ from enum import IntEnum
 
 from pyspark.sql import DataFrame
 
+from natalis.functions.digest import set_digest
 from natalis.functions.rules import FACT_KEY_TEXT, GENDER_MESSAGE, KNOWN_GENDER, missing_message
-from natalis.operators.grouping import aggregate, union_all
+from natalis.operators.grouping import aggregate, first_per_key, union_all
 from natalis.operators.joins import lookup
 from natalis.operators.ordering import over
 from natalis.plans.quality.keys import ROW_ID, duplicate_message, rows_sharing_keys
 from natalis.plans.quality.labels import conflict_message, taken_message, unnamed_message
-from natalis.schema import DIMENSIONS, MEASURES, Dimension
+from natalis.schema import DIMENSIONS, FACT_JOIN_KEY, MEASURES, Dimension
 from natalis.star import Star
 
 
@@ -88,22 +89,38 @@ def claims_of(rows: DataFrame, star: Star) -> DataFrame:
     batch's first row that makes it. ``stored_value`` is what the resource is stored with, and
     ``own_value`` the first value that the batch has given it so far.
     """
-    fact_claims = rows_sharing_keys(rows.where(KNOWN_GENDER), star.facts).selectExpr(
-        "batch_id",
-        "ordinal",
-        f"{Step.FACT_KEY} AS step",
-        f"{FACT_KEY_TEXT} AS resource",
-        "concat(batch_id, '/', ordinal) AS value",
-        "IF(stored, 'stored', NULL) AS stored_value",
-    )
-    claims = union_all([fact_claims, *(_member_claims(rows, star, each) for each in DIMENSIONS)])
+    members = union_all(_member_claims(rows, star, dimension) for dimension in DIMENSIONS)
     # Among three different values, at most one of them null, one has failed. So later ones can't be
     # a batch's first fault, and Spark drops them before the shuffle, however hot the resource is.
     so_far = over(["batch_id", "resource", "step"], "ordinal", "ROWS UNBOUNDED PRECEDING")
-    ranked = claims.selectExpr(
+    ranked = members.selectExpr(
         "*", f"first(value, true) {so_far} AS own_value", f"row_number() {so_far} AS rank"
     )
-    return ranked.where("rank <= 3").drop("rank")
+    return union_all([ranked.where("rank <= 3").drop("rank"), _fact_claims(rows, star.facts)])
+
+
+def _fact_claims(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The claims on fact keys that are stored or come more than once.
+
+    Keys that the same batches bring stand or fall together, so they make up one resource: a batch
+    that is sent twice gives two claims, whatever its size. A key that a batch repeats gives it a
+    second value. ``fact_key`` is the key of the claim's first row.
+    """
+    bringers = f"CAST({set_digest(['batch_id'])} AS STRING) AS resource"
+    copy = f"row_number() {over([*FACT_JOIN_KEY, 'batch_id'], 'ordinal')} AS copy"
+    shared = rows_sharing_keys(rows.where(KNOWN_GENDER), facts, bringers).selectExpr("*", copy)
+    shared = shared.where("copy <= 2").selectExpr("*", f"{FACT_KEY_TEXT} AS fact_key")
+    claim = ["batch_id", "resource", "stored", "copy"]
+    return first_per_key(shared, claim, "ordinal", ["fact_key"]).selectExpr(
+        "batch_id",
+        "ordinal",
+        f"{Step.FACT_KEY} AS step",
+        "resource",
+        "concat(batch_id, '/', copy) AS value",
+        "IF(stored, 'stored', NULL) AS stored_value",
+        "concat(batch_id, '/', 1) AS own_value",
+        "fact_key",
+    )
 
 
 def _member_claims(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
@@ -130,7 +147,7 @@ def _member_claims(rows: DataFrame, star: Star, dimension: Dimension) -> DataFra
 
 def claim_faults(claims: DataFrame, held_value: str = "NULL") -> DataFrame:
     """The failing claims in the form of ``row_faults``, given what earlier batches hold."""
-    messages = {Step.FACT_KEY: duplicate_message("resource")}
+    messages = {Step.FACT_KEY: duplicate_message("fact_key")}
     for dimension in DIMENSIONS:
         key_step, label_step = MEMBER_STEPS[dimension.name]
         unnamed = unnamed_message(dimension, "resource")

@@ -20,19 +20,20 @@ def duplicate_message(key_text: str) -> str:
     return f"format_string('The fact key (%s) already exists', {key_text})"
 
 
-def rows_sharing_keys(rows: DataFrame, facts: DataFrame) -> DataFrame:
+def rows_sharing_keys(rows: DataFrame, facts: DataFrame, *per_key: str) -> DataFrame:
     """The rows whose fact key is ``stored`` or comes more than once, with its ``first_ordinal``.
 
-    An aggregation finds those keys and a join fetches their rows. A window would be shorter, but it
-    would put all rows of a much repeated key into one task.
+    An aggregation finds those keys, with any further ``per_key`` aggregates, and a join fetches
+    their rows. A window would be shorter, but would put all rows of a hot key into one task.
     """
-    arrivals = rows.where(HAS_FACT_KEY).select(*FACT_KEY, "ordinal")
+    arrivals = rows.where(HAS_FACT_KEY).select(*FACT_KEY, "batch_id", "ordinal")
     keys = aggregate(
         union_all([arrivals, facts_near(facts, rows).select(*FACT_KEY)]),
         FACT_JOIN_KEY,
         "min(ordinal) AS first_ordinal",
         "count(*) > count(ordinal) AS stored",
         "count(*) AS holders",
+        *per_key,
     )
     shared = keys.where("holders > 1 AND first_ordinal IS NOT NULL").drop("holders")
     return lookup(rows, materialize(shared), FACT_JOIN_KEY, spread_by=ROW_ID)

@@ -1,18 +1,28 @@
 """The consolidated report: all sections of the first n years from one scan of the facts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalis.functions.layout import CATEGORIES
-from natalis.functions.metrics import FACT_SUMS, METRICS_FROM_SUMS, merged_sums
-from natalis.operators.grouping import union_all
+from natalis.functions.metrics import FACT_SUMS, METRICS_FROM_SUMS, SUM_TYPES, merged_sums
+from natalis.operators.grouping import aggregate, union_all
 from natalis.plans.reports.sections import ordered_levels, with_position
-from natalis.schema import EDUCATION, FACT_KEY, STATE, STATE_THRESHOLD, UNKNOWN_EDUCATION
+from natalis.schema import (
+    DIMENSIONS,
+    EDUCATION,
+    FACT_KEY,
+    STATE,
+    STATE_THRESHOLD,
+    UNKNOWN_EDUCATION,
+)
 from natalis.star import Star
 
 INVALID_YEAR_COUNT = "Invalid number of years"
 
-# The sections that precede a year's total, in order, with the column that each groups by.
+# A year's sections in order, and the column that each of the first three groups by.
+SECTIONS = ("state", "gender", "education", "total")
 SECTION_KEYS = {"state": STATE.key, "gender": "gender", "education": EDUCATION.key}
 
 
@@ -48,43 +58,41 @@ def consolidated_report(star: Star, n: int, threshold: int = STATE_THRESHOLD) ->
 
 
 def report_lines(star: Star, threshold: int = STATE_THRESHOLD, lazy: bool = False) -> DataFrame:
-    """The consolidated report for every year of ``star``."""
-    listed = _by_section(
-        state=f"births > {threshold:d}",
-        gender="gender IS NOT NULL",
-        education=f"{EDUCATION.key} <> {UNKNOWN_EDUCATION}",
-        total="true",
-    )
+    """The consolidated report for every year of ``star``; for ``lazy`` see ``with_position``."""
+    listed = f"{STATE.key} IS NULL OR births > {threshold:d}"
     levels = ordered_levels(star, F.desc(EDUCATION.label))
-    lines = (
-        star.with_label(_section_sums(star).where(listed), STATE, "left")
-        .join(levels, EDUCATION.key, "left")
-        .selectExpr(
-            "*",
-            f"{_by_section(state='1', gender='2', education='3', total='4')} AS section_no",
-            f"{_by_section(**CATEGORIES)} AS category",
-        )
-        .drop(STATE.key, STATE.label, EDUCATION.key, EDUCATION.label)
-    )
+    lines = with_category(section_sums(star).where(listed), replace(star, levels=levels))
     numbered = with_position(lines, "gender DESC, category DESC", ["section_no"], lazy)
     return numbered.selectExpr("year", "position", "section", "category", *METRICS_FROM_SUMS)
 
 
-def _section_sums(star: Star) -> DataFrame:
-    """One row of sums per year, section and member.
+def section_sums(star: Star) -> DataFrame:
+    """One row of sums per year, ``section_no`` and member, without the unknown education code.
 
-    Every stored year adds a row of nulls, which changes no sum but gives an empty year its total.
+    Each fact is counted once per section. That is what grouping sets do, but written this way a
+    later filter on the year still reaches the scan. Every stored year also adds a row of nulls to
+    its total, which changes no sum but gives a year without facts its line.
     """
-    facts = star.linked_facts().selectExpr(*FACT_KEY, *FACT_SUMS)
-    groupings = [["year", key] for key in SECTION_KEYS.values()] + [["year"]]
-    cases = " ".join(f"WHEN grouping({k}) = 0 THEN '{name}'" for name, k in SECTION_KEYS.items())
-    return (
-        union_all([facts, star.years.select("year")])
-        .groupingSets(groupings, *FACT_KEY)
-        .agg(*map(F.expr, [f"CASE {cases} ELSE 'total' END AS section", *merged_sums()]))
+    sections = f"explode(sequence(0, {len(SECTIONS) - 1})) AS section_no"
+    facts = star.linked_facts().selectExpr(*FACT_KEY, *FACT_SUMS).selectExpr("*", sections)
+    years = star.years.selectExpr("year", f"{SECTIONS.index('total')} AS section_no")
+    members = (
+        f"IF(section_no = {SECTIONS.index(section)}, {key}, NULL) AS {key}"
+        for section, key in SECTION_KEYS.items()
     )
-
-
-def _by_section(**values: str) -> str:
-    cases = " ".join(f"WHEN '{section}' THEN {value}" for section, value in values.items())
-    return f"CASE section {cases} END"
+    rows = union_all([facts.selectExpr("year", "section_no", *members, *SUM_TYPES), years])
+    sums = aggregate(rows, ["section_no", *FACT_KEY], *merged_sums())
+    return sums.where(f"NOT {EDUCATION.key} <=> {UNKNOWN_EDUCATION}")
+
+
+def with_category(sums: DataFrame, star: Star) -> DataFrame:
+    """Add ``section`` and ``category`` to rows of ``section_sums``, in place of their keys."""
+    for dimension in DIMENSIONS:
+        sums = star.with_label(sums, dimension, "left")
+    categories = ", ".join(CATEGORIES.get(section, "NULL") for section in SECTIONS)
+    named = sums.selectExpr(
+        "*",
+        f"array{SECTIONS}[section_no] AS section",
+        f"elt(section_no + 1, {categories}) AS category",
+    )
+    return named.drop(STATE.key, STATE.label, EDUCATION.key, EDUCATION.label)

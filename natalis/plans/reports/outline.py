@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from natalis.functions.layout import CATEGORIES
 from natalis.operators.grouping import aggregate
-from natalis.plans.reports.consolidated import SECTION_KEYS, year_bounds
+from natalis.plans.reports.consolidated import section_sums, with_category, year_bounds
 from natalis.plans.reports.sections import report_states
-from natalis.schema import EDUCATION, FACT_KEY, STATE, UNKNOWN_EDUCATION
+from natalis.schema import STATE
 from natalis.star import Star
 
 
@@ -26,16 +26,8 @@ def state_year_bounds(star: Star) -> DataFrame:
 
 def category_labels(star: Star) -> DataFrame:
     """Each year's states, genders and known education levels as the report would name them."""
-    groupings = [["year", key] for key in SECTION_KEYS.values()]
-    members = star.linked_facts().groupingSets(groupings, *FACT_KEY).count()
-    members = members.where(f"NOT {EDUCATION.key} <=> {UNKNOWN_EDUCATION}")
-    named = star.with_label(star.with_label(members, STATE, "left"), EDUCATION, "left")
-    cases = " ".join(
-        f"WHEN {key} IS NOT NULL THEN struct('{name}' AS section, {CATEGORIES[name]} AS category)"
-        for name, key in SECTION_KEYS.items()
-    )
-    lines = named.selectExpr("year", f"CASE {cases} END AS line", "count AS fact_count")
-    return lines.select("year", "line.*", "fact_count")
+    members = with_category(section_sums(star), star).where("section <> 'total'")
+    return members.select("year", "section", "category", "fact_count")
 
 
 def section_spans(report: DataFrame) -> DataFrame:

@@ -7,17 +7,19 @@ After ``register(star)`` the session understands::
     SELECT * FROM report_gender(2020)
     SELECT * FROM report_education(2020)
     SELECT * FROM consolidated_report(3)
+    SELECT category_line(category, births, avg_age, min_age, max_age, avg_kg, min_kg, max_kg)
     SELECT metric_line(caption, births, avg_age, min_age, max_age, avg_kg, min_kg, max_kg)
     SELECT is_leap_year(year) FROM births_view
 
-The functions are written in SQL over the plans of the DataFrame API, so both give the same
-answers, and the year that a section is called with reaches the scan of the facts.
+``category_line`` puts a tag before the category and pads it, as the report does; ``metric_line``
+prints its caption as it is. The functions are written in SQL over the plans of the DataFrame API,
+so both give the same answers, and the years that are asked for reach the scan of the facts.
 """
 
 from pyspark.sql import SparkSession
 
 from natalis.functions.calendar import is_leap_year
-from natalis.functions.layout import metric_line
+from natalis.functions.layout import NO_TAG, caption, metric_line
 from natalis.functions.metrics import METRIC_TYPES
 from natalis.plans.reports import sections
 from natalis.plans.reports.consolidated import INVALID_YEAR_COUNT, report_lines
@@ -42,6 +44,8 @@ def _register_scalar_functions(spark: SparkSession) -> None:
     _define(spark, "is_leap_year(year BIGINT)", "BOOLEAN", is_leap_year("year"))
     metrics = ", ".join(f"{name} {sql_type}" for name, sql_type in METRIC_TYPES.items())
     _define(spark, f"metric_line(caption STRING, {metrics})", "STRING", metric_line("caption"))
+    signature = f"category_line(category STRING, {metrics}, tag STRING DEFAULT '{NO_TAG}')"
+    _define(spark, signature, "STRING", metric_line(caption("category", "tag")))
 
 
 def _register_sections(star: Star) -> None:

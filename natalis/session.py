@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,8 +27,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run ``action`` on a handful of items at once, so that small jobs don't queue behind large
-    ones. The threads inherit the caller's job group and can be cancelled with it."""
+    ones. The threads inherit the caller's job group and scratch scope."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

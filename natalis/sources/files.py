@@ -36,5 +36,8 @@ class Location:
         self._file_system.mkdirs(target._path.getParent())
         return self._file_system.rename(self._path, target._path)
 
+    def delete(self) -> None:
+        self._file_system.delete(self._path, True)
+
     def delete_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)

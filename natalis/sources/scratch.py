@@ -1,12 +1,17 @@
 """Working space in the folder that all executors share, ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from natalis.sources.files import Location
 
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -32,12 +37,30 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which lasts until the application ends.
+    """Compute ``rows`` once into a scratch table, which lasts to the end of the enclosing
+    ``scratch_scope``, or else of the application.
 
     The table outlives any executor and cuts the lineage. Unlike a checkpoint it also has a true
     size, so a later join broadcasts it only if it really is small, and it is read by column.
     """
     path = new_folder(rows.sparkSession, "scratch")
     table = write_table(rows, path)
-    Location(rows.sparkSession, path).delete_on_exit()
+    made = Location(rows.sparkSession, path)
+    if (scope := _scope.get()) is None:
+        made.delete_on_exit()
+    else:
+        scope.append(made)
     return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that were made inside, so that a long run doesn't pile them up."""
+    made = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in made:
+            table.delete()

@@ -7,7 +7,18 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from natalis.operators.grouping import aggregate, union_all
-from natalis.schema import FACT_COLUMNS, FACTS, STAR_TABLES, UNIQUE_KEYS, Table, typed
+from natalis.schema import (
+    FACT_COLUMNS,
+    FACTS,
+    LEVELS,
+    STAR_TABLES,
+    STATES,
+    UNIQUE_KEYS,
+    YEARS,
+    Table,
+    typed,
+)
+from natalis.sources.scratch import scratch_scope
 from natalis.sources.store import CommitConflict, Rows, Snapshot, Store
 from natalis.star import Star
 
@@ -56,10 +67,22 @@ class Warehouse(Store):
         """
         while True:
             checked = self.snapshot()
-            staged = self.stage(plan(star_of(checked)))
+            with scratch_scope():
+                staged = self.stage(plan(star_of(checked)))
             if self._commit_unless_overtaken(checked, staged, progress):
                 return staged
 
+    def compact(self) -> None:
+        """Rewrite the four tables as one segment each, after many small loads have slowed reads.
+
+        Raises ``CommitConflict``, and changes nothing, if a load commits in the meantime.
+        """
+        snapshot = self.snapshot()
+        rows = {table: snapshot.read(table) for table in (STATES, YEARS, LEVELS, TRACED_FACTS)}
+        for table in rows:
+            snapshot = snapshot.without(table)
+        snapshot.append(rows)
+
     def _commit_unless_overtaken(
         self, checked: Snapshot, staged: Snapshot, progress: Mapping[str, int] | None
     ) -> bool:

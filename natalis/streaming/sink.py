@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from natalis.operators.grouping import aggregate
 from natalis.schema import Table
+from natalis.sources.scratch import scratch_scope
 from natalis.sources.store import Rows, Snapshot, Store
 
-# A keyed table is rewritten as one segment when it has grown to this many.
+# A table is rewritten as one segment when it has grown to this many.
 MAX_SEGMENTS = 16
 
 
@@ -64,6 +65,10 @@ class Changes:
 
     def commit(self, snapshot: Snapshot, progress: Mapping[str, int] | None = None) -> None:
         rows = {**self.append, **self.replace}
+        for table in self.append:
+            if snapshot.segment_count(table) >= MAX_SEGMENTS:
+                rows[table] = snapshot.read(table).union(rows[table].select(*table.columns))
+                snapshot = snapshot.without(table)
         for table in self.replace:
             snapshot = snapshot.without(table)
         for keyed, changed in self.upsert.items():
@@ -83,7 +88,8 @@ def start(
 
     def commit_once(batch: DataFrame, number: int) -> None:
         if number > store.snapshot().progress.get(name, -1):
-            commit(batch, {name: number})
+            with scratch_scope():
+                commit(batch, {name: number})
         else:
             # The stream's own state advances only if the micro-batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -1,7 +1,9 @@
 """Properties of the plans that decide whether the jobs hold up on large tables."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,8 +12,9 @@ from natalis.plans.loading.faults import claims_of
 from natalis.plans.quality.jobs import check_domain
 from natalis.plans.quality.keys import duplicate_keys
 from natalis.plans.reports.jobs import consolidated_report, report_education, sql_entry_points
+from natalis.session import in_parallel
 from natalis.sources.dataset import Dataset
-from natalis.sources.scratch import materialize, shared_folder
+from natalis.sources.scratch import materialize, scratch_scope, shared_folder
 
 
 @pytest.fixture
@@ -84,6 +87,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file(_) -> Path:
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    outer = scratch_file(None)
+    with scratch_scope():
+        inner = in_parallel(spark, scratch_file, range(2))
+        assert all(file.exists() for file in inner)
+    assert outer.exists() and not any(file.parent.exists() for file in inner)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/work/"})

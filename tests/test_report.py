@@ -141,6 +141,10 @@ def test_sql_functions_agree_with_the_dataframes(spark, star):
     totals = metric_lines(consolidated_report(star, 4)).where("section = 'total'").select("line")
     assert bag(spark.sql(f"{printed} WHERE section = 'total'")) == bag(totals)
 
+    members = metric_lines(consolidated_report(star, 1)).where("section = 'gender'").select("line")
+    line = f"category_line(category, {', '.join(METRICS)})"
+    assert bag(spark.sql(f"SELECT {line} FROM report_gender(2016)")) == bag(members)
+
     years = "SELECT y FROM VALUES (1900), (2000), (2020), (2021), (-4), (0) AS years (y)"
     assert bag(spark.sql(f"{years} WHERE is_leap_year(y)")) == bag(zip([2000, 2020, -4, 0]))
 

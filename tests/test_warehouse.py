@@ -11,12 +11,13 @@ from natalis.plans.loading.batches import LOAD_LOG
 from natalis.plans.loading.dimensions import merge_members, merge_years
 from natalis.plans.loading.quarantine import QUARANTINE
 from natalis.plans.quality.audit import audit
-from natalis.plans.reports import figures
+from natalis.plans.reports import figures, sql_functions
+from natalis.plans.reports.consolidated import consolidated_report
 from natalis.schema import EDUCATION, FACTS, FEED, LEVELS, MESSAGES, STATE, STATES, YEARS
 from natalis.session import in_parallel
 from natalis.sources.dataset import Dataset
 from natalis.sources.store import CommitConflict, Snapshot, Store
-from natalis.sources.warehouse import Warehouse
+from natalis.sources.warehouse import Warehouse, star_of
 from natalis.star import Star
 from tests.support import example
 from tests.support.row_by_row import Database
@@ -53,11 +54,22 @@ def test_an_append_changes_neither_earlier_files_nor_open_readers(spark, warehou
     assert bag(warehouse.star().facts) == bag([*example.TABLES[FACTS], NEW_FACT])
 
 
-def test_one_year_is_read_without_opening_the_others(warehouse, tmp_path):
+def test_years_are_read_without_opening_the_others(spark, warehouse, tmp_path):
     # Made-up damage: reading these files would fail.
-    for path in tmp_path.glob("birth_facts/*/year=2016/*.parquet"):
+    for path in tmp_path.glob("birth_facts/*/year=2019/*.parquet"):
         path.write_bytes(b"not parquet")
-    assert warehouse.star().slice(2019).count() == 1
+    sql_functions.register(warehouse.star())
+    assert len(warehouse.star().slice(2017).collect()) == 1
+    assert len(consolidated_report(warehouse.star(), 2).collect()) == 10
+    assert len(spark.sql("SELECT * FROM consolidated_report(2)").collect()) == 10
+
+
+def test_compaction_keeps_every_row(spark, warehouse):
+    before = star_of(warehouse.snapshot().append({FACTS: frame(spark, FACTS, [NEW_FACT])}))
+    warehouse.compact()
+    assert warehouse.snapshot().segment_count(FACTS) == 1
+    for table, rows in warehouse.star().tables.items():
+        assert bag(rows) == bag(before.tables[table])
 
 
 def test_a_failed_write_shows_in_no_table(spark, warehouse):

@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from natalis.catalog import all_jobs
@@ -100,5 +101,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         return options.action(SparkSession.getActiveSession() or build_session(), options) or 0
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"natalis: {error}\n")

@@ -13,7 +13,7 @@ from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
-from natalis.operators.grouping import aggregate
+from natalis.operators.grouping import aggregate, spread
 from natalis.operators.joins import lookup
 from natalis.sources.scratch import materialize
 
@@ -67,7 +67,8 @@ def _pairs(pairs, first: str, second: str) -> str:
 def _cuts(texts: DataFrame, stretches: list[tuple[int, int]], is_known: bool) -> DataFrame:
     """Every frame and gap of each text, as the known text that it may stem from would be cut."""
     bounds = (
-        texts.selectExpr("text", _pairs(stretches, "stretch_1", "stretch_2"))
+        spread(texts, "text")
+        .selectExpr("text", _pairs(stretches, "stretch_1", "stretch_2"))
         .selectExpr("*", "length(text) - stretch_1 - stretch_2 AS size")
         .selectExpr("*", _pairs(combinations(range(SEGMENTS), 2), "segment_1", "segment_2"))
         .selectExpr(
@@ -96,7 +97,8 @@ def _remnants(cuts: DataFrame) -> DataFrame:
     """Key each cut by its frame and its gap less two places; places past the end delete nothing."""
     rest = "concat(substr(gap, 1, i - 1), substr(gap, i + 1, j - i - 1), substr(gap, j + 1))"
     return (
-        cuts.selectExpr("*", "explode(sequence(1, length(gap) + 1)) AS i")
+        spread(cuts, "frame", "text")
+        .selectExpr("*", "explode(sequence(1, length(gap) + 1)) AS i")
         .selectExpr("*", "explode(sequence(i + 1, length(gap) + 2)) AS j")
         .selectExpr("is_known", "text", f"xxhash64(frame, {rest}) AS remnant")
     )

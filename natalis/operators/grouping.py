@@ -1,4 +1,4 @@
-"""Grouping shorthands."""
+"""Shorthands for grouping, stacking and spreading rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -17,6 +17,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give every core a share of rows that are small now but about to become much work.
+
+    Spark sizes tasks by the bytes that they read, and would leave such rows to very few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:

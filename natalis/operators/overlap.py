@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from natalis.functions.digest import set_digest
-from natalis.operators.grouping import aggregate
+from natalis.operators.grouping import aggregate, spread
 from natalis.operators.joins import is_small, lookup
 from natalis.sources.scratch import materialize
 
@@ -52,5 +52,6 @@ def shared_items(rows: DataFrame, item: Sequence[str], group: str) -> DataFrame:
     earlier = members.selectExpr(
         *item, "explode(sequence(0, tiles - 1)) AS tile", f"{group} AS earlier"
     )
-    pairs = later.join(earlier.hint("merge"), [*item, "tile"]).where(f"earlier < {group}")
-    return aggregate(pairs, [group, "earlier"], "sum(items) AS shared")
+    tile = [*item, "tile"]
+    pairs = spread(later, *tile).join(spread(earlier, *tile).hint("merge"), tile)
+    return aggregate(pairs.where(f"earlier < {group}"), [group, "earlier"], "sum(items) AS shared")

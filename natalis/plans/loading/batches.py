@@ -54,9 +54,11 @@ class BatchRejected(ValueError):
 def load_batches(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Load the batches that pass, in one commit, and return the log rows of all of them.
 
-    ``rows`` has ``batch_id``, ``ordinal`` and the nine flat fields.
+    ``rows`` has ``batch_id``, ``ordinal`` and the nine flat fields. The log rows also tell the
+    warehouse ``version`` that the commit made.
     """
-    return warehouse.insert(lambda star: Verdicts.of(rows, star).tables()).read(LOAD_LOG)
+    added = warehouse.insert(lambda star: Verdicts.of(rows, star).tables())
+    return added.read(LOAD_LOG).selectExpr("*", f"{added.version}L AS version")
 
 
 def load_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int = 0) -> DataFrame:

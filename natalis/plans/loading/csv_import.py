@@ -19,7 +19,7 @@ from natalis.sources.warehouse import Warehouse
 from natalis.star import Star
 
 # The whole text of each rejected file, kept for repair; its first error is in the load log.
-REJECTED_LINES = Table("rejected_lines", CSV_LINES.columns)
+REJECTED_LINES = Table("rejected_lines", CSV_LINES.columns | {"file_name": "string"})
 
 
 class ExportMismatch(RuntimeError):
@@ -46,8 +46,9 @@ def import_lines(
 ) -> DataFrame:
     """Import whole files given as ``file_id``, ``line_no``, ``line`` and perhaps ``file_name``."""
     rows = materialize(csv_files.typed_rows(csv_files.split_records(lines)))
-    name = "file_name" if "file_name" in lines.columns else "CAST(NULL AS STRING)"
-    files = lines.selectExpr("file_id AS batch_id", f"{name} AS source").distinct()
+    if "file_name" not in lines.columns:
+        lines = lines.selectExpr("*", "CAST(NULL AS STRING) AS file_name")
+    files = lines.selectExpr("file_id AS batch_id", "file_name AS source").distinct()
 
     def plan(star: Star) -> Rows:
         verdicts = Verdicts.of(rows, star)

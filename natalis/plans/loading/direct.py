@@ -43,18 +43,19 @@ def insert_facts(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 def _plan_inserts(messages: DataFrame, star: Star) -> Rows:
     first = first_per_key(messages.where(IS_WELL_FORMED), FACT_JOIN_KEY, "message_id", MEASURES)
     stored = facts_near(star.facts, messages).selectExpr(*FACT_KEY, "true AS stored")
-    keys = with_parent_flags(first.join(stored, FACT_JOIN_KEY, "left"), star).selectExpr(
-        *first.columns,
-        f"CASE WHEN stored THEN 'duplicate_key' WHEN NOT {HAS_PARENTS} THEN 'no_parent' END AS bar",
+    keys = with_parent_flags(first, star).join(stored, FACT_JOIN_KEY, "left")
+    # What refuses a key refuses all its messages; otherwise its first message gets in.
+    refusal = f"CASE WHEN stored THEN 'duplicate_key' WHEN NOT {HAS_PARENTS} THEN 'no_parent' END"
+    keys = materialize(
+        keys.selectExpr(*FACT_KEY, *MEASURES, "message_id AS first_id", f"{refusal} AS refusal")
     )
-    keys = materialize(keys.withColumnRenamed("message_id", "first_id"))
     outcome = f"""CASE {_OWN_FAULT}
-        WHEN bar IS NOT NULL THEN bar
+        WHEN refusal IS NOT NULL THEN refusal
         WHEN message_id = first_id THEN 'inserted' ELSE 'duplicate_key' END"""
     verdicts = keys.drop(*MEASURES)
     log = lookup(messages.distinct(), verdicts, FACT_JOIN_KEY, "left", spread_by="message_id")
     return {
-        FACTS: keys.where("bar IS NULL"),
+        FACTS: keys.where("refusal IS NULL"),
         INSERT_LOG: log.selectExpr("message_id", f"{outcome} AS outcome"),
     }
 

@@ -44,6 +44,13 @@ def batch_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.dry_run(data.feed, data.star).drop("message")
 
 
+def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error message with which each batch would be rejected if the whole feed were loaded in
+    order, where the batches that load before it count too. Stores nothing."""
+    data = Dataset(spark, data_dir)
+    return batches.Verdicts.of(data.feed, data.star).first_errors()
+
+
 def concurrent_loads(
     spark: SparkSession, data_dir: str, senders: int = 3, out: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from natalis.functions.conversion import broken_rule, converted
 from natalis.functions.csv_format import quote_count, split_line
 from natalis.functions.rules import findings
-from natalis.operators.grouping import aggregate
+from natalis.operators.grouping import aggregate, spread
 from natalis.operators.joins import is_small
 from natalis.operators.ordering import running_sum
 from natalis.schema import FLAT_FIELDS
@@ -26,8 +26,9 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The lines of a CSV file or folder: ``file_id``, ``file_name``, ``line_no`` and ``line``.
 
-    Files are numbered in the order of their paths. With ``multi_line``, a line break inside quotes
-    is data, and a record has the number of its first line. Large files are split either way.
+    Files are numbered in the order of their paths; one without a single byte is passed over. With
+    ``multi_line``, a line break inside quotes is data, and a record has the number of its first
+    line. Large files are read in parallel either way.
     """
     return number_lines(scan_text(spark.read, path, multi_line), multi_line)
 
@@ -92,8 +93,7 @@ def split_records(lines: DataFrame) -> DataFrame:
     """
     records = lines.where("line_no <> 1")
     if is_small(records):
-        # Text packs so well that a single small split can hold minutes of parsing.
-        records = records.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
+        records = spread(records, "file_id", "line_no")
     sound = f"size(fields) <=> {len(FLAT_FIELDS)}"
     fields = (f"IF({sound}, get(fields, {n}), NULL) AS {f}" for n, f in enumerate(FLAT_FIELDS))
     return records.selectExpr("*", f"{split_line('line')} AS fields").selectExpr(
@@ -132,7 +132,9 @@ def typed_rows(records: DataFrame) -> DataFrame:
         "file_id AS batch_id",
         "line_no AS ordinal",
         *(f"{field}_value AS {field}" for field in FLAT_FIELDS),
-        f"CASE WHEN malformed THEN 'The line is not nine CSV fields' {errors} END AS unreadable",
+        f"""CASE WHEN NOT is_valid_utf8(line) THEN 'The line is not UTF-8'
+                 WHEN malformed THEN 'The line is not nine CSV fields'
+                 {errors} END AS unreadable""",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,8 +70,8 @@ class Warehouse(Store):
             checked = self.snapshot()
             with scratch_scope():
                 staged = self.stage(plan(star_of(checked)))
-            if self._commit_unless_overtaken(checked, staged, progress):
-                return staged
+            if committed := _commit_unless_overtaken(checked, staged, progress):
+                return replace(staged, version=committed.version)
 
     def compact(self) -> None:
         """Rewrite the four tables as one segment each, after many small loads have slowed reads.
@@ -83,18 +84,18 @@ class Warehouse(Store):
             snapshot = snapshot.without(table)
         snapshot.append(rows)
 
-    def _commit_unless_overtaken(
-        self, checked: Snapshot, staged: Snapshot, progress: Mapping[str, int] | None
-    ) -> bool:
-        while True:
-            try:
-                checked.commit(staged, progress)
-                return True
-            except CommitConflict:
-                latest = self.snapshot()
-                if _collide(staged, latest.since(checked)):
-                    return False
-                checked = latest
+
+def _commit_unless_overtaken(
+    checked: Snapshot, staged: Snapshot, progress: Mapping[str, int] | None
+) -> Snapshot | None:
+    while True:
+        try:
+            return checked.commit(staged, progress)
+        except CommitConflict:
+            latest = checked.store.snapshot()
+            if _collide(staged, latest.since(checked)):
+                return None
+            checked = latest
 
 
 def _collide(ours: Snapshot, theirs: Snapshot) -> bool:

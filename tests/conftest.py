@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from natalis.operators import joins
 from natalis.session import build_session
 from tests.support import awkward
 from tests.support.settings import settings
@@ -50,3 +51,10 @@ def as_if_large(spark):
         },
     ):
         yield
+
+
+@pytest.fixture
+def as_if_hot(as_if_large, monkeypatch):
+    """Also make every key with more than two rows count as hot."""
+    monkeypatch.setattr(joins, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)

@@ -57,6 +57,14 @@ def test_feed_load(spark, data_dir, tmp_path):
     )
 
 
+def test_errors_of_a_load_that_stores_nothing(spark, datasets):
+    given = read_dataset(datasets["awkward"])
+    log = Database.holding(given).load_feed(given[FEED]).log
+    assert bag(jobs.load_errors(spark, datasets["awkward"]).drop("message")) == bag(
+        (batch_id, ordinal, check) for batch_id, (ordinal, check, *_) in log.items() if check
+    )
+
+
 def test_csv_load(spark, data_dir, tmp_path):
     given = read_dataset(data_dir)
     expected = Database.holding(given).load_lines(given[CSV_LINES])
@@ -89,7 +97,7 @@ def test_tangled_batches_into_empty_tables(spark, tmp_path, seed):
     assert_holds(warehouse, Database.holding({}).load_feed(feed))
 
 
-def test_load_without_any_broadcast(spark, datasets, tmp_path, as_if_large):
+def test_load_without_any_broadcast(spark, datasets, tmp_path, as_if_hot):
     given = read_dataset(datasets["awkward"])
     jobs.normalize_load(spark, datasets["awkward"], out=str(tmp_path))
     expected = Database.holding(given).load_feed(given[FEED])

@@ -100,6 +100,7 @@ def test_import_takes_each_file_wholly_or_not_at_all(spark, tmp_path):
     (folder / "2.csv").write_text(example.csv_text(utah, "Utah,UT,2020,M,,6,many,30,3000"))
     (folder / "3.csv").write_text(example.csv_text())
     (folder / "4.csv").write_text(example.csv_text(utah))
+    (folder / "5.csv").write_text(example.csv_text("Québec,QC,2020,F,,6,1,30,3000"), "latin-1")
     warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
 
     outcomes = csv_import.import_csv(warehouse, str(folder)).orderBy("file_id")
@@ -108,11 +109,12 @@ def test_import_takes_each_file_wholly_or_not_at_all(spark, tmp_path):
         (2, False, 3, 0, 0, 0, 0, "Invalid births (not_a_number): many"),
         (3, True, None, 0, 0, 0, 0, None),
         (4, True, None, 1, 1, 1, 0, None),
+        (5, False, 2, 0, 0, 0, 0, "The line is not UTF-8"),
     ]
     assert warehouse.snapshot().read(REJECTED_LINES).where("file_id = 2").count() == 3
 
     again = csv_import.import_csv(warehouse, str(folder / "1.csv")).first()
-    assert (again.file_id, again.first_bad_line, again.failed_check) == (5, 2, "duplicate_key")
+    assert (again.file_id, again.first_bad_line, again.failed_check) == (6, 2, "duplicate_key")
     assert again.file_name.endswith("/in/1.csv")
     assert warehouse.star().facts.count() == 8
 

@@ -7,13 +7,16 @@ from tests.support.duck import compare_with_sql, has_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql(job)}
 
-# The jobs that take another route once a table is too large to broadcast.
+# Between them, these jobs take the routes for tables too large to broadcast and for hot keys.
 SIZE_SENSITIVE = (
     "report_text",
     "report_education_by_code",
     "sql_entry_points",
     "check_primary_key",
     "report_refresh",
+    "resent_batches",
+    "label_conflict_groups",
+    "load_with_quarantine",
     "stream_threshold_alerts",
 )
 
@@ -25,6 +28,6 @@ def test_job_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_route_for_large_tables_matches_too(spark, datasets, as_if_large, name):
+def test_route_for_large_tables_matches_too(spark, datasets, as_if_hot, name):
     result = JOBS[name](spark, datasets["awkward"]).toArrow()
     assert compare_with_sql(result, JOBS[name], datasets["awkward"]) is None

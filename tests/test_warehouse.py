@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from natalis.plans.loading import direct, jobs
-from natalis.plans.loading.batches import LOAD_LOG
 from natalis.plans.loading.dimensions import merge_members, merge_years
 from natalis.plans.loading.quarantine import QUARANTINE
 from natalis.plans.quality.audit import audit
@@ -119,8 +118,7 @@ def test_concurrent_senders_end_as_if_they_had_taken_turns(spark, datasets, tmp_
     warehouse, expected = Warehouse.open(spark, str(tmp_path)), Database.holding(given)
     possible_totals = []
     for version in range(3, warehouse.snapshot().version + 1):
-        commit = warehouse.snapshot(version).since(warehouse.snapshot(version - 1))
-        loaded = {row.batch_id for row in commit.read(LOAD_LOG).where("loaded").collect()}
+        loaded = {row.batch_id for row in log.where(f"loaded AND version = {version}").collect()}
         expected.load_feed([row for row in given[FEED] if row[1] in loaded])
         possible_totals.append(sum(births for births, _, _ in expected.facts.values()))
 

@@ -41,7 +41,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print or write the consolidated report of the first years."""
-    text = report_text(Warehouse.open(spark, options.warehouse).star(), options.years)
+    star = Warehouse.open(spark, options.warehouse).star()
+    if options.collation:
+        star = star.collated(options.collation)
+    text = report_text(star, options.years)
     if options.out:
         write_text(text, options.out)
     else:
@@ -86,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     report = command(_report, "warehouse")
     report.add_argument("years", type=int)
+    report.add_argument("--collation", help="sort labels by this Spark collation, such as UNICODE")
     report.add_argument("--out", help="write the text to this new folder")
     command(_export, "warehouse", "path")
     command(_compact, "warehouse")

@@ -19,7 +19,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row. The edges must not have nulls.
     """
-    edges = materialize(_contract_partitions(edges.toDF("high", "low")))
+    edges = materialize(_condense_partitions(edges.toDF("high", "low")))
     while True:
         nodes = _lower_neighbours(edges)
         if nodes.where("degree > 1").isEmpty():
@@ -28,11 +28,11 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
         edges = _small_star(edges, _lower_neighbours(edges))
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _condense_partitions(edges: DataFrame) -> DataFrame:
     """Replace each partition's edges by one per node, to the lowest that they connect it with."""
 
     # Nested, so that it is pickled by value and the executors don't need this package.
-    def contract(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def condense(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent = {}
 
         def root_of(node):
@@ -51,7 +51,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         if parent:
             yield pd.DataFrame({"high": list(parent), "low": [root_of(node) for node in parent]})
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.mapInPandas(condense, edges.schema)
 
 
 def _lower_neighbours(edges: DataFrame) -> DataFrame:

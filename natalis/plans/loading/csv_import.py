@@ -79,12 +79,12 @@ def csv_to_report(
 
     Beside the tables it leaves ``rejected_files``, ``report`` and the printed ``report_text``.
     """
-    check_year_count(n)
     return lines_to_report(csv_files.read_lines(spark, csv_path, multi_line), root, n)
 
 
 def lines_to_report(lines: DataFrame, root: str, n: int) -> DataFrame:
     """``csv_to_report`` for files that are given as numbered lines."""
+    check_year_count(n)
     warehouse = Warehouse.create(lines.sparkSession, root)
     outcomes = import_lines(warehouse, lines)
     rejected = outcomes.where("NOT loaded").drop("loaded", *ADDED_COUNTS)

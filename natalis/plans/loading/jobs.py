@@ -17,7 +17,10 @@ from natalis.sources.warehouse import TRACED_FACTS, Warehouse, inventory, star_o
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV records as nine text fields, with their file and line."""
+    """The delivered CSV records as nine text fields, with their file and line.
+
+    ``csv_files.read_csv`` does the same for the path of a CSV file or folder.
+    """
     return csv_files.split_records(Dataset(spark, data_dir).csv_lines).drop("line")
 
 
@@ -28,7 +31,11 @@ def star_store(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 
 
 def normalize_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load the feed's batches in order, each wholly or not at all, and return the added facts."""
+    """Load the feed's batches in order, each wholly or not at all, and return the added facts.
+
+    Each rejected batch's first error goes to the warehouse's load log. ``batches.load_batch`` loads
+    a single batch and raises that error instead.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _copy(data, out)
     before = warehouse.snapshot()
@@ -70,7 +77,10 @@ def concurrent_loads(
 
 
 def csv_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Import the delivered CSV files, each wholly or not at all, and tell what became of each."""
+    """Import the delivered CSV files, each wholly or not at all, and tell what became of each.
+
+    ``csv_import.import_csv`` does the same for the path of a CSV file or folder.
+    """
     data = Dataset(spark, data_dir)
     outcomes = csv_import.import_lines(_copy(data, out), data.csv_lines)
     return outcomes.select("file_id", "loaded", "first_bad_line", *batches.ADDED_COUNTS)
@@ -79,7 +89,11 @@ def csv_load(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
 def csv_to_report(
     spark: SparkSession, data_dir: str, n: int = 150, out: str | None = None
 ) -> DataFrame:
-    """Import the delivered CSV files into empty tables, and report their first ``n`` years."""
+    """Import the delivered CSV files into empty tables, and report their first ``n`` years.
+
+    The rejected files and the printed report are written beside the tables.
+    ``csv_import.csv_to_report`` does the same for the path of a CSV file or folder.
+    """
     lines = Dataset(spark, data_dir).csv_lines
     return csv_import.lines_to_report(lines, out or new_folder(spark, "warehouse"), n)
 

@@ -18,7 +18,7 @@ sound AS (
     SELECT ordinal, dimension FROM members
     WHERE held_label IS NOT NULL
       AND (label IS NULL OR (label = held_label AND member_key = held_key))),
-judged AS (
+checked AS (
     SELECT batch_id, ordinal,
            CASE WHEN gender NOT IN ('M', 'F') THEN 'gender'
                 WHEN ordinal NOT IN (SELECT ordinal FROM sound WHERE dimension = 'state')
@@ -35,5 +35,5 @@ judged AS (
 SELECT batch_id, count(*) AS row_count, count(failed) = 0 AS would_load,
        min(ordinal) FILTER (failed IS NOT NULL) AS first_bad_ordinal,
        arg_min(failed, ordinal) AS failed_check
-FROM judged
+FROM checked
 GROUP BY batch_id

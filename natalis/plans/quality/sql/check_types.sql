@@ -7,7 +7,7 @@ declared (place, column_name, kind, size) AS (VALUES
 fields AS (
     SELECT file_id, line_no, unnest(fields) AS value, generate_subscripts(fields, 1) AS place
     FROM records),
-judged AS (
+checked AS (
     SELECT file_id, line_no, column_name,
            CASE kind
            WHEN 'text' THEN CASE WHEN length(rtrim(value, ' ')) > size THEN 'too_long' END
@@ -23,6 +23,6 @@ judged AS (
            value
     FROM fields JOIN declared USING (place)
     WHERE value IS NOT NULL)
-SELECT * FROM judged WHERE rule IS NOT NULL
+SELECT * FROM checked WHERE rule IS NOT NULL
 UNION ALL
 SELECT file_id, line_no, 'line', 'malformed', line FROM records WHERE fields IS NULL

@@ -50,7 +50,10 @@ def with_facts(snapshot: Snapshot, added: DataFrame) -> DataFrame:
 
 
 def refresh(store: Store, facts: DataFrame, late: DataFrame, order: str = "message_id") -> None:
-    """Count the valid ``late`` facts that are new. Repeating a refresh changes nothing."""
+    """Count the valid ``late`` facts that aren't among the ``facts`` that were saved at the start.
+
+    Repeating a refresh changes nothing.
+    """
     snapshot = store.snapshot()
     added = uncounted(snapshot, facts, late, order)
     updated = {STATE_FIGURES: with_facts(snapshot, added), ADDED_KEYS: added}

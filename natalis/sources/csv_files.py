@@ -7,7 +7,7 @@ from natalis.functions.conversion import broken_rule, converted
 from natalis.functions.csv_format import quote_count, split_line
 from natalis.functions.rules import findings
 from natalis.operators.grouping import aggregate, spread
-from natalis.operators.joins import is_small
+from natalis.operators.joins import is_small, lookup
 from natalis.operators.ordering import running_sum
 from natalis.schema import FLAT_FIELDS
 from natalis.sources.scratch import materialize
@@ -77,7 +77,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     runaways = materialize(sizes.where(f"size > {MAX_RECORD_LINES}").drop("size"))
     joined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
     records = aggregate(
-        lines.join(runaways, record, "left_anti"),
+        lookup(lines, runaways, record, "left_anti", spread_by="line_no"),
         record,
         "min(line_no) AS line_no",
         rf"regexp_replace({joined}, r'\r\z', '') AS line",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from natalis.operators.grouping import first_per_key
 from natalis.operators.joins import is_small, narrowed, with_parent
-from natalis.schema import FACT_JOIN_KEY, FLAT_FIELDS, STAR_TABLES, Dimension, Table
+from natalis.schema import DIMENSIONS, FACT_JOIN_KEY, FLAT_FIELDS, STAR_TABLES, Dimension, Table
 
 FOREIGN_KEYS = ("state_abbreviation", "year", "education_level_code")
 
@@ -66,6 +66,14 @@ class Star:
         """Narrow to one year; ``None`` keeps them all."""
         return self if year is None else self.in_years(F.col("year") == year)
 
+    def collated(self, collation: str) -> Star:
+        """Let reports sort labels by a Spark collation such as ``UNICODE``, not by code point."""
+        states, levels = (
+            self.members(each).withColumn(each.label, F.collate(each.label, collation))
+            for each in DIMENSIONS
+        )
+        return replace(self, states=states, levels=levels)
+
     def with_label(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
         """Add a dimension's label to rows that have its key, best after aggregating them."""
         return rows.join(self.members(dimension), dimension.key, how)

@@ -29,7 +29,11 @@ _ARRIVAL_ORDER = {FEED: "ordinal", MESSAGES: "message_id", CSV_LINES: "file_id"}
 def incremental_load(
     spark: SparkSession, data_dir: str, out: str | None = None, instalments: int = INSTALMENTS
 ) -> DataFrame:
-    """Load the arriving CSV files into a copy of the stored tables, and return the added facts."""
+    """Load the arriving CSV files into a copy of the stored tables, and return the added facts.
+
+    The files arrive as their numbered lines. ``csv_load.watch_csv_folder`` follows a folder of the
+    CSV files themselves.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.create(spark, out or new_folder(spark, "warehouse"), data.star)
     before = warehouse.snapshot()

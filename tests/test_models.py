@@ -105,10 +105,10 @@ def test_predictions_beat_the_median_on_unseen_facts(spark, datasets, size):
     messages = messages.dropna(subset=list(FACT_KEY)).query("gender in ('M', 'F')")
     assert sorted(found.message_id) == sorted(messages.message_id)
     assert np.isfinite(found.predicted_weight).all()
-    judged = found.merge(messages).query("births >= 100").dropna(subset="reported_weight")
-    reported = judged.reported_weight.astype(float)
+    scored = found.merge(messages).query("births >= 100").dropna(subset="reported_weight")
+    reported = scored.reported_weight.astype(float)
     baseline = (reported - counted_facts(datasets[size]).weight.median()).abs().median()
-    assert (reported - judged.predicted_weight).abs().median() <= 0.4 * baseline
+    assert (reported - scored.predicted_weight).abs().median() <= 0.4 * baseline
 
 
 def test_the_predictor_does_not_depend_on_partitioning(spark, datasets):

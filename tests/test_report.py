@@ -10,7 +10,7 @@ from natalis.functions.metrics import METRICS, METRICS_FROM_SUMS
 from natalis.plans.reports import sections, sql_functions
 from natalis.plans.reports.consolidated import consolidated_report, year_bounds
 from natalis.plans.reports.text import metric_lines, report_text, write_text
-from natalis.schema import FACTS, YEARS
+from natalis.schema import FACTS, LEVELS, YEARS
 from tests.support import example
 from tests.support.settings import settings
 from tests.support.tables import bag, frame, star_from, tuples
@@ -112,6 +112,19 @@ def test_sections_of_one_year(star):
         assert section(star, 1066).isEmpty()
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_labels_sort_by_code_point_unless_collated(spark, threshold):
+    star = star_from(spark, example.TABLES | {LEVELS: [(6, "école"), (7, "Master"), (-9, "?")]})
+
+    def levels(star):
+        lines = report_text(star, 1).where("line LIKE '---- Education%'").orderBy("line_no")
+        return [line.split()[2] for _, line in tuples(lines)]
+
+    assert levels(star) == ["école", "Master"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert levels(star.collated("UNICODE")) == ["Master", "école"]
+
+
 def test_metrics_for_any_grouping(star):
     by_name = sections.birth_metrics(star, "state").select("state", "births")
     assert dict(tuples(by_name)) == {"Texas": 450_001, "Ohio": 200_010, "Alabama": 210_000}

@@ -1,4 +1,4 @@
-"""Commits, crashes, concurrent writers, and the loads that judge single rows or messages."""
+"""Commits, crashes, concurrent writers, and the loads that take single rows or messages."""
 
 from datetime import datetime
 from decimal import Decimal

@@ -11,6 +11,7 @@ TEXT_LIMITS = {"state": 50, "state_abbreviation": 2, "gender": 1, "mother_educat
 
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_PLAIN_DECIMAL = r"^[0-9]+\.[0-9]+\z"
 
 
 def converted(field: str, text: str) -> str:
@@ -25,8 +26,10 @@ def converted(field: str, text: str) -> str:
         return f"IF(length(rtrim({text})) <= {limit}, substr({text}, 1, {limit}), NULL)"
     if not _is_decimal(field):
         return f"IF({_is_number(field, text)}, CAST(try_cast({text} AS INT) AS {sql_type}), NULL)"
-    # The double only screens out extreme exponents, which an exact cast would expand in full.
+    # The usual form goes first. For the others, the double only screens out extreme exponents,
+    # which an exact cast would expand in full.
     return f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN try_cast({text} AS {sql_type})
         WHEN NOT {_is_number(field, text)} THEN NULL
         WHEN abs(try_cast({text} AS DOUBLE)) < 0.01 THEN CAST(0 AS {sql_type})
         WHEN abs(try_cast({text} AS DOUBLE)) < 1e6 THEN try_cast({text} AS {sql_type})

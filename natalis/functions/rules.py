@@ -30,4 +30,5 @@ def findings(*cases: tuple[str, str]) -> str:
     Each case is a condition and the aliased fields of the row that it gives.
     """
     rows = ", ".join(f"IF({condition}, struct({fields}), NULL)" for condition, fields in cases)
-    return f"inline(array_compact(array({rows})))"
+    any_applies = " OR ".join(f"({condition})" for condition, _ in cases)
+    return f"inline(IF({any_applies}, array_compact(array({rows})), NULL))"

@@ -17,7 +17,7 @@ from natalis.operators.grouping import aggregate, spread
 from natalis.operators.joins import lookup
 from natalis.sources.scratch import materialize
 
-SEGMENTS = 6
+SEGMENTS = 8
 
 # A frame is crowded if it has more pairs of texts than this, or than its gaps have remnants.
 MAX_PAIRS_PER_FRAME = 20_000
@@ -34,29 +34,31 @@ def within_two_edits(texts: DataFrame, known: DataFrame) -> DataFrame:
     cuts = materialize(
         _cuts(texts, _STRETCHES, is_known=False).unionByName(_cuts(known, [(0, 0)], is_known=True))
     )
+    cuts = lookup(cuts, _shared_frames(cuts), ["frame"], spread_by="text")
+    keyed = _remnants(cuts)
+    known_side = keyed.where("is_known").selectExpr(
+        "remnant", "text AS known_text", "gap AS known_gap"
+    )
+    # The optimizer doesn't see how many rows the cuts multiply into, so it mustn't broadcast them.
+    pairs = keyed.where("NOT is_known").join(known_side.hint("merge"), "remnant")
+    # Gaps are far cheaper to compare than whole texts. Two texts may meet in many frames, so the
+    # candidates are written down, which makes Spark measure each pair only once.
+    candidates = pairs.where("gap IS NULL OR levenshtein(gap, known_gap, 2) >= 0")
+    candidates = materialize(candidates.select("text", "known_text").distinct())
+    measured = candidates.selectExpr("*", "levenshtein(text, known_text, 2) AS distance")
+    return measured.where("distance >= 0")
+
+
+def _shared_frames(cuts: DataFrame) -> DataFrame:
+    """The frames that both sides have, and whether each is ``crowded``."""
     frames = aggregate(
         cuts,
         ["frame"],
-        "count_if(is_known) AS known_count",
-        "count_if(NOT is_known) AS other_count",
-        "sum(length(gap) * (length(gap) + 1D) / 2 + 1) AS remnant_count",
-    ).where("known_count > 0 AND other_count > 0")
-    crowded = f"1D * known_count * other_count > least(remnant_count, {MAX_PAIRS_PER_FRAME})"
-    frames = materialize(frames.selectExpr("frame", f"{crowded} AS crowded"))
-    keyed = _remnants(
-        lookup(cuts, frames, ["frame"], spread_by="text").selectExpr(
-            "is_known", "text", "frame", "IF(crowded, gap, '') AS gap"
-        )
-    )
-    known_side = keyed.where("is_known").selectExpr("remnant", "text AS known_text")
-    # The optimizer doesn't see how many rows the cuts multiply into, so it mustn't broadcast them.
-    return (
-        keyed.where("NOT is_known")
-        .join(known_side.hint("merge"), "remnant")
-        .selectExpr("text", "known_text", "levenshtein(text, known_text, 2) AS distance")
-        .where("distance >= 0")
-        .distinct()
+        "1D * count_if(is_known) * count_if(NOT is_known) AS pairs",
+        "sum(length(gap) * (length(gap) + 1D) / 2 + 1) AS remnants",
     )
+    crowded = f"pairs > least(remnants, {MAX_PAIRS_PER_FRAME}) AS crowded"
+    return materialize(frames.where("pairs > 0").selectExpr("frame", crowded))
 
 
 def _pairs(pairs, first: str, second: str) -> str:
@@ -94,11 +96,20 @@ def _cuts(texts: DataFrame, stretches: list[tuple[int, int]], is_known: bool) ->
 
 
 def _remnants(cuts: DataFrame) -> DataFrame:
-    """Key each cut by its frame and its gap less two places; places past the end delete nothing."""
-    rest = "concat(substr(gap, 1, i - 1), substr(gap, i + 1, j - i - 1), substr(gap, j + 1))"
+    """Key each cut by its frame, and in a crowded frame by each remnant too, in place of its gap.
+
+    Two places of the gap are deleted; a place past the end deletes nothing.
+    """
+    rest = "concat(substr(part, 1, i - 1), substr(part, i + 1, j - i - 1), substr(part, j + 1))"
     return (
         spread(cuts, "frame", "text")
-        .selectExpr("*", "explode(sequence(1, length(gap) + 1)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, length(gap) + 2)) AS j")
-        .selectExpr("is_known", "text", f"xxhash64(frame, {rest}) AS remnant")
+        .selectExpr("*", "IF(crowded, gap, '') AS part")
+        .selectExpr("*", "explode(sequence(1, length(part) + 1)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, length(part) + 2)) AS j")
+        .selectExpr(
+            "is_known",
+            "text",
+            "IF(crowded, NULL, gap) AS gap",
+            f"xxhash64(frame, {rest}) AS remnant",
+        )
     )

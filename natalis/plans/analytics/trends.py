@@ -6,11 +6,13 @@ partitioned by the education code first, because it has the most values and so s
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from natalis.functions.metrics import METRICS_FROM_SUMS, merged_sums
 from natalis.functions.rules import HAS_FACT_KEY
 from natalis.operators.grouping import aggregate
 from natalis.operators.ordering import over
+from natalis.plans.reports.consolidated import year_bounds
 from natalis.plans.reports.sections import sums_by
 from natalis.schema import FACT_KEY, STATE_YEAR
 
@@ -48,10 +50,13 @@ def coverage_gaps(facts: DataFrame, feed: DataFrame) -> DataFrame:
     """The runs of years missing inside each stored series, and how many of them the feed has.
 
     The stored and the fed years of a series are numbered together. Between two stored years the
-    numbers skip exactly the fed ones, which saves a range join.
+    numbers skip exactly the fed ones, which saves a range join. Fed years outside all stored ones
+    can fill no gap, and are not read.
     """
     stored = facts.selectExpr(*FACT_KEY, "true AS stored")
-    fed = feed.where(HAS_FACT_KEY).selectExpr(*FACT_KEY, "false AS stored")
+    first, last = year_bounds(facts).first()
+    fed = feed.where(HAS_FACT_KEY).where(F.col("year").between(first, last))
+    fed = fed.selectExpr(*FACT_KEY, "false AS stored")
     by_year = over(sorted(SERIES), "year")
     return (
         aggregate(stored.union(fed), FACT_KEY, "bool_or(stored) AS stored")

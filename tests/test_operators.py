@@ -9,7 +9,7 @@ import pytest
 from natalis.operators import overlap
 from natalis.operators.claims import failing_batches
 from natalis.operators.components import lowest_connected
-from natalis.operators.edit_distance import within_two_edits
+from natalis.operators.edit_distance import MAX_PAIRS_PER_FRAME, within_two_edits
 from natalis.operators.joins import is_small, lookup, narrowed, with_parent
 from natalis.operators.ordering import in_blocks, running_sum
 from natalis.sources.scratch import materialize
@@ -54,7 +54,9 @@ def test_components_of_long_chains_and_hubs_spread_over_partitions(spark):
 
 
 @pytest.mark.parametrize(("template", "longest"), [("{}", 9), ("Diploma in weaving ({} board)", 5)])
-def test_near_texts_are_exactly_those_within_two_edits(spark, template, longest):
+@pytest.mark.parametrize("max_pairs", [0, MAX_PAIRS_PER_FRAME])
+def test_exactly_the_texts_within_two_edits_match(spark, monkeypatch, template, longest, max_pairs):
+    monkeypatch.setattr("natalis.operators.edit_distance.MAX_PAIRS_PER_FRAME", max_pairs)
     random = Random(longest)
 
     def texts(count):

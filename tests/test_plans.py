@@ -13,8 +13,10 @@ from natalis.plans.quality.jobs import check_domain
 from natalis.plans.quality.keys import duplicate_keys
 from natalis.plans.reports.jobs import consolidated_report, report_education, sql_entry_points
 from natalis.session import in_parallel
+from natalis.sources.csv_files import split_records, typed_rows
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import materialize, scratch_scope, shared_folder
+from tests.support.settings import settings
 
 
 @pytest.fixture
@@ -68,6 +70,13 @@ def test_rolling_metrics_shuffle_once(data, plan_of):
     assert len(re.findall(r"\) Exchange", plan_of(rolling_metrics(data.spark, data.folder)))) == 1
 
 
+def test_csv_conversion_stays_short_enough_for_the_jvm_to_compile(data, capsys):
+    with settings(data.spark, {"spark.sql.adaptive.enabled": "false"}):
+        typed_rows(split_records(data.csv_lines)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_a_much_repeated_fact_key_is_checked_in_many_tasks(data, as_if_large):
     feed = data.spark.range(300_000).selectExpr(
         "id AS ordinal",

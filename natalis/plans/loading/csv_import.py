@@ -79,6 +79,7 @@ def csv_to_report(
 
     Beside the tables it leaves ``rejected_files``, ``report`` and the printed ``report_text``.
     """
+    check_year_count(n)
     return lines_to_report(csv_files.read_lines(spark, csv_path, multi_line), root, n)
 
 

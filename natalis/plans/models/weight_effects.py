@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from natalis.operators.backfitting import additive_effects
-from natalis.operators.joins import lookup
+from natalis.operators.joins import is_small, lookup
 from natalis.operators.quantiles import quartiles
 from natalis.schema import COLUMN_TYPES
+from natalis.sources.scratch import materialize
 
 # The factors in the order in which they are fitted, with their columns.
 FACTORS = {
@@ -14,6 +15,7 @@ FACTORS = {
     "education": "education_level_code",
     "year": "year",
 }
+WIDE_FACTOR = "education"
 SWEEPS = 10
 
 # For prediction, a fact counts by its births up to this many; its average is steady by then.
@@ -26,7 +28,7 @@ def _fit(facts: DataFrame, value: str, weight: str) -> DataFrame:
         f"CAST({value} AS DOUBLE) AS value",
         f"{weight} AS weight",
     )
-    return additive_effects(rows, list(FACTORS), wide="education", sweeps=SWEEPS)
+    return additive_effects(rows, list(FACTORS), wide=WIDE_FACTOR, sweeps=SWEEPS)
 
 
 def adjusted_weights(facts: DataFrame) -> DataFrame:
@@ -59,11 +61,20 @@ def fit_predictor(facts: DataFrame) -> DataFrame:
 
 def predict_weights(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``predicted_weight`` in grams from the fact key alone; an unseen member has no effect."""
-    scored = rows.withColumn("overall", model.selectExpr("max(overall)").scalar())
-    for factor, column in FACTORS.items():
-        effects = model.where(f"factor = '{factor}'").selectExpr(
-            f"try_cast(member AS {COLUMN_TYPES[column]}) AS {column}", f"effect AS {factor}_effect"
-        )
-        scored = lookup(scored, effects, [column], "left", spread_by=", ".join(rows.columns))
+    scored = rows
+    # Only the education effects can need a shuffle, so they come last.
+    for factor in sorted(FACTORS, key=lambda factor: factor == WIDE_FACTOR):
+        effects, row_id = _effects_of(model, factor), ", ".join(rows.columns)
+        scored = lookup(scored, effects, [FACTORS[factor]], "left", spread_by=row_id)
+    scored = scored.withColumn("overall", model.selectExpr("max(overall)").scalar())
     effects = " + ".join(f"coalesce({factor}_effect, 0)" for factor in FACTORS)
     return scored.selectExpr(*rows.columns, f"overall + {effects} AS predicted_weight")
+
+
+def _effects_of(model: DataFrame, factor: str) -> DataFrame:
+    """One factor's effects. Cut from a large model, they are written down to get their own size."""
+    column = FACTORS[factor]
+    effects = model.where(f"factor = '{factor}'").selectExpr(
+        f"try_cast(member AS {COLUMN_TYPES[column]}) AS {column}", f"effect AS {factor}_effect"
+    )
+    return effects if is_small(effects) else materialize(effects)

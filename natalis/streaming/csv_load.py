@@ -17,17 +17,24 @@ from natalis.streaming import inbox, sink
 
 
 def watch_csv_folder(
-    warehouse: Warehouse, folder: str, multi_line: bool = False, interval: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    multi_line: bool = False,
+    interval: str | None = None,
+    name: str = "csv_files",
 ) -> StreamingQuery:
-    """Import the files that appear in ``folder``. Senders must move them in once they are complete,
-    under names that sort in the order in which they should load."""
+    """Import the files that appear in ``folder``.
+
+    Senders must move them in once they are complete, under names that sort in the order in which
+    they should load. Progress is saved under ``name``, so each watched folder needs its own.
+    """
 
     def load(text: DataFrame, progress: Mapping[str, int]) -> None:
         lines = csv_files.number_lines(text, multi_line, next_file_id(warehouse))
         import_lines(warehouse, lines, progress)
 
     text = csv_files.scan_text(inbox.file_stream(warehouse.spark), folder, multi_line)
-    return sink.start(text, warehouse, "csv_files", load, interval)
+    return sink.start(text, warehouse, name, load, interval)
 
 
 def watch_csv_lines(

@@ -112,7 +112,10 @@ def maintain(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Apply the changes that ``step`` derives from each micro-batch and the tables so far."""
+    """Apply the changes that ``step`` derives from each micro-batch and the tables so far.
+
+    The stream must be the store's only writer.
+    """
 
     def commit(batch: DataFrame, progress: Mapping[str, int]) -> None:
         snapshot = store.snapshot()

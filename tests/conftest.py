@@ -14,7 +14,7 @@ from tests.support.tables import write_dataset
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             # Many tiny jobs run best without the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": (

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from natalis.plans.loading import jobs
 from natalis.plans.loading.batches import (
@@ -104,6 +105,22 @@ def test_load_without_any_broadcast(spark, datasets, tmp_path, as_if_hot):
     assert_holds(Warehouse.open(spark, str(tmp_path)), expected)
 
 
+def test_a_load_survives_the_loss_of_every_first_task_attempt(spark, tmp_path):
+    if spark.sparkContext.master != "local[*, 2]":
+        pytest.skip("a session that doesn't retry tasks was running already")
+
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    feed = awkward.tables(seed=4)[FEED]
+    rows = frame(spark, FEED, feed).coalesce(2)
+    warehouse = Warehouse.create(spark, str(tmp_path))
+    load_batches(warehouse, rows.mapInArrow(lose_first_attempt, rows.schema))
+    assert_holds(warehouse, Database.holding({}).load_feed(feed))
+
+
 def test_errors_name_the_key_and_the_labels(spark):
     messages = {
         "Tejas,TX,2020,F,Unknown,-9,1,30,3000": (
@@ -146,6 +163,19 @@ def test_null_labels_read_back_as_the_stored_ones(spark, warehouse):
     ]
 
 
+def test_a_batch_relies_only_on_labels_of_batches_that_loaded(spark, warehouse):
+    feed = feed_of(
+        spark,
+        ["Yuta,UT,2020,F,,6,1,30,3000", example.LINES[0]],
+        [",UT,2020,F,,6,1,30,3000"],
+        ["Utah,UT,2020,F,,6,1,30,3000"],
+        [",UT,2021,F,,6,1,30,3000", "Utah,UT,2022,F,,6,1,30,3000", "Uta,UT,2023,F,,6,1,30,3000"],
+        [",UT,2021,F,,6,1,30,3000", "Yuta,YU,2020,F,,6,1,30,3000"],
+    )
+    log = load_batches(warehouse, feed).orderBy("batch_id")
+    assert [row.first_bad_ordinal for row in log.collect()] == [1, 100, None, 302, None]
+
+
 def test_long_chain_of_overlaps_loads_every_other_batch(spark, warehouse):
     chain = [[f",TX,{3000 + n + step},F,,6,1,30,3000" for step in (0, 1)] for n in range(500)]
     log = load_batches(warehouse, feed_of(spark, *chain))

@@ -65,7 +65,7 @@ def test_every_odd_value_in_every_field(spark, ansi):
 def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
     long_file = [f"line {n}" * (n % 7) for n in range(1, 3000)]
     (tmp_path / "b, with space.csv").write_bytes("\r\n".join(long_file).encode())
-    (tmp_path / "a.csv").write_text("﻿head\n\nlast", "utf-8")
+    (tmp_path / "a.csv").write_text("\ufeffhead\n\nlast", "utf-8")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"packed\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = csv_files.read_lines(spark, str(tmp_path))
@@ -132,14 +132,14 @@ def test_whole_run_from_files_to_text(spark, tmp_path):
 @pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\rb", "a\r\n"]])
 def test_export_reads_back_without_loss(spark, tmp_path, line_breaks):
     labels = ["", " padded ", '"', '""', 'a "b", c', "back\\", "#x", "NULL", "\U0001d400" * 255]
-    labels += line_breaks
+    labels += ["\0", "a\0,\0b", "\ttab\t", "\ufeff", "\u2028\x85\x1a", '\\"', *line_breaks]
     tables = {
-        STATES: [("", "#1"), (" ,", "")],
+        STATES: [("", "#1"), (" ,", ""), ("\0", "\ufeff\0")],
         YEARS: [(-4, True), (2021, False)],
         LEVELS: list(enumerate(labels)),
         FACTS: [
             (state, year, code, "F", -code, Decimal("0.5"), Decimal("-0.1"))
-            for state, year in (("", -4), (" ,", 2021))
+            for state, year in (("", -4), (" ,", 2021), ("\0", 2021))
             for code in range(len(labels))
         ],
     }

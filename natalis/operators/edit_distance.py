@@ -12,6 +12,7 @@ a crowded one grows with its texts and not with their pairs.
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from natalis.operators.grouping import aggregate, spread
 from natalis.operators.joins import lookup
@@ -29,8 +30,10 @@ _STRETCHES = [pair for pair in product(range(-2, 3), repeat=2) if sum(map(abs, p
 def within_two_edits(texts: DataFrame, known: DataFrame) -> DataFrame:
     """``text``, ``known_text`` and their ``distance``, for two tables of distinct ``text``.
 
-    An edit inserts, deletes or replaces one code point.
+    An edit inserts, deletes or replaces one code point. A text that is too long to be near any
+    known one is never cut.
     """
+    texts = texts.where(F.length("text") <= known.selectExpr("max(length(text)) + 2").scalar())
     cuts = materialize(
         _cuts(texts, _STRETCHES, is_known=False).unionByName(_cuts(known, [(0, 0)], is_known=True))
     )

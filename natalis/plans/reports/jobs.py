@@ -146,11 +146,9 @@ def sql_entry_points(spark: SparkSession, data_dir: str, year: int = 2020) -> Da
     """Register the SQL functions, and call the three sections of a year through them."""
     sql_functions.register(Dataset(spark, data_dir).star)
     calls = (
-        f"""SELECT '{section}' AS section, position, {category} AS category,
+        f"""SELECT '{section}' AS section, position, {CATEGORIES[section]} AS category,
                    is_leap_year(year) AS leap, {", ".join(METRICS)}
             FROM {function}({year:d})"""
-        for (section, category), function in zip(
-            CATEGORIES.items(), ("report_states", "report_gender", "report_education")
-        )
+        for section, function in sql_functions.SECTION_FUNCTIONS.items()
     )
     return spark.sql(" UNION ALL ".join(calls))

@@ -26,6 +26,11 @@ from natalis.plans.reports.consolidated import INVALID_YEAR_COUNT, report_lines
 from natalis.star import Star
 
 VIEW_NAME = "births_view"
+SECTION_FUNCTIONS = {
+    "state": "report_states",
+    "gender": "report_gender",
+    "education": "report_education",
+}
 
 
 def register(star: Star) -> None:
@@ -50,11 +55,12 @@ def _register_scalar_functions(spark: SparkSession) -> None:
 
 def _register_sections(star: Star) -> None:
     all_years = {
-        "report_states": sections.report_states(star),
-        "report_gender": sections.report_gender(star),
-        "report_education": sections.report_education(star, lazy=True),
+        "state": sections.report_states(star),
+        "gender": sections.report_gender(star),
+        "education": sections.report_education(star, lazy=True),
     }
-    for name, lines in all_years.items():
+    for section, lines in all_years.items():
+        name = SECTION_FUNCTIONS[section]
         lines.createOrReplaceTempView(f"{name}_lines")
         body = f"SELECT * FROM {name}_lines WHERE year = report_year"
         _define(lines.sparkSession, f"{name}(report_year BIGINT)", "TABLE", body)

@@ -53,6 +53,7 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_dir)
                     groups[source, row["year"], measure].append(row[measure])
     found = tuples(jobs.approx_measure_quantiles(spark, data_dir))
     assert bag(row[:4] for row in found) == bag((*key, p) for key in groups for p in PERCENTILES)
+    assert sorted(found) == sorted(found, key=lambda row: (row[:3], row[5], row[3]))
     for *key, percentile, count, estimate in found:
         values = groups[tuple(key)]
         assert count == len(values) and estimate in values

@@ -17,6 +17,11 @@ class Location:
         """The number of files and folders directly inside; 0 if the folder is missing."""
         return len(self._file_system.listStatus(self._path)) if self.exists() else 0
 
+    def make_folder(self) -> str:
+        """Create the folder, and return its full URI."""
+        self._file_system.mkdirs(self._path)
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -45,12 +45,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "scratch")
     table = write_table(rows, path)
-    made = Location(rows.sparkSession, path)
+    _remove_later(Location(rows.sparkSession, path))
+    return table
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path whose contents last as long as a scratch table does."""
+    parent = new_folder(spark, "scratch")
+    made = Location(spark, parent)
+    made.make_folder()
+    _remove_later(made)
+    return f"{parent}/contents"
+
+
+def _remove_later(made: Location) -> None:
     if (scope := _scope.get()) is None:
         made.delete_on_exit()
     else:
         scope.append(made)
-    return table
 
 
 @contextmanager

@@ -10,12 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+# What a row costs besides its text, so that a slice of very short texts stays small as well.
+_ROW_BYTES = 64
 PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
 
 def slices_of(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of rows with about ``size`` bytes of text each. No text is ever cut."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     firsts = np.flatnonzero(changes(offsets_of(lengths)[:-1] // size)).tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 

@@ -6,8 +6,10 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.llm import mixing, packing, pii, quality, url_filter
+from natalis.llm import mixing, packing, pii, quality, repeats, toxicity, url_filter, warc
+from natalis.llm.near_duplicates import near_duplicate_classes
 from natalis.llm.url_filter import ALLOW, BLOCK, Rule
+from natalis.sources.scratch import scratch_folder
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -18,6 +20,7 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
+FOLDS = 5
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -90,3 +93,65 @@ def packed_pieces(
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.pack_documents(docs, tokenizer_file or default_tokenizer())
     return pieces.select(*PIECE_COLUMNS, "part", "bound", "gap")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity, with its telling terms and the nearest example.
+
+    The labels of one id in five are ``held_out`` of the learning, so accuracy can be read off them.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join("terms", " ").alias("terms"),
+        F.get("evidence", 0)["doc_id"].alias("nearest_example"),
+        F.get("evidence", 0)["cosine"].alias("nearest_cosine"),
+    )
+
+
+def archive_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Archive the pages in the new folder ``out``, and list what the archives hold for each.
+
+    Payload size and digest are the original's where a page only revisits it. Without ``out``, the
+    archives last as long as the application.
+    """
+    folder = out or scratch_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    captures = warc.assemble_captures(warc.read_records(spark, folder, payloads=False))
+
+    def page_id(metadata: str) -> str:
+        named = f"filter(flatten({metadata}.fields), field -> field.name = 'page-id')"
+        return f"bigint(get({named}, 0).value)"
+
+    pages = warc.resolve_revisits(captures).selectExpr(
+        f"{page_id('metadata')} AS page_id",
+        "coalesce(response.payload_bytes, original.response.payload_bytes) AS payload_bytes",
+        "response.payload_digest",
+        "response.type AS record_type",
+        f"{page_id('original.metadata')} AS refers_to",
+        "get(requests, 0).url AS url",
+        "explode(sequence(1, copies)) AS copy",
+    )
+    return pages.drop("copy")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it lies in repeated passages, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of near duplicates, named after the least ``doc_id`` in it."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "is_representative")

@@ -7,11 +7,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from natalis.catalog import all_jobs
-from natalis.plans.loading.csv_import import export_csv, import_csv
+from natalis.plans.loading.batches import LOAD_LOG
+from natalis.plans.loading.csv_import import REJECTED_LINES, SKIPPED, export_csv, import_csv
 from natalis.plans.reports.text import report_text, write_text
 from natalis.session import build_session
+from natalis.sources.store import CommitConflict
 from natalis.sources.warehouse import Warehouse
 from natalis.streaming.csv_load import watch_csv_folder
+from natalis.streaming.sink import CheckpointMismatch
+
+_USER_ERRORS = (
+    ValueError,
+    FileExistsError,
+    FileNotFoundError,
+    AnalysisException,
+    CommitConflict,
+    CheckpointMismatch,
+)
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -20,7 +32,7 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Import a CSV file or folder; the exit status is 1 if a file is rejected."""
+    """Import a CSV file or folder; the exit status is 1 unless every file loads."""
     warehouse = Warehouse.open(spark, options.warehouse)
     outcomes = import_csv(warehouse, options.path, options.multi_line)
     status = 0
@@ -28,7 +40,9 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> int:
         if file.loaded:
             print(f"{file.file_name}: {file.facts_added} facts loaded")
         else:
-            print(f"{file.file_name}: rejected at line {file.first_bad_line}: {file.message}")
+            rejected = f"rejected at line {file.first_bad_line}"
+            outcome = SKIPPED if file.failed_check == SKIPPED else rejected
+            print(f"{file.file_name}: {outcome}: {file.message}")
             status = 1
     return status
 
@@ -36,7 +50,9 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> int:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Import the CSV files that have arrived in a folder since the last time."""
     warehouse = Warehouse.open(spark, options.warehouse)
-    watch_csv_folder(warehouse, options.path, options.multi_line, options.every).awaitTermination()
+    watch_csv_folder(
+        warehouse, options.path, options.multi_line, options.every, max_bytes=options.max_bytes
+    ).awaitTermination()
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,7 +75,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files that many loads have left."""
-    Warehouse.open(spark, options.warehouse).compact()
+    Warehouse.open(spark, options.warehouse).compact(LOAD_LOG, REJECTED_LINES)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (load, watch):
         sub.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    watch.add_argument("--max-bytes", type=int, help="load about this much in one commit at most")
     report = command(_report, "warehouse")
     report.add_argument("years", type=int)
     report.add_argument("--collation", help="sort labels by this Spark collation, such as UNICODE")
@@ -105,5 +122,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         return options.action(SparkSession.getActiveSession() or build_session(), options) or 0
-    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
+    except _USER_ERRORS as error:
         parser.exit(2, f"natalis: {error}\n")

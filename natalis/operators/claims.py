@@ -48,9 +48,12 @@ def in_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return lookup(rows, batches, ["batch_id"], spread_by=", ".join(rows.columns))
 
 
-def outside_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """The rows of all other batches."""
-    return lookup(rows, batches, ["batch_id"], "left_anti", spread_by=", ".join(rows.columns))
+def outside_batches(
+    rows: DataFrame, batches: DataFrame, sizes: DataFrame | None = None
+) -> DataFrame:
+    """The rows of all other batches; for ``sizes`` see ``lookup``."""
+    columns = ", ".join(rows.columns)
+    return lookup(rows, batches, ["batch_id"], "left_anti", spread_by=columns, sizes=sizes)
 
 
 def _per_resource(claims: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:

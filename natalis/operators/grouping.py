@@ -34,3 +34,9 @@ def first_per_key(
     """
     carried = (f"min_by({column}, {order}) AS {column}" for column in columns)
     return aggregate(rows, keys, f"min({order}) AS {order}", *carried)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each key's whole row with the highest ``order``; rows that tie must be copies."""
+    last = aggregate(rows, keys, f"max_by(struct({', '.join(rows.columns)}), {order}) AS last")
+    return last.select("last.*")

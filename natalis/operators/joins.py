@@ -28,46 +28,62 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very hot, to a ``table`` with one row per key.
 
     If the table is too large to broadcast, the rows of each hot key are cut into slices by the
     ``spread_by`` columns, and the table's row goes to every slice. Adaptive execution alone is not
     enough: it leaves a hot key whole when an aggregation reuses the join's partitioning.
+
+    Finding the hot keys takes a pass over ``rows``, unless ``sizes`` gives the keys with their
+    ``size`` from a count that the caller has made anyway.
     """
-    hot = None if is_small(table) or is_small(rows) else _hot_keys(rows, keys)
+    if is_small(table) or is_small(rows):
+        return rows.join(table, list(keys), how)
+    hot = _hot_keys(_sampled_sizes(rows, keys) if sizes is None else sizes, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
 
     def with_slice(side: DataFrame, slice_no: str) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"{key} <=> hot_key.{key}" for key in keys))
+        same_key = F.expr(" AND ".join(f"{key} <=> _hot_key.{key}" for key in keys))
         marked = side.join(F.broadcast(hot), same_key, "left")
-        return marked.selectExpr(*side.columns, f"{slice_no} AS slice_no")
+        return marked.selectExpr("*", f"{slice_no} AS _slice_no").drop(*hot.columns)
 
-    sliced = with_slice(rows, f"pmod(xxhash64({spread_by}), coalesce(slices, 1))")
-    copied = with_slice(table, "explode(sequence(0, coalesce(slices, 1) - 1))")
-    return sliced.join(copied, [*keys, "slice_no"], how).drop("slice_no")
+    sliced = with_slice(rows, f"pmod(xxhash64({spread_by}), coalesce(_hot_slices, 1))")
+    copied = with_slice(table, "explode(sequence(0, coalesce(_hot_slices, 1) - 1))")
+    return sliced.join(copied, [*keys, "_slice_no"], how).drop("_slice_no")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Each ``hot_key``, null ones included, with its number of ``slices``; ``None`` without any."""
+def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
-    slices = f"least(ceil(count(*) / {SAMPLE_SHARE * ROWS_PER_SLICE}D), {MAX_SLICES})"
-    hot = aggregate(sample, keys, f"{slices} AS slices", "count(*) AS size").where("slices > 1")
-    hottest = hot.orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
-    hottest = hottest.selectExpr(f"struct({', '.join(keys)}) AS hot_key", "slices").toArrow()
-    return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
+    return aggregate(sample, keys, f"count(*) / {SAMPLE_SHARE}D AS size")
+
+
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Each hot key, null ones included, with its number of slices; ``None`` without any."""
+    hot = sizes.where(f"size > {ROWS_PER_SLICE}").orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+    slices = f"least(ceil(size / {ROWS_PER_SLICE}), {MAX_SLICES})"
+    hot = hot.selectExpr(f"struct({', '.join(keys)}) AS _hot_key", f"{slices} AS _hot_slices")
+    found = hot.toArrow()
+    return sizes.sparkSession.createDataFrame(found) if found.num_rows else None
 
 
-def with_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def with_parent(rows: DataFrame, parent: DataFrame, key: str, lazy: bool = False) -> DataFrame:
     """Keep the rows whose ``key`` is in ``parent``, which nearly all are expected to be.
 
     Against a large parent only the distinct keys are shuffled. That finds the orphans, usually
-    none, and the rows themselves are filtered where they are read.
+    none, and the rows themselves are filtered where they are read. It reads all keys at once, so a
+    plan that will be narrowed later should be ``lazy``, which is a plain join.
     """
     keys = parent.select(key)
-    if is_small(keys):
+    if lazy or is_small(keys):
         return rows.join(keys, key, "left_semi")
     rows = rows.where(f"{key} IS NOT NULL")
     orphans = materialize(rows.select(key).distinct().join(keys, key, "left_anti"))

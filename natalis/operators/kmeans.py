@@ -1,22 +1,23 @@
 """K-means that gives the same clusters however the points are partitioned, and none empty.
 
-MLlib's k-means promises neither. Here the starting centres come from a small sample that is chosen
-by hash, and Lloyd's steps then run over all points as plain aggregations.
+MLlib's k-means promises neither. Here several trials of k-means++ and Lloyd's steps run side by side
+over all points, each step as one aggregation, and every random choice is a hash of the points.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from natalis.operators.grouping import aggregate
+from natalis.sources.scratch import materialize
 
-SEED_SAMPLE = 500
-SEED_TRIALS = 10
-MAX_STEPS = 100
-# The clusters are final once no more than this share of the points would change sides.
-SETTLED_SHARE = 0.005
+Centres = list[list[float]]
+
+
+class NotSettled(RuntimeError):
+    """The clusters were still changing when the steps ran out."""
 
 
 def stable(value: float) -> float:
@@ -24,63 +25,88 @@ def stable(value: float) -> float:
     return float(f"{value:.10g}")
 
 
-def with_cluster(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Add ``cluster``, a number below ``k``. The points are read once per step."""
-    counted = aggregate(points, axes, "count(*) AS copies")
-    drawn = counted.orderBy(F.xxhash64(*axes), *axes).take(max(SEED_SAMPLE, k + 1))
-    sample = np.array(drawn).reshape(-1, len(axes) + 1)
-    centres = sample[:, :-1]
-    if len(sample) > k:
-        centres = _settle(points, axes, _seeds(sample[:, :-1], sample[:, -1], k))
-    return points.selectExpr("*", f"{_nearest(axes, centres)} AS cluster")
+def with_cluster(
+    points: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    trials: int = 8,
+    tolerance: float = 0.005,
+    max_steps: int = 200,
+) -> DataFrame:
+    """Add ``cluster``, a number below ``k``, by the best of some ``trials``.
+
+    A trial has settled once a step would move no more than the share ``tolerance`` of the points.
+    One that needs more than ``max_steps`` raises ``NotSettled``.
+    """
+    point = f"array({', '.join(axes)})"
+    counted = materialize(aggregate(points, [f"{point} AS point"], "count(*) AS copies"))
+    starts = seed_centres(counted, k, trials)
+    centres = _settle(counted, starts, tolerance, max_steps) if len(starts[0]) == k else starts[0]
+    return points.selectExpr("*", f"{_nearest(point, _literal(centres))}.n AS cluster")
+
+
+def seed_centres(counted: DataFrame, k: int, trials: int) -> list[Centres]:
+    """For each trial, ``k`` of the distinct rows of ``point`` and ``copies``, or all if fewer.
+
+    Each is drawn in proportion to its squared distance from the centres so far: every point gets an
+    exponential waiting time with that rate, and the shortest wins.
+    """
+    starts = [[] for _ in range(trials)]
+    for step in range(k):
+        chance = f"(shiftrightunsigned(xxhash64(trial, {step}, point), 11) + 1) / pow(2, 53)"
+        rate = f"copies * coalesce({_nearest('point', 'centres')}.distance, 1)"
+        rows = _per_trial(counted, {trial: (own, own) for trial, own in enumerate(starts)})
+        rows = rows.selectExpr("*", f"{rate} AS rate").where("rate > 0")
+        drawn = aggregate(rows, ["trial"], f"min(struct(-ln({chance}) / rate, point)).point")
+        for trial, centre in drawn.collect():
+            starts[trial].append(centre)
+    return starts
+
+
+def _settle(counted: DataFrame, starts: list[Centres], tolerance: float, max_steps: int) -> Centres:
+    """The best centres after Lloyd's steps. A trial that would empty a cluster stops before that,
+    and is chosen only if all do."""
+    axes = range(len(starts[0][0]))
+    summary = (
+        "sum(copies) AS size",
+        f"sum(IF(nearest.n = {_nearest('point', 'before')}.n, 0, copies)) AS moved",
+        "sum(copies * nearest.distance) AS cost",
+        f"array({', '.join(f'sum(copies * point[{axis}]) / sum(copies)' for axis in axes)}) AS mean",
+    )
+    running, results = {trial: (own, own) for trial, own in enumerate(starts)}, []
+    for step in range(max_steps + 1):
+        rows = _per_trial(counted, running)
+        rows = rows.selectExpr("*", f"{_nearest('point', 'centres')} AS nearest")
+        found = sorted(aggregate(rows, ["trial", "nearest.n"], *summary).collect())
+        for trial, group in groupby(found, attrgetter("trial")):
+            clusters, (before, centres) = list(group), running.pop(trial)
+            size, moved, cost = (sum(c[name] for c in clusters) for name in ("size", "moved", "cost"))
+            emptied = len(clusters) < len(centres)
+            if emptied or (step and moved <= tolerance * size):
+                results.append((emptied, stable(cost), before))
+            else:
+                running[trial] = centres, [list(map(stable, cluster.mean)) for cluster in clusters]
+        if not running:
+            return min(results)[-1]
+    raise NotSettled(f"The clusters still change after {max_steps} steps")
+
+
+def _per_trial(counted: DataFrame, trials: dict[int, tuple[Centres, Centres]]) -> DataFrame:
+    """Each point once per ``trial``, with its centres ``before`` and its present ``centres``."""
+    structs = (
+        f"struct({trial} AS trial, {_literal(before)} AS before, {_literal(centres)} AS centres)"
+        for trial, (before, centres) in trials.items()
+    )
+    return counted.selectExpr("*", f"inline(array({', '.join(structs)}))")
 
 
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
-    if len(centres) < 2:
-        return "0"
-    distances = (
-        " + ".join(f"pow({axis} - ({float(at)!r}D), 2)" for axis, at in zip(axes, centre))
-        for centre in centres
-    )
-    ranked = ", ".join(f"struct({distance} AS d, {n} AS n)" for n, distance in enumerate(distances))
-    return f"least({ranked}).n"
-
-
-def _seeds(sample: np.ndarray, copies: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample; each centre is nearest to some point."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k:
-            pull = distances(centres).min(axis=1) * copies
-            centres = np.vstack([centres, random.choice(sample, p=pull / pull.sum())])
-        for _ in range(MAX_STEPS):
-            members = np.eye(k)[distances(centres).argmin(axis=1)].T * copies
-            means = members @ sample / members.sum(axis=1, keepdims=True)
-            if np.array_equal(means, centres) or len(set(distances(means).argmin(axis=1))) < k:
-                break
-            centres = means
-        return centres
-
-    trials = (trial() for _ in range(SEED_TRIALS))
-    return min(trials, key=lambda centres: distances(centres).min(axis=1) @ copies)
-
-
-def _settle(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Take Lloyd's steps until one would move hardly any point, or would empty a cluster."""
-    proposed = centres
-    for step in range(MAX_STEPS):
-        assigned = points.selectExpr(
-            *axes, f"{_nearest(axes, proposed)} AS cluster", f"{_nearest(axes, centres)} AS before"
-        )
-        summary = ("count(*)", "count_if(cluster <> before)", *(f"avg({axis})" for axis in axes))
-        clusters = np.array(sorted(aggregate(assigned, ["cluster"], *summary).collect()))
-        total, moved = clusters[:, 1:3].sum(axis=0)
-        if len(clusters) < len(centres) or (step and moved <= SETTLED_SHARE * total):
-            break
-        centres, proposed = proposed, np.vectorize(stable)(clusters[:, 3:])
-    return centres
+def _literal(centres: Centres) -> str:
+    listed = (f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    return f"CAST(array({', '.join(listed)}) AS ARRAY<ARRAY<DOUBLE>>)"
+
+
+def _nearest(point: str, centres: str) -> str:
+    """A struct with the squared ``distance`` to the nearest centre, and that one's number ``n``."""
+    squares = f"zip_with({point}, centre, (a, b) -> (a - b) * (a - b))"
+    distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    return f"array_min(transform({centres}, (centre, n) -> struct({distance} AS distance, n AS n)))"

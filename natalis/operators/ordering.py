@@ -49,3 +49,17 @@ def running_sum(
     within_block = f"sum({value}) {over(cell, order, 'ROWS UNBOUNDED PRECEDING')}"
     summed = rows.join(carried, cell).withColumn(name, F.expr(f"carried + {within_block}"))
     return summed.drop("carried")
+
+
+def with_neighbour(
+    rows: DataFrame, record: str, name: str, order: str, following: bool = False
+) -> DataFrame:
+    """Add ``name``, the struct ``record`` of the row before, or of the ``following`` one.
+
+    The rows must be ``in_blocks`` by ``order``. The first, or the last, of all gets null.
+    """
+    step, pick = ("lead", "min_by") if following else ("lag", "max_by")
+    edges = aggregate(rows, ["block"], f"{pick}({record}, struct({order})) AS edge")
+    carried = edges.selectExpr("block", f"{step}(edge) {over([], 'block')} AS carried")
+    neighbour = f"coalesce({step}({record}) {over(['block'], order)}, carried)"
+    return rows.join(carried, "block").withColumn(name, F.expr(neighbour)).drop("carried")

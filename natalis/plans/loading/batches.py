@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from natalis.functions.calendar import is_leap_year
 from natalis.operators.claims import failing_batches, in_batches, outside_batches
@@ -18,10 +17,18 @@ from natalis.operators.grouping import aggregate, first_per_key, union_all
 from natalis.operators.joins import lookup
 from natalis.plans.loading import faults
 from natalis.plans.loading.faults import MEMBER_STEPS
-from natalis.schema import COLUMN_TYPES, EDUCATION, STATE, YEARS, Dimension, Table, typed
-from natalis.session import in_parallel
+from natalis.schema import (
+    COLUMN_TYPES,
+    EDUCATION,
+    FLAT_FIELDS,
+    STATE,
+    YEARS,
+    Dimension,
+    Table,
+    typed,
+)
 from natalis.sources.scratch import materialize
-from natalis.sources.store import Rows
+from natalis.sources.store import Progress, Rows, Snapshot
 from natalis.sources.warehouse import TRACED_FACTS, Warehouse
 from natalis.star import Star
 
@@ -51,19 +58,36 @@ class BatchRejected(ValueError):
         self.error = error
 
 
-def load_batches(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def next_batch_id(snapshot: Snapshot) -> int:
+    """The first number after those of all batches in the load log."""
+    return snapshot.read(LOAD_LOG).selectExpr("coalesce(max(batch_id), 0) + 1").first()[0]
+
+
+def load_batches(
+    warehouse: Warehouse, rows: DataFrame, progress: Progress | None = None
+) -> DataFrame:
     """Load the batches that pass, in one commit, and return the log rows of all of them.
 
-    ``rows`` has ``batch_id``, ``ordinal`` and the nine flat fields. The log rows also tell the
-    warehouse ``version`` that the commit made.
+    ``rows`` has ``batch_id``, ``ordinal`` and the nine flat fields, and is scanned four times. The
+    log rows also tell the warehouse ``version`` that the commit made.
     """
-    added = warehouse.insert(lambda star: Verdicts.of(rows, star).tables())
+    added = warehouse.insert(lambda star: Verdicts.of(rows, star).tables(), progress)
     return added.read(LOAD_LOG).selectExpr("*", f"{added.version}L AS version")
 
 
-def load_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int = 0) -> DataFrame:
-    """Load all of ``rows`` as one batch, or raise ``BatchRejected`` and change nothing."""
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def load_batch(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Load all of ``rows`` as one batch, or raise ``BatchRejected`` and change nothing.
+
+    The nine flat fields are enough, and the batch gets the next free number. Rows are checked by
+    ``ordinal`` if they have one. Otherwise all count as row 0, and any of them can name a new key.
+    """
+    base = warehouse.snapshot()
+    ordinal = "ordinal" if "ordinal" in rows.columns else "0L AS ordinal"
+    rows = rows.selectExpr(
+        f"{next_batch_id(base)}L AS batch_id",
+        ordinal,
+        *(f"CAST({field} AS {COLUMN_TYPES[field]}) AS {field}" for field in FLAT_FIELDS),
+    )
 
     def plan(star: Star) -> Rows:
         verdicts = Verdicts.of(rows, star)
@@ -71,13 +95,15 @@ def load_batch(warehouse: Warehouse, rows: DataFrame, batch_id: int = 0) -> Data
             raise BatchRejected(error)
         return verdicts.tables()
 
-    return warehouse.insert(plan).read(LOAD_LOG)
+    return warehouse.insert(plan, base=base).read(LOAD_LOG)
 
 
 def dry_run(rows: DataFrame, star: Star) -> DataFrame:
     """Per batch, whether it would load if it were the only one, and its first error if not."""
-    found = faults.row_faults(rows).unionByName(faults.claim_faults(faults.claims_of(rows, star)))
-    batches = aggregate(rows, ["batch_id"], "count(*) AS row_count")
+    summary = faults.summarise(rows)
+    failed = faults.claim_faults(faults.claims_of(rows, summary, star))
+    found = faults.row_faults(summary).unionByName(failed)
+    batches = aggregate(faults.batch_years(summary), ["batch_id"], "sum(row_count) AS row_count")
     return batches.join(faults.first_errors(found), "batch_id", "left").selectExpr(
         "batch_id",
         "row_count",
@@ -106,14 +132,9 @@ class Verdicts:
 
     @classmethod
     def of(cls, rows: DataFrame, star: Star) -> Verdicts:
-        summaries = (
-            lambda: aggregate(rows, ["batch_id", "year"], "count(*) AS row_count"),
-            lambda: faults.earliest(faults.row_faults(rows)),
-            lambda: faults.claims_of(rows, star),
-        )
-        batch_years, row_faults, claims = in_parallel(
-            rows.sparkSession, lambda summary: materialize(summary()), summaries
-        )
+        summary = faults.summarise(rows)
+        batch_years, row_faults = faults.batch_years(summary), faults.row_faults(summary)
+        claims = materialize(faults.claims_of(rows, summary, star))
         rejected = _rejected_batches(row_faults, claims)
         granted = outside_batches(claims.where("value IS NOT NULL"), rejected)
         holdings = first_per_key(granted, ["resource", "step"], "batch_id", ["value"])
@@ -137,11 +158,13 @@ class Verdicts:
             "years_added": self._new_years(),
             "levels_added": self._new_members(EDUCATION),
         }
+        facts = self.rows.select(*TRACED_FACTS.columns)
+        sizes = aggregate(self.batch_years, ["batch_id"], "sum(row_count) AS size")
         return {
             STATE.table: added["states_added"],
             YEARS: added["years_added"],
             EDUCATION.table: added["levels_added"],
-            TRACED_FACTS: outside_batches(self.rows.select(*TRACED_FACTS.columns), self.rejected),
+            TRACED_FACTS: outside_batches(facts, self.rejected, sizes),
             LOAD_LOG: self._log(added, sources),
         }
 

@@ -8,55 +8,94 @@ from natalis.functions.csv_format import quoted
 from natalis.functions.digest import multiset_digest
 from natalis.operators.grouping import union_all
 from natalis.operators.joins import lookup
-from natalis.plans.loading.batches import ADDED_COUNTS, LOAD_LOG, Verdicts
+from natalis.plans.loading.batches import ADDED_COUNTS, LOAD_LOG, Verdicts, next_batch_id
 from natalis.plans.reports import text
 from natalis.plans.reports.consolidated import check_year_count, consolidated_report
 from natalis.schema import COLUMN_TYPES, CSV_LINES, DIMENSIONS, FLAT_FIELDS, Table
 from natalis.sources import csv_files
 from natalis.sources.scratch import materialize, scratch_scope, write_table
-from natalis.sources.store import Rows
+from natalis.sources.store import Progress, Rows
 from natalis.sources.warehouse import Warehouse
 from natalis.star import Star
 
-# The whole text of each rejected file, kept for repair; its first error is in the load log.
+# Every line of each rejected file, kept for repair; its first error is in the load log.
 REJECTED_LINES = Table("rejected_lines", CSV_LINES.columns | {"file_name": "string"})
+# The ``failed_check`` of a file that wasn't read.
+SKIPPED = "skipped"
 
 
 class ExportMismatch(RuntimeError):
     """Exported files don't read back as the rows that were exported."""
 
 
-@scratch_scope()
 def import_csv(warehouse: Warehouse, path: str, multi_line: bool = False) -> DataFrame:
-    """Import a CSV file, or a folder's files in name order, and tell what became of each."""
+    """Import a CSV file, or a folder's files in name order, and tell what became of each.
+
+    Empty and hidden files aren't read, and get the outcome ``SKIPPED``.
+    """
     scanned = csv_files.scan_text(warehouse.spark.read, path, multi_line)
-    lines = csv_files.number_lines(scanned, multi_line, next_file_id(warehouse))
-    return import_lines(warehouse, lines)
+    skipped = csv_files.passed_over(warehouse.spark, path)
+    return import_text(warehouse, scanned, skipped, multi_line)
 
 
-def next_file_id(warehouse: Warehouse) -> int:
-    """The first number after those of all batches in the load log."""
-    log = warehouse.snapshot().read(LOAD_LOG)
-    return log.selectExpr("coalesce(max(batch_id), 0) + 1").first()[0]
+@scratch_scope()
+def import_text(
+    warehouse: Warehouse,
+    scanned: DataFrame,
+    skipped: Mapping[str, str],
+    multi_line: bool = False,
+    order: str = csv_files.BY_NAME,
+    progress: Progress | None = None,
+) -> DataFrame:
+    """Import the whole files of a ``scan_text``, which are parsed as they are read and staged once,
+    and log the ``skipped`` ones with their reasons."""
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        line = csv_files.without_return("line") if multi_line else "line"
+        return csv_files.convert_fields(csv_files.split_fields(lines, line))
+
+    base = warehouse.snapshot()
+    first_id = next_batch_id(base)
+    lines = csv_files.number_lines(parsed(scanned), first_id + len(skipped), order)
+    rows = csv_files.as_batches(csv_files.join_quoted_lines(lines, parsed) if multi_line else lines)
+
+    def plan(star: Star) -> Rows:
+        tables = _plan_files(lines, rows, star)
+        if skipped:
+            passed = skipped_log(warehouse.spark, skipped, first_id)
+            tables[LOAD_LOG] = tables[LOAD_LOG].unionByName(passed)
+        return tables
+
+    return file_outcomes(warehouse.insert(plan, progress, base).read(LOAD_LOG))
 
 
 @scratch_scope()
 def import_lines(
-    warehouse: Warehouse, lines: DataFrame, progress: Mapping[str, int] | None = None
+    warehouse: Warehouse, lines: DataFrame, progress: Progress | None = None
 ) -> DataFrame:
     """Import whole files given as ``file_id``, ``line_no``, ``line`` and perhaps ``file_name``."""
     rows = materialize(csv_files.typed_rows(csv_files.split_records(lines)))
     if "file_name" not in lines.columns:
         lines = lines.selectExpr("*", "CAST(NULL AS STRING) AS file_name")
+    added = warehouse.insert(lambda star: _plan_files(lines, rows, star), progress)
+    return file_outcomes(added.read(LOAD_LOG))
+
+
+def _plan_files(lines: DataFrame, rows: DataFrame, star: Star) -> dict[Table, DataFrame]:
+    verdicts = Verdicts.of(rows, star)
     files = lines.selectExpr("file_id AS batch_id", "file_name AS source").distinct()
+    rejected = verdicts.rejected.toDF("file_id")
+    set_aside = lookup(lines, rejected, ["file_id"], "left_semi", spread_by="line_no")
+    return verdicts.tables(files) | {REJECTED_LINES: set_aside}
 
-    def plan(star: Star) -> Rows:
-        verdicts = Verdicts.of(rows, star)
-        rejected = verdicts.rejected.toDF("file_id")
-        set_aside = lookup(lines, rejected, ["file_id"], "left_semi", spread_by="line_no")
-        return verdicts.tables(files) | {REJECTED_LINES: set_aside}
 
-    return file_outcomes(warehouse.insert(plan, progress).read(LOAD_LOG))
+def skipped_log(spark: SparkSession, skipped: Mapping[str, str], first_id: int) -> DataFrame:
+    """The rows of the load log for files that weren't read."""
+    rows = [
+        (batch_id, name, 0, False, None, SKIPPED, reason, *[0] * len(ADDED_COUNTS))
+        for batch_id, (name, reason) in enumerate(skipped.items(), first_id)
+    ]
+    return spark.createDataFrame(rows, LOAD_LOG.ddl).coalesce(1)
 
 
 def file_outcomes(log: DataFrame) -> DataFrame:
@@ -80,14 +119,19 @@ def csv_to_report(
     Beside the tables it leaves ``rejected_files``, ``report`` and the printed ``report_text``.
     """
     check_year_count(n)
-    return lines_to_report(csv_files.read_lines(spark, csv_path, multi_line), root, n)
+    warehouse = Warehouse.create(spark, root)
+    return _report_import(warehouse, import_csv(warehouse, csv_path, multi_line), n)
 
 
 def lines_to_report(lines: DataFrame, root: str, n: int) -> DataFrame:
     """``csv_to_report`` for files that are given as numbered lines."""
     check_year_count(n)
     warehouse = Warehouse.create(lines.sparkSession, root)
-    outcomes = import_lines(warehouse, lines)
+    return _report_import(warehouse, import_lines(warehouse, lines), n)
+
+
+def _report_import(warehouse: Warehouse, outcomes: DataFrame, n: int) -> DataFrame:
+    root = warehouse.root
     rejected = outcomes.where("NOT loaded").drop("loaded", *ADDED_COUNTS)
     rejected.write.parquet(f"{root}/rejected_files")
     report = write_table(consolidated_report(warehouse.star(), n), f"{root}/report")
@@ -113,13 +157,21 @@ def export_csv(star: Star, path: str) -> None:
     view = star.view()
     csv_files.write_csv(view, path)
     written = view.selectExpr(*(f"CAST({field} AS STRING) AS {field}" for field in FLAT_FIELDS))
-    read_back = csv_files.read_csv(view.sparkSession, path, multi_line=_has_line_breaks(star))
+    read_back = _read_back(view.sparkSession, path, _has_line_breaks(star))
     digest = multiset_digest(FLAT_FIELDS)
     before, after = written.selectExpr(digest).union(read_back.selectExpr(digest)).collect()
     if before != after:
         raise ExportMismatch(f"The files in {path} do not read back as the stored rows")
 
 
+def _read_back(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    if multi_line:
+        return csv_files.read_csv(spark, path, multi_line)
+    # No record reads like the header, so the lines need no numbers and no staging.
+    lines = csv_files.scan_text(spark.read, path, multi_line)
+    return csv_files.split_fields(lines.where(lines.line != ",".join(FLAT_FIELDS)))
+
+
 def _has_line_breaks(star: Star) -> bool:
     texts = union_all(
         star.members(each).selectExpr(f"concat({each.key}, {each.label}) AS text")

@@ -12,12 +12,14 @@ from natalis.operators.joins import lookup
 from natalis.plans.quality.keys import HAS_PARENTS, with_parent_flags
 from natalis.schema import FACT_JOIN_KEY, FACT_KEY, FACTS, MEASURES, MESSAGES, Table, typed
 from natalis.sources.scratch import materialize
-from natalis.sources.store import CommitConflict, Rows, Snapshot
+from natalis.sources.store import Rows
 from natalis.sources.warehouse import TRACED_FACTS, Warehouse, star_of
 from natalis.star import Star, facts_near
 
 INSERT_LOG = Table("insert_log", typed("message_id", outcome="string"))
 INVALID_MESSAGES = Table("invalid_messages", MESSAGES.columns | {"reason": "string"})
+# Every message that was its key's latest when it came.
+APPLIED_MESSAGES = Table("applied_messages", MESSAGES.columns, FACTS.partition)
 
 # A key's latest version: nulls sort first, so an undated message is the oldest.
 LATEST_VERSION = f"max(struct(sent_at, message_id, {', '.join(MEASURES)}))"
@@ -42,7 +44,7 @@ def insert_facts(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 def _plan_inserts(messages: DataFrame, star: Star) -> Rows:
     first = first_per_key(messages.where(IS_WELL_FORMED), FACT_JOIN_KEY, "message_id", MEASURES)
-    stored = facts_near(star.facts, messages).selectExpr(*FACT_KEY, "true AS stored")
+    stored = star.facts_near(messages).selectExpr(*FACT_KEY, "true AS stored")
     keys = with_parent_flags(first, star).join(stored, FACT_JOIN_KEY, "left")
     # What refuses a key refuses all its messages; otherwise its first message gets in.
     refusal = f"CASE WHEN stored THEN 'duplicate_key' WHEN NOT {HAS_PARENTS} THEN 'no_parent' END"
@@ -63,39 +65,45 @@ def _plan_inserts(messages: DataFrame, star: Star) -> Rows:
 def upsert_facts(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Let each key's latest valid message set its fact, and set invalid messages aside.
 
-    Returns the winning messages with their ``action``: inserted, updated or confirmed. Only years
-    that really change are rewritten, so applying the same messages again rewrites nothing.
+    The winners of earlier calls compete too, so a late message never undoes a newer one. Returns
+    each key's winner with its ``action``: inserted, updated or confirmed. Only years that really
+    change are rewritten, so applying the same messages again rewrites nothing.
     """
-    while True:
-        try:
-            return _upsert(warehouse.snapshot(), messages)
-        except CommitConflict:
-            continue
-
-
-def _upsert(snapshot: Snapshot, messages: DataFrame) -> DataFrame:
+    snapshot = warehouse.snapshot()
     star = star_of(snapshot)
-    stored, messages = facts_near(star.facts, messages), with_reason(messages, star)
-    winners = materialize(_winners(messages.where("reason IS NULL"), stored))
+    judged = materialize(with_reason(messages, star))
+    valid = judged.where("reason IS NULL")
+    applied = facts_near(snapshot.read(APPLIED_MESSAGES), star.years, valid)
+    winners = materialize(_winners(valid, applied, star.facts_near(valid)))
     changes = winners.where("action <> 'confirmed'")
     # These are the names of year folders, and no more than the year dimension has rows.
     years = [row.year for row in changes.select("year").distinct().collect()]
     unchanged = snapshot.read(TRACED_FACTS).where(F.col("year").isin(years))
     unchanged = unchanged.join(changes, FACT_JOIN_KEY, "left_anti")
-    invalid = messages.where("reason IS NOT NULL").distinct()
-    invalid = invalid.join(snapshot.read(INVALID_MESSAGES), "message_id", "left_anti")
-    rewritten = {TRACED_FACTS: union_all([unchanged, changes]), INVALID_MESSAGES: invalid}
-    snapshot.without(FACTS, years).append(rewritten)
-    return winners
-
-
-def _winners(valid: DataFrame, facts: DataFrame) -> DataFrame:
-    latest = aggregate(valid, FACT_JOIN_KEY, f"{LATEST_VERSION} AS latest")
-    latest = latest.select(*FACT_KEY, "latest.*")
+    invalid = judged.where("reason IS NOT NULL")
+    snapshot.without(FACTS, years).append(
+        {
+            TRACED_FACTS: union_all([unchanged, changes]),
+            APPLIED_MESSAGES: winners.where("is_new"),
+            INVALID_MESSAGES: invalid.join(snapshot.read(INVALID_MESSAGES), "message_id", "anti"),
+        }
+    )
+    return winners.drop("sent_at", "is_new")
+
+
+def _winners(valid: DataFrame, applied: DataFrame, facts: DataFrame) -> DataFrame:
+    latest = aggregate(
+        union_all([valid.withColumn("arrived", F.lit(True)), applied]),
+        FACT_JOIN_KEY,
+        f"{LATEST_VERSION} AS latest",
+        f"{LATEST_VERSION} FILTER (WHERE arrived IS NULL) AS earlier",
+        "bool_or(arrived) AS arrived",
+    ).where("arrived")
+    latest = latest.selectExpr(*FACT_KEY, "latest.*", "NOT latest <=> earlier AS is_new")
     measures = f"struct({', '.join(MEASURES)})"
     action = f"""CASE WHEN stored IS NULL THEN 'inserted'
         WHEN stored = {measures} THEN 'confirmed' ELSE 'updated' END"""
     stored = facts.selectExpr(*FACT_KEY, f"{measures} AS stored")
     return latest.join(stored, FACT_JOIN_KEY, "left").selectExpr(
-        *FACT_KEY, *MEASURES, f"{action} AS action", "message_id"
+        *FACT_KEY, *MEASURES, f"{action} AS action", "message_id", "sent_at", "is_new"
     )

@@ -22,7 +22,8 @@ from natalis.operators.joins import lookup
 from natalis.operators.ordering import over
 from natalis.plans.quality.keys import ROW_ID, duplicate_message, rows_sharing_keys
 from natalis.plans.quality.labels import conflict_message, taken_message, unnamed_message
-from natalis.schema import DIMENSIONS, FACT_JOIN_KEY, MEASURES, Dimension
+from natalis.schema import DIMENSIONS, EDUCATION, FACT_JOIN_KEY, MEASURES, STATE, Dimension
+from natalis.sources.scratch import materialize
 from natalis.star import Star
 
 
@@ -68,8 +69,12 @@ _REQUIRED = {
 }
 
 
-def row_faults(rows: DataFrame) -> DataFrame:
-    """``batch_id``, ``ordinal``, ``step`` and ``message`` of each row that is wrong in itself."""
+def summarise(rows: DataFrame) -> DataFrame:
+    """All that the checks need to know of the rows apart from their fact keys, from one scan.
+
+    Each batch's rows are grouped twice, with a ``row_count`` and the first ``ordinal``: ``by_level``
+    on their education code and label, and otherwise on their year, state and own fault, if any.
+    """
     cases = [(f"NOT {KNOWN_GENDER}", Step.GENDER, GENDER_MESSAGE)]
     if "unreadable" in rows.columns:
         cases.insert(0, ("unreadable IS NOT NULL", Step.CONVERSION, "unreadable"))
@@ -77,26 +82,46 @@ def row_faults(rows: DataFrame) -> DataFrame:
         cases.append((f"{column} IS NULL", step, missing_message(f"'{column}'")))
     steps = " ".join(f"WHEN {condition} THEN {step}" for condition, step, _ in cases)
     messages = " ".join(f"WHEN {condition} THEN {message}" for condition, _, message in cases)
-    return rows.where(" OR ".join(condition for condition, _, _ in cases)).selectExpr(
-        "batch_id", "ordinal", f"CASE {steps} END AS step", f"CASE {messages} END AS message"
-    )
+    judged = rows.selectExpr("*", f"CASE {steps} END AS step", f"CASE {messages} END AS message")
+
+    keys = ["batch_id", "by_level"]
+    keys += [f"IF(by_level, {name}, NULL) AS {name}" for name in (EDUCATION.key, EDUCATION.label)]
+    others = ("year", STATE.key, STATE.label, "step", "message")
+    keys += [f"IF(by_level, NULL, {name}) AS {name}" for name in others]
+    twice = judged.selectExpr("*", "explode(array(true, false)) AS by_level")
+    return materialize(aggregate(twice, keys, "count(*) AS row_count", "min(ordinal) AS ordinal"))
+
+
+def batch_years(summary: DataFrame) -> DataFrame:
+    """The ``row_count`` of each ``batch_id`` and ``year``."""
+    by_year = summary.where("NOT by_level")
+    return aggregate(by_year, ["batch_id", "year"], "sum(row_count) AS row_count")
+
+
+def row_faults(summary: DataFrame) -> DataFrame:
+    """``batch_id``, ``ordinal``, ``step`` and ``message`` of the rows that are wrong in themselves,
+    or at least of each batch's first."""
+    return summary.where("step IS NOT NULL").select("batch_id", "ordinal", "step", "message")
 
 
-def claims_of(rows: DataFrame, star: Star) -> DataFrame:
+def claims_of(rows: DataFrame, summary: DataFrame, star: Star) -> DataFrame:
     """The claims that could fail or add a member; those that repeat what is stored are left out.
 
     A claim has ``step``, ``resource`` and ``value``, and the ``batch_id`` and ``ordinal`` of the
     batch's first row that makes it. ``stored_value`` is what the resource is stored with, and
-    ``own_value`` the first value that the batch has given it so far.
+    ``own_value`` the first value that the batch has given it so far. Among rows with the same
+    ordinal, those that give a value count as the earlier ones.
     """
-    members = union_all(_member_claims(rows, star, dimension) for dimension in DIMENSIONS)
+    members = union_all(_member_claims(summary, star, dimension) for dimension in DIMENSIONS)
     # Among three different values, at most one of them null, one has failed. So later ones can't be
     # a batch's first fault, and Spark drops them before the shuffle, however hot the resource is.
-    so_far = over(["batch_id", "resource", "step"], "ordinal", "ROWS UNBOUNDED PRECEDING")
+    order = "ordinal, value NULLS LAST"
+    so_far = over(["batch_id", "resource", "step"], order, "ROWS UNBOUNDED PRECEDING")
     ranked = members.selectExpr(
         "*", f"first(value, true) {so_far} AS own_value", f"row_number() {so_far} AS rank"
     )
-    return union_all([ranked.where("rank <= 3").drop("rank"), _fact_claims(rows, star.facts)])
+    fact_claims = _fact_claims(rows, star.facts_near(rows, summary))
+    return union_all([ranked.where("rank <= 3").drop("rank"), fact_claims])
 
 
 def _fact_claims(rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -123,12 +148,14 @@ def _fact_claims(rows: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def _member_claims(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
+def _member_claims(summary: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
     key, label, stored = dimension.key, dimension.label, star.members(dimension)
     key_step, label_step = MEMBER_STEPS[dimension.name]
     by_key = stored.withColumnRenamed(label, "stored_label")
     by_label = stored.withColumnRenamed(key, "stored_key")
-    keyed = lookup(rows.where(f"{key} IS NOT NULL"), by_key, [key], "left", spread_by=ROW_ID)
+    named = summary.where(f"{key} IS NOT NULL")
+    keyed = lookup(named, by_key, [key], "left", spread_by=ROW_ID)
+    labels = aggregate(named, [label], "count(*) AS size")
     novel = aggregate(
         keyed.where(f"stored_label IS NULL OR {label} <> stored_label"),
         ["batch_id", key, label, "stored_label"],
@@ -139,7 +166,7 @@ def _member_claims(rows: DataFrame, star: Star, dimension: Dimension) -> DataFra
         {label_step}, {label}, CAST({key} AS STRING), CAST(stored_key AS STRING)
     ) AS (step, resource, value, stored_value)"""
     return (
-        lookup(novel, by_label, [label], "left", spread_by=ROW_ID)
+        lookup(novel, by_label, [label], "left", spread_by=ROW_ID, sizes=labels)
         .selectExpr("batch_id", "ordinal", both_ways)
         .where("resource IS NOT NULL")
     )

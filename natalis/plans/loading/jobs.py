@@ -4,16 +4,24 @@ The folder itself is never changed: a job that loads first copies the stored tab
 warehouse at ``out``.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from natalis.plans.loading import batches, concurrent, csv_import, dimensions, direct, quarantine
-from natalis.plans.reports.sections import report_year_totals
+from natalis.plans.loading import (
+    batches,
+    csv_import,
+    dimensions,
+    direct,
+    history,
+    quarantine,
+    takeover,
+)
 from natalis.schema import EDUCATION, FACT_JOIN_KEY, FACT_KEY, FLAT_FIELDS, MEASURES, STATE, YEARS
 from natalis.sources import csv_files
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import new_folder, write_table
-from natalis.sources.store import Snapshot
-from natalis.sources.warehouse import TRACED_FACTS, Warehouse, inventory, star_of
+from natalis.sources.warehouse import TRACED_FACTS, Warehouse, inventory, member_totals, star_of
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +66,26 @@ def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.Verdicts.of(data.feed, data.star).first_errors()
 
 
-def concurrent_loads(
-    spark: SparkSession, data_dir: str, senders: int = 3, out: str | None = None
-) -> DataFrame:
-    """Deal the feed's batches to senders that load at the same time, and return the load log.
+def view_insert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Fill an empty warehouse from the stored tables' view and then from the feed, each as one
+    insert of just the nine flat fields. Returns every member with the totals of its facts.
 
-    Each sender then writes the year totals that it sees to ``totals/<sender>``. Which of two
-    contradicting batches loads depends on whose sender commits first.
+    An insert that breaks a rule is logged as a warning and leaves no trace.
     """
     data = Dataset(spark, data_dir)
-    warehouse = _copy(data, out)
+    warehouse = Warehouse.create(spark, out or new_folder(spark, "warehouse"))
+    for name, rows in {"view": data.star.view(), "feed": data.feed.select(*FLAT_FIELDS)}.items():
+        try:
+            batches.load_batch(warehouse, rows)
+        except batches.BatchRejected as error:
+            logging.getLogger(__name__).warning("The %s was not inserted: %s", name, error)
+    return member_totals(warehouse.star())
 
-    def report(sender: int, snapshot: Snapshot) -> None:
-        report_year_totals(star_of(snapshot)).write.parquet(f"{warehouse.root}/totals/{sender}")
 
-    shares = [data.feed.where(f"pmod(hash(batch_id), {senders}) = {n}") for n in range(senders)]
-    return concurrent.load_concurrently(warehouse, shares, report).drop("source")
+def store_repair(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rebuild the legacy tables as a sound warehouse, and tell what became of each of their rows."""
+    legacy = Dataset(spark, data_dir).legacy
+    return takeover.take_over(legacy, out or new_folder(spark, "warehouse"))
 
 
 def csv_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -126,6 +138,16 @@ def fact_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return facts.select(*FACT_KEY, *MEASURES, "action", "message_id").fillna({"action": "kept"})
 
 
+def fact_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every version of each fact with the period in which it held.
+
+    ``history.report_as_of`` reproduces the report of any moment from that table.
+    """
+    data = Dataset(spark, data_dir)
+    versions = history.fact_versions(data.star, data.messages)
+    return write_table(versions, out or new_folder(spark, "history"))
+
+
 def load_state_dim(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the state dimension with the feed's unseen states added under their first name."""
     data = Dataset(spark, data_dir)

@@ -15,7 +15,7 @@ from natalis.schema import DIMENSIONS, FEED, MEASURES, YEARS, Dimension, Table
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Rows
 from natalis.sources.warehouse import TRACED_FACTS, Warehouse
-from natalis.star import Star, facts_near, first_unstored
+from natalis.star import Star, first_unstored
 
 QUARANTINE = Table("quarantine", FEED.columns | {"reason": "string"})
 
@@ -37,7 +37,7 @@ def _plan(feed: DataFrame, star: Star) -> Rows:
         admitted[dimension] = materialize(members.admitted().drop("ordinal"))
         rows = _check_labels(rows, members.stored.unionByName(admitted[dimension]), dimension)
 
-    sound, stored = rows.where("reason IS NULL"), facts_near(star.facts, feed)
+    sound, stored = rows.where("reason IS NULL"), star.facts_near(feed)
     facts = materialize(first_unstored(sound, stored, "ordinal", ["batch_id", *MEASURES]))
     # The losers are found by ordinal, which is unique, so a much repeated key makes no hot task.
     set_aside = rows.join(facts, "ordinal", "left_anti").fillna({"reason": "duplicate_key"})

@@ -10,6 +10,7 @@ from natalis.functions.calendar import is_leap_year
 from natalis.functions.rules import KNOWN_GENDER, all_present
 from natalis.operators.grouping import aggregate, union_all
 from natalis.schema import FACTS, UNIQUE_KEYS, YEARS, Table
+from natalis.sources.scratch import materialize
 from natalis.star import Star
 
 _ROW_RULES = {
@@ -21,22 +22,49 @@ _ROW_RULES = {
 def audit(star: Star) -> DataFrame:
     """One row per ``table_name`` and ``rule``, with the number of rows that are ``violations``.
 
-    Of rows that share a unique key, all but one count.
+    Of rows that share a unique key, all but one count. The facts are scanned twice.
     """
-    counts = [_row_rules(table, rows) for table, rows in star.tables.items()]
+    summary = _fact_summary(star.facts)
+    counts = [_row_rules(FACTS, summary.where("by_level"))]
+    counts += [
+        _row_rules(table, rows.selectExpr(_broken(table)))
+        for table, rows in star.tables.items()
+        if table is not FACTS
+    ]
     for table, key in UNIQUE_KEYS:
         surplus = aggregate(star.tables[table].dropna(subset=key), key, "count(*) - 1 AS n")
         counts.append(_total(surplus, table, f"unique ({', '.join(key)})"))
     for key, parent in star.parents.items():
-        used = aggregate(star.facts.dropna(subset=key), [key], "count(*) AS n")
+        used = aggregate(summary.dropna(subset=key), [key], "sum(n) AS n")
         counts.append(_total(used.join(parent, key, "left_anti"), FACTS, f"parent ({key})"))
     return union_all(counts)
 
 
-def _row_rules(table: Table, rows: DataFrame) -> DataFrame:
-    rules = {"not null": all_present(table.columns)} | _ROW_RULES.get(table, {})
-    counts = ", ".join(f"'{rule}', count_if(NOT ({holds}))" for rule, holds in rules.items())
-    return rows.selectExpr(f"map({counts}) AS counts").selectExpr(
+def _rules(table: Table) -> dict[str, str]:
+    return {"not null": all_present(table.columns)} | _ROW_RULES.get(table, {})
+
+
+def _broken(table: Table) -> str:
+    """An aggregate with the number of rows that break each of the table's rules."""
+    counts = (f"count_if(NOT ({holds}))" for holds in _rules(table).values())
+    return f"array({', '.join(counts)}) AS broken"
+
+
+def _fact_summary(facts: DataFrame) -> DataFrame:
+    """The facts counted ``by_level`` and, in the same scan, by state and year."""
+    keys = [
+        "by_level",
+        "IF(by_level, NULL, state_abbreviation) AS state_abbreviation",
+        "IF(by_level, NULL, year) AS year",
+        "IF(by_level, education_level_code, NULL) AS education_level_code",
+    ]
+    twice = facts.selectExpr("*", "explode(array(true, false)) AS by_level")
+    return materialize(aggregate(twice, keys, "count(*) AS n", _broken(FACTS)))
+
+
+def _row_rules(table: Table, counted: DataFrame) -> DataFrame:
+    counts = (f"'{rule}', coalesce(sum(broken[{n}]), 0)" for n, rule in enumerate(_rules(table)))
+    return counted.selectExpr(f"map({', '.join(counts)}) AS counts").selectExpr(
         f"'{table.name}' AS table_name", "explode(counts) AS (rule, violations)"
     )
 

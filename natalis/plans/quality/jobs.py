@@ -34,7 +34,7 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows whose fact key is stored already or came earlier in the feed."""
     data = Dataset(spark, data_dir)
-    return keys.duplicate_keys(data.feed, data.facts).drop("batch_id")
+    return keys.duplicate_keys(data.feed, data.star).drop("batch_id")
 
 
 def check_unique_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from natalis.functions.rules import HAS_FACT_KEY, findings
 from natalis.operators.grouping import aggregate, union_all
-from natalis.operators.joins import is_small, lookup
+from natalis.operators.joins import lookup
 from natalis.schema import FACT_JOIN_KEY, FACT_KEY
 from natalis.sources.scratch import materialize
-from natalis.star import FOREIGN_KEYS, Star, facts_near
+from natalis.star import FOREIGN_KEYS, Star
 
 # What tells delivered rows apart; the ordinals of CSV lines start again in each file.
 ROW_ID = "batch_id, ordinal"
@@ -28,21 +28,21 @@ def rows_sharing_keys(rows: DataFrame, facts: DataFrame, *per_key: str) -> DataF
     """
     arrivals = rows.where(HAS_FACT_KEY).select(*FACT_KEY, "batch_id", "ordinal")
     keys = aggregate(
-        union_all([arrivals, facts_near(facts, rows).select(*FACT_KEY)]),
+        union_all([arrivals, facts.select(*FACT_KEY)]),
         FACT_JOIN_KEY,
         "min(ordinal) AS first_ordinal",
         "count(*) > count(ordinal) AS stored",
-        "count(*) AS holders",
+        "count(*) AS size",
         *per_key,
     )
-    shared = keys.where("holders > 1 AND first_ordinal IS NOT NULL").drop("holders")
-    return lookup(rows, materialize(shared), FACT_JOIN_KEY, spread_by=ROW_ID)
+    shared = materialize(keys.where("size > 1 AND first_ordinal IS NOT NULL"))
+    return lookup(rows, shared.drop("size"), FACT_JOIN_KEY, spread_by=ROW_ID, sizes=shared)
 
 
-def duplicate_keys(feed: DataFrame, facts: DataFrame) -> DataFrame:
+def duplicate_keys(feed: DataFrame, star: Star) -> DataFrame:
     """The rows whose fact key is stored (rule ``stored``) or came earlier (``repeated``)."""
     return (
-        rows_sharing_keys(feed, facts)
+        rows_sharing_keys(feed, star.facts_near(feed))
         .where("stored OR ordinal > first_ordinal")
         .selectExpr(
             "ordinal",
@@ -57,14 +57,19 @@ def duplicate_keys(feed: DataFrame, facts: DataFrame) -> DataFrame:
 def with_parent_flags(messages: DataFrame, star: Star) -> DataFrame:
     """Add ``has_<key>`` for each foreign key: whether its dimension has the message's value.
 
-    Second deliveries may be dropped on the way, since no shuffle could spread copies of one row.
+    A message that was delivered twice gets one row, since no join could spread copies of a row.
     """
-    if not all(map(is_small, star.parents.values())):
-        messages = messages.distinct()
+    return flag_parents(messages.distinct(), star, "message_id")
+
+
+def flag_parents(rows: DataFrame, star: Star, row_id: str) -> DataFrame:
+    """``with_parent_flags`` for rows that differ in ``row_id``."""
+    flagged = rows
     for key, parent in star.parents.items():
         present = parent.selectExpr(key, f"true AS has_{key}")
-        messages = lookup(messages, present, [key], "left", spread_by="message_id")
-    return messages.fillna(False, [f"has_{key}" for key in FOREIGN_KEYS])
+        sizes = aggregate(rows, [key], "count(*) AS size")
+        flagged = lookup(flagged, present, [key], "left", spread_by=row_id, sizes=sizes)
+    return flagged.fillna(False, [f"has_{key}" for key in FOREIGN_KEYS])
 
 
 def missing_parents(messages: DataFrame, star: Star) -> DataFrame:
@@ -77,4 +82,4 @@ def missing_parents(messages: DataFrame, star: Star) -> DataFrame:
         for key in FOREIGN_KEYS
     )
     flagged = with_parent_flags(messages.select("message_id", *FOREIGN_KEYS), star)
-    return flagged.where(f"NOT {HAS_PARENTS}").selectExpr("message_id", findings(*cases)).distinct()
+    return flagged.where(f"NOT {HAS_PARENTS}").selectExpr("message_id", findings(*cases))

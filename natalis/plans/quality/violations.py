@@ -59,7 +59,7 @@ def unknown_genders(feed: DataFrame) -> DataFrame:
 def all_violations(feed: DataFrame, star: Star) -> DataFrame:
     """Every violation: ordinal, batch_id, rule, column_name, value and message."""
     dimensions = Members.of_both(feed, star)
-    duplicates, key = duplicate_keys(feed, star.facts), FACT_KEY_TEXT
+    duplicates, key = duplicate_keys(feed, star), FACT_KEY_TEXT
     found = [
         missing_values(feed, dimensions),
         _violations(unknown_genders(feed), "gender", "'gender'", "gender", GENDER_MESSAGE),

@@ -57,12 +57,12 @@ def consolidated_report(star: Star, n: int, threshold: int = STATE_THRESHOLD) ->
     return report_lines(first_years(star, n), threshold)
 
 
-def report_lines(star: Star, threshold: int = STATE_THRESHOLD, lazy: bool = False) -> DataFrame:
-    """The consolidated report for every year of ``star``; for ``lazy`` see ``with_position``."""
+def report_lines(star: Star, threshold: int = STATE_THRESHOLD) -> DataFrame:
+    """The consolidated report for every year of ``star``."""
     listed = f"{STATE.key} IS NULL OR births > {threshold:d}"
     levels = ordered_levels(star, F.desc(EDUCATION.label))
     lines = with_category(section_sums(star).where(listed), replace(star, levels=levels))
-    numbered = with_position(lines, "gender DESC, category DESC", ["section_no"], lazy)
+    numbered = with_position(lines, "gender DESC, category DESC", ["section_no"], star.lazy)
     return numbered.selectExpr("year", "position", "section", "category", *METRICS_FROM_SUMS)
 
 

@@ -1,63 +1,62 @@
 """Saved figures per state and year, which late facts update without a new pass over the old ones.
 
 The table holds mergeable sums rather than finished metrics, so an update equals a recomputation.
-The keys of the facts that were added are committed with it, so nothing is ever counted twice.
+It is committed with the version of the facts that it reflects, so nothing is counted twice or missed.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from natalis.functions.metrics import FACT_SUMS, METRICS_FROM_SUMS, SUM_TYPES, merged_sums
 from natalis.operators.grouping import aggregate, union_all
 from natalis.plans.reports.sections import sums_by
-from natalis.schema import FACT_KEY, MEASURES, STATE_THRESHOLD, STATE_YEAR, Table, typed
-from natalis.sources.scratch import materialize
-from natalis.sources.store import Snapshot, Store
-from natalis.star import facts_near, first_unstored
+from natalis.schema import FACTS, STATE_THRESHOLD, STATE_YEAR, Table, typed
+from natalis.sources.store import Progress, Store
+from natalis.sources.warehouse import Warehouse
 
-# ``stored_births`` is the sum before any fact was added, and null if there were no stored facts.
+# ``stored_births`` and ``stored_facts`` are as first saved, and null if there were no facts then.
 STATE_FIGURES = Table(
-    "state_figures", typed(*STATE_YEAR, stored_births="bigint", added_facts="bigint", **SUM_TYPES)
+    "state_figures", typed(*STATE_YEAR, stored_births="bigint", stored_facts="bigint", **SUM_TYPES)
 )
-ADDED_KEYS = Table("added_keys", typed(*FACT_KEY))
+_FACTS_VERSION = "facts_version"
 
 
-def save_figures(store: Store, facts: DataFrame) -> None:
+def save_figures(store: Store, facts: DataFrame, progress: Progress | None = None) -> None:
     """Start the table from the stored facts, unless it has been started before."""
     snapshot = store.snapshot()
     if not snapshot.segment_count(STATE_FIGURES):
-        sums = sums_by(facts, *STATE_YEAR)
-        snapshot.append(
-            {STATE_FIGURES: sums.selectExpr("*", "births AS stored_births", "0L AS added_facts")}
-        )
+        first = ("births AS stored_births", "fact_count AS stored_facts")
+        figures = sums_by(facts, *STATE_YEAR).selectExpr("*", *first)
+        snapshot.append({STATE_FIGURES: figures}, progress)
 
 
-def uncounted(snapshot: Snapshot, facts: DataFrame, rows: DataFrame, order: str) -> DataFrame:
-    """The first of ``rows`` for each fact key that is neither stored nor counted in the figures."""
-    counted = facts_near(facts.select(*FACT_KEY).union(snapshot.read(ADDED_KEYS)), rows)
-    return materialize(first_unstored(rows, counted, order, MEASURES))
-
-
-def with_facts(snapshot: Snapshot, added: DataFrame) -> DataFrame:
+def with_facts(figures: DataFrame, added: DataFrame) -> DataFrame:
     """The whole table of figures after counting ``added``."""
-    increments = added.selectExpr(*STATE_YEAR, "1L AS added_facts", *FACT_SUMS)
     return aggregate(
-        union_all([snapshot.read(STATE_FIGURES), increments]),
+        union_all([figures, added.selectExpr(*STATE_YEAR, *FACT_SUMS)]),
         STATE_YEAR,
         "max(stored_births) AS stored_births",
-        "sum(added_facts) AS added_facts",
+        "max(stored_facts) AS stored_facts",
         *merged_sums(),
     )
 
 
-def refresh(store: Store, facts: DataFrame, late: DataFrame, order: str = "message_id") -> None:
-    """Count the valid ``late`` facts that aren't among the ``facts`` that were saved at the start.
+def refresh(store: Store, warehouse: Warehouse) -> None:
+    """Bring the figures in ``store`` up to date with the warehouse; the first call saves them.
 
-    Repeating a refresh changes nothing.
+    Only facts that were added since the last call are read, and years that corrections rewrote.
     """
-    snapshot = store.snapshot()
-    added = uncounted(snapshot, facts, late, order)
-    updated = {STATE_FIGURES: with_facts(snapshot, added), ADDED_KEYS: added}
-    snapshot.without(STATE_FIGURES).append(updated)
+    saved, now = store.snapshot(), warehouse.snapshot()
+    progress = {_FACTS_VERSION: now.version}
+    if not saved.segment_count(STATE_FIGURES):
+        save_figures(store, now.read(FACTS), progress)
+    elif saved.progress[_FACTS_VERSION] < now.version:
+        then = warehouse.snapshot(saved.progress[_FACTS_VERSION])
+        redone = now.rewritten_since(then, FACTS)
+        added = now.since(then).read(FACTS).where(~redone).union(now.read(FACTS).where(redone))
+        cleared = {name: F.when(~redone, F.col(name)) for name in SUM_TYPES}
+        figures = with_facts(saved.read(STATE_FIGURES).withColumns(cleared), added)
+        saved.without(STATE_FIGURES).append({STATE_FIGURES: figures}, progress)
 
 
 def current_figures(store: Store, threshold: int = STATE_THRESHOLD) -> DataFrame:
@@ -65,7 +64,7 @@ def current_figures(store: Store, threshold: int = STATE_THRESHOLD) -> DataFrame
     figures = store.snapshot().read(STATE_FIGURES)
     return figures.selectExpr(
         *STATE_YEAR,
-        "added_facts",
+        "fact_count - coalesce(stored_facts, 0) AS added_facts",
         "stored_births",
         *METRICS_FROM_SUMS,
         f"(stored_births > {threshold:d}) IS TRUE AS was_listed",

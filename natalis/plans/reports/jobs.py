@@ -1,16 +1,19 @@
 """Report jobs over a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from natalis.functions.layout import CATEGORIES, caption, metric_line
 from natalis.functions.metrics import METRICS
 from natalis.operators.grouping import aggregate, union_all
-from natalis.plans.loading.direct import with_reason
+from natalis.plans.loading.direct import insert_facts
 from natalis.plans.reports import consolidated, figures, outline, sections, sql_functions, text
 from natalis.schema import EDUCATION, STATE
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import new_folder
 from natalis.sources.store import Store
+from natalis.sources.warehouse import Warehouse
 
 
 def births_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,11 +130,11 @@ def report_hidden_births(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the states' yearly figures, add the directly sent facts that are new, and return the
     figures that changed, with whether the report listed the state before and does now."""
-    data = Dataset(spark, data_dir)
-    store = Store(spark, out or new_folder(spark, "figures"))
-    figures.save_figures(store, data.facts)
-    valid = with_reason(data.messages, data.star).where("reason IS NULL")
-    figures.refresh(store, data.facts, valid)
+    data, root = Dataset(spark, data_dir), out or new_folder(spark, "warehouse")
+    warehouse, store = Warehouse.create(spark, root, data.star), Store(spark, f"{root}/figures")
+    figures.refresh(store, warehouse)
+    insert_facts(warehouse, data.messages)
+    figures.refresh(store, warehouse)
     changed = figures.current_figures(store).where("added_facts > 0")
     return changed.withColumnsRenamed({"added_facts": "late_facts", "stored_births": "old_births"})
 
@@ -152,3 +155,12 @@ def sql_entry_points(spark: SparkSession, data_dir: str, year: int = 2020) -> Da
         for section, function in sql_functions.SECTION_FUNCTIONS.items()
     )
     return spark.sql(" UNION ALL ".join(calls))
+
+
+def sql_report_text(
+    spark: SparkSession, data_dir: str, year_counts: Sequence[int] = (0, 8, 1000)
+) -> DataFrame:
+    """Register the SQL functions, and call for the printed report of each number of years, ``n``."""
+    sql_functions.register(Dataset(spark, data_dir).star)
+    calls = (f"SELECT {n:d} AS n, line_no, line FROM report_text({n:d})" for n in year_counts)
+    return spark.sql(" UNION ALL ".join(calls))

@@ -80,16 +80,15 @@ def report_gender(star: Star, year: int | None = None) -> DataFrame:
     )
 
 
-def report_education(
-    star: Star, year: int | None = None, by_code: bool = False, lazy: bool = False
-) -> DataFrame:
+def report_education(star: Star, year: int | None = None, by_code: bool = False) -> DataFrame:
     """A year's known education levels, by label descending or else by code ascending."""
     column, ascending = (EDUCATION.key, True) if by_code else (EDUCATION.label, False)
     levels = ordered_levels(star, F.asc(column) if ascending else F.desc(column))
     facts = star.in_year(year).linked_facts(joined_later=(EDUCATION,))
     known = facts.where(f"{EDUCATION.key} <> {UNKNOWN_EDUCATION}")
     lines = sums_by(known, "year", EDUCATION.key).join(levels, EDUCATION.key)
-    return with_position(lines, column if ascending else f"{column} DESC", lazy=lazy).selectExpr(
+    order = column if ascending else f"{column} DESC"
+    return with_position(lines, order, lazy=star.lazy).selectExpr(
         "year", "position", EDUCATION.key, EDUCATION.label, *METRICS_FROM_SUMS
     )
 

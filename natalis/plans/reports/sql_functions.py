@@ -7,6 +7,7 @@ After ``register(star)`` the session understands::
     SELECT * FROM report_gender(2020)
     SELECT * FROM report_education(2020)
     SELECT * FROM consolidated_report(3)
+    SELECT line FROM report_text(3) ORDER BY line_no
     SELECT category_line(category, births, avg_age, min_age, max_age, avg_kg, min_kg, max_kg)
     SELECT metric_line(caption, births, avg_age, min_age, max_age, avg_kg, min_kg, max_kg)
     SELECT is_leap_year(year) FROM births_view
@@ -16,12 +17,14 @@ prints its caption as it is. The functions are written in SQL over the plans of
 so both give the same answers, and the years that are asked for reach the scan of the facts.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from natalis.functions.calendar import is_leap_year
 from natalis.functions.layout import NO_TAG, caption, metric_line
 from natalis.functions.metrics import METRIC_TYPES
-from natalis.plans.reports import sections
+from natalis.plans.reports import sections, text
 from natalis.plans.reports.consolidated import INVALID_YEAR_COUNT, report_lines
 from natalis.star import Star
 
@@ -35,10 +38,11 @@ SECTION_FUNCTIONS = {
 
 def register(star: Star) -> None:
     """Offer ``star`` to SQL users of its session, in place of any star registered before."""
+    star = replace(star, lazy=True)
     star.view().createOrReplaceTempView(VIEW_NAME)
     _register_scalar_functions(star.facts.sparkSession)
     _register_sections(star)
-    _register_consolidated_report(star)
+    _register_whole_report(star)
 
 
 def _define(spark: SparkSession, signature: str, returns: str, body: str) -> None:
@@ -57,7 +61,7 @@ def _register_sections(star: Star) -> None:
     all_years = {
         "state": sections.report_states(star),
         "gender": sections.report_gender(star),
-        "education": sections.report_education(star, lazy=True),
+        "education": sections.report_education(star),
     }
     for section, lines in all_years.items():
         name = SECTION_FUNCTIONS[section]
@@ -66,16 +70,22 @@ def _register_sections(star: Star) -> None:
         _define(lines.sparkSession, f"{name}(report_year BIGINT)", "TABLE", body)
 
 
-def _register_consolidated_report(star: Star) -> None:
-    lines = report_lines(star, lazy=True)
-    lines.createOrReplaceTempView("consolidated_report_lines")
+def _register_whole_report(star: Star) -> None:
+    report, spark = report_lines(star), star.facts.sparkSession
+    report.createOrReplaceTempView("consolidated_report_lines")
+    text.metric_lines(report).createOrReplaceTempView("report_text_lines")
     star.years.createOrReplaceTempView("consolidated_report_years")
-    # The second branch never gives a row. It is there to refuse a negative n even without data.
-    body = f"""
-        SELECT * FROM consolidated_report_lines
-        WHERE year - (SELECT min(year) FROM consolidated_report_years) < n
-        UNION ALL
-        SELECT {", ".join("NULL" for _ in lines.columns)}
-        WHERE IF(n < 0, raise_error('{INVALID_YEAR_COUNT}'), false)
-    """
-    _define(lines.sparkSession, "consolidated_report(n BIGINT)", "TABLE", body)
+
+    def first_years(view: str) -> str:
+        first = "(SELECT min(year) FROM consolidated_report_years)"
+        return f"SELECT * FROM {view} WHERE year - {first} < n"
+
+    def define(name: str, query: str, width: int) -> None:
+        # This branch never gives a row. It is there to refuse a negative n even without data.
+        refusal = f"""SELECT {", ".join(["NULL"] * width)}
+            WHERE IF(n < 0, raise_error('{INVALID_YEAR_COUNT}'), false)"""
+        _define(spark, f"{name}(n BIGINT)", "TABLE", f"{query} UNION ALL {refusal}")
+
+    define("consolidated_report", first_years("consolidated_report_lines"), len(report.columns))
+    lines = f"({first_years('report_text_lines')})"
+    define("report_text", text.page_lines(lines, f"({text.year_places(lines)})"), 2)

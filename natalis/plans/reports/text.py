@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from natalis.functions.layout import NO_TAG, PAGE_HEADER, RULE, TOTAL_CAPTION, caption, metric_line
-from natalis.operators.joins import lookup
+from natalis.functions.rules import findings
 from natalis.plans.reports.consolidated import consolidated_report
 from natalis.sources.scratch import materialize
 from natalis.star import Star
@@ -31,25 +31,32 @@ def page(report: DataFrame) -> DataFrame:
     A year's total is its last line, so the totals alone tell where each year starts. No other line
     is sorted or counted. An empty report has no header either.
     """
-    lines = materialize(metric_lines(report).drop("tag"))
-    years = lines.where("section = 'total'").selectExpr(
-        "year",
-        "position AS size",
-        f"{len(PAGE_HEADER)} + sum(position + 1) OVER (ORDER BY year) AS rule_no",
-        "lag(year) OVER (ORDER BY year) IS NULL AS is_first",
-        "lead(year) OVER (ORDER BY year) IS NULL AS is_last",
-    )
-    years = materialize(years)
-    body = lookup(lines, years, ["year"], spread_by="position")
-    body = body.selectExpr("rule_no - size - 1 + position AS line_no", "line")
-    rules = years.selectExpr(
-        "explode(sequence(rule_no, rule_no + IF(is_last, 1, 0))) AS line_no", f"'{RULE}' AS line"
-    )
-    numbered = ", ".join(f"{number}L, '{line}'" for number, line in enumerate(PAGE_HEADER, 1))
-    header = years.where("is_first").selectExpr(
-        f"stack({len(PAGE_HEADER)}, {numbered}) AS (line_no, line)"
-    )
-    return header.unionByName(body).unionByName(rules)
+    spark, lines = report.sparkSession, materialize(metric_lines(report).drop("tag"))
+    years = materialize(spark.sql(year_places("{lines}"), lines=lines))
+    return spark.sql(page_lines("{lines}", "{years}"), lines=lines, years=years)
+
+
+def year_places(lines: str) -> str:
+    """A query for where on the page each year of the relation ``lines`` ends."""
+    return f"""
+        SELECT year, position AS size,
+               {len(PAGE_HEADER)} + sum(position + 1) OVER (ORDER BY year) AS rule_no,
+               lag(year) OVER (ORDER BY year) IS NULL AS is_first,
+               lead(year) OVER (ORDER BY year) IS NULL AS is_last
+        FROM {lines} WHERE section = 'total'
+    """
+
+
+def page_lines(lines: str, years: str) -> str:
+    """A query for the page, from relations like ``metric_lines`` and ``year_places``."""
+    fixed = [("is_first", f"{number}L", line) for number, line in enumerate(PAGE_HEADER, 1)]
+    fixed += [("true", "rule_no", RULE), ("is_last", "rule_no + 1", RULE)]
+    cases = ((when, f"{number} AS line_no, '{line}' AS line") for when, number, line in fixed)
+    return f"""
+        SELECT rule_no - size - 1 + position AS line_no, line FROM {lines} JOIN {years} USING (year)
+        UNION ALL
+        SELECT {findings(*cases)} FROM {years}
+    """
 
 
 def write_text(text: DataFrame, path: str) -> None:

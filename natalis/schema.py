@@ -70,6 +70,10 @@ YEARS = Table("year_data", typed("year", "leap"))
 LEVELS = Table("education_level", typed("education_level_code", "mother_education_level"))
 FACTS = Table("birth_facts", typed(*FACT_COLUMNS), partition="year")
 STAR_TABLES = (STATES, YEARS, LEVELS, FACTS)
+# The same tables from a place where nothing enforced a constraint, in the order of writing.
+LEGACY_TABLES = tuple(
+    Table(f"legacy_{table.name}", {"row_id": "bigint"} | table.columns) for table in STAR_TABLES
+)
 
 FEED = Table("birth_feed", typed("ordinal", "batch_id", "sent_at", *FLAT_FIELDS))
 CSV_LINES = Table("csv_lines", typed("file_id", "line_no", "line"))

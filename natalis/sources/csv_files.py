@@ -1,6 +1,9 @@
 """Delivered CSV files: from numbered lines to text fields to typed rows, and back out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from natalis.functions.conversion import broken_rule, converted
@@ -10,13 +13,17 @@ from natalis.operators.grouping import aggregate, spread
 from natalis.operators.joins import is_small, lookup
 from natalis.operators.ordering import running_sum
 from natalis.schema import FLAT_FIELDS
+from natalis.sources.files import Location
 from natalis.sources.scratch import materialize
 
-# No valid record has this many line breaks. A longer one is the work of a stray quote, and is
-# reported as malformed without being assembled in memory.
-MAX_RECORD_LINES = 1_000
 LINES_PER_BLOCK = 250_000
 
+# The orders in which files can be numbered.
+BY_NAME = "file_name"
+BY_ARRIVAL = "modified, file_name"
+
+_LINE = ["file_id", "file_name", "line_no", "line"]
+
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The records of a CSV file or folder as nine text fields; see ``split_records``."""
@@ -26,11 +33,27 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The lines of a CSV file or folder: ``file_id``, ``file_name``, ``line_no`` and ``line``.
 
-    Files are numbered in the order of their paths; one without a single byte is passed over. With
-    ``multi_line``, a line break inside quotes is data, and a record has the number of its first
-    line. Large files are read in parallel either way.
+    Files are numbered in the order of their paths; ``passed_over`` names those that aren't read.
+    With ``multi_line``, a line break inside quotes is data; see ``join_quoted_lines``. Large files
+    are read in parallel either way.
     """
-    return number_lines(scan_text(spark.read, path, multi_line), multi_line)
+    lines = number_lines(scan_text(spark.read, path, multi_line)).select(*_LINE)
+    return join_quoted_lines(lines) if multi_line else lines
+
+
+def passed_over(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files at ``path`` that give no lines, each with the reason. The ``_SUCCESS`` markers of
+    finished folders aren't deliveries and don't count."""
+    found = {}
+    for uri, name, size in Location(spark, path).file_sizes():
+        parts = name.split("/")
+        if parts[-1] == "_SUCCESS":
+            continue
+        if any(part.startswith(".") or part.startswith("_") and "=" not in part for part in parts):
+            found[uri] = "Names that start with _ or . are hidden"
+        elif not size:
+            found[uri] = "The file is empty"
+    return dict(sorted(found.items()))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str, multi_line: bool) -> DataFrame:
@@ -38,65 +61,87 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, multi_line:
     # Breaking at line feeds alone keeps the carriage returns that belong to a quoted value.
     text = reader.text(path, lineSep="\n" if multi_line else None, recursiveFileLookup=True)
     return text.selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value AS line"
+        "_metadata.file_path AS file_name",
+        "_metadata.file_modification_time AS modified",
+        "_metadata.file_block_start AS split",
+        "value AS line",
     )
 
 
-def number_lines(text: DataFrame, multi_line: bool, first_file_id: int = 1) -> DataFrame:
-    """Number the lines of ``scan_text`` without sorting them.
+def number_lines(text: DataFrame, first_file_id: int = 1, order: str = BY_NAME) -> DataFrame:
+    """Stage the rows of ``scan_text``, with any added columns, and number them without a sort.
 
     A split's lines get consecutive ids as they are read, so each split only needs to know how many
     lines precede it. The windows below see one row per split.
     """
     text = materialize(text.selectExpr("*", "monotonically_increasing_id() AS read_id"))
-    splits = aggregate(text, ["file_name", "split"], "count(*) AS size", "max(read_id) AS last_id")
-    splits = splits.selectExpr(
-        "file_name",
-        "split",
-        f"dense_rank() OVER (ORDER BY file_name) + {first_file_id - 1}L AS file_id",
+    split = ["file_name", "modified", "split"]
+    splits = aggregate(text, split, "count(*) AS size", "max(read_id) AS last_id").selectExpr(
+        *split,
+        f"dense_rank() OVER (ORDER BY {order}) + {first_file_id - 1}L AS file_id",
         "sum(size) OVER (PARTITION BY file_name ORDER BY split) - last_id AS shift",
     )
-    lines = text.join(materialize(splits), ["file_name", "split"]).selectExpr(
-        "file_id", "file_name", "read_id + shift AS line_no", "line"
-    )
-    return _join_quoted_lines(lines) if multi_line else lines
+    lines = text.join(materialize(splits), split).selectExpr("*", "read_id + shift AS line_no")
+    return lines.drop("modified", "split", "read_id", "shift")
+
 
+def join_quoted_lines(
+    lines: DataFrame, extend: Callable[[DataFrame], DataFrame] = lambda records: records
+) -> DataFrame:
+    """Merge the lines that quotes hold together into records, numbered like their first lines.
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Merge lines into records: a line starts one if an even number of quotes came before it."""
-    lines = lines.selectExpr(
-        "*", f"{quote_count('line')} AS quotes", f"line_no DIV {LINES_PER_BLOCK} AS block"
+    Only lines with an odd number of quotes open or close such a record, so only they are put in
+    order. A quote that is never closed makes one malformed record of the rest of its file, for which
+    its line stands. If ``lines`` has further columns, ``extend`` adds them to the merged records.
+    """
+    odd = lines.where(f"{quote_count('line')} % 2 = 1")
+    odd = materialize(odd.selectExpr("file_id", "line_no", f"line_no DIV {LINES_PER_BLOCK} AS block"))
+    spans = aggregate(
+        running_sum(odd, "1", "number", ["file_id"], "line_no"),
+        ["file_id", "(number + 1) DIV 2 AS pair"],
+        "min(line_no) AS opened",
+        "max(line_no) AS closed",
+    )
+    spans = materialize(spans.drop("pair"))
+    blocks = spans.where("opened < closed").selectExpr(
+        "*", f"explode(sequence(opened, closed, {LINES_PER_BLOCK})) AS start"
     )
-    lines = running_sum(lines, "quotes", "quotes_so_far", ["file_id"], "line_no")
-    starts_record = "IF((quotes_so_far - quotes) % 2 = 0, 1, 0)"
-    lines = running_sum(materialize(lines), starts_record, "record", ["file_id"], "line_no")
-    lines = materialize(lines.select("file_id", "file_name", "record", "line_no", "line"))
-
-    record = ["file_id", "file_name", "record"]
-    sizes = aggregate(lines, record, "min(line_no) AS line_no", "count(*) AS size")
-    runaways = materialize(sizes.where(f"size > {MAX_RECORD_LINES}").drop("size"))
-    joined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-    records = aggregate(
-        lookup(lines, runaways, record, "left_anti", spread_by="line_no"),
-        record,
-        "min(line_no) AS line_no",
-        rf"regexp_replace({joined}, r'\r\z', '') AS line",
+    numbers = f"explode(sequence(start, least(closed, start + {LINES_PER_BLOCK - 1}))) AS line_no"
+    inside = materialize(blocks.selectExpr("file_id", "opened", numbers))
+
+    merged = aggregate(
+        lines.join(inside, ["file_id", "line_no"]),
+        ["file_id", "file_name", "opened"],
+        r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line",
     )
-    return records.unionByName(runaways, allowMissingColumns=True).drop("record")
+    unclosed = spans.where("opened = closed")
+    single = lookup(lines, unclosed, ["file_id"], "left", spread_by="line_no")
+    single = single.where("opened IS NULL OR line_no <= opened").select(*lines.columns)
+    single = single.join(inside, ["file_id", "line_no"], "left_anti")
+    records = single.unionByName(materialize(extend(merged.toDF(*_LINE))))
+    return records.withColumn("line", F.expr(without_return("line")))
+
+
+def without_return(line: str) -> str:
+    """A line that was broken off at a line feed, without the carriage return before that."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """Skip each file's first line, and add ``malformed`` and the nine flat fields as text.
+    """Skip each file's first line, and ``split_fields`` of the others."""
+    records = lines.where("line_no <> 1")
+    return split_fields(spread(records, "file_id", "line_no") if is_small(records) else records)
+
+
+def split_fields(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``malformed`` and the nine flat fields as text.
 
     Fields bind by position. A line that is null, leaves a quote open or hasn't exactly nine fields
     is malformed, and all its fields are null.
     """
-    records = lines.where("line_no <> 1")
-    if is_small(records):
-        records = spread(records, "file_id", "line_no")
     sound = f"size(fields) <=> {len(FLAT_FIELDS)}"
     fields = (f"IF({sound}, get(fields, {n}), NULL) AS {f}" for n, f in enumerate(FLAT_FIELDS))
-    return records.selectExpr("*", f"{split_line('line')} AS fields").selectExpr(
+    return lines.selectExpr("*", f"{split_line(line)} AS fields").selectExpr(
         *lines.columns, f"NOT {sound} AS malformed", *fields
     )
 
@@ -119,18 +164,15 @@ def type_errors(records: DataFrame) -> DataFrame:
     return _with_values(records).selectExpr("file_id", "line_no", findings(*cases))
 
 
-def typed_rows(records: DataFrame) -> DataFrame:
-    """Records as the rows of a load, one batch per file.
-
-    ``unreadable`` describes a record's first conversion error, and is null if there is none.
-    """
+def convert_fields(records: DataFrame) -> DataFrame:
+    """Give the nine fields their types. ``unreadable`` describes a record's first conversion error,
+    and is null if there is none."""
     errors = " ".join(
         f"WHEN {_is_refused(f)} THEN concat('Invalid {f} (', {broken_rule(f, f)}, '): ', {f})"
         for f in FLAT_FIELDS
     )
     return _with_values(records).selectExpr(
-        "file_id AS batch_id",
-        "line_no AS ordinal",
+        *(name for name in records.columns if name not in (*FLAT_FIELDS, "malformed")),
         *(f"{field}_value AS {field}" for field in FLAT_FIELDS),
         f"""CASE WHEN NOT is_valid_utf8(line) THEN 'The line is not UTF-8'
                  WHEN malformed THEN 'The line is not nine CSV fields'
@@ -138,6 +180,18 @@ def typed_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def as_batches(converted_records: DataFrame) -> DataFrame:
+    """Records of ``convert_fields`` as the rows of a load: one batch per file, without its header."""
+    return converted_records.where("line_no <> 1").selectExpr(
+        "file_id AS batch_id", "line_no AS ordinal", *FLAT_FIELDS, "unreadable"
+    )
+
+
+def typed_rows(records: DataFrame) -> DataFrame:
+    """Records of ``split_records`` as the rows of a load."""
+    return as_batches(convert_fields(records))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write flat rows to a new location as UTF-8 CSV files with headers, in folders by year."""
     (

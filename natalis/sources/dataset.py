@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from natalis.schema import CSV_LINES, FACTS, FEED, MESSAGES, STAR_TABLES, Table
+from natalis.schema import CSV_LINES, FACTS, FEED, LEGACY_TABLES, MESSAGES, STAR_TABLES, Table
 from natalis.star import Star
 
 
@@ -22,6 +22,11 @@ class Dataset:
     def star(self) -> Star:
         return Star(*map(self.read, STAR_TABLES))
 
+    @property
+    def legacy(self) -> Star:
+        """A second star that may break any constraint; its rows have a ``row_id``."""
+        return Star(*map(self.read, LEGACY_TABLES))
+
     @property
     def facts(self) -> DataFrame:
         return self.read(FACTS)

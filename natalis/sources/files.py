@@ -1,5 +1,7 @@
 """Small-file operations on whichever Hadoop file system a path belongs to."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -13,9 +15,16 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def entry_count(self) -> int:
-        """The number of files and folders directly inside; 0 if the folder is missing."""
-        return len(self._file_system.listStatus(self._path)) if self.exists() else 0
+    def file_sizes(self) -> Iterator[tuple[str, str, int]]:
+        """Every file at or under this path, which may be a glob, hidden ones included: its URI, its
+        name from the path's own level down, and its size."""
+        for match in self._file_system.globStatus(self._path) or ():
+            top = match.getPath() if match.isDirectory() else match.getPath().getParent()
+            prefix, files = top.toUri().toString(), self._file_system.listFiles(match.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                uri = file.getPath().toUri().toString()
+                yield uri, uri.removeprefix(prefix).lstrip("/"), file.getLen()
 
     def make_folder(self) -> str:
         """Create the folder, and return its full URI."""

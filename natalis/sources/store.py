@@ -6,19 +6,20 @@ change to new segment folders, and a numbered manifest then says which segments
     <root>/<table>/segment=<id>/[<partition>=<value>/]part-*.parquet
     <root>/_commits/<version>/manifest.json
 
-Nothing is ever overwritten or removed. Readers see whole commits, a writer that dies leaves only
-segments that no manifest names, and of two writers that race for a version one is refused. The last
-point needs an atomic folder rename, as on HDFS and POSIX; without it, use one writer at a time.
+Nothing is ever overwritten or removed. Readers see whole commits, and a writer that dies leaves only
+segments that no manifest names. There is one writer at a time. Where folders are renamed atomically,
+as on HDFS and POSIX, a second one is refused with ``CommitConflict`` and has changed nothing.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.schema import Table
@@ -26,6 +27,7 @@ from natalis.session import in_parallel
 from natalis.sources.files import Location
 
 Rows = Mapping[Table, DataFrame]
+Progress = Mapping[str, int | str]
 
 
 class CommitConflict(Exception):
@@ -42,7 +44,7 @@ class Store:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a commit, by default the latest."""
         if version is None:
-            version = self._at("_commits").entry_count()
+            version = self._latest_version()
         if version == 0:
             return Snapshot(self)
         manifest = self._manifest(version)
@@ -70,7 +72,29 @@ class Store:
         self._at(f"_pending/{token}").rename_to(self._at(f"_commits/{snapshot.version}"))
         # Renaming onto an existing folder can succeed by moving inside it, so look at who won.
         if self._manifest(snapshot.version)["token"] != token:
-            raise CommitConflict(f"Version {snapshot.version} of {self.root} already exists")
+            raise CommitConflict(
+                f"Another writer has made version {snapshot.version} of {self.root}, which takes "
+                "one writer at a time. Nothing was stored; run again when the other is done."
+            )
+
+    def compact(self, *tables: Table) -> None:
+        """Rewrite tables as one segment each, after many small commits have slowed their readers."""
+        snapshot = self.snapshot()
+        rows = {table: snapshot.read(table) for table in tables}
+        for table in tables:
+            snapshot = snapshot.without(table)
+        snapshot.append(rows)
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a binary search finds the last without listing any folder."""
+
+        def is_missing(version: int) -> bool:
+            return not self._at(f"_commits/{version}/manifest.json").exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _manifest(self, version: int) -> dict:
         return json.loads(self._at(f"_commits/{version}/manifest.json").read_text())
@@ -84,13 +108,13 @@ class Snapshot:
     """A fixed state of a store.
 
     ``segments`` maps a table's name to its segments, each with the partitions that later commits
-    have rewritten. ``progress`` holds the last micro-batch that each stream has committed.
+    have rewritten. ``progress`` says how far each input, such as a stream, has been taken in.
     """
 
     store: Store
     version: int = 0
     segments: dict[str, dict[str, list]] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
+    progress: dict[str, int | str] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
         spark, folder = self.store.spark, f"{self.store.root}/{table.name}"
@@ -118,13 +142,21 @@ class Snapshot:
         }
         return replace(self, segments=added)
 
+    def rewritten_since(self, earlier: Snapshot, table: Table) -> Column:
+        """True for the table's partitions whose rows of ``earlier`` have been replaced since."""
+        before, now = (state.segments.get(table.name, {}) for state in (earlier, self))
+        if before.keys() - now.keys():
+            return F.lit(True)
+        parts = {part for name in before for part in now[name] if part not in before[name]}
+        return F.col(table.partition).isin(sorted(parts))
+
     def without(self, table: Table, partitions: list | None = None) -> Snapshot:
         """Leave out a table's rows, or some of its partitions, for a commit that rewrites them."""
         kept = {} if partitions is None else self.segments.get(table.name, {})
         kept = {segment: sorted({*earlier, *partitions}) for segment, earlier in kept.items()}
         return replace(self, segments=self.segments | {table.name: kept})
 
-    def commit(self, staged: Snapshot, progress: Mapping[str, int] | None = None) -> Snapshot:
+    def commit(self, staged: Snapshot, progress: Progress | None = None) -> Snapshot:
         """Publish this state plus the staged segments, or raise ``CommitConflict``."""
         grown = {name: self.segments.get(name, {}) | new for name, new in staged.segments.items()}
         following = Snapshot(
@@ -133,6 +165,6 @@ class Snapshot:
         self.store.publish(following)
         return following
 
-    def append(self, rows: Rows, progress: Mapping[str, int] | None = None) -> Snapshot:
+    def append(self, rows: Rows, progress: Progress | None = None) -> Snapshot:
         """Stage rows and commit them on top of this state."""
         return self.commit(self.store.stage(rows), progress)

@@ -1,28 +1,36 @@
-"""The written star schema, which several loads and reports can use at once."""
+"""The written star schema: one load at a time, and any number of reports meanwhile."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from natalis.operators.grouping import aggregate, union_all
 from natalis.schema import (
+    DIMENSIONS,
     FACT_COLUMNS,
     FACTS,
     LEVELS,
+    MEASURES,
     STAR_TABLES,
     STATES,
-    UNIQUE_KEYS,
     YEARS,
     Table,
     typed,
 )
 from natalis.sources.scratch import scratch_scope
-from natalis.sources.store import CommitConflict, Rows, Snapshot, Store
+from natalis.sources.store import Progress, Rows, Snapshot, Store
 from natalis.star import Star
 
+_EXACT_SUMS = (
+    "coalesce(sum(births), 0) AS births",
+    "CAST(coalesce(sum(CAST(mother_average_age AS DECIMAL(10,1))), 0) AS DECIMAL(20,1)) AS age_sum",
+    "CAST(coalesce(sum(CAST(average_birth_weight AS DECIMAL(10,1))), 0) AS DECIMAL(20,1))"
+    " AS weight_sum",
+)
+
 # The fact table together with where each fact came from; null for facts that no batch brought.
 TRACED_FACTS = Table(FACTS.name, typed(*FACT_COLUMNS, "batch_id", "ordinal"), FACTS.partition)
 
@@ -59,51 +67,24 @@ class Warehouse(Store):
         return star_of(self.snapshot())
 
     def insert(
-        self, plan: Callable[[Star], Rows], progress: Mapping[str, int] | None = None
+        self,
+        plan: Callable[[Star], Rows],
+        progress: Progress | None = None,
+        base: Snapshot | None = None,
     ) -> Snapshot:
         """Append the rows that ``plan`` works out from the stored tables, and return just those.
 
-        Writers take no locks. One that finds a newer commit compares its rows with what that commit
-        added: if no unique key collides it commits on top, and otherwise it plans again.
+        It raises ``CommitConflict`` if anything was committed after ``base``, by default the state
+        at the start.
         """
-        while True:
-            checked = self.snapshot()
-            with scratch_scope():
-                staged = self.stage(plan(star_of(checked)))
-            if committed := _commit_unless_overtaken(checked, staged, progress):
-                return replace(staged, version=committed.version)
-
-    def compact(self) -> None:
-        """Rewrite the four tables as one segment each, after many small loads have slowed reads.
+        base = base or self.snapshot()
+        with scratch_scope():
+            staged = self.stage(plan(star_of(base)))
+        return replace(staged, version=base.commit(staged, progress).version)
 
-        Raises ``CommitConflict``, and changes nothing, if a load commits in the meantime.
-        """
-        snapshot = self.snapshot()
-        rows = {table: snapshot.read(table) for table in (STATES, YEARS, LEVELS, TRACED_FACTS)}
-        for table in rows:
-            snapshot = snapshot.without(table)
-        snapshot.append(rows)
-
-
-def _commit_unless_overtaken(
-    checked: Snapshot, staged: Snapshot, progress: Mapping[str, int] | None
-) -> Snapshot | None:
-    while True:
-        try:
-            return checked.commit(staged, progress)
-        except CommitConflict:
-            latest = checked.store.snapshot()
-            if _collide(staged, latest.since(checked)):
-                return None
-            checked = latest
-
-
-def _collide(ours: Snapshot, theirs: Snapshot) -> bool:
-    shared = (
-        ours.read(table).join(theirs.read(table), list(key), "left_semi").selectExpr("1 AS shared")
-        for table, key in UNIQUE_KEYS
-    )
-    return not union_all(shared).isEmpty()
+    def compact(self, *tables: Table) -> None:
+        """Rewrite the four tables, and any others that are given, as one segment each."""
+        super().compact(STATES, YEARS, LEVELS, TRACED_FACTS, *tables)
 
 
 def inventory(star: Star) -> DataFrame:
@@ -113,12 +94,23 @@ def inventory(star: Star) -> DataFrame:
         for table, rows in star.tables.items()
         if table is not FACTS
     ]
-    facts = aggregate(
-        star.facts,
-        ["year"],
-        "count(*) AS row_count",
-        "sum(births) AS births",
-        "CAST(sum(CAST(mother_average_age AS DECIMAL(10,1))) AS DECIMAL(20,1)) AS age_sum",
-        "CAST(sum(CAST(average_birth_weight AS DECIMAL(10,1))) AS DECIMAL(20,1)) AS weight_sum",
-    )
+    facts = aggregate(star.facts, ["year"], "count(*) AS row_count", *_EXACT_SUMS)
     return union_all([facts.selectExpr(f"'{FACTS.name}' AS table_name", "*"), *dimensions])
+
+
+def member_totals(star: Star) -> DataFrame:
+    """Every row of the three dimensions, with the count and the exact sums of its facts."""
+    keys = {"year": "year"} | {dimension.name: dimension.key for dimension in DIMENSIONS}
+    tables = {"year": star.years} | {
+        each.name: star.members(each).withColumnRenamed(each.label, "label") for each in DIMENSIONS
+    }
+    member = ["dimension", "member_key"]
+    members = union_all(
+        tables[name].selectExpr(f"'{name}' AS dimension", f"string({key}) AS member_key", "*")
+        for name, key in keys.items()
+    )
+    pairs = ", ".join(f"'{name}', string({key})" for name, key in keys.items())
+    facts = star.facts.selectExpr(f"stack(3, {pairs}) AS (dimension, member_key)", *MEASURES)
+    facts = union_all([facts, members.select(*member)])
+    totals = aggregate(facts, member, "count(births) AS fact_count", *_EXACT_SUMS)
+    return members.select(*member, "label", "leap").join(totals, member)

@@ -14,18 +14,20 @@ from natalis.schema import DIMENSIONS, FACT_JOIN_KEY, FLAT_FIELDS, STAR_TABLES,
 
 FOREIGN_KEYS = ("state_abbreviation", "year", "education_level_code")
 
-# Beyond this many years, a list of them no longer pays as a filter.
-MAX_LISTED_YEARS = 500
 
+def facts_near(
+    facts: DataFrame, years: DataFrame, rows: DataFrame, row_years: DataFrame | None = None
+) -> DataFrame:
+    """At least the facts that share a key with ``rows``.
 
-def facts_near(facts: DataFrame, rows: DataFrame) -> DataFrame:
-    """At least the facts that share a key with ``rows``, from the folders of their years only."""
+    The folders of the stored ``years`` that no row has are never opened. ``row_years`` may give the
+    rows' years from a summary, which saves a pass over them.
+    """
     if is_small(facts):
         return facts
-    years = rows.select("year").dropna().distinct().take(MAX_LISTED_YEARS + 1)
-    if len(years) <= MAX_LISTED_YEARS:
-        facts = facts.where(F.col("year").isin([row.year for row in years]))
-    return narrowed(facts, rows, FACT_JOIN_KEY)
+    touched = (rows if row_years is None else row_years).select("year").distinct()
+    untouched = [row.year for row in years.select("year").subtract(touched).collect()]
+    return narrowed(facts.where(~F.col("year").isin(untouched)), rows, FACT_JOIN_KEY)
 
 
 def first_unstored(
@@ -38,12 +40,17 @@ def first_unstored(
 
 @dataclass(frozen=True)
 class Star:
-    """Three dimensions and the facts, one row per state, year, education level and gender."""
+    """Three dimensions and the facts, one row per state, year, education level and gender.
+
+    Reports of a ``lazy`` star read no fact while they are being planned, so that a filter put on
+    them afterwards still reaches the scan.
+    """
 
     states: DataFrame
     years: DataFrame
     levels: DataFrame
     facts: DataFrame
+    lazy: bool = False
 
     @property
     def tables(self) -> dict[Table, DataFrame]:
@@ -66,6 +73,10 @@ class Star:
         """Narrow to one year; ``None`` keeps them all."""
         return self if year is None else self.in_years(F.col("year") == year)
 
+    def facts_near(self, rows: DataFrame, row_years: DataFrame | None = None) -> DataFrame:
+        """At least the facts that share a key with ``rows``; see ``facts_near``."""
+        return facts_near(self.facts, self.years, rows, row_years)
+
     def collated(self, collation: str) -> Star:
         """Let reports sort labels by a Spark collation such as ``UNICODE``, not by code point."""
         states, levels = (
@@ -97,7 +108,7 @@ class Star:
         facts = self.facts
         for key, parent in self.parents.items():
             if all(key != dimension.key for dimension in joined_later):
-                facts = with_parent(facts, parent, key)
+                facts = with_parent(facts, parent, key, self.lazy)
         return facts
 
     def view(self) -> DataFrame:

@@ -4,44 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from natalis.functions.rules import IS_WELL_FORMED
-from natalis.operators.grouping import aggregate
-from natalis.operators.joins import narrowed
+from natalis.operators.grouping import aggregate, last_per_key
 from natalis.plans.loading.direct import LATEST_VERSION
 from natalis.schema import FACT_JOIN_KEY, FACT_KEY, MEASURES, Table, typed
-from natalis.sources.scratch import materialize
 from natalis.sources.store import Snapshot, Store
-from natalis.streaming.sink import Changes, KeyedTable, maintain
+from natalis.streaming.sink import Changes, maintain
 
-SEEN_MESSAGES = Table("seen_messages", typed("message_id"))
-CURRENT_VERSIONS = KeyedTable(
-    "current_versions",
-    FACT_JOIN_KEY,
-    typed(*FACT_KEY, "message_id", *MEASURES, "sent_at", versions="bigint"),
+# A key's latest version, once for each micro-batch in which the key got a new message.
+VERSION_UPDATES = Table(
+    "version_updates", typed(*FACT_KEY, "message_id", *MEASURES, "sent_at", versions="bigint")
 )
 
 
 def watch_corrections(
     store: Store, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert each well-formed message into ``CURRENT_VERSIONS``, unless a newer one is there.
+    """Keep ``current_versions`` up to date with the well-formed messages.
 
-    Second deliveries are recognised in a table of message ids. Streaming ``dropDuplicates`` would
-    keep every id in the state store for good, and send all copies of a message to one task.
+    The message ids and each key's latest version are in the state store, so a micro-batch reads
+    and writes only its own keys.
     """
+    latest = aggregate(
+        messages.where(IS_WELL_FORMED).dropDuplicates(["message_id"]),
+        FACT_JOIN_KEY,
+        f"{LATEST_VERSION} AS latest",
+        "count(*) AS versions",
+    )
 
-    def step(batch: DataFrame, snapshot: Snapshot) -> Changes:
-        seen = narrowed(snapshot.read(SEEN_MESSAGES), batch, ["message_id"])
-        fresh = materialize(batch.distinct().join(seen, "message_id", "left_anti"))
-        current = CURRENT_VERSIONS.look_up(snapshot, fresh.select(*FACT_KEY).distinct())
-        latest = aggregate(
-            fresh.selectExpr("*", "1L AS versions").unionByName(current),
-            FACT_JOIN_KEY,
-            f"{LATEST_VERSION} AS latest",
-            "sum(versions) AS versions",
-        )
-        return Changes(
-            append={SEEN_MESSAGES: fresh},
-            upsert={CURRENT_VERSIONS: latest.select(*FACT_KEY, "latest.*", "versions")},
-        )
-
-    return maintain(messages.where(IS_WELL_FORMED), store, "corrections", step, interval)
+    def step(changed: DataFrame, _: Snapshot) -> Changes:
+        return Changes({VERSION_UPDATES: changed.select(*FACT_KEY, "latest.*", "versions")})
+
+    return maintain(latest, store, "corrections", step, interval)
+
+
+def current_versions(snapshot: Snapshot) -> DataFrame:
+    """Each fact key's latest message, and its number of ``versions``."""
+    return last_per_key(snapshot.read(VERSION_UPDATES), FACT_JOIN_KEY, "versions")

@@ -5,13 +5,15 @@ So neither a restart nor the number of files per micro-batch changes what is sto
 doesn't stop the stream; its lines and its first error are kept in the warehouse.
 """
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from natalis.plans.loading.csv_import import import_lines, next_file_id
+from natalis.plans.loading.batches import LOAD_LOG, next_batch_id
+from natalis.plans.loading.csv_import import import_lines, import_text, skipped_log
 from natalis.sources import csv_files
+from natalis.sources.store import Progress
 from natalis.sources.warehouse import Warehouse
 from natalis.streaming import inbox, sink
 
@@ -22,18 +24,23 @@ def watch_csv_folder(
     multi_line: bool = False,
     interval: str | None = None,
     name: str = "csv_files",
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Import the files that appear in ``folder``.
+    """Import the files that appear in ``folder``, by modification time and then by name.
 
-    Senders must move them in once they are complete, under names that sort in the order in which
-    they should load. Progress is saved under ``name``, so each watched folder needs its own.
+    Senders must move them in as soon as they are complete. Empty and hidden files are logged as
+    skipped, at the start or with the next micro-batch, which takes about ``max_bytes`` at most.
+    Progress is saved under ``name``, so each watched folder needs its own.
     """
 
-    def load(text: DataFrame, progress: Mapping[str, int]) -> None:
-        lines = csv_files.number_lines(text, multi_line, next_file_id(warehouse))
-        import_lines(warehouse, lines, progress)
+    def load(text: DataFrame, progress: Progress) -> None:
+        skipped = _newly_skipped(warehouse, folder)
+        import_text(warehouse, text, skipped, multi_line, csv_files.BY_ARRIVAL, progress)
 
-    text = csv_files.scan_text(inbox.file_stream(warehouse.spark), folder, multi_line)
+    if skipped := _newly_skipped(warehouse, folder):
+        base = warehouse.snapshot()
+        base.append({LOAD_LOG: skipped_log(warehouse.spark, skipped, next_batch_id(base))})
+    text = csv_files.scan_text(inbox.file_stream(warehouse.spark, max_bytes), folder, multi_line)
     return sink.start(text, warehouse, name, load, interval)
 
 
@@ -41,8 +48,13 @@ def watch_csv_lines(
     warehouse: Warehouse, lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Import a stream of numbered lines in which each file arrives within one delivery."""
+    return sink.start(lines, warehouse, "csv_lines", partial(import_lines, warehouse), interval)
 
-    def load(batch: DataFrame, progress: Mapping[str, int]) -> None:
-        import_lines(warehouse, batch, progress)
 
-    return sink.start(lines, warehouse, "csv_lines", load, interval)
+def _newly_skipped(warehouse: Warehouse, folder: str) -> dict[str, str]:
+    skipped = csv_files.passed_over(warehouse.spark, folder)
+    if skipped:
+        log = warehouse.snapshot().read(LOAD_LOG)
+        for row in log.where(log.source.isin(*skipped)).select("source").distinct().collect():
+            del skipped[row.source]
+    return skipped

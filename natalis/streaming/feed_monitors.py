@@ -1,140 +1,143 @@
 """Monitors of the arriving feed: daily volume, contradicting labels and repeated fact keys.
 
-The first two are streaming aggregations, with a row of state per batch and day, or per spelling of
-a member. The third must remember every fact key for good, which is about as large as the feed and
-would outgrow a state store, so it keeps them in a Parquet table.
+Each is one streaming aggregation on two levels, such as a day and each of its batches. All memory is
+in the state store, and a micro-batch appends a row for each group that it changed. So its cost
+follows its own size, not the history's, and nothing is ever rewritten. Each monitor comes with a
+function that reads the current result from those rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from natalis.functions.rules import HAS_FACT_KEY, IS_COMPLETE
-from natalis.operators.grouping import aggregate, first_per_key, union_all
+from natalis.operators.grouping import aggregate, last_per_key, union_all
 from natalis.operators.joins import lookup
-from natalis.schema import DIMENSIONS, FACT_COLUMNS, FACT_JOIN_KEY, FACT_KEY, MEASURES, Table, typed
+from natalis.schema import DIMENSIONS, FACT_JOIN_KEY, FACT_KEY, MEASURES, Table, typed
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Snapshot, Store
 from natalis.star import Star
-from natalis.streaming.sink import Changes, KeyedTable, maintain
+from natalis.streaming.sink import IS_NEW, TAKEN_AT, Changes, maintain
 
 
 def _counts(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "bigint")
 
 
-def _texts(*names: str) -> dict[str, str]:
-    return dict.fromkeys(names, "string")
-
-
-DAILY_ARRIVALS = Table(
-    "daily_arrivals",
-    {"sent_day": "date"}
-    | _counts("row_count", "batch_count", "births", "stored_year_rows", "incomplete_rows"),
-)
-
 _MEMBER = ["dimension", "member_key"]
-FIRST_LABELS = Table("first_labels", _texts(*_MEMBER, "known_label"))
-LABEL_CONFLICTS = KeyedTable(
-    "label_conflicts",
-    [*_MEMBER, "label"],
-    _texts(*_MEMBER, "label", "known_label")
+_SPAN = ("min(ordinal) AS first_ordinal", "max(ordinal) AS last_ordinal")
+_DAY_SUMS = {
+    "row_count": "count(*)",
+    "births": "coalesce(sum(births), 0)",
+    "stored_year_rows": "count(stored)",
+    "incomplete_rows": f"count_if(NOT {IS_COMPLETE})",
+}
+
+DAY_UPDATES = Table("day_updates", {"sent_day": "date"} | _counts("new_batches", *_DAY_SUMS))
+CONFLICT_UPDATES = Table(
+    "conflict_updates",
+    dict.fromkeys([*_MEMBER, "label", "known_label"], "string")
     | _counts("row_count", "first_ordinal", "last_ordinal"),
 )
-
-_KEY_HISTORY = _counts("arrivals", "first_ordinal", "last_ordinal", "restated")
-# Every key with the measures of its first row, and the keys among them that came again.
-SEEN_KEYS = KeyedTable("seen_keys", FACT_JOIN_KEY, typed(*FACT_COLUMNS) | _KEY_HISTORY)
-REPEATED_KEYS = KeyedTable("repeated_keys", FACT_JOIN_KEY, typed(*FACT_KEY) | _KEY_HISTORY)
+# ``copies`` counts the rows with the first row's measures, and is null if it hasn't changed.
+REPEAT_UPDATES = Table(
+    "repeat_updates",
+    typed(*FACT_KEY) | _counts("arrivals", "first_ordinal", "last_ordinal", "copies"),
+)
 
 
 def watch_daily_arrivals(
     store: Store, feed: DataFrame, years: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DAILY_ARRIVALS`` current by the sender's calendar day; late batches correct theirs."""
-    sums = {
-        "row_count": "count(*)",
-        "births": "coalesce(sum(births), 0)",
-        "stored_year_rows": "count(stored)",
-        "incomplete_rows": f"count_if(NOT {IS_COMPLETE})",
-    }
-    by_batch = aggregate(
-        feed.join(years.selectExpr("year", "true AS stored"), "year", "left"),
-        ["CAST(sent_at AS DATE) AS sent_day", "batch_id"],
-        *(f"{value} AS {name}" for name, value in sums.items()),
-    )
+    """Keep ``daily_arrivals`` current by the sender's calendar day; late batches correct theirs."""
+    dated = feed.join(years.selectExpr("year", "true AS stored"), "year", "left")
+    dated = dated.selectExpr("*", "CAST(sent_at AS DATE) AS sent_day", TAKEN_AT)
+    sums = (f"{value} AS {name}" for name, value in _DAY_SUMS.items())
+
+    def step(changed: DataFrame, _: Snapshot) -> Changes:
+        new_batches = "count_if(is_new AND NOT whole) AS new_batches"
+        days = aggregate(changed, ["sent_day"], new_batches, *map(_of_whole, _DAY_SUMS))
+        return Changes({DAY_UPDATES: days})
+
+    groups = _two_levels(dated, ["sent_day"], ["batch_id"], *sums, IS_NEW)
+    return maintain(groups, store, "daily_arrivals", step, interval)
 
-    def step(batches: DataFrame, _: Snapshot) -> Changes:
-        totals = (f"sum({name}) AS {name}" for name in sums)
-        days = aggregate(batches, ["sent_day"], "count(*) AS batch_count", *totals)
-        return Changes(replace={DAILY_ARRIVALS: days})
 
-    return maintain(by_batch, store, "daily_arrivals", step, interval, output_mode="complete")
+def daily_arrivals(snapshot: Snapshot) -> DataFrame:
+    """Per day: its rows, batches and births, its rows for stored years and its incomplete ones."""
+    rows, *others = (f"max_by({name}, row_count) AS {name}" for name in _DAY_SUMS)
+    batches = "sum(new_batches) AS batch_count"
+    return aggregate(snapshot.read(DAY_UPDATES), ["sent_day"], rows, batches, *others)
 
 
 def watch_label_conflicts(
     store: Store, feed: DataFrame, star: Star, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert into ``LABEL_CONFLICTS`` the labels that differ from a key's stored or first one."""
+    """Keep ``label_conflicts`` current: the labels that differ from a key's stored or first one."""
     long_forms = {d: (f"'{d.name}'", f"CAST({d.key} AS STRING)", d.label) for d in DIMENSIONS}
     both = ", ".join(", ".join(columns) for columns in long_forms.values())
-    spellings = aggregate(
-        feed.selectExpr("ordinal", f"stack(2, {both}) AS (dimension, member_key, label)").dropna(),
-        [*_MEMBER, "label"],
-        "count(*) AS row_count",
-        "min(ordinal) AS first_ordinal",
-        "max(ordinal) AS last_ordinal",
-    )
+    named = feed.selectExpr("ordinal", f"stack(2, {both}) AS (dimension, member_key, label)")
     stored = union_all(
-        star.members(dimension).selectExpr(*columns).toDF(*FIRST_LABELS.columns)
+        star.members(dimension).selectExpr(*columns).toDF(*_MEMBER, "stored_label")
         for dimension, columns in long_forms.items()
     )
 
-    def step(changed: DataFrame, snapshot: Snapshot) -> Changes:
+    def step(changed: DataFrame, _: Snapshot) -> Changes:
         changed = materialize(changed)
-        known = stored.union(snapshot.read(FIRST_LABELS))
-        first = first_per_key(changed, _MEMBER, "first_ordinal", ["label"])
-        new = first.selectExpr(*_MEMBER, "label AS known_label").join(known, _MEMBER, "left_anti")
-        compared = lookup(changed, known.union(new), _MEMBER, spread_by="label")
-        conflicts = compared.where("label <> known_label")
-        return Changes(append={FIRST_LABELS: new}, upsert={LABEL_CONFLICTS: conflicts})
+        known = changed.where("whole").join(stored, _MEMBER, "left")
+        known = known.selectExpr(*_MEMBER, "coalesce(stored_label, label) AS known_label")
+        compared = lookup(changed.where("NOT whole"), known, _MEMBER, spread_by="label")
+        return Changes({CONFLICT_UPDATES: compared.where("label <> known_label")})
+
+    counts = ("min_by(label, ordinal) AS label", "count(*) AS row_count", *_SPAN)
+    groups = _two_levels(named.dropna(), _MEMBER, ["label"], *counts)
+    return maintain(groups, store, "label_conflicts", step, interval)
+
 
-    return maintain(spellings, store, "label_conflicts", step, interval, output_mode="update")
+def label_conflicts(snapshot: Snapshot) -> DataFrame:
+    """Each contradicting label with the known one, and the number and span of its rows."""
+    return last_per_key(snapshot.read(CONFLICT_UPDATES), [*_MEMBER, "label"], "row_count")
 
 
 def watch_duplicate_keys(
     store: Store, feed: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert into ``REPEATED_KEYS`` each fact key that comes again, with how often its measures
-    were ``restated``: different from those of its first row."""
-
-    def step(batch: DataFrame, snapshot: Snapshot) -> Changes:
-        earlier = SEEN_KEYS.look_up(snapshot, batch.select(*FACT_KEY).distinct())
-        keys = materialize(_merge_histories(batch.unionByName(earlier)))
-        return Changes(upsert={SEEN_KEYS: keys, REPEATED_KEYS: keys.where("arrivals > 1")})
-
-    single_rows = feed.where(HAS_FACT_KEY).selectExpr(
-        *FACT_COLUMNS,
-        "1L AS arrivals",
-        "ordinal AS first_ordinal",
-        "ordinal AS last_ordinal",
-        "0L AS restated",
-    )
-    return maintain(single_rows, store, "duplicate_keys", step, interval)
+    """Keep ``repeated_keys`` current: the fact keys that come again, however far apart."""
 
+    def step(changed: DataFrame, _: Snapshot) -> Changes:
+        # The earliest changed version is the key's first one if it began when the key did.
+        earliest = "IF(whole, NULL, first_ordinal)"
+        copies = f"IF(min({earliest}) = min(first_ordinal), min_by(arrivals, {earliest}), NULL)"
+        totals = map(_of_whole, ("arrivals", "first_ordinal", "last_ordinal"))
+        keys = aggregate(changed, FACT_JOIN_KEY, *totals, f"{copies} AS copies")
+        return Changes({REPEAT_UPDATES: keys.where("arrivals > 1")})
 
-def _merge_histories(histories: DataFrame) -> DataFrame:
-    """One history per key. Histories that begin with the same measures are merged first, which
-    counts the rows that repeat the very first one; all others are restated."""
-    spans = (
-        "sum(arrivals) AS arrivals",
-        "min(first_ordinal) AS first_ordinal",
-        "max(last_ordinal) AS last_ordinal",
-    )
-    versions = aggregate(histories, FACT_COLUMNS, *spans, "sum(arrivals - restated) AS copies")
+    keyed = feed.where(HAS_FACT_KEY)
+    groups = _two_levels(keyed, FACT_JOIN_KEY, MEASURES, "count(*) AS arrivals", *_SPAN)
+    return maintain(groups, store, "duplicate_keys", step, interval)
+
+
+def repeated_keys(snapshot: Snapshot) -> DataFrame:
+    """Each repeated key with how often its measures were ``restated``: not those of its first row."""
     return aggregate(
-        versions,
+        snapshot.read(REPEAT_UPDATES),
         FACT_KEY,
-        *(f"min_by({name}, first_ordinal) AS {name}" for name in MEASURES),
-        *spans,
-        "sum(arrivals) - min_by(copies, first_ordinal) AS restated",
+        "max(arrivals) AS arrivals",
+        "min(first_ordinal) AS first_ordinal",
+        "max(last_ordinal) AS last_ordinal",
+        "max(arrivals) - coalesce(max(struct(~first_ordinal, copies)).copies, 1) AS restated",
     )
+
+
+def _two_levels(
+    rows: DataFrame, keys: Sequence[str], details: Sequence[str], *aggregates: str
+) -> DataFrame:
+    """Aggregate by ``keys``, in rows marked as ``whole``, and also by ``keys`` and ``details``."""
+    parts = (f"IF(whole, NULL, {name}) AS by_{name}" for name in details)
+    twice = rows.selectExpr("*", "explode(array(true, false)) AS whole")
+    return aggregate(twice, [*keys, "whole", *parts], *aggregates)
+
+
+def _of_whole(name: str) -> str:
+    return f"max(IF(whole, {name}, NULL)) AS {name}"

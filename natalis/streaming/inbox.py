@@ -1,5 +1,6 @@
 """An inbox is a folder in which Parquet deliveries appear, each as a finished subfolder."""
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -8,16 +9,28 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from natalis.schema import Table
 
+MAX_INSTALMENT_ROWS = 10_000_000_000
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes files of any age. By default Spark ignores a file that is a week older
-    than the newest, and a late delivery keeps its old modification time when it is moved in."""
-    return spark.readStream.option("maxFileAge", "36500d")
 
+def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes files of any age, oldest first, and about ``max_bytes`` at a time.
 
-def arrivals(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """The inbox as a stream with the table's declared schema."""
-    return file_stream(spark).schema(table.ddl).parquet(inbox, recursiveFileLookup=True)
+    By default Spark ignores a file that is a week older than the newest, and a late delivery keeps
+    its old modification time when it is moved in.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
+
+def arrivals(
+    spark: SparkSession, inbox: str, table: Table, max_bytes: int | None = None
+) -> DataFrame:
+    """The inbox as a stream with the table's declared schema.
+
+    ``max_bytes`` can cut between the files of a delivery. For watchers that need whole batches, or
+    rows in order, each delivery must then be a single file.
+    """
+    return file_stream(spark, max_bytes).schema(table.ddl).parquet(inbox, recursiveFileLookup=True)
 
 
 def backfill(
@@ -29,9 +42,11 @@ def backfill(
 ) -> None:
     """Bring a watcher up to date with a table, whose files need not be in order of arrival.
 
-    The rows are delivered unchanged to a new ``inbox``, in about equal instalments by ``order``.
-    After each one the watcher is started, resumes from its saved progress and stops again.
+    The rows are delivered unchanged to a new ``inbox``, in about equal ``instalments`` by ``order``,
+    or in more if those would exceed ``MAX_INSTALMENT_ROWS``. After each one the watcher is started,
+    resumes from its saved progress, takes it as one micro-batch and stops again.
     """
+    instalments = max(instalments, math.ceil(history.count() / MAX_INSTALMENT_ROWS))
     for number, condition in enumerate(_ranges(history, order, instalments)):
         history.where(condition).write.parquet(f"{inbox}/backfill-{number:05}")
         watch().awaitTermination()
@@ -40,6 +55,7 @@ def backfill(
 def _ranges(rows: DataFrame, column: str, count: int) -> list[str]:
     """Conditions that cut the rows into ascending ranges of ``column`` and about equal size."""
     shares = ", ".join(f"{n / count}D" for n in range(count))
-    quantiles = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0]
+    cuts = f"percentile_approx({column}, array({shares}), {50 * count})"
+    quantiles = rows.selectExpr(cuts).first()[0]
     up_to = ["false", *(f"{column} <= {cut}" for cut in (quantiles or [])[1:]), "true"]
     return [f"{through} AND NOT {before}" for before, through in pairwise(up_to)]

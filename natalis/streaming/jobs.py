@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from natalis.functions.metrics import METRICS
+from natalis.plans.loading.batches import LOAD_LOG
 from natalis.plans.reports.figures import current_figures
 from natalis.schema import CSV_LINES, FACT_COLUMNS, FEED, MESSAGES, STATE_YEAR, YEARS, Table
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import new_folder
 from natalis.sources.store import Snapshot, Store
 from natalis.sources.warehouse import TRACED_FACTS, Warehouse
-from natalis.streaming import corrections, csv_load, feed_monitors, inbox, running_report
+from natalis.streaming import corrections, csv_load, feed_load, feed_monitors, inbox, running_report
 
 INSTALMENTS = 2
 
@@ -42,6 +43,17 @@ def incremental_load(
     return added.selectExpr("batch_id AS file_id", "ordinal AS line_no", *FACT_COLUMNS)
 
 
+def concurrent_loads(
+    spark: SparkSession, data_dir: str, out: str | None = None, instalments: int = INSTALMENTS
+) -> DataFrame:
+    """Load the feed's batches through an inbox that any number of senders can deliver to at once,
+    and return the load log. Reports that run meanwhile see whole batches only."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.create(spark, out or new_folder(spark, "warehouse"), data.star)
+    written = _backfill(data, FEED, warehouse, feed_load.watch_batches, instalments, "batch_id")
+    return written.read(LOAD_LOG).drop("source")
+
+
 def stream_running_report(
     spark: SparkSession, data_dir: str, out: str | None = None, instalments: int = INSTALMENTS
 ) -> DataFrame:
@@ -70,7 +82,7 @@ def stream_label_conflicts(
     data = Dataset(spark, data_dir)
     watch = partial(feed_monitors.watch_label_conflicts, star=data.star)
     written = _backfill(data, FEED, _store(spark, out), watch, instalments)
-    return feed_monitors.LABEL_CONFLICTS.read(written)
+    return feed_monitors.label_conflicts(written)
 
 
 def stream_duplicate_keys(
@@ -79,7 +91,7 @@ def stream_duplicate_keys(
     """The fact keys that arrive more than once, with how many of their repeats change a figure."""
     data, watch = Dataset(spark, data_dir), feed_monitors.watch_duplicate_keys
     written = _backfill(data, FEED, _store(spark, out), watch, instalments)
-    return feed_monitors.REPEATED_KEYS.read(written)
+    return feed_monitors.repeated_keys(written)
 
 
 def stream_daily_arrivals(
@@ -89,7 +101,7 @@ def stream_daily_arrivals(
     data = Dataset(spark, data_dir)
     watch = partial(feed_monitors.watch_daily_arrivals, years=data.read(YEARS))
     written = _backfill(data, FEED, _store(spark, out), watch, instalments)
-    return written.read(feed_monitors.DAILY_ARRIVALS)
+    return feed_monitors.daily_arrivals(written)
 
 
 def stream_fact_corrections(
@@ -98,7 +110,7 @@ def stream_fact_corrections(
     """The latest version of each directly sent fact, and how many versions it has had."""
     data, watch = Dataset(spark, data_dir), corrections.watch_corrections
     written = _backfill(data, MESSAGES, _store(spark, out), watch, instalments)
-    return corrections.CURRENT_VERSIONS.read(written).drop("sent_at")
+    return corrections.current_versions(written).drop("sent_at")
 
 
 def _store(spark: SparkSession, out: str | None) -> Store:
@@ -111,11 +123,12 @@ def _backfill(
     store: Store,
     watch: Callable[[Store, DataFrame], StreamingQuery],
     instalments: int,
+    order: str | None = None,
 ) -> Snapshot:
     folder = f"{store.root}/inbox"
 
     def resume() -> StreamingQuery:
         return watch(store, inbox.arrivals(data.spark, folder, table))
 
-    inbox.backfill(data.read(table), _ARRIVAL_ORDER[table], folder, resume, instalments)
+    inbox.backfill(data.read(table), order or _ARRIVAL_ORDER[table], folder, resume, instalments)
     return store.snapshot()

@@ -1,7 +1,8 @@
 """Provisional state figures while the feed arrives, and alerts when a state enters the report.
 
 A feed row counts if it is complete, has a known gender, and is the first with a fact key that isn't
-stored. Labels and batches don't matter, so the figures run ahead of what a load will accept.
+stored. Labels and batches don't matter, so the figures run ahead of what a load will accept. The
+keys seen so far are the state of a streaming aggregation, so a micro-batch touches only its own.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,12 @@ from natalis.operators.grouping import aggregate, first_per_key
 from natalis.operators.joins import lookup
 from natalis.operators.ordering import in_blocks, running_sum
 from natalis.plans.reports import figures
-from natalis.plans.reports.figures import ADDED_KEYS, STATE_FIGURES
-from natalis.schema import FACT_COLUMNS, STATE_THRESHOLD, STATE_YEAR, Table, typed
+from natalis.plans.reports.figures import STATE_FIGURES
+from natalis.schema import FACT_JOIN_KEY, MEASURES, STATE_THRESHOLD, STATE_YEAR, Table, typed
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Snapshot, Store
-from natalis.streaming.sink import Changes, maintain
+from natalis.star import facts_near
+from natalis.streaming.sink import IS_NEW, TAKEN_AT, Changes, maintain
 
 ALERTS = Table(
     "threshold_alerts",
@@ -38,16 +40,22 @@ def watch_state_figures(
     ``ALERTS``. An alert is never repeated or withdrawn, even if negative births follow.
     """
 
-    def step(batch: DataFrame, snapshot: Snapshot) -> Changes:
-        added = figures.uncounted(snapshot, facts, batch, "ordinal")
-        appended = {ADDED_KEYS: added}
-        if alerts:
-            appended[ALERTS] = _crossings(added, snapshot, threshold)
-        return Changes(appended, replace={STATE_FIGURES: figures.with_facts(snapshot, added)})
+    def step(keys: DataFrame, snapshot: Snapshot) -> Changes:
+        new, before = materialize(keys.where("is_new")), snapshot.read(STATE_FIGURES)
+        stored = facts_near(facts, before.where("stored_facts > 0"), new)
+        added = materialize(new.join(stored, FACT_JOIN_KEY, "left_anti"))
+        crossings = {ALERTS: _crossings(added, snapshot, threshold)} if alerts else {}
+        return Changes(crossings, replace={STATE_FIGURES: figures.with_facts(before, added)})
 
     figures.save_figures(store, facts)
-    counting = feed.where(IS_WELL_FORMED).select("ordinal", *FACT_COLUMNS)
-    return maintain(counting, store, "state_figures", step, interval)
+    first_rows = aggregate(
+        feed.where(IS_WELL_FORMED).selectExpr("*", TAKEN_AT),
+        FACT_JOIN_KEY,
+        "min(ordinal) AS ordinal",
+        *(f"min_by({name}, ordinal) AS {name}" for name in MEASURES),
+        IS_NEW,
+    )
+    return maintain(first_rows, store, "state_figures", step, interval)
 
 
 def _crossings(added: DataFrame, snapshot: Snapshot, threshold: int) -> DataFrame:

@@ -1,58 +1,35 @@
 """Exactly-once output of a stream to a store.
 
-A micro-batch's tables and its number go into the same commit. If Spark replays the micro-batch
-after a crash, the number shows that it is stored already, and it is skipped.
+A micro-batch's tables go into one commit with its number and the id of the stream's checkpoint. If
+Spark replays the micro-batch after a crash, they show that it is stored already, and it is skipped.
 """
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from natalis.operators.grouping import aggregate
-from natalis.schema import Table
+from natalis.session import ROCKSDB_STATE, settings
+from natalis.sources.files import Location
 from natalis.sources.scratch import scratch_scope
-from natalis.sources.store import Rows, Snapshot, Store
+from natalis.sources.store import Progress, Rows, Snapshot, Store
 
-# A table is rewritten as one segment when it has grown to this many.
-MAX_SEGMENTS = 16
+# Over rows with the column ``TAKEN_AT``, ``IS_NEW`` is true in the micro-batch in which a group first
+# appears. The clock stands still within a micro-batch, and shows the same time on a replay.
+TAKEN_AT = "current_timestamp() AS taken_at"
+IS_NEW = "min(taken_at) = max(taken_at) AS is_new"
 
 
-@dataclass(frozen=True, eq=False)
-class KeyedTable:
-    """A table that takes upserts. Only changed rows are written; readers get each key's newest."""
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint isn't the one with which the store's contents were written."""
 
-    name: str
-    key: list[str]
-    columns: dict[str, str]
-
-    @property
-    def versions(self) -> Table:
-        return Table(self.name, self.columns | {"written_in": "bigint"})
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        return self._current(snapshot, snapshot.read(self.versions))
-
-    def look_up(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
-        """The current rows of the given distinct keys."""
-        versions = snapshot.read(self.versions)
-        return self._current(snapshot, versions.join(keys, self.key, "left_semi"))
-
-    def upsert(self, snapshot: Snapshot, rows: DataFrame) -> tuple[Snapshot, DataFrame]:
-        """The state to commit on top of, and the rows to write to ``versions``."""
-        rows = rows.select(*self.columns)
-        if snapshot.segment_count(self.versions) >= MAX_SEGMENTS:
-            rows = rows.unionByName(self.read(snapshot).join(rows, self.key, "left_anti"))
-            snapshot = snapshot.without(self.versions)
-        return snapshot, rows.selectExpr("*", f"{snapshot.version + 1}L AS written_in")
-
-    def _current(self, snapshot: Snapshot, versions: DataFrame) -> DataFrame:
-        if snapshot.segment_count(self.versions) > 1:
-            values = (name for name in self.columns if name not in self.key)
-            newest = (f"max_by({name}, written_in) AS {name}" for name in values)
-            versions = aggregate(versions, self.key, *newest)
-        return versions.selectExpr(*self.columns)
+    def __init__(self, checkpoint: str):
+        super().__init__(
+            f"{checkpoint} is missing, outdated or another stream's, so it can't tell what is stored "
+            "already. Restore it, or watch only the new deliveries under another name."
+        )
 
 
 @dataclass(frozen=True)
@@ -61,47 +38,50 @@ class Changes:
 
     append: Rows = field(default_factory=dict)
     replace: Rows = field(default_factory=dict)
-    upsert: Mapping[KeyedTable, DataFrame] = field(default_factory=dict)
-
-    def commit(self, snapshot: Snapshot, progress: Mapping[str, int] | None = None) -> None:
-        rows = {**self.append, **self.replace}
-        for table in self.append:
-            if snapshot.segment_count(table) >= MAX_SEGMENTS:
-                rows[table] = snapshot.read(table).union(rows[table].select(*table.columns))
-                snapshot = snapshot.without(table)
+
+    def commit(self, snapshot: Snapshot, progress: Progress) -> None:
         for table in self.replace:
             snapshot = snapshot.without(table)
-        for keyed, changed in self.upsert.items():
-            snapshot, rows[keyed.versions] = keyed.upsert(snapshot, changed)
-        snapshot.append(rows, progress)
+        snapshot.append({**self.append, **self.replace}, progress)
 
 
 def start(
     stream: DataFrame,
     store: Store,
     name: str,
-    commit: Callable[[DataFrame, Mapping[str, int]], object],
+    commit: Callable[[DataFrame, Progress], object],
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``commit(micro_batch, progress)`` once per micro-batch; it must store that progress."""
+    """Call ``commit(micro_batch, progress)`` once per micro-batch; it must store that progress.
+
+    Of an aggregation, a micro-batch has the groups that got new rows.
+    """
+    checkpoint, id_key = f"{store.root}/_streams/{name}", f"{name}.id"
+
+    def checked_id(stored: Progress) -> str | None:
+        metadata = Location(store.spark, f"{checkpoint}/metadata")
+        query_id = json.loads(metadata.read_text())["id"] if metadata.exists() else None
+        if name in stored and (query_id is None or stored.get(id_key, query_id) != query_id):
+            raise CheckpointMismatch(checkpoint)
+        return query_id
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        if number > store.snapshot().progress.get(name, -1):
-            with scratch_scope():
-                commit(batch, {name: number})
-        else:
+        stored = store.snapshot().progress
+        progress, last = {name: number, id_key: checked_id(stored)}, stored.get(name, -1)
+        if number < last:
+            raise CheckpointMismatch(checkpoint)
+        if number == last:
             # The stream's own state advances only if the micro-batch is computed.
             batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope():
+            commit(batch, progress)
 
+    checked_id(store.snapshot().progress)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(commit_once)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(commit_once).outputMode("update").trigger(**trigger)
+    with settings(stream.sparkSession, ROCKSDB_STATE):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def maintain(
@@ -110,15 +90,11 @@ def maintain(
     name: str,
     step: Callable[[DataFrame, Snapshot], Changes],
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Apply the changes that ``step`` derives from each micro-batch and the tables so far.
-
-    The stream must be the store's only writer.
-    """
+    """Apply the changes that ``step`` derives from each micro-batch and the tables so far."""
 
-    def commit(batch: DataFrame, progress: Mapping[str, int]) -> None:
+    def commit(batch: DataFrame, progress: Progress) -> None:
         snapshot = store.snapshot()
         step(batch, snapshot).commit(snapshot, progress)
 
-    return start(stream, store, name, commit, interval, output_mode)
+    return start(stream, store, name, commit, interval)

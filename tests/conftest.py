@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from natalis.operators import joins
-from natalis.session import build_session
+from natalis.session import build_session, settings
 from tests.support import awkward
-from tests.support.settings import settings
 from tests.support.tables import write_dataset
 
 
@@ -31,9 +30,11 @@ def spark():
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Folders of tables: typical ones, small ones full of odd rows, and empty ones."""
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return {
-        "typical": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"),
-        "larger": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "typical": str(Path(root) / "sf0.001"),
+        "larger": str(Path(root) / "sf0.01"),
         "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1)),
         "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
     }

@@ -10,7 +10,17 @@ from decimal import Decimal
 from itertools import product
 from random import Random
 
-from natalis.schema import CSV_LINES, FACTS, FEED, LEVELS, MESSAGES, STATES, YEARS, Table
+from natalis.schema import (
+    CSV_LINES,
+    FACTS,
+    FEED,
+    LEGACY_TABLES,
+    LEVELS,
+    MESSAGES,
+    STATES,
+    YEARS,
+    Table,
+)
 
 STORED_STATES = {"VL": "Velmorra", "vl": "velmorra", "QU": 'Quo"te, Upper', "ØS": "Østre", "": " "}
 NEW_STATES = {"N1": "Newa", "N2": "Newb", "N3": "", "N ": "Newa "}
@@ -37,6 +47,7 @@ def tables(seed: int, batches: int = 150) -> dict[Table, list[tuple]]:
         FEED: _feed(random, batches),
         CSV_LINES: _csv_lines(random, batches),
         MESSAGES: _messages(random),
+        **dict(zip(LEGACY_TABLES, _legacy(random))),
     }
 
 
@@ -134,3 +145,21 @@ def _messages(random: Random) -> list[tuple]:
         row = (message_id, _time(random), *(_rarely(random, 0.02, [None], value) for value in fact))
         rows += [row] * _rarely(random, 0.1, [2, 3], 1)
     return random.sample(rows, len(rows))
+
+
+def _legacy(random: Random) -> list[list[tuple]]:
+    def rows(count: int, *pools: list) -> list[tuple]:
+        return [
+            (row_id, *(_rarely(random, 0.04, [None], random.choice(pool)) for pool in pools))
+            for row_id in random.sample(range(-50, 5000), count)
+        ]
+
+    states = STORED_STATES | NEW_STATES | {"VL ": "x" * 51, "\U0001d400" * 2: "\U0001d400" * 50}
+    levels = STORED_LEVELS | {14: "y" * 255, 15: "y" * 255 + " "}
+    years = [1900, 2000, 2019, 2020, 2021, 2024]
+    return [
+        rows(25, list(states), list(states.values())),
+        rows(9, years, [True, False, None]),
+        rows(20, list(levels), list(levels.values())),
+        rows(900, list(states), years, list(levels), [*"MFMFm", "M "], *zip(_measures(random))),
+    ]

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from natalis.schema import CSV_LINES, FEED, MESSAGES, STAR_TABLES, Table
+from natalis.schema import CSV_LINES, FEED, LEGACY_TABLES, MESSAGES, STAR_TABLES, Table
 from natalis.star import Star
 
-ALL_TABLES = (*STAR_TABLES, FEED, CSV_LINES, MESSAGES)
+ALL_TABLES = (*STAR_TABLES, FEED, CSV_LINES, MESSAGES, *LEGACY_TABLES)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -47,7 +47,7 @@ def star_from(spark: SparkSession, tables: Mapping[Table, list[tuple]]) -> Star:
 
 
 def write_dataset(folder: Path, tables: Mapping[Table, list[tuple]]) -> str:
-    """Write all seven tables; those that aren't given are empty."""
+    """Write all tables; those that aren't given are empty."""
     for table in ALL_TABLES:
         rows = arrow_table(table.columns, tables.get(table, []))
         pq.write_table(rows, folder / f"{table.name}.parquet")

@@ -1,11 +1,14 @@
 """The set-based load against a load that goes row by row."""
 
+from collections import defaultdict
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
 
-from natalis.plans.loading import jobs
+from natalis.operators.claims import failing_batches
+from natalis.plans.loading import batches, jobs
 from natalis.plans.loading.batches import (
     ADDED_COUNTS,
     LOAD_LOG,
@@ -15,7 +18,7 @@ from natalis.plans.loading.batches import (
     load_batches,
 )
 from natalis.plans.reports.consolidated import consolidated_report
-from natalis.schema import CSV_LINES, FEED
+from natalis.schema import CSV_LINES, FACTS, FEED, FLAT_FIELDS, LEVELS, STATES, YEARS
 from natalis.sources.warehouse import Warehouse
 from natalis.streaming.jobs import incremental_load
 from tests.support import awkward, example
@@ -31,10 +34,10 @@ def assert_holds(warehouse: Warehouse, expected: Database) -> None:
         assert bag(rows) == bag(expected.tables()[table]), table.name
 
 
-def feed_of(spark, *batches: list[str]):
+def feed_of(spark, *deliveries: list[str]):
     rows = [
         (100 * batch_id + place, batch_id, None, *convert_line(line))
-        for batch_id, lines in enumerate(batches)
+        for batch_id, lines in enumerate(deliveries)
         for place, line in enumerate(lines)
     ]
     return frame(spark, FEED, rows)
@@ -105,6 +108,14 @@ def test_load_without_any_broadcast(spark, datasets, tmp_path, as_if_hot):
     assert_holds(Warehouse.open(spark, str(tmp_path)), expected)
 
 
+def test_load_with_too_many_disputes_for_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "failing_batches", partial(failing_batches, max_in_memory=40))
+    feed = awkward.tables(seed=5)[FEED]
+    warehouse = Warehouse.create(spark, str(tmp_path))
+    load_batches(warehouse, frame(spark, FEED, feed))
+    assert_holds(warehouse, Database.holding({}).load_feed(feed))
+
+
 def test_a_load_survives_the_loss_of_every_first_task_attempt(spark, tmp_path):
     if spark.sparkContext.master != "local[*, 2]":
         pytest.skip("a session that doesn't retry tasks was running already")
@@ -156,6 +167,34 @@ def test_single_batch_raises_its_first_error_and_changes_nothing(spark, warehous
     assert warehouse.snapshot() == before
 
 
+def test_nine_plain_columns_load_in_any_order_under_new_numbers(spark, warehouse):
+    def load(*lines: str):
+        return load_batch(warehouse, feed_of(spark, lines).select(*FLAT_FIELDS)).first()
+
+    first = load(",UT,2020,F,Eighth,8,1,30,3000", "Utah,UT,2020,M,,8,1,30,3000")
+    with pytest.raises(BatchRejected, match=r"fact key \(UT, 2021, 8, F\)"):
+        load(",UT,2021,F,,8,1,30,3000", ",UT,2021,F,,8,1,30,3000")
+    with pytest.raises(BatchRejected, match="Idaho already belongs"):
+        load("Idaho,ID,2021,F,,8,1,30,3000", "Idaho,IO,2021,F,,8,1,30,3000")
+    second = load(",UT,2021,F,,8,1,30,3000")
+    assert [(row.batch_id, row.facts_added) for row in (first, second)] == [(1, 2), (2, 1)]
+
+
+def test_a_view_is_inserted_whole_and_a_dirty_feed_not_at_all(spark, data_dir, caplog):
+    given = read_dataset(data_dir)
+    states, years, levels = (dict(given[table]) for table in (STATES, YEARS, LEVELS))
+    members = defaultdict(list)
+    for state, year, code, _, *measures in given[FACTS]:
+        if state in states and year in years and code in levels:
+            members["state", state, states[state], None].append(measures)
+            members["year", str(year), None, years[year]].append(measures)
+            members["education", str(code), levels[code], None].append(measures)
+    assert bag(jobs.view_insert(spark, data_dir)) == bag(
+        (*member, len(facts), *map(sum, zip(*facts))) for member, facts in members.items()
+    )
+    assert ("The feed was not inserted" in caplog.text) == bool(given[FEED])
+
+
 def test_null_labels_read_back_as_the_stored_ones(spark, warehouse):
     load_batch(warehouse, feed_of(spark, [",TX,2020,F,,6,-5,26.55,3000"]))
     assert tuples(warehouse.star().slice(2020)) == [

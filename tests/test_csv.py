@@ -9,10 +9,10 @@ import pytest
 from natalis.plans.loading import csv_import
 from natalis.plans.loading.csv_import import REJECTED_LINES, ExportMismatch
 from natalis.schema import CSV_LINES, FACTS, FLAT_FIELDS, LEVELS, STATES, YEARS
+from natalis.session import settings
 from natalis.sources import csv_files
 from natalis.sources.warehouse import Warehouse
 from tests.support import example, row_by_row
-from tests.support.settings import settings
 from tests.support.tables import bag, frame, star_from, tuples
 
 ODD_VALUES = [
@@ -79,7 +79,7 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
 
 def test_line_breaks_inside_quotes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 2)
-    runaway = '"stray' + "\nline" * csv_files.MAX_RECORD_LINES + '"'
+    runaway = '"stray' + "\nline" * 1000 + '"'
     records = ['"two\nline header"', '"A\r\n\n""B""",,,,,,,,1', runaway, "C,,,,,,,,2", '"open\nend']
     path = tmp_path / "file.csv"
     path.write_bytes("\r\n".join(records).encode())
@@ -92,6 +92,45 @@ def test_line_breaks_inside_quotes(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    name, path = "line\n" * 1500, tmp_path / "file.csv"
+    path.write_text(example.csv_text(f'"{name}",TX,2020,F,,6,1,30,3000'))
+    errors = csv_files.type_errors(csv_files.read_csv(spark, str(path), multi_line=True))
+    assert tuples(errors) == [(1, 2, "state", "too_long", name)]
+
+
+def test_a_file_with_a_stray_quote_is_set_aside_whole(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    lines = [example.LINES[0], '"stray', *(f",TX,{n},F,,6,1,30,3000" for n in range(5000))]
+    (folder / "1.csv").write_text(example.csv_text(*lines))
+    sound = example.csv_text('"Tex\nas",TX,2020,F,Six,6,1,30,3000', ",TX,2021,F,,6,1,30,3000")
+    (folder / "2.csv").write_text(sound, newline="\r\n")
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    outcomes = csv_import.import_csv(warehouse, str(folder), multi_line=True).orderBy("file_id")
+    assert tuples(outcomes.select("first_bad_line", "facts_added")) == [(3, 0), (None, 2)]
+    kept = warehouse.snapshot().read(REJECTED_LINES).orderBy("line_no")
+    assert [row.line for row in kept.collect()] == [example.HEADER, *lines]
+    assert tuples(warehouse.star().states) == [("TX", "Tex\r\nas")]
+
+
+def test_files_that_are_not_read_get_an_outcome_too(spark, tmp_path):
+    folder = tmp_path / "in"
+    (folder / ".old").mkdir(parents=True)
+    for name in ("_2020.csv", ".old/a.csv", "b.csv"):
+        (folder / name).write_text(example.csv_text(*example.LINES))
+    for name in ("empty.csv", "_SUCCESS"):
+        (folder / name).touch()
+    outcomes = csv_import.import_csv(Warehouse.create(spark, f"{tmp_path}/warehouse"), str(folder))
+    named = outcomes.selectExpr("file_id", "split(file_name, '/in/')[1]", "failed_check")
+    assert sorted(tuples(named)) == [
+        (1, ".old/a.csv", "skipped"),
+        (2, "_2020.csv", "skipped"),
+        (3, "empty.csv", "skipped"),
+        (4, "b.csv", None),
+    ]
+
+
 def test_import_takes_each_file_wholly_or_not_at_all(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
@@ -152,6 +191,11 @@ def test_export_reads_back_without_loss(spark, tmp_path, line_breaks):
     assert all(file.read_text("utf-8").startswith(",".join(FLAT_FIELDS) + "\n") for file in files)
 
 
+def test_an_export_is_checked_without_a_staged_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(csv_files, "materialize")
+    csv_import.export_csv(star_from(spark, example.TABLES), str(tmp_path / "export"))
+
+
 def test_an_overlong_stored_label_is_exported_whole_and_refused_on_import(spark, tmp_path):
     too_long = [(key, name * 20) for key, name in example.TABLES[STATES]]
     csv_import.export_csv(star_from(spark, example.TABLES | {STATES: too_long}), f"{tmp_path}/x")

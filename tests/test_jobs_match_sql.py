@@ -18,6 +18,8 @@ SIZE_SENSITIVE = (
     "label_conflict_groups",
     "load_with_quarantine",
     "stream_threshold_alerts",
+    "fact_history",
+    "store_repair",
 )
 
 

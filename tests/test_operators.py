@@ -11,10 +11,11 @@ from natalis.operators.claims import failing_batches
 from natalis.operators.components import lowest_connected
 from natalis.operators.edit_distance import MAX_PAIRS_PER_FRAME, within_two_edits
 from natalis.operators.joins import is_small, lookup, narrowed, with_parent
-from natalis.operators.ordering import in_blocks, running_sum
+from natalis.operators.kmeans import NotSettled, seed_centres, with_cluster
+from natalis.operators.ordering import in_blocks, running_sum, with_neighbour
+from natalis.session import settings
 from natalis.sources.scratch import materialize
 from tests.support.distance import edit_distance
-from tests.support.settings import settings
 from tests.support.tables import bag, frame, tuples
 
 
@@ -123,3 +124,24 @@ def test_a_small_increment_narrows_a_long_history(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         assert narrowed(spark.range(10_000), spark.range(5), ["id"]).count() == 5
         assert narrowed(spark.range(10_000), spark.range(5_000), ["id"]).count() == 10_000
+
+
+def test_neighbours_are_found_across_blocks(spark, as_if_large):
+    rows = with_neighbour(in_blocks(spark.range(50), "id"), "struct(id)", "before", "id")
+    rows = with_neighbour(rows, "struct(id)", "after", "id", following=True)
+    assert sorted(tuples(rows.selectExpr("id", "before.id AS a", "after.id AS b"))) == list(
+        zip(range(50), [None, *range(49)], [*range(1, 50), None])
+    )
+
+
+def test_every_point_can_become_a_seed(spark):
+    far = [[1e9 * n] for n in (1, 2, 3)]
+    points = spark.range(20_000).selectExpr("array(IF(id IN (1, 2, 3), id * 1e9, id)) AS point")
+    for centres in seed_centres(points.selectExpr("*", "1 AS copies"), k=4, trials=3):
+        assert sorted(centres)[1:] == far
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    points = spark.range(2000).selectExpr("sqrt(id) AS x")
+    with pytest.raises(NotSettled):
+        with_cluster(points, ["x"], 5, tolerance=0, max_steps=2)

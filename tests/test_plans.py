@@ -8,15 +8,16 @@ from urllib.parse import urlparse
 import pytest
 
 from natalis.plans.analytics.jobs import rolling_metrics, top_education_levels
-from natalis.plans.loading.faults import claims_of
+from natalis.plans.loading.batches import load_batches
+from natalis.plans.loading.faults import claims_of, summarise
 from natalis.plans.quality.jobs import check_domain
 from natalis.plans.quality.keys import duplicate_keys
 from natalis.plans.reports.jobs import consolidated_report, report_education, sql_entry_points
-from natalis.session import in_parallel
+from natalis.session import in_parallel, settings
 from natalis.sources.csv_files import split_records, typed_rows
 from natalis.sources.dataset import Dataset
 from natalis.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support.settings import settings
+from natalis.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -62,7 +63,8 @@ def test_a_check_reads_only_its_columns(data, plan_of):
 
 
 def test_rankings_drop_rows_before_they_shuffle(data, plan_of):
-    for rows in (top_education_levels(data.spark, data.folder), claims_of(data.feed, data.star)):
+    claims = claims_of(data.feed, summarise(data.feed), data.star)
+    for rows in (top_education_levels(data.spark, data.folder), claims):
         assert "row_number(), 3, Partial" in plan_of(rows)
 
 
@@ -86,11 +88,26 @@ def test_a_much_repeated_fact_key_is_checked_in_many_tasks(data, as_if_large):
         "3L AS education_level_code",
         "'F' AS gender",
     )
-    tasks = duplicate_keys(feed, data.facts).selectExpr("spark_partition_id() AS task")
+    tasks = duplicate_keys(feed, data.star).selectExpr("spark_partition_id() AS task")
     sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == 299_999 and max(sizes) < 100_000
 
 
+@pytest.mark.parametrize("size", ["spark", "as_if_large"])
+def test_a_load_scans_the_feed_four_times(data, tmp_path, request, size):
+    request.getfixturevalue(size)
+    scanned = data.spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    warehouse = Warehouse.create(data.spark, str(tmp_path), data.star)
+    load_batches(warehouse, data.feed.mapInArrow(counting, data.feed.schema))
+    assert scanned.value == 4 * data.feed.count()
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())

@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from natalis.functions.metrics import METRICS, METRICS_FROM_SUMS
-from natalis.plans.reports import sections, sql_functions
+from natalis.plans.reports import jobs, sections, sql_functions
 from natalis.plans.reports.consolidated import consolidated_report, year_bounds
 from natalis.plans.reports.text import metric_lines, report_text, write_text
 from natalis.schema import FACTS, LEVELS, YEARS
+from natalis.session import settings
 from tests.support import example
-from tests.support.settings import settings
 from tests.support.tables import bag, frame, star_from, tuples
 
 # Ohio has exactly 200,000 births in 2016 and Alabama needs its unknown-education row to pass.
@@ -145,6 +145,7 @@ def test_sql_functions_agree_with_the_dataframes(spark, star):
         "report_gender(2019)": sections.report_gender(star, 2019),
         "report_education(2016)": sections.report_education(star, 2016),
         **{f"consolidated_report({n})": consolidated_report(star, n) for n in (0, 3, 2**62)},
+        **{f"report_text({n})": report_text(star, n) for n in (0, 1, 4)},
     }
     for call, expected in calls.items():
         assert bag(spark.sql(f"SELECT * FROM {call}")) == bag(expected), call
@@ -162,7 +163,14 @@ def test_sql_functions_agree_with_the_dataframes(spark, star):
     assert bag(spark.sql(f"{years} WHERE is_leap_year(y)")) == bag(zip([2000, 2020, -4, 0]))
 
 
-def test_sql_refuses_a_negative_n_even_without_data(spark):
+@pytest.mark.parametrize("function", ["consolidated_report", "report_text"])
+def test_sql_refuses_a_negative_n_even_without_data(spark, function):
     sql_functions.register(star_from(spark, {}))
     with pytest.raises(PySparkException, match="Invalid number of years"):
-        spark.sql("SELECT * FROM consolidated_report(-1)").collect()
+        spark.sql(f"SELECT * FROM {function}(-1)").collect()
+
+
+def test_pages_from_sql_equal_those_from_python(spark, datasets, as_if_large):
+    pages = {n: tuples(jobs.report_text(spark, datasets["awkward"], n)) for n in (8, 1000)}
+    expected = [(n, *line) for n, page in pages.items() for line in page]
+    assert bag(jobs.sql_report_text(spark, datasets["awkward"])) == bag(expected)

@@ -1,18 +1,24 @@
 """Cutting a stream differently, stopping it and replaying it never change what it writes."""
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from natalis.plans.loading.batches import LOAD_LOG
-from natalis.sources.store import Snapshot
+from natalis.schema import FACTS, FEED, MESSAGES
+from natalis.sources.store import Snapshot, Store
 from natalis.sources.warehouse import Warehouse
 from natalis.streaming import inbox, jobs, sink
+from natalis.streaming.corrections import watch_corrections
 from natalis.streaming.csv_load import watch_csv_folder
+from natalis.streaming.feed_monitors import watch_duplicate_keys
+from natalis.streaming.running_report import watch_state_figures
 from tests.support import example
 from tests.support.duck import compare_with_sql
-from tests.support.tables import bag, tuples
+from tests.support.tables import bag, frame, tuples
 
 MONITORS = [
     jobs.stream_running_report,
@@ -54,7 +60,6 @@ def test_more_instalments_with_crashes_give_the_same_result(spark, datasets, mon
         backfill(history, order, folder, crash_and_resume, instalments)
 
     monkeypatch.setattr(inbox, "backfill", unlucky_backfill)
-    monkeypatch.setattr(sink, "MAX_SEGMENTS", 2)
     result = job(spark, datasets["awkward"], instalments=4).toArrow()
     assert compare_with_sql(result, job, datasets["awkward"]) is None
 
@@ -89,3 +94,64 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     ]
     for table, rows in warehouse.star().tables.items():
         assert bag(rows) == bag(example.TABLES[table])
+
+
+@pytest.mark.parametrize("max_bytes", [None, 1])
+def test_files_load_in_their_order_of_arrival_together_or_apart(spark, tmp_path, max_bytes):
+    folder, warehouse = tmp_path / "in", Warehouse.create(spark, str(tmp_path / "warehouse"))
+    folder.mkdir()
+    for number in (9, 10):
+        line = f"Texas,TX,2020,F,Sixth,6,{number},30,3000"
+        (folder / f"{number}.csv").write_text(example.csv_text(line))
+        os.utime(folder / f"{number}.csv", (1_700_000_000 + number,) * 2)
+    watch_csv_folder(warehouse, str(folder), max_bytes=max_bytes).awaitTermination()
+    assert tuples(warehouse.star().facts.select("births")) == [(9,)]
+    assert warehouse.snapshot().version == (3 if max_bytes else 2)
+
+
+def test_no_file_is_passed_over_in_silence(spark, tmp_path):
+    folder, warehouse = tmp_path / "in", Warehouse.create(spark, str(tmp_path / "warehouse"))
+    folder.mkdir()
+    (folder / "empty.csv").touch()
+    for name in ("_2020.csv", "1.csv"):
+        (folder / name).write_text(example.csv_text(*example.LINES))
+        watch_csv_folder(warehouse, str(folder)).awaitTermination()
+    log = warehouse.snapshot().read(LOAD_LOG)
+    named = log.selectExpr("batch_id", "split(source, '/in/')[1]", "failed_check")
+    assert sorted(tuples(named)) == [
+        (1, "_2020.csv", "skipped"),
+        (2, "empty.csv", "skipped"),
+        (3, "1.csv", None),
+    ]
+
+    shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(sink.CheckpointMismatch):
+        watch_csv_folder(Warehouse.open(spark, str(tmp_path / "copy")), str(folder))
+
+
+@pytest.mark.parametrize("watch", [watch_duplicate_keys, watch_corrections, watch_state_figures])
+def test_a_small_micro_batch_touches_little_of_a_long_history(spark, tmp_path, watch):
+    table = MESSAGES if watch is watch_corrections else FEED
+    stored = {"facts": frame(spark, FACTS, [])} if watch is watch_state_figures else {}
+    store, folder = Store(spark, str(tmp_path / "store")), str(tmp_path / "inbox")
+
+    def deliver(numbers: range):
+        fixed = {"state_abbreviation": "TX", "year": 2020, "gender": "F", "batch_id": 1, "births": 1}
+        fixed |= {"mother_average_age": 30, "average_birth_weight": 3000}
+        own = ({"ordinal": n, "message_id": n, "education_level_code": n % 5000} for n in numbers)
+        rows = [tuple(map((fixed | row).get, table.columns)) for row in own]
+        frame(spark, table, rows).write.parquet(f"{folder}/{numbers.start}")
+        query = watch(store, inbox.arrivals(spark, folder, table), **stored)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"]
+
+    deliver(range(10_000))
+    history = set(tmp_path.glob("store/*/*/*.parquet"))
+    # Made-up damage: reading anything but the one row of figures would fail.
+    for path in history:
+        if "state_figures" not in path.parts:
+            path.write_bytes(b"not parquet")
+    for state in deliver(range(10_000, 10_005)):
+        assert state["numRowsUpdated"] <= 10 and state["numRowsTotal"] >= 5000
+    written = set(tmp_path.glob("store/*/*/*.parquet")) - history
+    assert 1 <= sum(pq.read_metadata(path).num_rows for path in written) <= 5

@@ -1,23 +1,41 @@
 """Commits, crashes, concurrent writers, and the loads that take single rows or messages."""
 
+from calendar import isleap
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
-from natalis.plans.loading import direct, jobs
+from natalis.plans.loading import direct, history, jobs
 from natalis.plans.loading.dimensions import merge_members, merge_years
 from natalis.plans.loading.quarantine import QUARANTINE
+from natalis.plans.loading.takeover import QUARANTINES
 from natalis.plans.quality.audit import audit
 from natalis.plans.reports import figures, sql_functions
 from natalis.plans.reports.consolidated import consolidated_report
-from natalis.schema import EDUCATION, FACTS, FEED, LEVELS, MESSAGES, STATE, STATES, YEARS
+from natalis.plans.reports.sections import birth_metrics
+from natalis.schema import (
+    EDUCATION,
+    FACTS,
+    FEED,
+    LEGACY_TABLES,
+    LEVELS,
+    MESSAGES,
+    STAR_TABLES,
+    STATE,
+    STATE_YEAR,
+    STATES,
+    YEARS,
+)
 from natalis.session import in_parallel
 from natalis.sources.dataset import Dataset
 from natalis.sources.store import CommitConflict, Snapshot, Store
 from natalis.sources.warehouse import Warehouse, star_of
 from natalis.star import Star
+from natalis.streaming.feed_load import watch_batches
+from natalis.streaming.inbox import arrivals
+from natalis.streaming.jobs import concurrent_loads
 from tests.support import example
 from tests.support.row_by_row import Database
 from tests.support.tables import bag, frame, read_dataset, star_from, tuples
@@ -53,7 +71,9 @@ def test_an_append_changes_neither_earlier_files_nor_open_readers(spark, warehou
     assert bag(warehouse.star().facts) == bag([*example.TABLES[FACTS], NEW_FACT])
 
 
-def test_years_are_read_without_opening_the_others(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("size", ["spark", "as_if_large"])
+def test_years_are_read_without_opening_the_others(spark, warehouse, tmp_path, request, size):
+    request.getfixturevalue(size)
     # Made-up damage: reading these files would fail.
     for path in tmp_path.glob("birth_facts/*/year=2019/*.parquet"):
         path.write_bytes(b"not parquet")
@@ -61,6 +81,8 @@ def test_years_are_read_without_opening_the_others(spark, warehouse, tmp_path):
     assert len(warehouse.star().slice(2017).collect()) == 1
     assert len(consolidated_report(warehouse.star(), 2).collect()) == 10
     assert len(spark.sql("SELECT * FROM consolidated_report(2)").collect()) == 10
+    assert len(spark.sql("SELECT * FROM report_states(2016)").collect()) == 2
+    assert len(spark.sql("SELECT * FROM report_text(2)").collect()) == 18
 
 
 def test_compaction_keeps_every_row(spark, warehouse):
@@ -97,39 +119,59 @@ def test_exactly_one_racing_commit_wins(spark, tmp_path):
         assert store.snapshot() == Snapshot(store, version, {}, {"writer": won.index(True)})
 
 
-@pytest.mark.parametrize(("rival", "plans"), [(("ID", "Idaho"), 1), (("XX", "Utah"), 2)])
-def test_an_overtaken_writer_plans_again_only_after_a_collision(spark, warehouse, rival, plans):
-    seen = []
+def test_a_second_writer_is_refused_and_stores_nothing(spark, warehouse):
+    def overtaken(star):
+        warehouse.snapshot().append({STATES: frame(spark, STATES, [("ID", "Idaho")])})
+        return {STATES: frame(spark, STATES, [("UT", "Utah")])}
 
-    def plan(star):
-        if not seen:
-            warehouse.snapshot().append({STATES: frame(spark, STATES, [rival])})
-        seen.append(star)
-        return {STATES: frame(spark, STATES, [("UT", "Utah")]).join(star.states, "state", "anti")}
+    with pytest.raises(CommitConflict, match="one writer at a time"):
+        warehouse.insert(overtaken)
+    assert bag(warehouse.star().states) == bag([*example.TABLES[STATES], ("ID", "Idaho")])
 
-    warehouse.insert(plan)
-    assert len(seen) == plans
-    assert warehouse.star().states.where("state = 'Utah'").count() == 1
 
+def test_stray_files_among_the_commits_are_harmless(warehouse, tmp_path):
+    before = warehouse.snapshot()
+    for name in (".DS_Store", "2 copy", "99"):
+        (tmp_path / "_commits" / name).touch()
+    assert warehouse.snapshot() == before
 
-def test_concurrent_senders_end_as_if_they_had_taken_turns(spark, datasets, tmp_path):
-    given = read_dataset(datasets["typical"])
-    log = jobs.concurrent_loads(spark, datasets["typical"], out=str(tmp_path))
-    warehouse, expected = Warehouse.open(spark, str(tmp_path)), Database.holding(given)
-    possible_totals = []
-    for version in range(3, warehouse.snapshot().version + 1):
-        loaded = {row.batch_id for row in log.where(f"loaded AND version = {version}").collect()}
-        expected.load_feed([row for row in given[FEED] if row[1] in loaded])
-        possible_totals.append(sum(births for births, _, _ in expected.facts.values()))
-
-    assert bag(log.select("batch_id")) == bag({(row[1],) for row in given[FEED]})
-    assert len(expected.origins) > len(given[FEED]) / 3
-    assert all(first_bad is None for first_bad, *_ in expected.log.values())
+
+def test_senders_deliver_at_once_and_readers_see_whole_batches(spark, datasets, tmp_path):
+    given, folder = read_dataset(datasets["awkward"]), str(tmp_path / "inbox")
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"), star_from(spark, given))
+    reader, feed = warehouse.star(), frame(spark, FEED, given[FEED])
+
+    def send(sender: int) -> None:
+        feed.where(f"pmod(batch_id, 3) = {sender}").write.parquet(f"{folder}/{sender}")
+
+    in_parallel(spark, send, range(3))
+    watch_batches(warehouse, arrivals(spark, folder, FEED)).awaitTermination()
+    expected = Database.holding(given).load_feed(given[FEED]).tables()
     for table, rows in warehouse.star().tables.items():
-        assert bag(rows) == bag(expected.tables()[table])
-    for report in (tmp_path / "totals").iterdir():
-        (total,) = spark.read.parquet(str(report)).selectExpr("sum(births)").first()
-        assert total in possible_totals
+        assert (bag(reader.tables[table]), bag(rows)) == (bag(given[table]), bag(expected[table]))
+
+
+def test_batches_through_the_inbox_load_as_if_they_had_taken_turns(spark, datasets):
+    given = read_dataset(datasets["typical"])
+    expected = Database.holding(given).load_feed(given[FEED]).log
+    log = concurrent_loads(spark, datasets["typical"], instalments=3)
+    assert bag(log.select("batch_id", "first_bad_ordinal", "failed_check", "facts_added")) == bag(
+        (batch_id, *entry[:3]) for batch_id, entry in expected.items()
+    )
+
+
+def test_a_takeover_stores_or_quarantines_every_row(spark, datasets, tmp_path):
+    given = read_dataset(datasets["awkward"])
+    found = tuples(jobs.store_repair(spark, datasets["awkward"], str(tmp_path)))
+    outcomes, written = {row[:2]: row[2] for row in found}, Store(spark, str(tmp_path)).snapshot()
+    assert len(set(outcomes.values())) == 8
+    for table, legacy in zip(STAR_TABLES, LEGACY_TABLES):
+        rows = [(*row, outcomes[table.name, row[0]]) for row in given[legacy]]
+        kept = [row[1:-1] for row in rows if row[-1] == "kept"]
+        kept += [(row[1], isleap(row[1])) for row in rows if row[-1] == "corrected"]
+        removed = [row for row in rows if row[-1] not in ("kept", "corrected")]
+        assert bag(written.read(table)) == bag(kept)
+        assert bag(written.read(QUARANTINES[table])) == bag(removed)
 
 
 def test_quarantine_keeps_all_constraints_and_loses_no_row(spark, datasets, tmp_path):
@@ -211,12 +253,59 @@ def test_upsert_rewrites_only_changed_years_and_can_be_repeated(spark, warehouse
         assert folders == {"year=2016": 1, "year=2017": 2, "year=2019": 2}
 
 
-def test_repeating_a_refresh_counts_nothing_twice(spark, tmp_path):
-    store, facts = Store(spark, str(tmp_path)), frame(spark, FACTS, example.TABLES[FACTS])
-    late = frame(spark, MESSAGES, [(1, None, "OH", 2016, 6, "M", 1, 30, 3000)])
-    for _ in range(2):
-        figures.save_figures(store, facts)
-        figures.refresh(store, facts, late)
+def test_an_older_message_in_a_later_call_changes_nothing(spark, warehouse):
+    def send(message_id: int, day: int, births: int) -> tuple:
+        message = (message_id, datetime(2026, 1, day), *NEW_FACT[:4], births, *NEW_FACT[5:])
+        winner = direct.upsert_facts(warehouse, frame(spark, MESSAGES, [message])).first()
+        stored = warehouse.star().slice(2017, state="Texas").first()
+        return winner.message_id, winner.action, stored.births
+
+    assert send(1, day=9, births=90) == (1, "inserted", 90)
+    assert send(2, day=1, births=10) == (1, "confirmed", 90)
+    assert send(3, day=12, births=90) == (3, "confirmed", 90)
+    assert send(4, day=11, births=110) == (3, "confirmed", 90)
+    assert send(5, day=12, births=120) == (5, "updated", 120)
+
+
+def test_versions_reproduce_the_report_of_any_moment(spark, warehouse):
+    sent = [(1, 5, 30), (1, 5, 30), (2, 2, 20), (3, 3, 20), (4, None, 15), (5, 7, 10)]
+    messages = [
+        (number, day and datetime(2026, 1, day), "OH", 2017, 6, "M", births, 29.9, 3200)
+        for number, day, births in sent
+    ]
+    star = warehouse.star()
+    versions = history.fact_versions(star, frame(spark, MESSAGES, messages))
+    own = versions.where("year = 2017").orderBy("version")
+    assert tuples(own.selectExpr("births", "day(valid_from)", "day(valid_to)", "is_current")) == [
+        (10, None, None, False),
+        (15, None, 2, False),
+        (20, 2, 5, False),
+        (30, 5, 7, False),
+        (10, 7, None, True),
+    ]
+    for day, births in ((1, 15), (5, 30), (9, 10)):
+        report = history.report_as_of(star, versions, datetime(2026, 1, day), 2)
+        totals = report.where("section = 'total'").select("year", "births")
+        assert sorted(tuples(totals)) == [(2016, 610_001), (2017, births)]
+
+
+def test_a_refresh_equals_a_recomputation_after_any_change(spark, warehouse, tmp_path):
+    store = Store(spark, str(tmp_path / "figures"))
+
+    def message(number: int, *fact):
+        return frame(spark, MESSAGES, [(number, None, *fact)])
+
+    def refreshed():
+        figures.refresh(store, warehouse)
         current = figures.current_figures(store)
-        changed = current.where("added_facts > 0").select("births", "was_listed", "is_listed")
-        assert (tuples(changed), current.count()) == ([(200_001, False, True)], 5)
+        recomputed = birth_metrics(warehouse.star(), *STATE_YEAR)
+        assert bag(current.select(*recomputed.columns)) == bag(recomputed)
+        return tuples(current.where("added_facts > 0").select("births", "was_listed", "is_listed"))
+
+    assert refreshed() == []
+    direct.insert_facts(warehouse, message(1, "OH", 2016, 6, "M", 1, 45, 3000))
+    assert refreshed() == refreshed() == [(200_001, False, True)]
+    direct.upsert_facts(warehouse, message(2, "OH", 2016, 6, "M", 0, 30, 3000))
+    assert refreshed() == [(200_000, False, False)]
+    warehouse.compact()
+    assert refreshed() == [(200_000, False, False)]

@@ -1,0 +1,14 @@
+-- Each URL's parts and its rule. The scores from links are left out.
+WITH parts AS (
+    SELECT page_id,
+           translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+), rules(rule_host, rule_path) AS (
+    VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'),
+           ('net', '/es/'), ('net', '/fr/')
+)
+SELECT page_id, host, path, max_by(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY ALL

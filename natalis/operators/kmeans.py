@@ -1,7 +1,7 @@
 """K-means that gives the same clusters however the points are partitioned, and none empty.
 
-MLlib's k-means promises neither. Here several trials of k-means++ and Lloyd's steps run side by side
-over all points, each step as one aggregation, and every random choice is a hash of the points.
+MLlib's k-means promises neither. Here several trials of k-means++ and Lloyd's steps run side by
+side over all points, each step as one aggregation, and every random choice is a hash of the points.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from natalis.operators.grouping import aggregate
 from natalis.sources.scratch import materialize
 
+# All trials take this many of Lloyd's steps; only the best one then goes on until it settles.
+TRIAL_STEPS = 5
+
 Centres = list[list[float]]
 
 
@@ -65,29 +68,34 @@ def seed_centres(counted: DataFrame, k: int, trials: int) -> list[Centres]:
 
 def _settle(counted: DataFrame, starts: list[Centres], tolerance: float, max_steps: int) -> Centres:
     """The best centres after Lloyd's steps. A trial that would empty a cluster stops before that,
-    and is chosen only if all do."""
-    axes = range(len(starts[0][0]))
+    and is chosen only if no other has settled."""
+    means = (f"sum(copies * point[{axis}]) / sum(copies)" for axis in range(len(starts[0][0])))
     summary = (
         "sum(copies) AS size",
         f"sum(IF(nearest.n = {_nearest('point', 'before')}.n, 0, copies)) AS moved",
         "sum(copies * nearest.distance) AS cost",
-        f"array({', '.join(f'sum(copies * point[{axis}]) / sum(copies)' for axis in axes)}) AS mean",
+        f"array({', '.join(means)}) AS mean",
     )
     running, results = {trial: (own, own) for trial, own in enumerate(starts)}, []
     for step in range(max_steps + 1):
         rows = _per_trial(counted, running)
         rows = rows.selectExpr("*", f"{_nearest('point', 'centres')} AS nearest")
         found = sorted(aggregate(rows, ["trial", "nearest.n"], *summary).collect())
+        costs = {}
         for trial, group in groupby(found, attrgetter("trial")):
             clusters, (before, centres) = list(group), running.pop(trial)
-            size, moved, cost = (sum(c[name] for c in clusters) for name in ("size", "moved", "cost"))
+            size, moved, cost = map(sum, zip(*((c.size, c.moved, c.cost) for c in clusters)))
             emptied = len(clusters) < len(centres)
             if emptied or (step and moved <= tolerance * size):
                 results.append((emptied, stable(cost), before))
             else:
                 running[trial] = centres, [list(map(stable, cluster.mean)) for cluster in clusters]
+                costs[trial] = stable(cost)
         if not running:
             return min(results)[-1]
+        if step == TRIAL_STEPS:
+            best = min(costs, key=costs.get)
+            running = {best: running[best]}
     raise NotSettled(f"The clusters still change after {max_steps} steps")
 
 

@@ -72,8 +72,9 @@ _REQUIRED = {
 def summarise(rows: DataFrame) -> DataFrame:
     """All that the checks need to know of the rows apart from their fact keys, from one scan.
 
-    Each batch's rows are grouped twice, with a ``row_count`` and the first ``ordinal``: ``by_level``
-    on their education code and label, and otherwise on their year, state and own fault, if any.
+    Each batch's rows are grouped twice, with a ``row_count`` and the first ``ordinal``:
+    ``by_level`` on their education code and label, and otherwise on their year, state and own
+    fault, if any.
     """
     cases = [(f"NOT {KNOWN_GENDER}", Step.GENDER, GENDER_MESSAGE)]
     if "unreadable" in rows.columns:

@@ -83,7 +83,7 @@ def view_insert(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 
 def store_repair(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rebuild the legacy tables as a sound warehouse, and tell what became of each of their rows."""
+    """Rebuild the legacy tables as a sound warehouse, and tell what became of each row."""
     legacy = Dataset(spark, data_dir).legacy
     return takeover.take_over(legacy, out or new_folder(spark, "warehouse"))
 

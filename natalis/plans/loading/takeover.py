@@ -1,8 +1,9 @@
 """Taking over tables that were kept without constraints, as a sound warehouse.
 
-Rows pass the stages ``null_value``, ``gender``, ``too_long``, ``duplicate_key``, ``duplicate_label``
-and ``no_parent`` in turn, and each stage sees only what the earlier ones left. Of rows that share a
-key or a label, the first written stays. The only value that is ever changed is a wrong leap flag.
+Rows pass the stages ``null_value``, ``gender``, ``too_long``, ``duplicate_key``,
+``duplicate_label`` and ``no_parent`` in turn, and each stage sees only what the earlier ones left.
+Of rows that share a key or a label, the first written stays. The only value that is ever changed is
+a wrong leap flag.
 """
 
 from pyspark.sql import DataFrame
@@ -64,7 +65,7 @@ def take_over(legacy: Star, root: str) -> DataFrame:
 
 
 def _judge(legacy: Star, table: Table) -> DataFrame:
-    """A table's rows with the ``reason`` for removing them, as far as the table itself shows one."""
+    """A table's rows with the ``reason`` for removing them, if the table alone shows one."""
     required = all_present(name for name in table.columns if name != "leap")
     rows = legacy.tables[table].selectExpr("*", f"IF({required}, NULL, 'null_value') AS reason")
     if table is FACTS:
@@ -75,7 +76,8 @@ def _judge(legacy: Star, table: Table) -> DataFrame:
 
     unique = (key for owner, key in UNIQUE_KEYS if owner is table)
     for key, reason in zip(unique, ("duplicate_key", "duplicate_label")):
-        groups = aggregate(rows.where("reason IS NULL"), key, "min(row_id) AS first", "count(*) AS n")
+        left = rows.where("reason IS NULL")
+        groups = aggregate(left, key, "min(row_id) AS first", "count(*) AS n")
         shared = materialize(groups.where("n > 1").drop("n"))
         rows = lookup(rows, shared, key, "left", spread_by="row_id")
         rows = _failing(rows, "row_id > first", reason).drop("first")

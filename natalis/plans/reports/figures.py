@@ -1,7 +1,7 @@
 """Saved figures per state and year, which late facts update without a new pass over the old ones.
 
-The table holds mergeable sums rather than finished metrics, so an update equals a recomputation.
-It is committed with the version of the facts that it reflects, so nothing is counted twice or missed.
+The table holds mergeable sums rather than finished metrics, so an update equals a recomputation. It
+is committed with the version of the facts that it reflects, so nothing is counted twice or missed.
 """
 
 from pyspark.sql import DataFrame

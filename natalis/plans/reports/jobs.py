@@ -160,7 +160,7 @@ def sql_entry_points(spark: SparkSession, data_dir: str, year: int = 2020) -> Da
 def sql_report_text(
     spark: SparkSession, data_dir: str, year_counts: Sequence[int] = (0, 8, 1000)
 ) -> DataFrame:
-    """Register the SQL functions, and call for the printed report of each number of years, ``n``."""
+    """Register the SQL functions, and get the printed report of each number of years, ``n``."""
     sql_functions.register(Dataset(spark, data_dir).star)
     calls = (f"SELECT {n:d} AS n, line_no, line FROM report_text({n:d})" for n in year_counts)
     return spark.sql(" UNION ALL ".join(calls))

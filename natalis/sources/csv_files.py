@@ -91,13 +91,14 @@ def join_quoted_lines(
     """Merge the lines that quotes hold together into records, numbered like their first lines.
 
     Only lines with an odd number of quotes open or close such a record, so only they are put in
-    order. A quote that is never closed makes one malformed record of the rest of its file, for which
-    its line stands. If ``lines`` has further columns, ``extend`` adds them to the merged records.
+    order. A quote that is never closed makes one malformed record of the rest of its file, for
+    which its line stands. If ``lines`` has further columns, ``extend`` adds them to the merged
+    records.
     """
     odd = lines.where(f"{quote_count('line')} % 2 = 1")
-    odd = materialize(odd.selectExpr("file_id", "line_no", f"line_no DIV {LINES_PER_BLOCK} AS block"))
+    odd = odd.selectExpr("file_id", "line_no", f"line_no DIV {LINES_PER_BLOCK} AS block")
     spans = aggregate(
-        running_sum(odd, "1", "number", ["file_id"], "line_no"),
+        running_sum(materialize(odd), "1", "number", ["file_id"], "line_no"),
         ["file_id", "(number + 1) DIV 2 AS pair"],
         "min(line_no) AS opened",
         "max(line_no) AS closed",
@@ -181,7 +182,7 @@ def convert_fields(records: DataFrame) -> DataFrame:
 
 
 def as_batches(converted_records: DataFrame) -> DataFrame:
-    """Records of ``convert_fields`` as the rows of a load: one batch per file, without its header."""
+    """Records of ``convert_fields`` as the rows of a load: a batch per file, without header."""
     return converted_records.where("line_no <> 1").selectExpr(
         "file_id AS batch_id", "line_no AS ordinal", *FLAT_FIELDS, "unreadable"
     )

@@ -20,7 +20,8 @@ class Location:
         name from the path's own level down, and its size."""
         for match in self._file_system.globStatus(self._path) or ():
             top = match.getPath() if match.isDirectory() else match.getPath().getParent()
-            prefix, files = top.toUri().toString(), self._file_system.listFiles(match.getPath(), True)
+            prefix = top.toUri().toString()
+            files = self._file_system.listFiles(match.getPath(), True)
             while files.hasNext():
                 file = files.next()
                 uri = file.getPath().toUri().toString()

@@ -6,9 +6,10 @@ change to new segment folders, and a numbered manifest then says which segments
     <root>/<table>/segment=<id>/[<partition>=<value>/]part-*.parquet
     <root>/_commits/<version>/manifest.json
 
-Nothing is ever overwritten or removed. Readers see whole commits, and a writer that dies leaves only
-segments that no manifest names. There is one writer at a time. Where folders are renamed atomically,
-as on HDFS and POSIX, a second one is refused with ``CommitConflict`` and has changed nothing.
+Nothing is ever overwritten or removed. Readers see whole commits, and a writer that dies leaves
+only segments that no manifest names. There is one writer at a time. Where folders are renamed
+atomically, as on HDFS and POSIX, a second one is refused with ``CommitConflict`` and has changed
+nothing.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ class Store:
             )
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite tables as one segment each, after many small commits have slowed their readers."""
+        """Rewrite tables as one segment each, after many small commits have slowed reads."""
         snapshot = self.snapshot()
         rows = {table: snapshot.read(table) for table in tables}
         for table in tables:

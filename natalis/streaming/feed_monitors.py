@@ -1,7 +1,7 @@
 """Monitors of the arriving feed: daily volume, contradicting labels and repeated fact keys.
 
-Each is one streaming aggregation on two levels, such as a day and each of its batches. All memory is
-in the state store, and a micro-batch appends a row for each group that it changed. So its cost
+Each is one streaming aggregation on two levels, such as a day and each of its batches. All memory
+is in the state store, and a micro-batch appends a row for each group that it changed. So its cost
 follows its own size, not the history's, and nothing is ever rewritten. Each monitor comes with a
 function that reads the current result from those rows.
 """
@@ -119,7 +119,7 @@ def watch_duplicate_keys(
 
 
 def repeated_keys(snapshot: Snapshot) -> DataFrame:
-    """Each repeated key with how often its measures were ``restated``: not those of its first row."""
+    """Each repeated key with how many rows ``restated`` the measures of its first row."""
     return aggregate(
         snapshot.read(REPEAT_UPDATES),
         FACT_KEY,

@@ -42,9 +42,9 @@ def backfill(
 ) -> None:
     """Bring a watcher up to date with a table, whose files need not be in order of arrival.
 
-    The rows are delivered unchanged to a new ``inbox``, in about equal ``instalments`` by ``order``,
-    or in more if those would exceed ``MAX_INSTALMENT_ROWS``. After each one the watcher is started,
-    resumes from its saved progress, takes it as one micro-batch and stops again.
+    The rows are delivered unchanged to a new ``inbox``, in about equal ``instalments`` by
+    ``order``, or in more if those would exceed ``MAX_INSTALMENT_ROWS``. After each one the watcher
+    is started, resumes from its saved progress, takes it as one micro-batch and stops again.
     """
     instalments = max(instalments, math.ceil(history.count() / MAX_INSTALMENT_ROWS))
     for number, condition in enumerate(_ranges(history, order, instalments)):

@@ -16,7 +16,7 @@ from natalis.sources.files import Location
 from natalis.sources.scratch import scratch_scope
 from natalis.sources.store import Progress, Rows, Snapshot, Store
 
-# Over rows with the column ``TAKEN_AT``, ``IS_NEW`` is true in the micro-batch in which a group first
+# Over rows with ``TAKEN_AT``, ``IS_NEW`` is true in the micro-batch in which a group first
 # appears. The clock stands still within a micro-batch, and shows the same time on a replay.
 TAKEN_AT = "current_timestamp() AS taken_at"
 IS_NEW = "min(taken_at) = max(taken_at) AS is_new"
@@ -27,8 +27,8 @@ class CheckpointMismatch(RuntimeError):
 
     def __init__(self, checkpoint: str):
         super().__init__(
-            f"{checkpoint} is missing, outdated or another stream's, so it can't tell what is stored "
-            "already. Restore it, or watch only the new deliveries under another name."
+            f"{checkpoint} is missing, outdated or another stream's, so it can't tell what is "
+            "stored already. Restore it, or watch only the new deliveries under another name."
         )
 
 

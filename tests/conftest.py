@@ -20,6 +20,7 @@ def spark():
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -2,18 +2,18 @@
 
 import math
 from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from natalis.plans.plain_sql import plain_sql
-from tests.support.tables import ALL_TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

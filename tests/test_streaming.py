@@ -136,8 +136,8 @@ def test_a_small_micro_batch_touches_little_of_a_long_history(spark, tmp_path, w
     store, folder = Store(spark, str(tmp_path / "store")), str(tmp_path / "inbox")
 
     def deliver(numbers: range):
-        fixed = {"state_abbreviation": "TX", "year": 2020, "gender": "F", "batch_id": 1, "births": 1}
-        fixed |= {"mother_average_age": 30, "average_birth_weight": 3000}
+        fixed = {"state_abbreviation": "TX", "year": 2020, "gender": "F", "batch_id": 1}
+        fixed |= {"births": 1, "mother_average_age": 30, "average_birth_weight": 3000}
         own = ({"ordinal": n, "message_id": n, "education_level_code": n % 5000} for n in numbers)
         rows = [tuple(map((fixed | row).get, table.columns)) for row in own]
         frame(spark, table, rows).write.parquet(f"{folder}/{numbers.start}")

@@ -49,7 +49,8 @@ class BlockMaxIndex(NamedTuple):
         step = _FIRST_BLOCKS
         while len(waiting):
             more, more_cosines = self._score(waiting[:step], terms, weights)
-            found, cosines = np.concatenate([found, more]), np.concatenate([cosines, more_cosines])
+            good = more_cosines >= (cosines[-1] if len(found) == k else 0)
+            found, cosines = np.append(found, more[good]), np.append(cosines, more_cosines[good])
             best = np.lexsort([found, -cosines])[:k]
             found, cosines, waiting, step = found[best], cosines[best], waiting[step:], 4 * step
             if len(found) == k:

@@ -35,6 +35,7 @@ from natalis.operators.grouping import aggregate, spread
 
 STEM_LENGTHS = range(3, 9)
 STEM_MARK = "*"
+MIN_RATE_RATIO = 4
 OTHER_WORDS = 0
 # So many other words count as one occurrence of their term, which would else drown all the rest.
 OTHER_WORDS_PER_OCCURRENCE = 50
@@ -159,7 +160,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that toxic examples use more often, best first by the likelihood-ratio statistic G.
 
     Among n terms, chance alone brings G up to about 2 ln n, so that is the least to be selected.
-    Terms in fewer than three toxic examples aren't tried.
+    Terms in fewer than three toxic examples aren't tried. With many examples even the slight leaning
+    of a common word is beyond chance, so a term must also be ``MIN_RATE_RATIO`` times as frequent.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +193,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     ]
     g = " + ".join(f"IF({n} = 0, 0, 2 * {n} * ln({n} * {total} / ({due})))" for n, due in cells)
     telling = (
-        tried.where(f"toxic * {n_clean} > clean * {n_toxic}")
+        tried.where(f"toxic * {n_clean} >= clean * {MIN_RATE_RATIO * n_toxic}")
         .withColumn("g", F.expr(g))
         .where(F.col("g") >= 2 * math.log(max(tried.count(), 1)))
         .orderBy(F.desc("g"), F.desc(F.length("term")), "term")

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalis.llm.bag_minhash import Bags
 from natalis.llm.batches import (
     Words,
     as_lists,
@@ -41,6 +42,7 @@ OTHER_WORDS = 0
 OTHER_WORDS_PER_OCCURRENCE = 50
 
 _COUNTING_BYTES = 4 << 20
+_SHINGLE_WORDS, _SKETCH_SIZE = 5, 3
 _VOTE_DECIMALS = 3
 _RESULT = (
     "score double, vote double, terms array<string>, "
@@ -90,7 +92,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting())
     examples = settle(
         aggregate(examples, ["text"], "min(doc_id) AS doc_id", "int(max(toxic)) AS toxic")
     )
-    vocabulary = _telling_terms(examples, voting.max_terms)
+    vocabulary = _telling_terms(_without_near_copies(examples), voting.max_terms)
     idf = _inverse_document_frequencies(texts, vocabulary)
     vectors = _distinct_vectors(examples, vocabulary, idf)
 
@@ -146,6 +148,22 @@ def _broadcast(rows: DataFrame, model: ToxicityModel) -> Callable[[], ToxicityMo
     return load
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that share no MinHash value with an earlier one of their label. Many near copies
+    of one toxic text would otherwise make every rare word in it look telling."""
+
+    @F.arrow_udf("array<double>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        bags = (Bags.of_shingles(texts[rows], _SHINGLE_WORDS) for rows in slices_of(texts))
+        values = np.concatenate([some.signatures(_SKETCH_SIZE) for some in bags])
+        return as_lists(values.ravel(), np.full(len(texts), _SKETCH_SIZE))
+
+    values = examples.select("doc_id", "toxic", F.explode(sketch("text")).alias("value"))
+    firsts = aggregate(values, ["value", "toxic"], "min(doc_id) AS doc_id")
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _SKETCH_SIZE)
+    return examples.join(F.broadcast(settle(originals)), "doc_id", "left_semi")
+
+
 def _forms(words: pa.Array) -> Iterator[pa.Array]:
     """The terms that can stand for each word: itself and its beginnings, null where it is shorter."""
     yield words

@@ -44,9 +44,8 @@ def remove_repeats(docs: DataFrame, window: int = 200, part_bytes: int = 1 << 20
     data = whole_text().cast("binary")
     texts = docs.select(row_key().alias("key"), data.alias("data"))
     runs = _repeated_runs(texts, window, max(1, window // 6), part_bytes)
-    covered = f"struct(start, start + windows + {window - 1} AS end)"
-    spans = aggregate(runs, ["key"], f"sort_array(collect_set({covered})) AS spans")
-    spans = settle(spans.select("key", let(F.col("spans"), _merged).alias("removed")))
+    covered = runs.withColumn("end", F.col("end") + window - 1)
+    spans = settle(_united(covered, ["key"]).withColumnRenamed("spans", "removed"))
     removed = F.coalesce("removed", F.array())
     return attach(docs, row_key(), spans).withColumns(
         {"removed": removed, "kept_bytes": _without(data, removed)}
@@ -54,7 +53,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, part_bytes: int = 1 << 20
 
 
 def _repeated_runs(texts: DataFrame, window: int, gram: int, part_bytes: int) -> DataFrame:
-    """For texts with ``key`` and ``data``: runs of repeated windows as key, start and windows."""
+    """For texts with ``key`` and ``data``: runs of repeated windows as key, start and end."""
     places = _shared_segments(texts, window, gram)
     distinct = aggregate(
         places, [*_CONTENT, "windows"], "count(*) AS copies", "min(struct(key, start)) AS first"
@@ -79,10 +78,9 @@ def _repeated_runs(texts: DataFrame, window: int, gram: int, part_bytes: int) ->
         found = _sort_parts(marked.where("crowded IS NULL"), parts, window).union(
             _cut_again(marked.where("crowded"), window, gram, part_bytes)
         )
-    found = aggregate(found, _CONTENT, "collect_list(struct(start, windows)) AS runs")
-    everywhere = lookup(places, settle(found), _CONTENT, spread_by="key, start")
-    return everywhere.selectExpr("key", "start", "explode(runs) AS run").selectExpr(
-        "key", "start + run.start AS start", "run.windows"
+    everywhere = lookup(places, settle(_united(found, _CONTENT)), _CONTENT, spread_by="key, start")
+    return everywhere.selectExpr("key", "start", "explode(spans) AS run").selectExpr(
+        "key", "start + run.start AS start", "start + run.end AS end"
     )
 
 
@@ -124,10 +122,10 @@ def _sort_parts(segments: DataFrame, parts: int, window: int) -> DataFrame:
         rows, starts, windows = repeated_windows(part["data"].to_pylist(), copies, window)
         runs = part.select(_CONTENT).take(rows)
         runs = runs.append_column("start", pa.array(starts, pa.int32()))
-        return runs.append_column("windows", pa.array(windows, pa.int32()))
+        return runs.append_column("end", pa.array(starts + windows, pa.int32()))
 
     dealt = segments.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
-    return dealt.applyInArrow(sort, "anchor long, digest long, start int, windows int")
+    return dealt.applyInArrow(sort, "anchor long, digest long, start int, end int")
 
 
 def _cut_again(segments: DataFrame, window: int, gram: int, part_bytes: int) -> DataFrame:
@@ -136,19 +134,20 @@ def _cut_again(segments: DataFrame, window: int, gram: int, part_bytes: int) ->
         "struct(anchor, digest) AS key", "explode(array_repeat(data, IF(copies > 1, 2, 1))) AS data"
     )
     runs = _repeated_runs(texts, window, window - (window - gram) // 4, part_bytes)
-    return runs.select("key.*", "start", "windows")
+    return runs.select("key.*", "start", "end")
 
 
-def _merged(spans: Column) -> Column:
-    """Unite spans that touch or overlap. Their ends rise as their starts do."""
+def _united(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the maximal ``spans`` that its rows of ``start`` and ``end`` cover.
 
-    def apart(before: Column, after: Column) -> Column:
-        return ~(before["end"] >= after["start"]).eqNullSafe(True)
-
-    opening = F.filter(spans, lambda span, i: apart(F.get(spans, i - 1), span))
-    closing = F.filter(spans, lambda span, i: apart(span, F.get(spans, i + 1)))
-    return F.zip_with(
-        opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
+    With starts and ends sorted apart, a gap lies just where a start follows the end before.
+    """
+    edges = (f"sort_array(collect_list({edge})) AS {edge}s" for edge in ("start", "end"))
+    return aggregate(rows.distinct(), keys, *edges).selectExpr(
+        *keys,
+        """zip_with(filter(starts, (start, i) -> (start <= get(ends, i - 1)) IS NOT TRUE),
+                    filter(ends, (end, i) -> (get(starts, i + 1) <= end) IS NOT TRUE),
+                    (start, end) -> struct(start, end)) AS spans""",
     )
 
 

@@ -39,9 +39,13 @@ def unused_name() -> str:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names."""
+    """Add the fields of a struct as columns, in place of any that have their names.
+
+    The struct comes out of a generator, since Spark would copy a plain expression into every filter
+    on one of its fields and compute it again there.
+    """
     name = unused_name()
-    rows = rows.withColumn(name, record)
+    rows = rows.withColumn(name, F.explode(F.array(record)))
     fields = rows.schema[name].dataType.names
     return rows.drop(*fields).select("*", f"{name}.*").drop(name)
 

@@ -24,8 +24,12 @@ def words_of(text: Column) -> Column:
 
 
 def row_key(*more: str) -> Column:
-    """Tells documents apart even where ids are null or repeat. Only copies of a row share it."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text(), *more).alias("content"))
+    """Tells documents apart even where ids are null or repeat. Only copies of a row share it.
+
+    Its type is the one that it has when read back from a table, or a join would shuffle it anew.
+    """
+    key = F.struct(F.col("doc_id"), F.xxhash64(whole_text(), *more))
+    return key.cast("struct<doc_id:bigint,content:bigint>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -10,6 +10,10 @@ from natalis.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The filter of ``fetch`` has at most this many words of 64 bits, which bounds its broadcast.
+MAX_FILTER_WORDS = 1 << 23
+
+_KEYS_PER_WORD = 4
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,6 +68,20 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*added).join(results, name, "left").drop(name)
 
 
+def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join wide ``rows`` to a written table that wants only some of them, both with a ``key``.
+
+    A blocked Bloom filter first drops most other rows where they are read, so their texts aren't
+    shuffled. With more keys than it is made for it lets more through; the join stays exact.
+    """
+    words = min(wanted.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(xxhash64(key), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(key, {n}) & 63)" for n in range(3)))
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi").join(wanted, "key")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them at once.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from natalis.llm.bag_minhash import Bags, band_hashes, overlaps
 from natalis.llm.batches import as_lists, from_lists, small_batches
-from natalis.llm.frames import attach, row_key, settle, unused_name, whole_text
+from natalis.llm.frames import attach, fetch, row_key, settle, unused_name, whole_text
 from natalis.operators.components import lowest_connected
 from natalis.operators.grouping import aggregate
 from natalis.operators.joins import lookup
@@ -78,7 +78,7 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     members = signed.select("key", "digest").distinct()
     members = settle(lookup(members, rooted, ["digest"], spread_by="key").drop("digest"))
     firsts = aggregate(members, ["root"], "min(struct(key.doc_id IS NULL, key)).key AS first")
-    return lookup(members, firsts, ["root"], spread_by="key").selectExpr(
+    return lookup(members, settle(firsts), ["root"], spread_by="key").selectExpr(
         "key", "first.doc_id AS class_id", "key = first AS is_representative"
     )
 
@@ -106,7 +106,7 @@ def _components(nodes: DataFrame, texts: DataFrame, nearness: Nearness) -> DataF
     buckets = settle(buckets.where("nodes > 1"))
     entries = settle(lookup(entries, buckets, ["bucket"], spread_by="node"))
     candidates = nodes.join(entries.select("node").distinct(), "node").select("key", "node")
-    bags = settle(_bags(texts.join(settle(candidates), "key").dropDuplicates(["key"]), nearness))
+    bags = settle(_bags(fetch(texts, settle(candidates)).dropDuplicates(["key"]), nearness))
 
     followers = entries.where("node != pivot")
     pairs = settle(followers.select("node", "pivot").distinct())

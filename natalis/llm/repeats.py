@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from natalis.llm.batches import small_batches
-from natalis.llm.frames import attach, let, row_key, settle, whole_text
+from natalis.llm.frames import attach, fetch, let, row_key, settle, whole_text
 from natalis.llm.suffix_buckets import MAX_WINDOW, cut_segments, repeated_windows
 from natalis.operators.grouping import aggregate
 from natalis.operators.joins import lookup
@@ -61,7 +61,7 @@ def _repeated_runs(texts: DataFrame, window: int, gram: int, part_bytes: int) ->
     wanted = distinct.groupBy("first.key").agg(
         F.collect_list(F.struct(*_CONTENT, "copies", "first.start", "windows")).alias("wanted")
     )
-    fetched = texts.join(wanted, "key").selectExpr(
+    fetched = fetch(texts, settle(wanted)).selectExpr(
         f"""inline(transform(wanted, w -> struct(w.anchor, w.digest, w.copies,
             substring(data, w.start + 1, w.windows + {window - 1}) AS data)))"""
     )

@@ -1,75 +1,107 @@
 """Token ids of many texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import os
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from natalis.llm.batches import Words, offsets_of, ranges
 from natalis.sources.files import Location
 
-MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 512
-_SPACING_PROBE = " It's  one,\ttwo\n\n3 ... É\r\n(four)\x0b\x0cfive "
+MAX_REMEMBERED_PARTS = 800_000
+
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
+_PROBE = " It's  One,\ttwo\n\n3 ... Été!?\r\n(four)\x0b\x0cFIVE### "
+_SEPARATOR = "~"
+_PARTS_PER_CALL = 64
+
+Ids = tuple[np.ndarray, np.ndarray]
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
     """The JSON definition in a local file, or at any URI that Spark can read."""
-    return Location(spark, path if "://" in path else f"file:{path}").read_text()
+    return Location(spark, path if "://" in path else f"file:{os.path.abspath(path)}").read_text()
 
 
 class TextEncoder:
     """Gives the same ids as ``Tokenizer.encode`` without special tokens, padding or truncation.
 
-    If the tokenizer ends its tokens at white space and drops that, a text's ids are those of its
-    words. Each distinct word is then tokenised once and remembered, which is several times faster.
+    Some tokenizers ignore case and white space, and split punctuation from words. A text's ids are
+    then those of its *parts*, and each distinct part is tokenised once and remembered, which is
+    several times faster. A probe tells whether the tokenizer is of that kind.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        apart, _ = self._encode_whole(_SPACING_PROBE.split())
-        self._by_word = np.array_equal(apart, self._encode_whole([_SPACING_PROBE])[0])
         self._forget()
+        self._separator = self._encode_whole([_SEPARATOR])[0][-1:]
+        by_parts, _ = self._encode_by_parts(pa.array([_PROBE]))
+        self._by_parts = np.array_equal(by_parts, self._encode_whole([_PROBE])[0])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Ids:
         """The ids of all texts in a row, and how many each text has. Null counts as empty."""
-        if not self._by_word:
-            return self._encode_whole(texts.fill_null("").to_pylist())
-        words = Words.split(texts)
-        entries = self._entries(words.vocabulary.to_numpy(zero_copy_only=False))
-        starts = self._starts[entries]
-        lengths = (self._starts[entries + 1] - starts)[words.codes]
-        counts = np.diff(offsets_of(lengths)[offsets_of(words.per_text())])
-        return self._ids[ranges(starts[words.codes], lengths)], counts
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        if self._by_parts:
+            return self._encode_by_parts(texts)
+        return self._encode_whole(texts.fill_null("").to_pylist())
+
+    def _encode_whole(self, texts: list[str]) -> Ids:
+        # One text per call keeps the library to the one core that the task has.
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain(*ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
+    def _encode_by_parts(self, texts: pa.Array) -> Ids:
+        words = Words.split(texts)
+        vocabulary = words.vocabulary
+        plain = pc.match_substring_regex(vocabulary, _PLAIN_WORD)
+        heads = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(vocabulary, _MARKS)), vocabulary)
+        letters = "".join(chr(code) for code in range(256) if chr(code).isalpha())
+        tails = pc.if_else(plain, pc.utf8_ltrim(vocabulary, letters), pa.scalar("", vocabulary.type))
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+
+        entries = self._entries(parts.dictionary.to_numpy(zero_copy_only=False))
+        in_order = entries[parts.indices.to_numpy().reshape(2, -1).T.ravel()]
+        per_word = _joined((self._ids, self._lengths), in_order, np.full(len(vocabulary), 2))
+        return _joined(per_word, words.codes, words.per_text())
+
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._ids = np.empty(0, np.uint32)
-        self._starts = np.zeros(1, np.int64)
+        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        """Each distinct word's number in the memory, after adding those that it lacks."""
-        if len(self._known) > MAX_REMEMBERED_WORDS:
+    def _entries(self, parts: np.ndarray) -> np.ndarray:
+        """Each distinct part's number in the memory, after adding those that it lacks."""
+        if len(self._known) > MAX_REMEMBERED_PARTS:
             self._forget()
-        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        new = words[entries < 0].tolist()
+        entries = np.fromiter(map(self._known.get, parts, repeat(-1)), np.int64, len(parts))
+        new = parts[entries < 0].tolist()
         numbers = range(len(self._known), len(self._known) + len(new))
-        entries[entries < 0] = numbers
+        entries[entries < 0] = np.arange(numbers.start, numbers.stop)
         self._known.update(zip(new, numbers))
-        ids, ends = [self._ids], [self._starts]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            ids.append(np.array(encoded.ids, np.uint32))
-            ends.append(ends[-1][-1] + np.cumsum(lengths))
-        self._ids, self._starts = np.concatenate(ids), np.concatenate(ends)
+        added = (
+            self._encode_apart(new[first : first + _PARTS_PER_CALL])
+            for first in range(0, len(new), _PARTS_PER_CALL)
+        )
+        self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *added))
         return entries
+
+    def _encode_apart(self, parts: list[str]) -> Ids:
+        """Many parts in one call with separators between them, unless one contains that token."""
+        ids, _ = self._encode_whole([f" {_SEPARATOR} ".join(parts)])
+        separators = np.flatnonzero(ids[:, None] == self._separator)
+        if len(separators) != len(parts) - 1:
+            return self._encode_whole(parts)
+        return np.delete(ids, separators), np.diff(separators, prepend=-1, append=len(ids)) - 1
+
+
+def _joined(table: Ids, entries: np.ndarray, group_sizes: np.ndarray) -> Ids:
+    """The ids of a table's ``entries`` in a row, counted by consecutive groups of entries."""
+    ids, lengths = table
+    starts, lengths = offsets_of(lengths)[entries], lengths[entries]
+    return ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(group_sizes)])

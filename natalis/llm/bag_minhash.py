@@ -36,7 +36,8 @@ class Bags:
             rolled += hashes[shift : shift + len(rolled)]
 
         counts = np.maximum(lengths - width + 1, 1)
-        shingles, rows = rolled[ranges(begins[:-1], counts)], np.repeat(np.arange(len(texts)), counts)
+        shingles = rolled[ranges(begins[:-1], counts)]
+        rows = np.repeat(np.arange(len(texts)), counts)
         for own in np.split(shingles, offsets_of(counts)[1:-1]):
             own.sort()
         firsts = np.flatnonzero(changes(shingles) | changes(rows))
@@ -54,9 +55,9 @@ class Bags:
 
         Every unit of an element's weight emits a Poisson process of points, each for a random slot,
         and a slot keeps its earliest point. The units aren't visited one by one: the levels 1, 2,
-        3-4, 5-8 and so on each have one process at their joint rate, and a point descends to a level
-        by random bits and counts if the weight reaches that far. A process stops as soon as it is
-        later than every slot, for most elements after one point.
+        3-4, 5-8 and so on each have one process at their joint rate, and a point descends to a
+        level by random bits and counts if the weight reaches that far. A process stops as soon as
+        it is later than every slot, for most elements after one point.
         """
         nodes = np.frexp(self.weights - 1)[1].astype(np.int64) + 1
         depths = ranges(np.zeros_like(nodes), nodes)
@@ -90,11 +91,14 @@ def band_hashes(signatures: np.ndarray, bands: int) -> np.ndarray:
     return scramble(values).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
-def overlaps(elements: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray):
+def overlaps(
+    elements: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     """How many elements each set in ``left`` shares with each other set in ``right``.
 
-    The sets lie one after another in ``elements``, and the two sides are masks over them. The counts
-    are a product of incidence matrices, with columns only for elements that are shared at all.
+    The sets lie one after another in ``elements``, and the two sides are masks over them. The
+    counts are a product of incidence matrices, with columns only for elements that are shared at
+    all.
     """
     order = np.argsort(elements)
     owners, opens = np.repeat(np.arange(len(sizes)), sizes)[order], changes(elements[order])

@@ -36,7 +36,8 @@ class BlockMaxIndex(NamedTuple):
         np.maximum.at(maxima, cells, weights)
         starts = offsets_of(np.bincount(cells, minlength=len(maxima))).astype(np.int32)
         order = np.lexsort([vectors, terms])
-        return cls(vectors[order].astype(np.int32), weights[order], starts, maxima.reshape(-1, blocks))
+        postings = vectors[order].astype(np.int32), weights[order]
+        return cls(*postings, starts, maxima.reshape(-1, blocks))
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int

@@ -50,9 +50,10 @@ _TERMS_PER_FLUSH = 4_000_000
 
 @dataclass(frozen=True)
 class IMatch:
-    """The lexicon has the terms with ``min_idf <= ln(documents / documents with it) <= max_idf`` that
-    at least two documents use. Each of ``subsets`` holds ``subset_share`` of it. A text with fewer
-    than ``min_terms`` in the lexicon is signed by all its terms, lest unrelated short texts match.
+    """The lexicon has the terms with ``min_idf <= ln(documents / documents with it) <= max_idf``
+    that at least two documents use. Each of ``subsets`` holds ``subset_share`` of it. A text with
+    fewer than ``min_terms`` in the lexicon is signed by all its terms, lest unrelated short texts
+    match.
     """
 
     min_idf: float = math.log(8)
@@ -200,5 +201,7 @@ def _add_by_join(docs: DataFrame, lexicon: DataFrame, text: str, settings: IMatc
     terms = docs.select(key.alias("key"), F.explode_outer(terms_of(text)).alias("term")).distinct()
     flags = lexicon.selectExpr("term", "term AS known")
     marked = lookup(settle(terms), flags, ["term"], "left", spread_by="key")
-    texts = aggregate(marked, ["key"], "collect_list(term) AS terms", "collect_list(known) AS known")
+    texts = aggregate(
+        marked, ["key"], "collect_list(term) AS terms", "collect_list(known) AS known"
+    )
     return attach(docs, key, with_fields(texts, sign("terms", "known")).drop("terms", "known"))

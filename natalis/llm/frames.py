@@ -6,11 +6,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natalis.session import settings
 from natalis.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The filter of ``fetch`` has at most this many words of 64 bits, which bounds its broadcast.
+# A Bloom filter has at most this many words of 64 bits, which bounds its broadcast.
 MAX_FILTER_WORDS = 1 << 23
 
 _KEYS_PER_WORD = 4
@@ -68,18 +69,22 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*added).join(results, name, "left").drop(name)
 
 
-def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join wide ``rows`` to a written table that wants only some of them, both with a ``key``.
+def likely_wanted(rows: DataFrame, wanted: DataFrame, key: str = "key") -> DataFrame:
+    """The rows whose ``key`` is in the written table ``wanted``, and a few more, without a shuffle.
 
-    A blocked Bloom filter first drops most other rows where they are read, so their texts aren't
-    shuffled. With more keys than it is made for it lets more through; the join stays exact.
+    This is a blocked Bloom filter. With more keys than its largest size suits it lets more through.
     """
     words = min(wanted.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    word = F.expr(f"pmod(xxhash64(key), {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash(key, {n}) & 63)" for n in range(3)))
+    word = F.expr(f"pmod(xxhash64({key}), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {n}) & 63)" for n in range(3)))
     bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi").join(wanted, "key")
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Give each row of ``wanted`` one of the wide ``rows`` with its ``key``. Few others move."""
+    return likely_wanted(rows, wanted).dropDuplicates(["key"]).join(wanted, "key")
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -87,10 +92,5 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not that of all steps together.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with settings(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
         return materialize(rows)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a folder with the tables ``documents``, ``labels`` and ``pages``."""
+"""The corpus operators as jobs over a folder of tables: ``documents``, ``labels`` and ``pages``."""
 
 import os
 from itertools import cycle, islice
@@ -89,7 +89,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Per piece of a document: its place among sequences of 2,048 tokens, and its partition's proof."""
+    """Per piece of a document: its place in a sequence of 2,048 tokens, and its part's bound."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.pack_documents(docs, tokenizer_file or default_tokenizer())
     return pieces.select(*PIECE_COLUMNS, "part", "bound", "gap")

@@ -5,8 +5,8 @@ linked only after their exact multiset overlap has been verified, and the classe
 components of all such links. No bucket is capped, yet its pairs are never written out:
 
 1. Equal texts become one node.
-2. Every node is verified against the first node of each of its buckets. That settles buckets of two,
-   and joins most of a large group of near copies.
+2. Every node is verified against the first node of each of its buckets. That settles buckets of
+   two, and joins most of a large group of near copies.
 3. Where the rest of a bucket still lies in several classes, tasks of bounded size compare the nodes
    outside its largest class with all others, and return just enough links to connect them.
 """
@@ -106,7 +106,7 @@ def _components(nodes: DataFrame, texts: DataFrame, nearness: Nearness) -> DataF
     buckets = settle(buckets.where("nodes > 1"))
     entries = settle(lookup(entries, buckets, ["bucket"], spread_by="node"))
     candidates = nodes.join(entries.select("node").distinct(), "node").select("key", "node")
-    bags = settle(_bags(fetch(texts, settle(candidates)).dropDuplicates(["key"]), nearness))
+    bags = settle(_bags(fetch(texts, settle(candidates)), nearness))
 
     followers = entries.where("node != pivot")
     pairs = settle(followers.select("node", "pivot").distinct())

@@ -1,9 +1,9 @@
-"""Packing tokenised documents into sequences of fixed capacity, with proof of how good the result is.
+"""Packing tokenised documents into sequences, with proof of how good the result is.
 
-Only documents longer than a sequence are cut (Ding et al., 2024). The pieces are dealt to partitions
-of bounded size, each packed by best-fit decreasing. Dual-feasible functions (Fekete and Schepers,
-2001) give a lower bound for each partition; one that meets its bound is optimal and final. The
-others pair up, pool what lies in their unfilled sequences and pack it again.
+Only documents longer than a sequence are cut (Ding et al., 2024). The pieces are dealt to
+partitions of bounded size, each packed by best-fit decreasing. Dual-feasible functions (Fekete and
+Schepers, 2001) give a lower bound for each partition; one that meets its bound is optimal and
+final. The others pair up, pool what lies in their unfilled sequences and pack it again.
 """
 
 import math
@@ -24,14 +24,17 @@ from natalis.llm.tokenizing import TextEncoder, read_tokenizer
 from natalis.operators.grouping import aggregate, union_all
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
-_PLACES = "piece_id long, length long, part long, sequence_id long, offset long, bound long, gap long"
+_PLACES = (
+    "piece_id long, length long, part long, sequence_id long, offset long, bound long, gap long"
+)
 _ROUNDING_STEPS = range(1, 21)
 
 
 @dataclass(frozen=True)
 class PackSettings:
-    """Sequences hold ``capacity`` tokens, and ``end_id`` closes each document. A partition has about
-    ``partition_pieces``; one with a gap meets a new partner in each of at most ``exchanges``."""
+    """Sequences hold ``capacity`` tokens, and ``end_id`` closes each document. A partition has
+    about ``partition_pieces``; one with a gap meets a new partner in each of at most
+    ``exchanges``."""
 
     capacity: int = 2048
     end_id: int = 0
@@ -64,7 +67,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` in one binary, and its ``doc_ids`` and their ``lengths``."""
+    """One row per sequence: its ``ids`` in one binary, its ``doc_ids`` and their ``lengths``."""
     parts = "sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts"
     return aggregate(pieces, ["sequence_id"], parts).selectExpr(
         "sequence_id",
@@ -75,9 +78,10 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 
 def place(pieces: DataFrame, settings: PackSettings = PackSettings()) -> DataFrame:
-    """Give pieces, each a unique ``piece_id`` and a ``length``, a ``sequence_id`` and an ``offset``.
+    """Add ``sequence_id`` and ``offset`` to rows of a unique ``piece_id`` and a ``length``.
 
-    ``part`` is the piece's partition, which needs at least ``bound`` sequences and has ``gap`` more.
+    ``part`` is the piece's partition, which needs at least ``bound`` sequences and has ``gap``
+    more.
     """
     capacity = settings.capacity
     parts = max(1, math.ceil(pieces.count() / settings.partition_pieces))
@@ -129,8 +133,8 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """No packing has fewer bins than this.
 
     A dual-feasible function changes sizes so that whatever fitted in a bin still does; the changed
-    total is then a bound. Tried are all thresholds t (items below t vanish, those above capacity - t
-    fill a bin), alone and followed by rounding to multiples of 1/k of a bin.
+    total is then a bound. Tried are all thresholds t (items below t vanish, those above capacity -
+    t fill a bin), alone and followed by rounding to multiples of 1/k of a bin.
     """
     counts = np.bincount(lengths, minlength=capacity + 1)
     sizes = np.arange(capacity + 1)
@@ -150,7 +154,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _packed(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Best-fit decreasing. A sequence is named after its first piece, which is unique everywhere."""
+    """Best-fit decreasing. A sequence is named after its first piece, so names are unique."""
     rows = rows.sort_values(["length", "piece_id"], ascending=[False, True])
     openers, offsets = best_fit(rows["length"].tolist(), capacity)
     return rows.assign(sequence_id=rows["piece_id"].to_numpy()[openers], offset=offsets)
@@ -164,8 +168,9 @@ def _certified(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
 def _exchange(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Repack the unfilled sequences of two partitions together, unless that takes more of them.
 
-    The first partition takes back as many sequences as it gave, the fullest, so it is likely to meet
-    its bound. The slack gathers in the second, where a later exchange can turn it into a saving.
+    The first partition takes back as many sequences as it gave, the fullest, so it is likely to
+    meet its bound. The slack gathers in the second, where a later exchange can turn it into a
+    saving.
     """
     first, second = rows["part"].min(), rows["part"].max()
     unfilled = rows.groupby("sequence_id")["length"].transform("sum") < capacity

@@ -1,10 +1,11 @@
 """Finding personal data by bootstrapping from the contexts of well-formed identifiers.
 
 E-mail addresses, IP addresses, card and phone numbers that pass their checks are the *seeds*. The
-one or two words before or after them are *patterns*. Patterns and the identifier-like strings beside
-them form a bipartite graph, which is scored in turns (as in Snowball, Agichtein and Gravano, 2000):
-a pattern is as good as its instances, and a new instance as good as its patterns. That finds what no
-format describes, such as the customer number after "reach me at". Only built-in functions are used.
+one or two words before or after them are *patterns*. Patterns and the identifier-like strings
+beside them form a bipartite graph, which is scored in turns (as in Snowball, Agichtein and Gravano,
+2000): a pattern is as good as its instances, and a new instance as good as its patterns. That finds
+what no format describes, such as the customer number after "reach me at". Only built-in functions
+are used.
 """
 
 from collections.abc import Callable
@@ -13,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalis.llm.frames import attach, let, row_key, settle, whole_text
+from natalis.llm.frames import attach, let, likely_wanted, row_key, settle, whole_text
 from natalis.operators.grouping import aggregate
-from natalis.operators.joins import is_small, lookup
+from natalis.operators.joins import lookup
 
 # The formats, with possessive repeats and guards at their starts. That doesn't change what they
 # match, but keeps the search linear and off the stack however long a run of characters is.
@@ -86,7 +87,7 @@ def find_personal_data(
 def redacted(text: Column, spans: Column) -> Column:
     """The text with a tag such as ``[EMAIL]`` for each span; spans that overlap share one tag."""
     starts = F.sort_array(F.transform(spans, lambda span: F.struct(span.start, span.kind)))
-    # With starts and ends sorted apart, text is uncovered just where a start follows the end before.
+    # With starts and ends sorted apart, a gap lies just where a start follows the end before.
     ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
 
     def rewrite(chunks: Column) -> Column:
@@ -222,9 +223,7 @@ def _occurrences(docs: DataFrame, cues: DataFrame) -> DataFrame:
     phrases = placed.selectExpr("word", "get(words, place + 1) AS next").selectExpr(
         "stack(2, xxhash64(word), IF(next IS NULL, NULL, xxhash64(word, next))) AS cue"
     )
-    if is_small(cues):
-        phrases = phrases.join(cues, "cue", "left_semi")
-    return aggregate(phrases, ["cue"], "count(*) AS occurrences")
+    return aggregate(likely_wanted(phrases, cues, "cue"), ["cue"], "count(*) AS occurrences")
 
 
 def _spread_trust(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:

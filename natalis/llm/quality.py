@@ -166,8 +166,8 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     """Join the stretches of lines between the sorted line ``numbers``."""
 
     def stretches(lines: Column) -> Column:
-        cuts_before, cuts_after = F.array_prepend(numbers, -1), F.array_append(numbers, F.size(lines))
-        kept = F.zip_with(cuts_before, cuts_after, lambda a, b: F.slice(lines, a + 2, b - a - 1))
+        before, after = F.array_prepend(numbers, -1), F.array_append(numbers, F.size(lines))
+        kept = F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1))
         return F.array_join(F.flatten(kept), "\n")
 
     return F.when(F.size(numbers) == 0, text).otherwise(let(F.split(text, "\n"), stretches))

@@ -1,4 +1,4 @@
-"""Removing every passage that occurs twice or more in a corpus (Lee et al., 2022), by suffix sorting.
+"""Removing every passage that a corpus has twice or more (Lee et al., 2022), by suffix sorting.
 
 One suffix array of the corpus would take many times its size. Only suffixes that could share their
 first ``window`` bytes need to meet, so the array is built in independent parts:
@@ -65,7 +65,7 @@ def _repeated_runs(texts: DataFrame, window: int, gram: int, part_bytes: int) ->
         f"""inline(transform(wanted, w -> struct(w.anchor, w.digest, w.copies,
             substring(data, w.start + 1, w.windows + {window - 1}) AS data)))"""
     )
-    segments = settle(fetched.toDF(*_CONTENT, "copies", "data").distinct())
+    segments = settle(fetched.toDF(*_CONTENT, "copies", "data"))
     sizes = settle(aggregate(segments, ["anchor"], "sum(length(data)) AS bytes"))
     parts = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / part_bytes)
 

@@ -1,6 +1,5 @@
--- The signals within each text. The verdict on repeated lines is left out.
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS text,
+    SELECT doc_id, source, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(coalesce(text, ''), chr(10))
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
@@ -16,11 +15,24 @@ WITH texts AS (
     QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(8) AS steps(step) GROUP BY 1
+), folded AS (
+    SELECT doc_id, source, md5(text) AS content,
+           unnest([regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'),
+                                      '[^\x20\x09-\x0D]+') FOR line IN lines]) AS line
+    FROM texts
+), boilerplate AS (
+    SELECT doc_id, len(line) AS words FROM folded
+    QUALIFY count(DISTINCT content) OVER (PARTITION BY source, line)
+            > greatest(10, 0.005 * count(DISTINCT content) OVER (PARTITION BY source))
+), removed AS (
+    SELECT doc_id, count(*) AS lost_lines, sum(words)::BIGINT AS lost_words FROM boilerplate GROUP BY 1
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words,
-       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
-FROM texts LEFT JOIN covered USING (doc_id)
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+       NOT base_failed AND 2 * coalesce(lost_words, 0) <= n_words AS kept,
+       coalesce(lost_lines, 0) AS n_removed_lines, coalesce(lost_words, 0) AS n_removed_words
+FROM texts LEFT JOIN covered USING (doc_id) LEFT JOIN removed USING (doc_id)

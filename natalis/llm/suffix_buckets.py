@@ -15,12 +15,12 @@ MAX_WINDOW = _STRIDE
 
 
 def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
-    """A bucket number for each suffix. Suffixes of at least ``depth`` bytes share it exactly if they
-    share those bytes, and the numbers rise as in the suffix array.
+    """A bucket number for each suffix. Suffixes of at least ``depth`` bytes share it exactly if
+    they share those bytes, and the numbers rise as in the suffix array.
 
     This is bucket-pointer refinement (Schürmann and Stoye, 2007). Suffixes are bucketed by their
-    first bytes. A bucket that agrees in ``sorted_to`` bytes is then sorted by the bucket pointers of
-    the suffixes that many bytes further on. Those carry all earlier refinement, so no bytes are
+    first bytes. A bucket that agrees in ``sorted_to`` bytes is then sorted by the bucket pointers
+    of the suffixes that many bytes further on. Those carry all earlier refinement, so no bytes are
     compared again, and a bucket of one suffix is never touched again.
     """
     size, sorted_to = len(data), min(_PACKED_GRAM, depth)

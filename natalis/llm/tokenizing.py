@@ -15,7 +15,8 @@ from natalis.sources.files import Location
 MAX_REMEMBERED_PARTS = 800_000
 
 _MARKS = ".,;:!?#$%&*"
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
+_LETTERS = "".join(char for char in map(chr, [*range(128), *range(192, 256)]) if char.isalpha())
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
 _PROBE = " It's  One,\ttwo\n\n3 ... Été!?\r\n(four)\x0b\x0cFIVE### "
 _SEPARATOR = "~"
 _PARTS_PER_CALL = 64
@@ -62,8 +63,7 @@ class TextEncoder:
         vocabulary = words.vocabulary
         plain = pc.match_substring_regex(vocabulary, _PLAIN_WORD)
         heads = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(vocabulary, _MARKS)), vocabulary)
-        letters = "".join(chr(code) for code in range(256) if chr(code).isalpha())
-        tails = pc.if_else(plain, pc.utf8_ltrim(vocabulary, letters), pa.scalar("", vocabulary.type))
+        tails = pc.if_else(plain, pc.utf8_ltrim(vocabulary, _LETTERS), None).fill_null("")
         parts = pa.concat_arrays([heads, tails]).dictionary_encode()
 
         entries = self._entries(parts.dictionary.to_numpy(zero_copy_only=False))

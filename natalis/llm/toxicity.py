@@ -55,8 +55,8 @@ class Voting:
     """At most ``max_examples`` labelled documents, chosen by a hash of their ids, are learnt from,
     and at most ``max_terms`` selected; the two bound the index that every executor gets.
 
-    The ``neighbours`` nearest examples vote with the weight ``1 / (1 - cosine + softening)``.
-    Equal vectors are indexed once and share the seats that they get. ``evidence`` of them are shown.
+    The ``neighbours`` nearest examples vote with the weight ``1 / (1 - cosine + softening)``. Equal
+    vectors are indexed once and share the seats that they get. ``evidence`` of them are shown.
     """
 
     max_examples: int = 50_000
@@ -80,12 +80,14 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> ToxicityModel:
-    """Learn from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1); IDF is counted over all ``docs``.
+    """Learn from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1), and IDF from all ``docs``.
 
     Labels with a null, or without a document, are ignored. Of contradicting labels, toxic wins.
     Equal texts are one example. Without any example, the model scores everything 0.
     """
-    labelled = aggregate(labels.dropna(subset=["doc_id", "toxic"]), ["doc_id"], "max(toxic) AS toxic")
+    labelled = aggregate(
+        labels.dropna(subset=["doc_id", "toxic"]), ["doc_id"], "max(toxic) AS toxic"
+    )
     chosen = settle(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(voting.max_examples))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     examples = texts.join(F.broadcast(chosen), "doc_id")
@@ -129,9 +131,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _verdict_type() -> pa.DataType:
     whole, real = pa.int64(), pa.float64()
     evidence = pa.struct({"doc_id": whole, "cosine": real, "examples": whole, "toxic": whole})
-    return pa.struct(
-        {"score": real, "vote": real, "terms": pa.list_(pa.string()), "evidence": pa.list_(evidence)}
-    )
+    terms = pa.list_(pa.string())
+    return pa.struct({"score": real, "vote": real, "terms": terms, "evidence": pa.list_(evidence)})
 
 
 def _broadcast(rows: DataFrame, model: ToxicityModel) -> Callable[[], ToxicityModel]:
@@ -165,7 +166,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _forms(words: pa.Array) -> Iterator[pa.Array]:
-    """The terms that can stand for each word: itself and its beginnings, null where it is shorter."""
+    """The terms that can stand for each word: itself and its beginnings, null if too short."""
     yield words
     lengths = pc.utf8_length(words)
     mark, glue = pa.scalar(STEM_MARK, words.type), pa.scalar("", words.type)
@@ -178,8 +179,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that toxic examples use more often, best first by the likelihood-ratio statistic G.
 
     Among n terms, chance alone brings G up to about 2 ln n, so that is the least to be selected.
-    Terms in fewer than three toxic examples aren't tried. With many examples even the slight leaning
-    of a common word is beyond chance, so a term must also be ``MIN_RATE_RATIO`` times as frequent.
+    Terms in fewer than three toxic examples aren't tried. With many examples even the slight
+    leaning of a common word is beyond chance, so a term must also be ``MIN_RATE_RATIO`` times as
+    frequent.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +190,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
             rows, codes, _ = count_pairs(words.rows, words.codes)
             for form in _forms(words.vocabulary):
                 encoded = form.dictionary_encode()
-                terms, size = encoded.indices.fill_null(-1).to_numpy()[codes], len(encoded.dictionary)
+                terms = encoded.indices.fill_null(-1).to_numpy()[codes]
                 users, terms, _ = count_pairs(rows[terms >= 0], terms[terms >= 0])
-                uses = np.bincount(2 * terms + toxic[users], minlength=2 * size)
+                uses = np.bincount(2 * terms + toxic[users], minlength=2 * len(encoded.dictionary))
                 yield pa.record_batch(
                     {"term": encoded.dictionary, "clean": uses[::2], "toxic": uses[1::2]}
                 )
@@ -246,7 +248,7 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: list[str]) -> np
 
 
 def _vectorise(texts: pa.Array, vocabulary: list[str], idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Unit vectors of sqrt(term frequency) * IDF: all terms, all weights, and each vector's size."""
+    """Unit vectors of sqrt(term frequency) * IDF: all terms, all weights, and their sizes."""
     rows, terms, counts = _term_counts(texts, vocabulary)
     frequencies = np.where(terms == OTHER_WORDS, counts / OTHER_WORDS_PER_OCCURRENCE, counts)
     weights = np.sqrt(frequencies) * idf[terms]
@@ -283,7 +285,7 @@ def _distinct_vectors(examples: DataFrame, vocabulary: list[str], idf: np.ndarra
 def _poll(
     model: ToxicityModel, cosines: np.ndarray, examples: np.ndarray, toxic: np.ndarray
 ) -> float:
-    """The toxic share of the votes of the nearest examples, or of all examples if there are none."""
+    """The toxic share of the votes of the nearest examples, or of all if none is near."""
     seats = np.diff(np.minimum(offsets_of(examples), model.voting.neighbours))
     weights = seats / np.maximum(examples, 1) / (1 - cosines + model.voting.softening)
     if not weights @ examples:

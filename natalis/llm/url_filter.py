@@ -1,9 +1,9 @@
 """Judging URLs by explicit rules and, where none fits, by the company that their host keeps.
 
-Trust flows from trusted hosts along links (TrustRank, Gyöngyi et al., 2004), and distrust flows from
-blocked hosts against them (Anti-TrustRank, Krishnan and Raj, 2006): good hosts link to good hosts,
-and those that link to bad ones are suspect. Both are personalised PageRanks over the graph of hosts.
-Only built-in functions are used.
+Trust flows from trusted hosts along links (TrustRank, Gyöngyi et al., 2004), and distrust flows
+from blocked hosts against them (Anti-TrustRank, Krishnan and Raj, 2006): good hosts link to good
+hosts, and those that link to bad ones are suspect. Both are personalised PageRanks over the graph
+of hosts. Only built-in functions are used.
 """
 
 from collections.abc import Sequence
@@ -46,8 +46,8 @@ class Propagation:
     """How scores spread and when they block.
 
     Scores are scaled so that each seed starts with 1, whatever the size of the graph. A step passes
-    on ``damping`` of what arrived, until no host receives more than ``tolerance``. A host is blocked
-    if its distrust reaches ``min_distrust`` and exceeds its trust.
+    on ``damping`` of what arrived, until no host receives more than ``tolerance``. A host is
+    blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     damping: float = 0.85
@@ -67,8 +67,8 @@ def filter_urls(
 
     The longest rule that fits decides; of equally long ones, the first. A host is a seed if rules
     allow, or block, more than half of its pages; a host that is only linked to is judged by its
-    front page. A null URL or one without ``://`` has an empty host and path and takes no part in the
-    graph. Null HTML has no links. Hosts that no score reaches are allowed.
+    front page. A null URL or one without ``://`` has an empty host and path and takes no part in
+    the graph. Null HTML has no links. Hosts that no score reaches are allowed.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _URL, part), F.lit("")) for part in (1, 2))
     parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})
@@ -89,7 +89,7 @@ def filter_urls(
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """The distinct pairs of ``origin`` and ``target`` hosts, from rows with ``host`` and ``html``."""
+    """The distinct pairs of ``origin`` and ``target`` hosts, from ``host`` and ``html``."""
     linked = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(F.col("host").alias("origin"), F.explode(linked).alias("target"))
     links = links.withColumn("target", _lower_ascii(F.col("target")))
@@ -120,7 +120,7 @@ def host_scores(
             "explode(sequence(0, slices - 1)) AS slice",
             f"mass * {propagation.damping}D / degree AS share",
         )
-        moved = edges.join(shares, [*node, "slice"]).selectExpr("verdict", "onward AS host", "share")
+        moved = edges.join(shares, [*node, "slice"]).withColumn("host", F.col("onward"))
         steps.append(settle(aggregate(moved, node, "sum(share) AS mass")))
     return aggregate(
         union_all(steps),

@@ -10,6 +10,7 @@ Tasks reach the archives through PyArrow's file systems: a shared mount, HDFS or
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -31,7 +32,9 @@ from natalis.sources.files import Location
 
 _COMPRESSION_LEVEL = 1
 _GZIP_FORMAT = 31
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _IS_ANSWER = "type IN ('response', 'revisit', 'resource')"
 _RECORD = pa.schema(
     {
@@ -56,11 +59,11 @@ def write_archives(
 ) -> int:
     """Archive rows with ``page_id``, ``url`` and ``html`` in a new folder; returns their number.
 
-    A page becomes a request, a response and a metadata record with its id, each its own gzip member.
-    Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id
-    (then URL; null is least) has the response, and the others a revisit record that refers to it.
-    Null HTML is an empty payload, a null URL or id is left out, and repeated rows repeat their
-    records. A file gets its name only when it is complete, so a task can be run again.
+    A page becomes a request, a response and a metadata record with its id, each its own gzip
+    member. Of pages with the same payload of at least ``min_revisit_bytes``, the one with the
+    largest id (then URL; null is least) has the response, and the others a revisit record that
+    refers to it. Null HTML is an empty payload, a null URL or id is left out, and repeated rows
+    repeat their records. A file gets its name only when it is complete, so a task can be run again.
     """
     location = Location(pages.sparkSession, folder)
     if location.exists():
@@ -79,7 +82,7 @@ def write_archives(
     originals = settle(originals.where("copies > 1").drop("copies"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = FileSystem.from_uri(uri)
+        files, path = _file_system(uri)
         attempt, count = f"{path}/_attempt-{uuid4().hex}", 0
         with files.open_output_stream(attempt, buffer_size=SLICE_BYTES) as out:
             for batch in small_batches(batches, "payload"):
@@ -98,11 +101,11 @@ def write_archives(
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the ``.warc`` and ``.warc.gz`` files under a folder, which are streamed.
+    """One row per record of the ``.warc`` and ``.warc.gz`` files under a folder.
 
-    ``payload_digest`` is the SHA-1 of the payload as read, and ``digest_ok`` says whether the header
-    agrees; a revisit has only the header's digest. ``fields`` are the lines of a metadata block.
-    Without ``payloads`` these are measured but not returned. A damaged file fails the job.
+    ``payload_digest`` is the SHA-1 of the payload as read, and ``digest_ok`` says whether the
+    header agrees; a revisit has only the header's digest. ``fields`` are the lines of a metadata
+    block. Without ``payloads`` these are measured but not returned. A damaged file fails the job.
     """
     listing = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
@@ -173,6 +176,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True).drop("referred")
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for an address as Hadoop spells it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _record_id(kind: str, page: dict, digest: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, repr((kind, page['page_id'], page['url'], digest))).urn}>"
 
@@ -215,7 +223,7 @@ def _transaction(page: dict, stamp: str) -> Iterator[bytes]:
 
 
 def _records_in(uri: str) -> Iterator[warc_format.Record]:
-    files, path = FileSystem.from_uri(uri.removeprefix("file:"))
+    files, path = _file_system(uri.removeprefix("file:"))
     with files.open_input_stream(path, compression=None) as raw:
         stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
         yield from warc_format.parse_records(io.BufferedReader(stream, SLICE_BYTES))

@@ -53,7 +53,8 @@ def test_likeness_follows_the_overlap_of_terms(spark):
 
 
 def test_odd_rows_get_the_same_by_broadcast_and_by_join(spark, monkeypatch):
-    rows = [(n, text, "web") for n, text in enumerate([*CORPUS[:50], "rare one", "rare two", "..."])]
+    texts = [*CORPUS[:50], "rare one", "rare two", "..."]
+    rows = [(n, text, "web") for n, text in enumerate(texts)]
     docs = with_clashes(documents(spark, rows + ODD_ROWS), "fingerprint", "terms")
     lexicon = build_lexicon(docs)
 

@@ -1,6 +1,7 @@
 """The jobs on the typical tables, and the pipeline on planted cases, which are made up."""
 
-import duckdb
+from importlib.resources import files
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,15 +10,20 @@ from natalis.llm import jobs
 from natalis.llm.frames import settle
 from natalis.plans.plain_sql import plain_sql
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
+from tests.support.duck import connect
 from tests.support.tables import bag, tuples
 
+SQL = {
+    jobs.quality_verdicts: plain_sql(jobs.quality_verdicts),
+    jobs.archive_index: plain_sql(jobs.archive_index),
+    jobs.url_verdicts: (files("natalis.llm") / "sql" / "url_rules.sql").read_text("utf-8"),
+}
+
 
-@pytest.mark.parametrize("job", [jobs.quality_verdicts, jobs.url_verdicts, jobs.archive_index])
+@pytest.mark.parametrize("job", SQL)
 def test_job_matches_the_columns_that_its_sql_states(spark, datasets, job):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.read_parquet(f"{datasets['typical']}/{name}.parquet").create_view(name)
-        expected = connection.sql(plain_sql(job))
+    with connect(datasets["typical"]) as connection:
+        expected = connection.sql(SQL[job])
         found = job(spark, datasets["typical"]).select(*expected.columns)
         assert bag(found) == bag(expected.fetchall())
 

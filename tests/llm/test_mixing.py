@@ -75,7 +75,7 @@ def test_odd_rows(spark):
     mix = mix_sources(with_clashes(documents(spark, rows), "draw", "lot"), repeating_weights)
     found = mix.per_document().collect()
     assert bag(row[:2] for row in found) == bag((doc_id, size(text)) for doc_id, text, _ in rows)
-    assert sum(row.taken for row in found) == pytest.approx(1.5 * sum(row.size for row in found), abs=2)
+    assert abs(sum(row.taken - 1.5 * row.size for row in found)) <= 2
     assert tuples(mix.rows.select("key", "lot", "size").distinct()) == [("mine",) * 3]
 
 

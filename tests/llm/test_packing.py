@@ -11,7 +11,14 @@ from tokenizers import Tokenizer
 
 from natalis.llm import tokenizing
 from natalis.llm.jobs import default_tokenizer
-from natalis.llm.packing import PackSettings, best_fit, lower_bound, pack_documents, place, sequences
+from natalis.llm.packing import (
+    PackSettings,
+    best_fit,
+    lower_bound,
+    pack_documents,
+    place,
+    sequences,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support.tables import bag, frame
 
@@ -54,7 +61,8 @@ def test_exchanges_between_partitions_with_gaps_save_sequences(spark):
     rows = [(n, random.randint(20, 45)) for n in range(1600)]
     pieces = frame(spark, {"piece_id": "bigint", "length": "bigint"}, rows)
     before, after = (
-        place(pieces, PackSettings(100, partition_pieces=100, exchanges=n)).toPandas() for n in (0, 3)
+        place(pieces, PackSettings(100, partition_pieces=100, exchanges=n)).toPandas()
+        for n in (0, 3)
     )
     assert sorted(zip(after.piece_id, after.length)) == rows
     assert_gapless(after, 100)
@@ -68,7 +76,8 @@ def test_exchanges_between_partitions_with_gaps_save_sequences(spark):
 def test_remembered_parts_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_PARTS", 500)
     tokenizer, random = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}"), Random(0)
-    pieces = [*"   \n\t\x1c\x85\u00a0\u0301\u030c.,!#~'s1JİßΣÿÉªµ×𝐀中", "The", "'ll", "<|endoftext|>"]
+    pieces = [*"   \n\t\x1c\x85\u00a0\u0301\u030c.,!#~'s1JİßΣÿÉªµ×𝐀中"]
+    pieces += ["The", "'ll", "<|endoftext|>"]
     encoder = tokenizing.TextEncoder(tokenizer.to_str())
     for _ in range(4):
         texts = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(500)]
@@ -88,12 +97,13 @@ def test_sequences_hold_every_token_once(spark):
             expected.append((doc_id, piece, start, len(own), zlib.crc32(own), own.tobytes()))
 
     pieces = pack_documents(with_clashes(documents(spark, rows), "ids"), default_tokenizer())
-    assert bag(pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "ids")) == bag(expected)
+    contents = pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "ids")
+    assert bag(contents) == bag(expected)
     assert_gapless(pieces.drop("ids").toPandas(), 2048)
     assert bag(
-        (doc_id, ids.tobytes())
+        (doc_id, bytes(row.ids[4 * (end - length) : 4 * end]))
         for row in sequences(pieces).collect()
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)))
+        for doc_id, length, end in zip(row.doc_ids, row.lengths, np.cumsum(row.lengths))
     ) == bag((piece[0], piece[-1]) for piece in expected)
 
 

@@ -47,7 +47,8 @@ def discoveries(found) -> dict[str, float]:
 
 def test_formats_on_random_and_odd_texts(spark):
     random = Random(0)
-    pieces = [*"..  @@+-()_%aé𝐀\n0127", "255", "256", "0001", "b.c", "1.2.3.4", "4111 1111-1111 1111"]
+    pieces = [*"..  @@+-()_%aé𝐀\n0127", "255", "256", "0001"]
+    pieces += ["b.c", "1.2.3.4", "4111 1111-1111 1111"]
     texts = ["".join(random.choices(pieces, k=random.randrange(60))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "+1 (555) 010-9999", "1 " * 20_000, "x@y" + ".z" * 20_000]
     rows = [(n, text, "web") for n, text in enumerate(texts, 1000)] + ODD_ROWS

@@ -59,7 +59,8 @@ def test_lines_that_many_documents_of_a_host_share_are_removed(spark, as_if_hot)
 def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark):
     texts = [prose(n, 25) + "\nthank you" * (n < 4) for n in range(20)]
     rules = QualityRules(max_line_documents=3, max_line_share=0.2)
-    assert apply_quality_rules(documents(spark, texts), rules=rules).where("text != clean_text").isEmpty()
+    judged = apply_quality_rules(documents(spark, texts), rules=rules)
+    assert judged.where("text != clean_text").isEmpty()
 
 
 def test_no_documents(spark):

@@ -14,7 +14,9 @@ from tests.support.tables import bag
 
 def by_counting(rows: list[tuple], window: int) -> Counter:
     texts = [(text or "").encode() for _, text, _ in rows]
-    counts = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+    counts = Counter(
+        text[at : at + window] for text in texts for at in range(len(text) - window + 1)
+    )
     results = []
     for (doc_id, _, _), text in zip(rows, texts):
         gone = np.zeros(len(text), bool)
@@ -53,8 +55,8 @@ def test_passages_and_odd_rows(spark):
 
 
 def test_crowded_anchors_are_cut_again_without_loss(spark, as_if_hot):
-    random = Random(0)
-    texts = ["".join(random.choices(["a", "b", "c", "common"], k=random.randrange(40))) for _ in range(300)]
+    random, pieces = Random(0), ["a", "b", "c", "common"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(300)]
     rows = [(n, text, "web") for n, text in enumerate(texts)]
     found = remove_repeats(documents(spark, rows), window=14, part_bytes=300).collect()
     assert results(found) == by_counting(rows, 14)

@@ -29,7 +29,9 @@ def test_the_index_finds_the_exact_neighbours_and_skips_most_blocks(monkeypatch)
     dense = (dense / np.linalg.norm(dense, axis=1, keepdims=True))[np.argsort(dense.argmax(axis=1))]
     index = BlockMaxIndex.build(*np.nonzero(dense), dense[dense > 0], 300)
     scored, score = [], BlockMaxIndex._score
-    monkeypatch.setattr(BlockMaxIndex, "_score", lambda *args: scored.extend(args[1]) or score(*args))
+    monkeypatch.setattr(
+        BlockMaxIndex, "_score", lambda *args: scored.extend(args[1]) or score(*args)
+    )
     for query in dense[::20]:
         cosines = (dense @ query).round(9)
         best = np.argsort(-cosines, kind="stable")[:5]
@@ -43,7 +45,8 @@ def test_held_out_texts_get_calibrated_scores_and_evidence(spark):
     # One clean example in twenty is labelled toxic, so that is how likely clean texts should be.
     labels = frame(spark, LABELS, [(n, int(n % 5 == 0 or n % 25 == 1)) for n in range(700)])
     found = score_toxicity(docs.where("doc_id >= 700"), fit_toxicity(docs, labels)).collect()
-    toxic, clean = ([row for row in found if (row.doc_id % 5 == 0) == side] for side in (True, False))
+    toxic = [row for row in found if row.doc_id % 5 == 0]
+    clean = [row for row in found if row.doc_id % 5]
     assert min(row.score for row in toxic) > 0.8 and max(row.score for row in clean) < 0.5
     assert np.mean([row.score for row in clean]) == pytest.approx(0.05, abs=0.015)
     for row in toxic:
@@ -51,6 +54,15 @@ def test_held_out_texts_get_calibrated_scores_and_evidence(spark):
         assert [example.doc_id % 5 for example in row.evidence] == [0, 0, 0]
 
 
+def test_neither_a_slight_leaning_nor_near_copies_make_a_word_telling(spark):
+    texts = [f"{n} zonk" + " so" * (n % 10 < 8) for n in range(1000)]
+    texts += [f"{n}" + " so" * (n % 10 < 5) for n in range(2000)]
+    texts += [f"{prose(0, 100)} zonk {n}" for n in range(1500)]
+    labels = frame(spark, LABELS, [(n, int("zonk" in text)) for n, text in enumerate(texts)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert model.vocabulary == ["zonk*", "zon*", "zonk"]
+
+
 def test_odd_rows_and_labels_within_the_bound_on_examples(spark):
     rows = [(n, text_of(n), "web") for n in range(300)] + ODD_ROWS + [(999, text_of(0), None)]
     docs = with_clashes(documents(spark, rows), "score", "toxic")
@@ -64,7 +76,9 @@ def test_odd_rows_and_labels_within_the_bound_on_examples(spark):
     assert scores[999] == scores[0] > 0.5 > scores[900] == scores[901] == scores[908] > 0
 
 
-@pytest.mark.parametrize(("labels", "low", "high"), [([], 0, 0), ([(0, 0)], 0, 0.4), ([(0, 1)], 0.6, 1)])
+@pytest.mark.parametrize(
+    ("labels", "low", "high"), [([], 0, 0), ([(0, 0)], 0, 0.4), ([(0, 1)], 0.6, 1)]
+)
 def test_too_few_labels(spark, labels, low, high):
     docs = documents(spark, ["one text", None])
     model = fit_toxicity(docs, frame(spark, LABELS, labels))

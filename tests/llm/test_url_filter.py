@@ -56,8 +56,10 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
 def test_scores_solve_the_pagerank_equations(spark, as_if_hot, monkeypatch):
     monkeypatch.setattr(url_filter, "EDGES_PER_SLICE", 4)
     random, size = Random(0), 30
-    pairs = {tuple(random.sample(range(size), 2)) for _ in range(60)} | {(n, 0) for n in range(1, 20)}
-    links = frame(spark, {"origin": "string", "target": "string"}, [(str(a), str(b)) for a, b in pairs])
+    pairs = {tuple(random.sample(range(size), 2)) for _ in range(60)}
+    pairs |= {(n, 0) for n in range(1, 20)}
+    named = [(str(origin), str(target)) for origin, target in pairs]
+    links = frame(spark, {"origin": "string", "target": "string"}, named)
     seeds = frame(spark, {"host": "string", "verdict": "string"}, [("1", ALLOW), ("0", BLOCK)])
     found = np.zeros((size, 2))
     for host, *scores in tuples(host_scores(links, seeds, Propagation(0.3, tolerance=1e-4))):

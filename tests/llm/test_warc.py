@@ -46,8 +46,9 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path):
 def test_large_equal_payloads_revisit_the_last_page(spark, tmp_path, as_if_hot):
     frame(spark, PAGES, ROWS).write.parquet(f"{tmp_path}/pages.parquet")
     index = jobs.archive_index(spark, str(tmp_path))
+    revisits = dict.fromkeys([1, 2, None], ("revisit", 3))
     assert bag(index.select("page_id", "payload_bytes", "record_type", "refers_to")) == bag(
-        (n, len((html or "").encode()), *(("revisit", 3) if n in (1, 2, None) else ("response", None)))
+        (n, len((html or "").encode()), *revisits.get(n, ("response", None)))
         for n, _, html in ROWS
     )
 

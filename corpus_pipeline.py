@@ -2,19 +2,20 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
 All but the last return the columns that they were given, with ``n_chars`` brought up to date. What
-each does with nulls, repeated rows and other odd input is stated by its operator in ``natalis.llm``.
+each does with nulls, repeated rows and other odd input is stated by its operator in
+``natalis.llm``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.llm.frames import settle
 from natalis.llm.jobs import PIECE_COLUMNS, default_tokenizer, read_table, repeating_weights
 from natalis.llm.mixing import MixSettings, mix_sources
 from natalis.llm.near_duplicates import drop_near_duplicates
 from natalis.llm.packing import pack_documents
 from natalis.llm.pii import find_personal_data, redacted
 from natalis.llm.quality import apply_quality_rules
+from natalis.sources.scratch import scratch_folder, scratch_scope, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread,
+    and the stage's working tables are removed."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs
 
 

@@ -69,17 +69,38 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*added).join(results, name, "left").drop(name)
 
 
-def likely_wanted(rows: DataFrame, wanted: DataFrame, key: str = "key") -> DataFrame:
+def attach_few(
+    rows: DataFrame,
+    key: Column,
+    results: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] = lambda some: some,
+) -> DataFrame:
+    """``attach(prepare(rows), ...)`` for written results that most rows lack; those don't move."""
+    name = unused_name()
+    keyed, wanted = rows.withColumn(name, key), results.select(F.col("key").alias(name))
+    likely, others = (
+        prepare(likely_wanted(keyed, wanted, name, how).drop(name))
+        for how in ("left_semi", "left_anti")
+    )
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in results.drop("key").schema}
+    return attach(likely, key, results).union(others.drop(*nulls).withColumns(nulls))
+
+
+def likely_wanted(
+    rows: DataFrame, wanted: DataFrame, key: str = "key", how: str = "left_semi"
+) -> DataFrame:
     """The rows whose ``key`` is in the written table ``wanted``, and a few more, without a shuffle.
 
     This is a blocked Bloom filter. With more keys than its largest size suits it lets more through.
+    With ``how`` as ``left_anti`` the result is all the other rows.
     """
     words = min(wanted.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     word = F.expr(f"pmod(xxhash64({key}), {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {n}) & 63)" for n in range(3)))
-    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    place, value = unused_name(), unused_name()
+    bloom = wanted.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(value))
+    passes = (word == F.col(place)) & (F.col(value).bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, how)
 
 
 def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalis.llm.frames import attach, let, likely_wanted, row_key, settle, whole_text
+from natalis.llm.frames import attach_few, let, likely_wanted, row_key, settle, whole_text
 from natalis.operators.grouping import aggregate
 from natalis.operators.joins import lookup
 
@@ -80,7 +80,7 @@ def find_personal_data(
     spans = found.groupBy("key").agg(
         F.transform(ordered, lambda span: span.dropFields("rank")).alias("spans")
     )
-    marked = attach(docs, row_key(), settle(spans))
+    marked = attach_few(docs, row_key(), settle(spans))
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 

@@ -10,7 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalis.llm.frames import WORD, attach, let, row_key, settle, whole_text, with_fields, words_of
+from natalis.llm.frames import (
+    WORD,
+    attach_few,
+    let,
+    row_key,
+    settle,
+    whole_text,
+    with_fields,
+    words_of,
+)
 from natalis.operators.grouping import aggregate
 from natalis.operators.joins import lookup
 
@@ -49,8 +58,8 @@ def apply_quality_rules(
     documents without a host form one host. A null or empty text has no words and fails.
     """
     removed = _boilerplate(docs, host, rules)
-    measured = with_fields(docs, text_signals(whole_text(), rules.window))
-    judged = attach(measured, row_key(host), removed)
+    signals = text_signals(whole_text(), rules.window)
+    judged = attach_few(docs, row_key(host), removed, lambda some: with_fields(some, signals))
     n_words = F.col("n_words")
     lines = F.coalesce("removed_lines", F.array().cast("array<int>"))
     lost = F.coalesce("n_removed_words", F.lit(0))

@@ -25,6 +25,7 @@ from natalis.llm.frames import attach, fetch, row_key, settle, unused_name, whol
 from natalis.operators.components import lowest_connected
 from natalis.operators.grouping import aggregate
 from natalis.operators.joins import lookup
+from natalis.sources.scratch import scratch_folder, scratch_scope, write_table
 
 _SIGNING_BYTES = 512 << 10
 
@@ -61,10 +62,12 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Keep exactly one row of each class, with the least ``doc_id``, and only its own columns."""
-    key = unused_name()
-    chosen = _classes(docs, nearness).where("is_representative").select(F.col("key").alias(key))
+    key, folder = unused_name(), scratch_folder(docs.sparkSession)
+    with scratch_scope():
+        chosen = _classes(docs, nearness).where("is_representative")
+        chosen = write_table(chosen.select(F.col("key").alias(key)), folder)
     once = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return once.join(settle(chosen), key, "left_semi").drop(key)
+    return once.join(chosen, key, "left_semi").drop(key)
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:

@@ -15,6 +15,7 @@ from natalis.llm.near_duplicates import drop_near_duplicates
 from natalis.llm.packing import pack_documents
 from natalis.llm.pii import find_personal_data, redacted
 from natalis.llm.quality import apply_quality_rules
+from natalis.session import settings
 from natalis.sources.scratch import scratch_folder, scratch_scope, write_table
 
 
@@ -37,13 +38,15 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents to give each source its weight, and shuffle them."""
-    settings = MixSettings(whole_documents=True)
-    return _unwrapped(mix_sources(_wrapped(docs), repeating_weights, settings).rows, F.col("text"))
+    whole = MixSettings(whole_documents=True)
+    return _unwrapped(mix_sources(_wrapped(docs), repeating_weights, whole).rows, F.col("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in sequences; a row per piece, with its ids."""
-    return pack_documents(docs, default_tokenizer()).select(*PIECE_COLUMNS, "ids")
+    # The token ids of the whole mix are the pipeline's largest working table.
+    with settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return pack_documents(docs, default_tokenizer()).select(*PIECE_COLUMNS, "ids")
 
 
 STAGES = [

@@ -50,8 +50,9 @@ class Members:
             feed.where(f"{key} IS NOT NULL"), [key, label], "ordinal", ["batch_id"]
         )
         labelled = f"IF({label} IS NULL, NULL, ordinal)"
-        new = aggregate(
-            spellings.join(stored, key, "left_anti"),
+        # The join comes last, or it would bring all spellings of a key into one task.
+        keys = aggregate(
+            spellings,
             [key],
             "min(ordinal) AS first_ordinal",
             "min_by(batch_id, ordinal) AS first_batch_id",
@@ -59,7 +60,7 @@ class Members:
             f"min_by(batch_id, {labelled}) AS batch_id",
             f"min_by({label}, {labelled}) AS {label}",
         )
-        return cls(dimension, stored, materialize(new))
+        return cls(dimension, stored, materialize(keys.join(stored, key, "left_anti")))
 
     @classmethod
     def of_both(cls, feed: DataFrame, star: Star) -> list[Members]:

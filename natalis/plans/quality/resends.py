@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from natalis.functions.digest import multiset_digest
 from natalis.functions.rules import HAS_FACT_KEY
 from natalis.operators.grouping import aggregate, union_all
+from natalis.operators.joins import lookup
 from natalis.operators.overlap import shared_items
 from natalis.schema import FACT_COLUMNS, FACT_KEY, FLAT_FIELDS, MEASURES
 from natalis.sources.scratch import materialize
@@ -41,17 +42,20 @@ def reconcile(feed: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def resent_batches(feed: DataFrame) -> DataFrame:
-    """The pairs of batches that share fact keys: how many, and whether one copies the other."""
-    keys = feed.where(HAS_FACT_KEY)
+    """The pairs of batches that share fact keys: how many, and whether one copies the other.
+
+    A batch may overlap all others, so its pairs fetch their digests in several tasks.
+    """
+    pairs = materialize(shared_items(feed.where(HAS_FACT_KEY), FACT_KEY, "batch_id"))
     digests = materialize(aggregate(feed, ["batch_id"], f"{multiset_digest(FLAT_FIELDS)} AS rows"))
-    return (
-        shared_items(keys, FACT_KEY, "batch_id")
-        .join(digests, "batch_id")
-        .join(digests.toDF("earlier", "earlier_rows"), "earlier")
-        .selectExpr(
-            "batch_id",
-            "earlier AS earlier_batch_id",
-            "shared AS shared_keys",
-            "rows = earlier_rows AS exact_copy",
-        )
+    compared = pairs
+    for side, other in (("batch_id", "earlier"), ("earlier", "batch_id")):
+        sizes = aggregate(pairs, [side], "count(*) AS size")
+        own = digests.toDF(side, f"{side}_rows")
+        compared = lookup(compared, own, [side], spread_by=other, sizes=sizes)
+    return compared.selectExpr(
+        "batch_id",
+        "earlier AS earlier_batch_id",
+        "shared AS shared_keys",
+        "batch_id_rows = earlier_rows AS exact_copy",
     )

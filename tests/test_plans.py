@@ -10,9 +10,12 @@ import pytest
 from natalis.plans.analytics.jobs import rolling_metrics, top_education_levels
 from natalis.plans.loading.batches import load_batches
 from natalis.plans.loading.faults import claims_of, summarise
+from natalis.plans.quality import labels
 from natalis.plans.quality.jobs import check_domain
 from natalis.plans.quality.keys import duplicate_keys
+from natalis.plans.quality.resends import resent_batches
 from natalis.plans.reports.jobs import consolidated_report, report_education, sql_entry_points
+from natalis.schema import DIMENSIONS
 from natalis.session import in_parallel, settings
 from natalis.sources.csv_files import split_records, typed_rows
 from natalis.sources.dataset import Dataset
@@ -93,6 +96,32 @@ def test_a_much_repeated_fact_key_is_checked_in_many_tasks(data, as_if_large):
     assert sum(sizes) == 299_999 and max(sizes) < 100_000
 
 
+@pytest.mark.parametrize("whole", [-1, 60_000])
+def test_a_batch_that_overlaps_all_others_is_compared_in_many_tasks(spark, as_if_large, whole):
+    feed = spark.range(60_000).selectExpr(
+        f"explode(array(id, {whole})) AS batch_id",
+        "'Valia' AS state",
+        "'VL' AS state_abbreviation",
+        "3000L AS year",
+        "'F' AS gender",
+        "'Diploma' AS mother_education_level",
+        "id AS education_level_code",
+        "1 AS births",
+        "30.0 AS mother_average_age",
+        "3000.0 AS average_birth_weight",
+    )
+    tasks = resent_batches(feed).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 40_000
+
+
+@pytest.mark.parametrize("dimension", DIMENSIONS)
+def test_spellings_shrink_before_the_join(data, plan_of, as_if_large, monkeypatch, dimension):
+    monkeypatch.setattr(labels, "materialize", lambda rows: rows)
+    plan = plan_of(labels.Members.of(data.feed, data.star, dimension).new)
+    assert plan.index("Join LeftAnti") < plan.index("Aggregate")
+
+
 @pytest.mark.parametrize("size", ["spark", "as_if_large"])
 def test_a_load_scans_the_feed_four_times(data, tmp_path, request, size):
     request.getfixturevalue(size)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from natalis.llm.frames import (
     WORD,
     attach_few,
+    fetch,
     let,
     row_key,
     settle,
@@ -24,6 +25,7 @@ from natalis.operators.grouping import aggregate
 from natalis.operators.joins import lookup
 
 SYMBOL = r"[#*$%&|<>]"
+SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -31,17 +33,20 @@ class QualityRules:
     """The limits that a document must keep.
 
     A text needs ``min_words``, of which at most ``max_repeat_percent`` may lie in repeated windows
-    of ``window`` words. A line is boilerplate if it stands in more than ``max_line_documents`` and
-    more than ``max_line_share`` of its host's documents. A document is depleted if less than
-    ``min_kept_share`` of its words are left without such lines.
+    of ``window`` words. A line is boilerplate if it stands in more than ``max_line_documents`` of
+    its host's documents, however many the host has. Very short lines recur by chance, so a run of
+    such lines needs ``min_run_words`` in all. A document is depleted if less than
+    ``min_kept_share`` of its words are left without them. Texts are near copies if the Jaccard
+    similarity of their shingles reaches ``near_copy_similarity``.
     """
 
     min_words: int = 20
     window: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 10
-    max_line_share: float = 0.005
+    min_run_words: int = 3
     min_kept_share: float = 0.5
+    near_copy_similarity: float = 0.8
 
 
 def apply_quality_rules(
@@ -54,8 +59,9 @@ def apply_quality_rules(
     - ``kept``: it neither failed nor is depleted.
 
     Lines compare without regard to case, spacing and the values of numbers; blank ones always stay.
-    Equal texts count as one document, so copies don't turn each other into boilerplate. The
-    documents without a host form one host. A null or empty text has no words and fails.
+    Equal texts count as one document, so copies don't turn each other into boilerplate, and so do
+    near copies of a text that would deplete each other. The documents without a host form one host.
+    A null or empty text has no words and fails.
     """
     removed = _boilerplate(docs, host, rules)
     signals = text_signals(whole_text(), rules.window)
@@ -138,18 +144,23 @@ def _repeat_words(words: Column, window: int) -> Column:
 def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     """Per document ``key`` that has any: the numbers of its boilerplate lines, and their words."""
     lines = settle(_hashed_lines(docs, host))
-    texts = lines.select("host", "content").distinct()
-    hosts = settle(aggregate(texts, ["host"], "count(*) AS host_documents"))
     uses = aggregate(lines, ["host", "line"], "count(DISTINCT content) AS documents")
     common = settle(uses.where(F.col("documents") > rules.max_line_documents))
-    frequent = lookup(common, hosts, ["host"], spread_by="line").where(
-        F.col("documents") > rules.max_line_share * F.col("host_documents")
+    copies = _near_copies(docs.select(row_key(host).alias("key"), "text"), lines, common, rules)
+    frequent = common.join(copies, ["host", "line"], "left").where(
+        F.expr("documents - coalesce(copies, 0)") > rules.max_line_documents
     )
     frequent = settle(frequent.select("host", "line"))
     hits = lookup(lines, frequent, ["host", "line"], spread_by="key, line_no")
+    runs = (
+        hits.select("key", "line_no", "place", "words")
+        .distinct()
+        .selectExpr("*", "place - row_number() OVER (PARTITION BY key ORDER BY place) AS run")
+        .selectExpr("*", "sum(words) OVER (PARTITION BY key, run) AS run_words")
+    )
     return settle(
         aggregate(
-            hits.select("key", "line_no", "words").distinct(),
+            runs.where(F.col("run_words") >= rules.min_run_words),
             ["key"],
             "sort_array(collect_list(line_no)) AS removed_lines",
             "sum(words) AS n_removed_words",
@@ -157,8 +168,51 @@ def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     )
 
 
+def _near_copies(
+    texts: DataFrame, lines: DataFrame, common: DataFrame, rules: QualityRules
+) -> DataFrame:
+    """Per ``common`` line, how many of its texts are near ``copies`` of its leader.
+
+    The texts that the common lines would deplete are compared. A line's leader is the one of them
+    with the least share of other words, so the closest to what they have in common.
+    """
+    line = ["host", "line"]
+    marked = lookup(lines, common, line, "left", spread_by="key, line_no")
+    shares = aggregate(marked, ["key"], "sum(IF(documents IS NULL, words, 0)) / sum(words) AS own")
+    depleted = settle(shares.where(F.col("own") < rules.min_kept_share))
+    members = lookup(lines.join(depleted, "key"), common, line, spread_by="key, line_no")
+    members = settle(members.select(*line, "own", "key", "content"))
+    leaders = settle(aggregate(members, line, "min(struct(own, key, content)) AS leader"))
+    led = lookup(members, leaders, line, spread_by="key").where("content != leader.content")
+    led = led.withColumn("leader", F.col("leader.key"))
+
+    pairs = settle(led.select("key", "leader").distinct())
+    sizes = settle(aggregate(pairs, ["leader"], "count(*) AS size"))
+    theirs = fetch(texts, sizes.selectExpr("leader AS key"))
+    theirs = settle(theirs.select(F.col("key").alias("leader"), _shingles().alias("theirs")))
+    compared = lookup(fetch(texts, pairs), theirs, ["leader"], spread_by="key", sizes=sizes)
+
+    def similarity(ours: Column) -> Column:
+        return F.size(F.array_intersect(ours, "theirs")) / F.size(F.array_union(ours, "theirs"))
+
+    near = compared.where(let(_shingles(), similarity) >= rules.near_copy_similarity)
+    copies = led.join(settle(near.select("key", "leader")), ["key", "leader"])
+    return aggregate(copies, line, "count(DISTINCT content) AS copies")
+
+
+def _shingles() -> Column:
+    """The hashes of the runs of ``SHINGLE_WORDS`` in the ``text``; a shorter text is one run."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, SHINGLE_WORDS)))
+
+    return let(words_of(F.lower("text")), hashes)
+
+
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per line with a word. Folding case and numbers keeps every line and word in place."""
+    """One row per line with a word, and its ``place`` among these. Folding case and numbers keeps
+    every line and word where it is."""
     keyed = docs.select(
         row_key(host).alias("key"),
         F.xxhash64(host).alias("host"),
@@ -166,9 +220,14 @@ def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
         F.regexp_replace(F.lower("text"), "[0-9]+", "0").alias("folded"),
     )
     own = ["key", "host", "content"]
-    lines = keyed.select(*own, F.posexplode(F.split("folded", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("line", words_of(F.col("line")))
-    return lines.selectExpr(*own, "line_no", "xxhash64(line) AS line", "size(line) AS words")
+    numbered = F.transform(
+        F.split("folded", "\n"),
+        lambda line, n: F.struct(n.alias("line_no"), words_of(line).alias("words")),
+    )
+    filled = F.filter(numbered, lambda line: F.size(line["words"]) > 0)
+    return keyed.select(*own, F.posexplode(filled).alias("place", "line")).selectExpr(
+        *own, "line.line_no", "place", "xxhash64(line.words) AS line", "size(line.words) AS words"
+    )
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

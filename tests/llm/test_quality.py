@@ -4,7 +4,11 @@ import re
 from collections import Counter
 from random import Random
 
+import duckdb
+
+from natalis.llm.jobs import quality_verdicts
 from natalis.llm.quality import QualityRules, apply_quality_rules
+from natalis.plans.plain_sql import plain_sql
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support.tables import bag, tuples
 
@@ -56,11 +60,40 @@ def test_lines_that_many_documents_of_a_host_share_are_removed(spark, as_if_hot)
     ]
 
 
-def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark):
-    texts = [prose(n, 25) + "\nthank you" * (n < 4) for n in range(20)]
-    rules = QualityRules(max_line_documents=3, max_line_share=0.2)
-    judged = apply_quality_rules(documents(spark, texts), rules=rules)
-    assert judged.where("text != clean_text").isEmpty()
+def losses(spark, texts: list[str]) -> list[tuple]:
+    """Each text's removed words and whether it is kept, on which Spark and the SQL must agree."""
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        expected = connection.sql(plain_sql(quality_verdicts))
+        found = sorted(apply_quality_rules(docs).select(*expected.columns).collect())
+        assert list(map(tuple, found)) == sorted(expected.fetchall())
+    return [(row.n_removed_words, row.kept) for row in found]
+
+
+def test_the_limit_on_a_line_does_not_grow_with_its_host(spark):
+    texts = [f"{prose(n, 10)}\n{prose(5000, 60)}" for n in range(11)]
+    texts += [f"{prose(n, 10)}\n{prose(5001, 60)}" for n in range(11, 21)]
+    texts += [prose(n, 20) for n in range(21, 2500)]
+    assert losses(spark, texts) == [(60, False)] * 11 + [(0, True)] * 2489
+
+
+def test_near_copies_count_once_but_lose_the_footer_of_their_host(spark):
+    article, footer = [prose(100 + n, 40) for n in range(5)], "All rights reserved"
+    edits = [[article[at] + f" {n}x" * (at == n % 5) for at in range(5)] for n in range(30)]
+    texts = ["\n".join([*lines, footer]) for lines in edits + [[prose(n, 30)] for n in range(10)]]
+    assert losses(spark, texts) == [(3, True)] * 40
+
+
+def test_mixtures_of_the_same_lines_are_no_near_copies(spark):
+    stock = [prose(n, 10) for n in range(8)]
+    texts = ["\n".join(Random(n).sample(stock, 3)) for n in range(100)]
+    assert losses(spark, texts) == [(30, False)] * 100
+
+
+def test_a_stray_short_line_stays_and_a_menu_of_them_goes(spark):
+    texts = [f"{prose(n, 20)}\nit.\n{prose(50 + n, 20)}\nHome\n\nShop\nHelp" for n in range(11)]
+    assert losses(spark, texts) == [(3, True)] * 11
 
 
 def test_no_documents(spark):

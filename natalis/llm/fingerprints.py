@@ -8,7 +8,8 @@ whose subset misses the changed terms.
 - ``keys`` are the signatures of the lexicon and of a few large subsets. Near copies share at least
   one, so equi-joins find them.
 - ``fingerprint`` is the first key followed by short signatures of ever smaller subsets. How many of
-  those survive measures how much two texts have in common, see ``likeness``.
+  those survive measures how much two texts have in common, see ``likeness``. Its length grows with
+  the logarithm of the number of terms.
 """
 
 import math
@@ -38,8 +39,8 @@ from natalis.operators.grouping import aggregate
 from natalis.operators.joins import lookup
 
 # Each ladder splits the lexicon at random into rungs of a half, a quarter, an eighth and so on.
+# A fingerprint lists them level by level, down to the deepest that has one of the text's terms.
 LADDERS = 12
-RUNGS = 12
 MAX_BROADCAST_TERMS = 8_000_000
 
 _KEY_DIGITS, _RUNG_DIGITS = 16, 4
@@ -124,10 +125,11 @@ def likeness(ours: Column, theirs: Column) -> Column:
     def estimate(pair: Column) -> Column:
         def agrees(at: Column) -> Column:
             our, their = (F.substring(pair[side], at, _RUNG_DIGITS) for side in (0, 1))
-            return (our == their) & (our != F.lit(_EMPTY_RUNG.encode()))
+            return (at > _KEY_DIGITS) & (our == their) & (our != F.lit(_EMPTY_RUNG.encode()))
 
-        places = [_KEY_DIGITS + 1 + _RUNG_DIGITS * rung for rung in range(LADDERS * RUNGS)]
-        return 1 - F.pow(0.5, F.size(F.filter(F.lit(places), agrees)) / LADDERS)
+        shorter = F.least(F.length(pair[0]), F.length(pair[1]))
+        places = F.sequence(F.lit(1), shorter + 1, F.lit(_RUNG_DIGITS))
+        return 1 - F.pow(0.5, F.size(F.filter(places, agrees)) / LADDERS)
 
     both = F.array(ours.cast("binary"), theirs.cast("binary"))
     return F.when(ours == theirs, 1.0).when(ours != theirs, let(both, estimate))
@@ -167,15 +169,21 @@ def _sign(
         # A subset without any of a text's terms says nothing, so it repeats the first key.
         keys[:, subset] = np.where(np.diff(bounds) > 0, keys[:, subset], keys[:, 0])
 
+    draws = (((scramble(hashes, ladder) >> 12) + 0.5) * 2.0**-52 for ladder in range(LADDERS))
+    rungs = np.stack([(-np.frexp(draw)[1]).astype(np.int8) for draw in draws])
+    depth = int(rungs.max(initial=0)) + 1
     # A sum of hashes stands for a sorted list as well, and serves all rungs of a ladder at once.
-    sums = np.zeros((LADDERS, n_texts * RUNGS + 1), np.uint64)
+    sums = np.zeros((LADDERS, n_texts * depth), np.uint64)
     for ladder in range(LADDERS):
-        rungs = (-np.frexp(((scramble(hashes, ladder) >> 12) + 0.5) * 2.0**-52)[1])[codes]
-        np.add.at(sums[ladder], np.where(rungs < RUNGS, rows * RUNGS + rungs, -1), terms)
-    sums = sums[:, :-1].reshape(LADDERS, n_texts, RUNGS).swapaxes(0, 1).reshape(n_texts, -1)
+        np.add.at(sums[ladder], rows * depth + rungs[ladder][codes], terms)
+    sums = sums.T.reshape(n_texts, depth * LADDERS)
     short = np.where(sums == 0, 0, scramble(sums) % 0xFFFF + 1).astype(">u2")
+    ends = ((short > 0) * np.arange(1, depth * LADDERS + 1)).max(axis=1)
 
-    prints = [f"{key:016x}{own.tobytes().hex()}" for key, own in zip(keys[:, 0].tolist(), short)]
+    prints = [
+        f"{key:016x}{own[:end].tobytes().hex()}"
+        for key, own, end in zip(keys[:, 0].tolist(), short, ends)
+    ]
     lists = as_lists(keys.view(np.int64).ravel(), np.full(n_texts, keys.shape[1]))
     return pa.StructArray.from_arrays([pa.array(prints), lists], ["fingerprint", "keys"])
 

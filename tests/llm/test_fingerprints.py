@@ -52,6 +52,23 @@ def test_likeness_follows_the_overlap_of_terms(spark):
     assert np.abs(found - exact).mean() < 0.08 and found[-1] == 1
 
 
+def test_likeness_holds_for_texts_with_very_many_terms(spark):
+    shapes = [(20_000, 4_000), (30_000, 6_000), (100_000, 5_000), (30_000, 30_000)]
+    texts = [
+        " ".join(f"w{n}" for n in range(start, start + size))
+        for size, shift in shapes
+        for start in (0, shift)
+    ]
+    lexicon = build_lexicon(documents(spark, texts * 2), IMatch(min_idf=0))
+    assert lexicon.count() == 105_000
+    rows = add_fingerprints(documents(spark, texts), lexicon).select("doc_id", "fingerprint")
+    prints = [fingerprint for _, fingerprint in sorted(rows.collect())]
+    compared = frame(spark, {"a": "string", "b": "string"}, zip(prints[::2], prints[1::2]))
+    found = np.array(compared.select(likeness(F.col("a"), F.col("b"))).collect()).ravel()
+    exact = np.array([(size - shift) / (size + shift) for size, shift in shapes])
+    assert np.abs(found - exact).max() < 0.15, found
+
+
 def test_odd_rows_get_the_same_by_broadcast_and_by_join(spark, monkeypatch):
     texts = [*CORPUS[:50], "rare one", "rare two", "..."]
     rows = [(n, text, "web") for n, text in enumerate(texts)]

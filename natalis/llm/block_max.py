@@ -9,47 +9,73 @@ from typing import NamedTuple
 
 import numpy as np
 
-from natalis.llm.batches import offsets_of, ranges
+from natalis.llm.batches import changes, ranges
 
 BLOCK_SIZE = 64
 _FIRST_BLOCKS = 4
 _DECIMALS = 9
 
 
+class SparseRows(NamedTuple):
+    """A matrix by its filled cells; those of a row begin at ``firsts[row]``."""
+
+    firsts: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+
 class BlockMaxIndex(NamedTuple):
-    """``vectors`` and ``weights`` are the postings by term and vector. Those of a term in a block
-    begin at ``starts[term * blocks + block]``, and none outweighs ``maxima[term, block]``."""
+    """``vectors`` and ``weights`` are the postings by term and vector. ``maxima`` has a cell for
+    each term and block with postings: their largest weight. They begin at ``starts[cell]``."""
 
     vectors: np.ndarray
     weights: np.ndarray
     starts: np.ndarray
-    maxima: np.ndarray
+    maxima: SparseRows
 
     @classmethod
     def build(
         cls, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int
     ) -> "BlockMaxIndex":
         """Index positive entries. Bounds are tightest if similar vectors have close numbers."""
-        blocks = vectors.max(initial=0) // BLOCK_SIZE + 1
-        cells = terms.astype(np.int64) * blocks + vectors // BLOCK_SIZE
-        maxima = np.zeros(n_terms * blocks)
-        np.maximum.at(maxima, cells, weights)
-        starts = offsets_of(np.bincount(cells, minlength=len(maxima))).astype(np.int32)
+        blocks = int(vectors.max(initial=0)) // BLOCK_SIZE + 1
         order = np.lexsort([vectors, terms])
-        postings = vectors[order].astype(np.int32), weights[order]
-        return cls(*postings, starts, maxima.reshape(-1, blocks))
+        vectors, terms, weights = vectors[order].astype(np.int32), terms[order], weights[order]
+        starts = np.flatnonzero(changes(terms) | changes(vectors // BLOCK_SIZE))
+        maxima = SparseRows(
+            np.searchsorted(terms[starts], np.arange(n_terms + 1)),
+            vectors[starts] // BLOCK_SIZE,
+            np.maximum.reduceat(weights, starts),
+            (n_terms, blocks),
+        )
+        return cls(vectors, weights, np.append(starts, len(vectors)), maxima)
+
+    def plain(self) -> tuple:
+        """The index as arrays and numbers, from which ``of`` makes it again."""
+        return self.vectors, self.weights, self.starts, tuple(self.maxima)
+
+    @classmethod
+    def of(
+        cls, vectors: np.ndarray, weights: np.ndarray, starts: np.ndarray, maxima: tuple
+    ) -> "BlockMaxIndex":
+        return cls(vectors, weights, starts, SparseRows(*maxima))
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The at most ``k`` vectors with the largest positive cosines, and these to nine decimals.
         Ties go to the lower number."""
-        bounds = np.round(weights @ self.maxima[terms] + 1e-12, _DECIMALS)
+        firsts, blocks, maxima, (_, n_blocks) = self.maxima
+        lengths = firsts[terms + 1] - firsts[terms]
+        cells, weights = ranges(firsts[terms], lengths), np.repeat(weights, lengths)
+        bounds = np.bincount(blocks[cells], weights * maxima[cells], n_blocks)
+        bounds = np.round(bounds + 1e-12, _DECIMALS)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         found, cosines = np.empty(0, np.int64), np.empty(0)
         step = _FIRST_BLOCKS
         while len(waiting):
-            more, more_cosines = self._score(waiting[:step], terms, weights)
+            more, more_cosines = self._score(waiting[:step], cells, weights)
             good = more_cosines >= (cosines[-1] if len(found) == k else 0)
             found, cosines = np.append(found, more[good]), np.append(cosines, more_cosines[good])
             best = np.lexsort([found, -cosines])[:k]
@@ -59,13 +85,18 @@ class BlockMaxIndex(NamedTuple):
         return found, cosines
 
     def _score(
-        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray
+        self, blocks: np.ndarray, cells: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        cells = (terms[:, None] * self.maxima.shape[1] + blocks).ravel()
+        """The cosines within ``blocks``, from the query's ``cells`` and its weight for each."""
+        numbers = np.full(self.maxima.shape[1], -1)
+        numbers[blocks] = np.arange(len(blocks))
+        block_no = numbers[self.maxima.columns[cells]]
+        inside = block_no >= 0
+        cells, weights, block_no = cells[inside], weights[inside], block_no[inside]
         lengths = self.starts[cells + 1] - self.starts[cells]
         postings = ranges(self.starts[cells], lengths)
-        term_no, block_no = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
-        places = block_no * BLOCK_SIZE + self.vectors[postings] % BLOCK_SIZE
-        cosines = np.bincount(places, weights[term_no] * self.weights[postings]).round(_DECIMALS)
+        places = np.repeat(block_no, lengths) * BLOCK_SIZE + self.vectors[postings] % BLOCK_SIZE
+        products = np.repeat(weights, lengths) * self.weights[postings]
+        cosines = np.bincount(places, products).round(_DECIMALS)
         hit = np.flatnonzero(cosines)
         return blocks[hit // BLOCK_SIZE] * BLOCK_SIZE + hit % BLOCK_SIZE, cosines[hit]

@@ -52,15 +52,14 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class Voting:
-    """At most ``max_examples`` labelled documents, chosen by a hash of their ids, are learnt from,
-    and at most ``max_terms`` selected; the two bound the index that every executor gets.
+    """At most ``max_examples`` labelled documents, chosen by a hash of their ids, are learnt from.
+    Their telling terms make up the vocabulary and the index that every executor gets.
 
     The ``neighbours`` nearest examples vote with the weight ``1 / (1 - cosine + softening)``. Equal
     vectors are indexed once and share the seats that they get. ``evidence`` of them are shown.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 1024
     neighbours: int = 15
     softening: float = 0.02
     evidence: int = 3
@@ -94,7 +93,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting())
     examples = settle(
         aggregate(examples, ["text"], "min(doc_id) AS doc_id", "int(max(toxic)) AS toxic")
     )
-    vocabulary = _telling_terms(_without_near_copies(examples), voting.max_terms)
+    vocabulary = _telling_terms(_without_near_copies(examples))
     idf = _inverse_document_frequencies(texts, vocabulary)
     vectors = _distinct_vectors(examples, vocabulary, idf)
 
@@ -138,13 +137,13 @@ def _verdict_type() -> pa.DataType:
 def _broadcast(rows: DataFrame, model: ToxicityModel) -> Callable[[], ToxicityModel]:
     """Send the model as plain values, which executors can load without this package."""
     shared = rows.sparkSession.sparkContext.broadcast(
-        (model.vocabulary, model.idf, tuple(model.index), model.examples)
+        (model.vocabulary, model.idf, model.index.plain(), model.examples)
     )
     voting, curve = model.voting, model.curve
 
     def load() -> ToxicityModel:
         vocabulary, idf, index, examples = shared.value
-        return ToxicityModel(vocabulary, idf, BlockMaxIndex(*index), examples, voting, curve)
+        return ToxicityModel(vocabulary, idf, BlockMaxIndex.of(*index), examples, voting, curve)
 
     return load
 
@@ -175,7 +174,7 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame) -> list[str]:
     """The terms that toxic examples use more often, best first by the likelihood-ratio statistic G.
 
     Among n terms, chance alone brings G up to about 2 ln n, so that is the least to be selected.
@@ -218,7 +217,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .where(F.col("g") >= 2 * math.log(max(tried.count(), 1)))
         .orderBy(F.desc("g"), F.desc(F.length("term")), "term")
     )
-    return [row.term for row in telling.limit(max_terms).collect()]
+    return [row.term for row in telling.select("term").collect()]
 
 
 def _term_counts(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, ...]:

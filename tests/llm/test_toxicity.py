@@ -63,6 +63,17 @@ def test_neither_a_slight_leaning_nor_near_copies_make_a_word_telling(spark):
     assert model.vocabulary == ["zonk*", "zon*", "zonk"]
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    insults = ["".join(Random(n).choices("bcdfghjklmnpqrstvwxz", k=9)) for n in range(300)]
+    # The first 200 have one example more, so all their forms rank above the other insults.
+    texts = [f"{n} {insults[n % 300]}" for n in range(2600)] + [f"{n} fine" for n in range(7000)]
+    labels = frame(spark, LABELS, [(n, int(n < 2600)) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [f"so {word}" for word in ["fine", *insults]])
+    scores = dict(score_toxicity(unseen, model).select("doc_id", "score").collect())
+    assert scores.pop(0) < 0.5 < min(scores.values())
+
+
 def test_odd_rows_and_labels_within_the_bound_on_examples(spark):
     rows = [(n, text_of(n), "web") for n in range(300)] + ODD_ROWS + [(999, text_of(0), None)]
     docs = with_clashes(documents(spark, rows), "score", "toxic")

@@ -21,6 +21,7 @@ EDGES_PER_SLICE = 10_000
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
+_DECIMALS = 12
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -46,8 +47,9 @@ class Propagation:
     """How scores spread and when they block.
 
     Scores are scaled so that each seed starts with 1, whatever the size of the graph. A step passes
-    on ``damping`` of what arrived, until no host receives more than ``tolerance``. A host is
-    blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    on ``damping`` of what arrived. A host is blocked if its distrust reaches ``min_distrust`` and
+    exceeds its trust. The steps end once all that a walk can still deliver, to all hosts together,
+    is within ``tolerance`` and can't change a verdict.
     """
 
     damping: float = 0.85
@@ -80,8 +82,7 @@ def filter_urls(
     packed = parsed.drop("trust", "distrust").select("host", F.struct("*").alias(page))
     scored = lookup(packed, scores, ["host"], "left", spread_by=f"{page}.page_id, {page}.url")
     scored = scored.select(f"{page}.*", "trust", "distrust").fillna(0.0, ["trust", "distrust"])
-    distrust = F.col("distrust")
-    suspect = (distrust >= propagation.min_distrust) & (distrust > F.col("trust"))
+    suspect = _is_suspect(F.col("trust"), F.col("distrust"), propagation)
     by_links = F.when(suspect, BLOCK).otherwise(ALLOW)
     return scored.withColumns(
         {"rule": fitting["rule"], "verdict": F.coalesce(fitting["verdict"], by_links)}
@@ -114,7 +115,7 @@ def host_scores(
     edges = settle(edges.selectExpr(*node, "pmod(xxhash64(onward), slices) AS slice", "onward"))
 
     steps = [settle(seeds.select(*node, F.lit(1.0).alias("mass")))]
-    while not steps[-1].where(F.col("mass") > propagation.tolerance).isEmpty():
+    while not _has_settled(steps, propagation):
         shares = steps[-1].join(degrees, node).selectExpr(
             *node,
             "explode(sequence(0, slices - 1)) AS slice",
@@ -122,14 +123,37 @@ def host_scores(
         )
         moved = edges.join(shares, [*node, "slice"]).withColumn("host", F.col("onward"))
         steps.append(settle(aggregate(moved, node, "sum(share) AS mass")))
+    return _summed(steps)
+
+
+def _summed(steps: Sequence[DataFrame]) -> DataFrame:
     return aggregate(
         union_all(steps),
         ["host"],
-        f"round(sum(IF(verdict = '{ALLOW}', mass, 0)), 12) AS trust",
-        f"round(sum(IF(verdict = '{BLOCK}', mass, 0)), 12) AS distrust",
+        f"round(sum(IF(verdict = '{ALLOW}', mass, 0)), {_DECIMALS}) AS trust",
+        f"round(sum(IF(verdict = '{BLOCK}', mass, 0)), {_DECIMALS}) AS distrust",
     )
 
 
+def _has_settled(steps: Sequence[DataFrame], propagation: Propagation) -> bool:
+    """A walk's mass shrinks by the damping or faster, so a geometric series bounds the ``rest``."""
+    moving = dict(aggregate(steps[-1], ["verdict"], "sum(mass)").collect())
+    series = propagation.damping / (1 - propagation.damping)
+    rest = {walk: moving.get(walk, 0) * series for walk in (ALLOW, BLOCK)}
+    if round(max(rest.values()), _DECIMALS) == 0:
+        return True
+    if max(rest.values()) > propagation.tolerance or rest[BLOCK] >= propagation.min_distrust:
+        return False
+    trust, distrust = F.col("trust"), F.col("distrust")
+    at_worst = _is_suspect(trust, distrust + rest[BLOCK], propagation)
+    at_best = _is_suspect(trust + rest[ALLOW], distrust, propagation)
+    return _summed(steps).where(at_worst != at_best).isEmpty()
+
+
+def _is_suspect(trust: Column, distrust: Column, propagation: Propagation) -> Column:
+    return (distrust >= propagation.min_distrust) & (distrust > trust)
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
 

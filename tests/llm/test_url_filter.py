@@ -73,5 +73,20 @@ def test_scores_solve_the_pagerank_equations(spark, as_if_hot, monkeypatch):
         assert found[:, column] == pytest.approx(exact, abs=1e-4)
 
 
+def test_distrust_that_is_spread_thinly_gathers_again(spark):
+    farms = [f"farm{n}.test" for n in range(1000)]
+    rows = [(1, f"http://{farm}/", '<a href="//spam.test">') for farm in farms]
+    rows += [(2, "http://hub.test/", "".join(f'<a href="//{farm}">' for farm in farms))]
+    judged = filter_urls(frame(spark, PAGES, rows), [Rule(BLOCK, "spam.test")])
+    assert tuples(judged.where("page_id = 2").select("distrust", "verdict")) == [(0.7225, BLOCK)]
+
+
+def test_a_rest_within_the_tolerance_still_decides_a_close_verdict(spark):
+    links = frame(spark, {"origin": "string", "target": "string"}, map(tuple, ["as", "bs", "ba"]))
+    seeds = frame(spark, {"host": "string", "verdict": "string"}, [("s", BLOCK)])
+    scores = host_scores(links, seeds, Propagation(0.1, tolerance=0.02, min_distrust=0.052))
+    assert tuples(scores.where("host = 'b'").select("distrust")) == [(0.055,)]
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(frame(spark, PAGES, []), []).collect() == []

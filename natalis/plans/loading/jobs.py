@@ -49,7 +49,7 @@ def normalize_load(spark: SparkSession, data_dir: str, out: str | None = None) -
     before = warehouse.snapshot()
     batches.load_batches(warehouse, data.feed)
     after = warehouse.snapshot()
-    added = star_of(after).with_dimensions(after.since(before).read(TRACED_FACTS))
+    added = star_of(after).with_dimensions(after.read_after(TRACED_FACTS, before.version))
     return added.select("ordinal", "batch_id", *FLAT_FIELDS, "leap")
 
 

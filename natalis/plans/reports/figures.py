@@ -11,7 +11,7 @@ from natalis.functions.metrics import FACT_SUMS, METRICS_FROM_SUMS, SUM_TYPES, m
 from natalis.operators.grouping import aggregate, union_all
 from natalis.plans.reports.sections import sums_by
 from natalis.schema import FACTS, STATE_THRESHOLD, STATE_YEAR, Table, typed
-from natalis.sources.store import Progress, Store
+from natalis.sources.store import LOAD_NO, Progress, Store
 from natalis.sources.warehouse import Warehouse
 
 # ``stored_births`` and ``stored_facts`` are as first saved, and null if there were no facts then.
@@ -44,18 +44,20 @@ def with_facts(figures: DataFrame, added: DataFrame) -> DataFrame:
 def refresh(store: Store, warehouse: Warehouse) -> None:
     """Bring the figures in ``store`` up to date with the warehouse; the first call saves them.
 
-    Only facts that were added since the last call are read, and years that corrections rewrote.
+    Only facts that were written since the last call are summed; of the others, just the load number
+    is read. A correction writes its whole year again, so a year without older facts starts anew.
     """
     saved, now = store.snapshot(), warehouse.snapshot()
     progress = {_FACTS_VERSION: now.version}
     if not saved.segment_count(STATE_FIGURES):
         save_figures(store, now.read(FACTS), progress)
     elif saved.progress[_FACTS_VERSION] < now.version:
-        then = warehouse.snapshot(saved.progress[_FACTS_VERSION])
-        redone = now.rewritten_since(then, FACTS)
-        added = now.since(then).read(FACTS).where(~redone).union(now.read(FACTS).where(redone))
-        cleared = {name: F.when(~redone, F.col(name)) for name in SUM_TYPES}
-        figures = with_facts(saved.read(STATE_FIGURES).withColumns(cleared), added)
+        counted = saved.progress[_FACTS_VERSION]
+        older = now.read_numbered(FACTS).where(f"coalesce({LOAD_NO}, 0) <= {counted:d}")
+        intact = older.selectExpr("year", "true AS intact").distinct()
+        cleared = {name: F.when(F.col("intact"), F.col(name)) for name in SUM_TYPES}
+        valid = saved.read(STATE_FIGURES).join(intact, "year", "left").withColumns(cleared)
+        figures = with_facts(valid, now.read_after(FACTS, counted))
         saved.without(STATE_FIGURES).append({STATE_FIGURES: figures}, progress)
 
 

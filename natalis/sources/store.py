@@ -10,6 +10,8 @@ Nothing is ever overwritten or removed. Readers see whole commits, and a writer
 only segments that no manifest names. There is one writer at a time. Where folders are renamed
 atomically, as on HDFS and POSIX, a second one is refused with ``CommitConflict`` and has changed
 nothing.
+
+Every row is written with ``load_no``, the version that its commit makes.
 """
 
 from __future__ import annotations
@@ -20,13 +22,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.schema import Table
 from natalis.session import in_parallel
 from natalis.sources.files import Location
 
+LOAD_NO = "load_no"
+
 Rows = Mapping[Table, DataFrame]
 Progress = Mapping[str, int | str]
 
@@ -42,21 +46,20 @@ class Store:
     spark: SparkSession
     root: str
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables as of a commit, by default the latest."""
-        if version is None:
-            version = self._latest_version()
+    def snapshot(self) -> Snapshot:
+        """The tables as of the latest commit."""
+        version = self._latest_version()
         if version == 0:
             return Snapshot(self)
         manifest = self._manifest(version)
         return Snapshot(self, version, manifest["segments"], manifest["progress"])
 
-    def stage(self, rows: Rows) -> Snapshot:
+    def stage(self, rows: Rows, load_no: int) -> Snapshot:
         """Write one new segment per table. The result reads them; nobody else sees them yet."""
         segment = f"s{uuid4().hex}"
 
         def write(table: Table) -> None:
-            data = rows[table].select(*table.columns)
+            data = rows[table].select(*table.columns, F.lit(load_no).cast("long").alias(LOAD_NO))
             folders = [table.partition] if table.partition else []
             if folders:
                 data = data.hint("rebalance", *folders)
@@ -135,21 +138,13 @@ class Snapshot:
     def segment_count(self, table: Table) -> int:
         return len(self.segments.get(table.name, ()))
 
-    def since(self, earlier: Snapshot) -> Snapshot:
-        """Only the segments that were written after ``earlier``."""
-        added = {
-            name: {key: segments[key] for key in segments.keys() - earlier.segments.get(name, {})}
-            for name, segments in self.segments.items()
-        }
-        return replace(self, segments=added)
-
-    def rewritten_since(self, earlier: Snapshot, table: Table) -> Column:
-        """True for the table's partitions whose rows of ``earlier`` have been replaced since."""
-        before, now = (state.segments.get(table.name, {}) for state in (earlier, self))
-        if before.keys() - now.keys():
-            return F.lit(True)
-        parts = {part for name in before for part in now[name] if part not in before[name]}
-        return F.col(table.partition).isin(sorted(parts))
+    def read_numbered(self, table: Table) -> DataFrame:
+        """The rows with their ``load_no``, which is null in files that lack it."""
+        return self.read(replace(table, columns={**table.columns, LOAD_NO: "bigint"}))
+
+    def read_after(self, table: Table, load_no: int) -> DataFrame:
+        """The rows that later loads added or wrote again."""
+        return self.read_numbered(table).where(F.col(LOAD_NO) > load_no).drop(LOAD_NO)
 
     def without(self, table: Table, partitions: list | None = None) -> Snapshot:
         """Leave out a table's rows, or some of its partitions, for a commit that rewrites them."""
@@ -168,4 +163,4 @@ class Snapshot:
 
     def append(self, rows: Rows, progress: Progress | None = None) -> Snapshot:
         """Stage rows and commit them on top of this state."""
-        return self.commit(self.store.stage(rows), progress)
+        return self.commit(self.store.stage(rows, self.version + 1), progress)

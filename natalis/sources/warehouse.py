@@ -79,7 +79,7 @@ class Warehouse(Store):
         """
         base = base or self.snapshot()
         with scratch_scope():
-            staged = self.stage(plan(star_of(base)))
+            staged = self.stage(plan(star_of(base)), base.version + 1)
         return replace(staged, version=base.commit(staged, progress).version)
 
     def compact(self, *tables: Table) -> None:

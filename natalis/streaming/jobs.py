@@ -39,7 +39,7 @@ def incremental_load(
     warehouse = Warehouse.create(spark, out or new_folder(spark, "warehouse"), data.star)
     before = warehouse.snapshot()
     after = _backfill(data, CSV_LINES, warehouse, csv_load.watch_csv_lines, instalments)
-    added = after.since(before).read(TRACED_FACTS)
+    added = after.read_after(TRACED_FACTS, before.version)
     return added.selectExpr("batch_id AS file_id", "ordinal AS line_no", *FACT_COLUMNS)
 
 

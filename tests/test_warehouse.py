@@ -309,3 +309,12 @@ def test_a_refresh_equals_a_recomputation_after_any_change(spark, warehouse, tmp
     assert refreshed() == [(200_000, False, False)]
     warehouse.compact()
     assert refreshed() == [(200_000, False, False)]
+
+
+def test_plain_parquet_rows_tell_which_load_wrote_them(spark, warehouse):
+    before = warehouse.snapshot().version
+    message = frame(spark, MESSAGES, [(1, None, "OH", 2016, 6, "M", 1, 45, 3000)])
+    direct.insert_facts(warehouse, message)
+    late = spark.read.parquet(f"{warehouse.root}/{FACTS.name}").where(f"load_no > {before}")
+    assert tuples(late.select("load_no", "births")) == [(before + 1, 1)]
+    assert tuples(warehouse.snapshot().read_after(FACTS, before).select("births")) == [(1,)]

@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame
 from natalis.operators.grouping import aggregate
 from natalis.sources.scratch import materialize
 
-# All trials take this many of Lloyd's steps; only the best one then goes on until it settles.
-TRIAL_STEPS = 5
-
 Centres = list[list[float]]
 
 
@@ -81,7 +78,6 @@ def _settle(counted: DataFrame, starts: list[Centres], tolerance: float, max_ste
         rows = _per_trial(counted, running)
         rows = rows.selectExpr("*", f"{_nearest('point', 'centres')} AS nearest")
         found = sorted(aggregate(rows, ["trial", "nearest.n"], *summary).collect())
-        costs = {}
         for trial, group in groupby(found, attrgetter("trial")):
             clusters, (before, centres) = list(group), running.pop(trial)
             size, moved, cost = map(sum, zip(*((c.size, c.moved, c.cost) for c in clusters)))
@@ -90,12 +86,8 @@ def _settle(counted: DataFrame, starts: list[Centres], tolerance: float, max_ste
                 results.append((emptied, stable(cost), before))
             else:
                 running[trial] = centres, [list(map(stable, cluster.mean)) for cluster in clusters]
-                costs[trial] = stable(cost)
         if not running:
             return min(results)[-1]
-        if step == TRIAL_STEPS:
-            best = min(costs, key=costs.get)
-            running = {best: running[best]}
     raise NotSettled(f"The clusters still change after {max_steps} steps")
 
 

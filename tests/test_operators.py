@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from natalis.operators import overlap
+from natalis.operators import kmeans, overlap
 from natalis.operators.claims import failing_batches
 from natalis.operators.components import lowest_connected
 from natalis.operators.edit_distance import MAX_PAIRS_PER_FRAME, within_two_edits
@@ -145,3 +145,14 @@ def test_clusters_that_do_not_settle_are_an_error(spark):
     points = spark.range(2000).selectExpr("sqrt(id) AS x")
     with pytest.raises(NotSettled):
         with_cluster(points, ["x"], 5, tolerance=0, max_steps=2)
+
+
+def test_a_trial_that_starts_slowly_can_win(spark, monkeypatch):
+    values = Random(4).sample(range(1000), 60)
+    points = frame(spark, {"x": "double"}, [(float(x),) for x in values])
+    quick, slow = [68, 198, 254], [819, 826, 865]
+    starts = [[[float(x)] for x in start] for start in (quick, slow)]
+    monkeypatch.setattr(kmeans, "seed_centres", lambda *_: starts)
+    clusters = with_cluster(points, ["x"], 3, trials=2).toPandas().groupby("cluster").x
+    # The quick trial leads after five steps, but ends at a cost of 532,989.
+    assert (clusters.var(ddof=0) * clusters.size()).sum() == pytest.approx(490_627, abs=1)

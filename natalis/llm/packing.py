@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalis import session
 from natalis.llm.batches import offsets_of, ranges, small_batches
 from natalis.llm.frames import settle
 from natalis.llm.tokenizing import TextEncoder, read_tokenizer
@@ -29,6 +30,11 @@ _PLACES = (
 )
 _ROUNDING_STEPS = range(1, 21)
 
+# Tokenising takes many times the text's size, all of it outside the executor's heap, as are the
+# buffers in which Spark gathers a batch for Python.
+TEXT_BYTES = 1 << 20
+_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BYTES)}
+
 
 @dataclass(frozen=True)
 class PackSettings:
@@ -57,11 +63,13 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=TEXT_BYTES):
             yield _cut_pieces(batch["doc_id"], *encoder.encode(batch["text"]), settings)
+            pa.default_memory_pool().release_unused()
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
-    pieces = settle(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
+    with session.settings(docs.sparkSession, _SMALL_TRANSFERS):
+        pieces = settle(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     places = place(pieces.select("piece_id", "length"), settings)
     return pieces.join(places.drop("length"), "piece_id").drop("piece_id")
 

@@ -1,7 +1,7 @@
 """Token ids of many texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from natalis.llm.batches import Words, offsets_of, ranges
 from natalis.sources.files import Location
 
-MAX_REMEMBERED_PARTS = 800_000
+# A remembered part takes about 150 bytes in each Python worker.
+MAX_REMEMBERED_PARTS = 160_000
 
 _MARKS = ".,;:!?#$%&*"
 _LETTERS = "".join(char for char in map(chr, [*range(128), *range(192, 256)]) if char.isalpha())
@@ -41,7 +42,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._known: dict[str, int] = {}
+        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
         self._separator = self._encode_whole([_SEPARATOR])[0][-1:]
         by_parts, _ = self._encode_by_parts(pa.array([_PROBE]))
         self._by_parts = np.array_equal(by_parts, self._encode_whole([_PROBE])[0])
@@ -71,14 +73,16 @@ class TextEncoder:
         per_word = _joined((self._ids, self._lengths), in_order, np.full(len(vocabulary), 2))
         return _joined(per_word, words.codes, words.per_text())
 
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+    def _forget_rare(self) -> None:
+        """Keep the parts that came first, since a frequent part is likely to be among them."""
+        kept = MAX_REMEMBERED_PARTS // 2
+        self._known = dict(islice(self._known.items(), kept))
+        self._ids, self._lengths = self._ids[: self._lengths[:kept].sum()], self._lengths[:kept]
 
     def _entries(self, parts: np.ndarray) -> np.ndarray:
         """Each distinct part's number in the memory, after adding those that it lacks."""
         if len(self._known) > MAX_REMEMBERED_PARTS:
-            self._forget()
+            self._forget_rare()
         entries = np.fromiter(map(self._known.get, parts, repeat(-1)), np.int64, len(parts))
         new = parts[entries < 0].tolist()
         numbers = range(len(self._known), len(self._known) + len(new))

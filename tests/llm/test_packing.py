@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from natalis.llm import tokenizing
+from natalis.llm import packing, tokenizing
 from natalis.llm.jobs import default_tokenizer
 from natalis.llm.packing import (
     PackSettings,
@@ -111,3 +111,26 @@ def test_sequences_hold_every_token_once(spark):
 def test_no_tokens(spark, texts):
     pieces = pack_documents(documents(spark, texts), default_tokenizer())
     assert bag(pieces.select("length", "offset")) == bag((1, n) for n in range(len(texts)))
+
+
+def test_long_texts_reach_the_tokenizer_in_small_batches(spark, monkeypatch):
+    small_batches = packing.small_batches
+
+    def checked(batches, **options):
+        for batch in batches:
+            assert batch.nbytes < 2 << 20
+            yield from small_batches([batch], **options)
+
+    monkeypatch.setattr(packing, "small_batches", checked)
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 12000) AS text")
+    assert pack_documents(docs, default_tokenizer()).where("piece = 0").count() == 100
+
+
+def test_a_large_vocabulary_is_not_all_remembered(spark):
+    definition = tokenizing.read_tokenizer(spark, default_tokenizer())
+    encoder, tokenizer = tokenizing.TextEncoder(definition), Tokenizer.from_str(definition)
+    for first in range(0, 240_000, 20_000):
+        text = " ".join(map(str, [*range(50), *range(first, first + 20_000)]))
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder._known) < 200_000

@@ -61,6 +61,12 @@ def lookup(
     return sliced.join(copied, [*keys, "_slice_no"], how).drop("_slice_no")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with very many rows, few enough to broadcast; ``None`` without any."""
+    hot = _hot_keys(_sampled_sizes(rows, keys), keys)
+    return None if hot is None else hot.select("_hot_key.*")
+
+
 def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
     return aggregate(sample, keys, f"count(*) / {SAMPLE_SHARE}D AS size")

@@ -2,16 +2,21 @@
 
 Rows pass the stages ``null_value``, ``gender``, ``state``, ``education`` and ``duplicate_key`` in
 turn. Each stage sees only what the earlier ones left, so a faulty row claims no label and no key.
+
+Labels are most of a row's bytes. A sound row has its key's known label or none, so it goes to the
+key check with just a flag, and gets the label back only if it is set aside.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalis.functions.rules import IS_COMPLETE, KNOWN_GENDER
+from natalis.operators.grouping import first_per_key, union_all
 from natalis.operators.joins import lookup
+from natalis.operators.task_size import small_tasks
 from natalis.plans.loading.dimensions import new_years
 from natalis.plans.quality.labels import Members
-from natalis.schema import DIMENSIONS, FEED, MEASURES, YEARS, Dimension, Table
+from natalis.schema import DIMENSIONS, FEED, YEARS, Dimension, Table
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Rows
 from natalis.sources.warehouse import TRACED_FACTS, Warehouse
@@ -30,17 +35,20 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def _plan(feed: DataFrame, star: Star) -> Rows:
-    rows = feed.selectExpr("*", f"{_ROW_REASON} AS reason")
-    admitted = {}
+    rows = feed.selectExpr(*FEED.columns, f"{_ROW_REASON} AS reason")
+    admitted, known = {}, {}
     for dimension in DIMENSIONS:
-        members = Members.of(rows.where("reason IS NULL"), star, dimension)
+        spellings = _spellings(rows.where("reason IS NULL"), dimension)
+        members = Members.of(spellings, star, dimension)
         admitted[dimension] = materialize(members.admitted().drop("ordinal"))
-        rows = _check_labels(rows, members.stored.unionByName(admitted[dimension]), dimension)
+        known[dimension] = members.stored.unionByName(admitted[dimension])
+        rows = _check_labels(rows, spellings, known[dimension], dimension)
 
-    sound, stored = rows.where("reason IS NULL"), star.facts_near(feed)
-    facts = materialize(first_unstored(sound, stored, "ordinal", ["batch_id", *MEASURES]))
-    # The losers are found by ordinal, which is unique, so a much repeated key makes no hot task.
-    set_aside = rows.join(facts, "ordinal", "left_anti").fillna({"reason": "duplicate_key"})
+    sound, stored = _without_labels(rows.where("reason IS NULL")), star.facts_near(feed)
+    with small_tasks(feed, stored):
+        judged = materialize(first_unstored(sound.drop("reason"), stored, "ordinal"))
+    facts = judged.where("is_first")
+    repeats = judged.where("NOT is_first").selectExpr("*", "'duplicate_key' AS reason")
     used_members = {
         dimension.table: new.join(facts.select(dimension.key).distinct(), dimension.key)
         for dimension, new in admitted.items()
@@ -48,16 +56,48 @@ def _plan(feed: DataFrame, star: Star) -> Rows:
     return used_members | {
         YEARS: new_years(facts, star.years),
         TRACED_FACTS: facts,
-        QUARANTINE: set_aside,
+        QUARANTINE: union_all([rows.where("reason IS NOT NULL"), _with_labels(repeats, known)]),
     }
 
 
-def _check_labels(rows: DataFrame, known: DataFrame, dimension: Dimension) -> DataFrame:
-    """Give the dimension as the reason where a key has no known label, or a different one."""
-    fails = f"known_label IS NULL OR {dimension.label} <> known_label"
-    known = known.withColumnRenamed(dimension.label, "known_label")
+def _spellings(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each pair of a key and a label, null or not, with its first row."""
+    pair = [dimension.key, dimension.label]
+    return materialize(first_per_key(rows, pair, "ordinal", ["batch_id"]))
+
+
+def _check_labels(
+    rows: DataFrame, spellings: DataFrame, known: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """Give the dimension as the reason where a key has no known label, or a different one.
+
+    The rows meet only the spellings that fail, which are few even if the dimension is large.
+    """
+    key, label = dimension.key, dimension.label
+    # In a struct, a null label equals another.
+    spelling = f"struct({label}) AS spelling"
+    known = known.withColumnRenamed(label, "known_label")
+    refused = (
+        lookup(spellings, known, [key], "left", spread_by=label)
+        .where(f"known_label IS NULL OR {label} <> known_label")
+        .selectExpr(key, spelling, f"'{dimension.name}' AS fault")
+    )
+    spelt = rows.selectExpr("*", spelling)
     return (
-        lookup(rows, known, [dimension.key], "left", spread_by="ordinal")
-        .withColumn("reason", F.expr(f"coalesce(reason, IF({fails}, '{dimension.name}', NULL))"))
-        .drop("known_label")
+        lookup(spelt, materialize(refused), [key, "spelling"], "left", spread_by="ordinal")
+        .withColumn("reason", F.coalesce("reason", "fault"))
+        .drop("spelling", "fault")
     )
+
+
+def _without_labels(rows: DataFrame) -> DataFrame:
+    flags = (f"{each.label} IS NOT NULL AS has_{each.label}" for each in DIMENSIONS)
+    return rows.selectExpr("*", *flags).drop(*(each.label for each in DIMENSIONS))
+
+
+def _with_labels(rows: DataFrame, known: dict[Dimension, DataFrame]) -> DataFrame:
+    for dimension, members in known.items():
+        label = dimension.label
+        rows = lookup(rows, members, [dimension.key], spread_by="ordinal")
+        rows = rows.withColumn(label, F.expr(f"IF(has_{label}, {label}, NULL)"))
+    return rows

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalis.operators.grouping import first_per_key
-from natalis.operators.joins import is_small, narrowed, with_parent
+from natalis.operators.grouping import aggregate, union_all
+from natalis.operators.joins import hot_keys, is_small, narrowed, with_parent
+from natalis.operators.ordering import over
 from natalis.schema import DIMENSIONS, FACT_JOIN_KEY, FLAT_FIELDS, STAR_TABLES, Dimension, Table
 
 FOREIGN_KEYS = ("state_abbreviation", "year", "education_level_code")
@@ -30,12 +30,23 @@ def facts_near(
     return narrowed(facts.where(~F.col("year").isin(untouched)), rows, FACT_JOIN_KEY)
 
 
-def first_unstored(
-    rows: DataFrame, facts: DataFrame, order: str, columns: Sequence[str]
-) -> DataFrame:
-    """Per fact key that is not in ``facts``, the lowest ``order`` and that row's ``columns``."""
-    first_rows = first_per_key(rows, FACT_JOIN_KEY, order, columns)
-    return first_rows.join(facts, FACT_JOIN_KEY, "left_anti")
+def first_unstored(rows: DataFrame, facts: DataFrame, order: str) -> DataFrame:
+    """Add ``is_first``: whether a row has the lowest ``order`` of a key that is not in ``facts``.
+
+    ``order`` must be unique, and neither it nor the key null. Rows and stored keys meet in a single
+    shuffle. Of a hot key only the first row takes part; the others are marked where they are read.
+    """
+    settled = []
+    if (hot := hot_keys(rows, FACT_JOIN_KEY)) is not None:
+        of_hot = rows.join(F.broadcast(hot), FACT_JOIN_KEY)
+        lowest = aggregate(of_hot, FACT_JOIN_KEY, f"min({order}) AS lowest")
+        marked = rows.join(F.broadcast(lowest), FACT_JOIN_KEY, "left")
+        later = f"({order} > lowest) IS TRUE"
+        settled.append(marked.where(later).selectExpr(*rows.columns, "false AS is_first"))
+        rows = marked.where(f"NOT ({later})").drop("lowest")
+    first = f"row_number() {over(FACT_JOIN_KEY, f'{order} NULLS FIRST')} = 1 AS is_first"
+    ranked = union_all([rows, facts.select(*FACT_JOIN_KEY)]).selectExpr("*", first)
+    return union_all([ranked.where(f"{order} IS NOT NULL"), *settled])
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from natalis.functions.digest import set_digest
 from natalis.operators.grouping import aggregate, spread
 from natalis.operators.joins import is_small, lookup
+from natalis.operators.task_size import small_tasks
 from natalis.sources.scratch import materialize
 
 # A pattern with more groups than this is compared in several tasks.
@@ -34,7 +35,8 @@ def patterns(
         f"min(struct({', '.join(item)})) AS sample",
         "count(*) AS items",
     )
-    return materialize(samples.select("sample.*", "size", "items"))
+    with small_tasks(rows):
+        return materialize(samples.select("sample.*", "size", "items"))
 
 
 def shared_items(rows: DataFrame, item: Sequence[str], group: str) -> DataFrame:
@@ -44,8 +46,10 @@ def shared_items(rows: DataFrame, item: Sequence[str], group: str) -> DataFrame:
     """
     rows = rows.select(*item, group)
     shared = patterns(rows.distinct(), item, [group], having="count(*) > 1")
-    members = lookup(rows if is_small(shared) else rows.distinct(), shared, item, spread_by=group)
-    members = materialize(members.distinct()).selectExpr(
+    with small_tasks(rows):
+        candidates = rows if is_small(shared) else rows.distinct()
+        members = materialize(lookup(candidates, shared, item, spread_by=group).distinct())
+    members = members.selectExpr(
         *item, group, "items", f"CAST(ceil(size / {GROUPS_PER_TILE}) AS INT) AS tiles"
     )
     later = members.selectExpr(*item, f"pmod(hash({group}), tiles) AS tile", group, "items")

@@ -1,9 +1,9 @@
 """Monitors of the arriving feed: daily volume, contradicting labels and repeated fact keys.
 
-Each is one streaming aggregation on two levels, such as a day and each of its batches. All memory
-is in the state store, and a micro-batch appends a row for each group that it changed. So its cost
-follows its own size, not the history's, and nothing is ever rewritten. Each monitor comes with a
-function that reads the current result from those rows.
+Each is one streaming aggregation, by fact key or on two levels, such as a day and each of its
+batches. All memory is in the state store, and a micro-batch appends a row for each group that it
+changed. So its cost follows its own size, not the history's, and nothing is ever rewritten. Each
+monitor comes with a function that reads the current result from those rows.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from natalis.functions.rules import HAS_FACT_KEY, IS_COMPLETE
 from natalis.operators.grouping import aggregate, last_per_key, union_all
 from natalis.operators.joins import lookup
-from natalis.schema import DIMENSIONS, FACT_JOIN_KEY, FACT_KEY, MEASURES, Table, typed
+from natalis.schema import DIMENSIONS, FACT_JOIN_KEY, FACT_KEY, Table, typed
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Snapshot, Store
 from natalis.star import Star
+from natalis.streaming.key_state import PACKED_MEASURES, per_fact_key
 from natalis.streaming.sink import IS_NEW, TAKEN_AT, Changes, maintain
 
 
@@ -40,10 +41,19 @@ CONFLICT_UPDATES = Table(
     dict.fromkeys([*_MEMBER, "label", "known_label"], "string")
     | _counts("row_count", "first_ordinal", "last_ordinal"),
 )
-# ``copies`` counts the rows with the first row's measures, and is null if it hasn't changed.
+# A micro-batch's rows with one repeated key and equal ``measures``: their ``row_count``, their
+# lowest ``ordinal``, and the key's totals so far. A key that first came alone has that one row
+# unwritten; ``like_opening`` tells whether it had these measures too.
+_KEY_TOTALS = ("arrivals", "first_ordinal", "last_ordinal")
 REPEAT_UPDATES = Table(
     "repeat_updates",
-    typed(*FACT_KEY) | _counts("arrivals", "first_ordinal", "last_ordinal", "copies"),
+    typed(*FACT_KEY, like_opening="boolean")
+    | _counts("measures", "row_count", "ordinal", *_KEY_TOTALS),
+)
+_MERGED_TOTALS = (
+    "max(arrivals) AS arrivals",
+    "min(first_ordinal) AS first_ordinal",
+    "max(last_ordinal) AS last_ordinal",
 )
 
 
@@ -106,27 +116,46 @@ def watch_duplicate_keys(
     """Keep ``repeated_keys`` current: the fact keys that come again, however far apart."""
 
     def step(changed: DataFrame, _: Snapshot) -> Changes:
-        # The earliest changed version is the key's first one if it began when the key did.
-        earliest = "IF(whole, NULL, first_ordinal)"
-        copies = f"IF(min({earliest}) = min(first_ordinal), min_by(arrivals, {earliest}), NULL)"
-        totals = map(_of_whole, ("arrivals", "first_ordinal", "last_ordinal"))
-        keys = aggregate(changed, FACT_JOIN_KEY, *totals, f"{copies} AS copies")
-        return Changes({REPEAT_UPDATES: keys.where("arrivals > 1")})
+        changed = materialize(changed)
+        keys = changed.where("arrivals > 1").select(*FACT_KEY, *_KEY_TOTALS, "opening")
+        rows = changed.where("arrivals IS NULL").select(*FACT_KEY, "ordinal", "measures")
+        repeats = lookup(rows, keys, FACT_JOIN_KEY, spread_by="ordinal")
+        repeats = repeats.selectExpr("*", "measures = opening AS like_opening", "1L AS row_count")
+        return Changes({REPEAT_UPDATES: _versions(repeats)})
 
     keyed = feed.where(HAS_FACT_KEY)
-    groups = _two_levels(keyed, FACT_JOIN_KEY, MEASURES, "count(*) AS arrivals", *_SPAN)
-    return maintain(groups, store, "duplicate_keys", step, interval)
+    totals = per_fact_key(
+        keyed,
+        arrivals="count(*)",
+        first_ordinal="min(ordinal)",
+        last_ordinal="max(ordinal)",
+        opening="min_by(measures, taken_at)",
+    )
+    # The rows themselves pass beside the state, which so needs no entry for each version of a key.
+    passing = keyed.selectExpr(*FACT_KEY, "ordinal", PACKED_MEASURES)
+    both = union_all([totals.where("arrivals > 1").drop("is_new"), passing])
+    return maintain(both, store, "duplicate_keys", step, interval)
 
 
 def repeated_keys(snapshot: Snapshot) -> DataFrame:
     """Each repeated key with how many rows ``restated`` the measures of its first row."""
+    first_like_unwritten = """max(arrivals) > sum(row_count)
+        AND (min(first_ordinal) < min(ordinal) OR min_by(like_opening, ordinal))"""
+    copies = f"""IF({first_like_unwritten},
+        1 + sum(IF(like_opening, row_count, 0)), min_by(row_count, ordinal))"""
+    versions = _versions(snapshot.read(REPEAT_UPDATES))
+    return aggregate(versions, FACT_KEY, *_MERGED_TOTALS, f"max(arrivals) - {copies} AS restated")
+
+
+def _versions(updates: DataFrame) -> DataFrame:
+    """Merge the rows of ``REPEAT_UPDATES`` that have the same key and measures."""
     return aggregate(
-        snapshot.read(REPEAT_UPDATES),
-        FACT_KEY,
-        "max(arrivals) AS arrivals",
-        "min(first_ordinal) AS first_ordinal",
-        "max(last_ordinal) AS last_ordinal",
-        "max(arrivals) - coalesce(max(struct(~first_ordinal, copies)).copies, 1) AS restated",
+        updates,
+        [*FACT_JOIN_KEY, "measures"],
+        "sum(row_count) AS row_count",
+        "min(ordinal) AS ordinal",
+        "bool_or(like_opening) AS like_opening",
+        *_MERGED_TOTALS,
     )
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from natalis.schema import Table
+from natalis.session import settings
 
 MAX_INSTALMENT_ROWS = 10_000_000_000
 
+# Counting the rows of the state for progress reports takes a further read for each write.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
     """A reader that takes files of any age, oldest first, and about ``max_bytes`` at a time.
@@ -49,7 +53,8 @@ def backfill(
     instalments = max(instalments, math.ceil(history.count() / MAX_INSTALMENT_ROWS))
     for number, condition in enumerate(_ranges(history, order, instalments)):
         history.where(condition).write.parquet(f"{inbox}/backfill-{number:05}")
-        watch().awaitTermination()
+        with settings(history.sparkSession, _UNCOUNTED_STATE):
+            watch().awaitTermination()
 
 
 def _ranges(rows: DataFrame, column: str, count: int) -> list[str]:

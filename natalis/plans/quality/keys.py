@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from natalis.functions.rules import HAS_FACT_KEY, findings
 from natalis.operators.grouping import aggregate, union_all
 from natalis.operators.joins import lookup
+from natalis.operators.task_size import small_tasks
 from natalis.schema import FACT_JOIN_KEY, FACT_KEY
 from natalis.sources.scratch import materialize
 from natalis.star import FOREIGN_KEYS, Star
@@ -35,7 +36,8 @@ def rows_sharing_keys(rows: DataFrame, facts: DataFrame, *per_key: str) -> DataF
         "count(*) AS size",
         *per_key,
     )
-    shared = materialize(keys.where("size > 1 AND first_ordinal IS NOT NULL"))
+    with small_tasks(rows, facts):
+        shared = materialize(keys.where("size > 1 AND first_ordinal IS NOT NULL"))
     return lookup(rows, shared.drop("size"), FACT_JOIN_KEY, spread_by=ROW_ID, sizes=shared)
 
 

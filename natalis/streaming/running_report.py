@@ -14,11 +14,12 @@ from natalis.operators.joins import lookup
 from natalis.operators.ordering import in_blocks, running_sum
 from natalis.plans.reports import figures
 from natalis.plans.reports.figures import STATE_FIGURES
-from natalis.schema import FACT_JOIN_KEY, MEASURES, STATE_THRESHOLD, STATE_YEAR, Table, typed
+from natalis.schema import FACT_JOIN_KEY, STATE_THRESHOLD, STATE_YEAR, Table, typed
 from natalis.sources.scratch import materialize
 from natalis.sources.store import Snapshot, Store
 from natalis.star import facts_near
-from natalis.streaming.sink import IS_NEW, TAKEN_AT, Changes, maintain
+from natalis.streaming.key_state import UNPACKED_MEASURES, per_fact_key
+from natalis.streaming.sink import Changes, maintain
 
 ALERTS = Table(
     "threshold_alerts",
@@ -43,17 +44,15 @@ def watch_state_figures(
     def step(keys: DataFrame, snapshot: Snapshot) -> Changes:
         new, before = materialize(keys.where("is_new")), snapshot.read(STATE_FIGURES)
         stored = facts_near(facts, before.where("stored_facts > 0"), new)
-        added = materialize(new.join(stored, FACT_JOIN_KEY, "left_anti"))
+        added = new.join(stored, FACT_JOIN_KEY, "left_anti")
+        added = added.select(*STATE_YEAR, "ordinal", "measures")
+        added = materialize(added).selectExpr("*", *UNPACKED_MEASURES)
         crossings = {ALERTS: _crossings(added, snapshot, threshold)} if alerts else {}
         return Changes(crossings, replace={STATE_FIGURES: figures.with_facts(before, added)})
 
     figures.save_figures(store, facts)
-    first_rows = aggregate(
-        feed.where(IS_WELL_FORMED).selectExpr("*", TAKEN_AT),
-        FACT_JOIN_KEY,
-        "min(ordinal) AS ordinal",
-        *(f"min_by({name}, ordinal) AS {name}" for name in MEASURES),
-        IS_NEW,
+    first_rows = per_fact_key(
+        feed.where(IS_WELL_FORMED), ordinal="min(ordinal)", measures="min_by(measures, ordinal)"
     )
     return maintain(first_rows, store, "state_figures", step, interval)
 

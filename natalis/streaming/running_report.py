@@ -46,7 +46,8 @@ def watch_state_figures(
         stored = facts_near(facts, before.where("stored_facts > 0"), new)
         added = new.join(stored, FACT_JOIN_KEY, "left_anti")
         added = added.select(*STATE_YEAR, "ordinal", "measures")
-        added = materialize(added).selectExpr("*", *UNPACKED_MEASURES)
+        # The figures alone read the added rows once, so only the alerts need them written down.
+        added = (materialize(added) if alerts else added).selectExpr("*", *UNPACKED_MEASURES)
         crossings = {ALERTS: _crossings(added, snapshot, threshold)} if alerts else {}
         return Changes(crossings, replace={STATE_FIGURES: figures.with_facts(before, added)})
 

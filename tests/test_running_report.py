@@ -25,3 +25,15 @@ def test_neighbouring_keys_share_a_row_of_state(spark, tmp_path):
     alerts = store.snapshot().read(running_report.ALERTS)
     assert bag(alerts.select("year", "ordinal")) == bag([(2020, 5), (2021, 7)])
     assert [state["numRowsTotal"] for state in progress["stateOperators"]] == [100]
+
+
+def test_figures_without_alerts_stage_a_micro_batch_once(spark, tmp_path, monkeypatch):
+    materialize, staged = running_report.materialize, []
+
+    def counted(rows):
+        staged.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(running_report, "materialize", counted)
+    watched(spark, tmp_path)
+    assert len(staged) == 1
